@@ -4,24 +4,48 @@ A written table outlives any executor, cuts the lineage of a loop, and tells the
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from samplelake.sources.folders import unique_name
+from samplelake.sources.folders import Folder, unique_name
+
+# The thread-local Spark property that names the innermost scope's folder.
+_SCOPE = "samplelake.scratch.scope"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="samplelake-"))
+    return context.getCheckpointDir()
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """An unused location in the shared folder. Outside a ``scratch_scope``, what is put there stays."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="samplelake-"))
-        shared = context.getCheckpointDir()
-    return unique_name(f"{shared.rstrip('/')}/samplelake-{context.applicationId}/{label}-")
+    parent = context.getLocalProperty(_SCOPE) or f"{shared_folder(spark)}/samplelake-{context.applicationId}"
+    return unique_name(f"{parent}/{label}-")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's scratch data in a new folder and remove that afterwards. Read results inside the block."""
+    context, shared = spark.sparkContext, Folder.at(spark, shared_folder(spark))
+    outer = context.getLocalProperty(_SCOPE)
+    with shared.workspace() as workspace:
+        context.setLocalProperty(_SCOPE, shared.uri_of(workspace))
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

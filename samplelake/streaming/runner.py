@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.sources.archive import Archive
 from samplelake.sources.folders import Folder
-from samplelake.sources.scratch import scratch_location
+from samplelake.sources.scratch import scratch_location, scratch_scope
 from samplelake.sources.tables import TABLES
 
 
@@ -49,7 +49,8 @@ def commit_each_batch(
     def commit(batch: DataFrame, number: int) -> None:
         archive.refresh()
         if number > archive.notes.get(note, -1):
-            archive.commit(write(batch), {note: number})
+            with scratch_scope(archive.spark):
+                archive.commit(write(batch), {note: number})
         else:
             # A stateful stream saves its state only when the batch is read.
             batch.write.format("noop").mode("append").save()
