@@ -66,7 +66,7 @@ def match_submissions(submissions: DataFrame, blobs: DataFrame, tile_rows: int =
     contents = submitted.join(unknown, "seq").unionByName(drop_empty_payloads(blobs), allowMissingColumns=True)
     hashed = with_hash_parts(materialize(contents.select("seq", "sha256", fuzzy_hash("content").alias("ssdeep"))))
 
-    files = hashed.where("seq IS NOT NULL")
+    files = hashed.where("seq IS NOT NULL").distinct()
     hashes = materialize(
         hashed.groupBy(*_HASH)
         .agg(

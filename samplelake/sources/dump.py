@@ -2,7 +2,7 @@ r"""Text dumps of tables, in the form that MariaDB's ``LOAD DATA`` takes by defa
 
 A record is one line of tab-separated fields. ``\N`` is null, and a backslash, tab, line feed, carriage return
 or zero byte inside a value is written as ``\\``, ``\t``, ``\n``, ``\r`` or ``\0``. Unlike quoted CSV this keeps
-every record on one line, so a dump of any size can be split between tasks.
+every record on one line, so a dump of any size can be split between tasks. Binary values are in hex.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ _ESCAPES = {"t": 9, "n": 10, "r": 13, "0": 0}
 
 def write_dump(rows: DataFrame, location: str) -> None:
     """Write all columns of ``rows``, in order, as text files in a new folder."""
-    fields = ", ".join(rf"coalesce({_escaped(f'string({column})')}, '\\N')" for column in rows.columns)
+    texts = [f"hex({column})" if kind == "binary" else f"string({column})" for column, kind in rows.dtypes]
+    fields = ", ".join(rf"coalesce({_escaped(text)}, '\\N')" for text in texts)
     rows.selectExpr(rf"concat_ws('\t', {fields})").write.text(location)
 
 
@@ -57,7 +58,7 @@ def _unescaped(field: str) -> str:
 
 
 def _typed(text: str, kind: str) -> str:
-    return text if kind == "STRING" else f"try_cast({text} AS {kind})"
+    return f"try_to_binary({text}, 'hex')" if kind == "BINARY" else f"try_cast({text} AS {kind})"
 
 
 def _faults(table: Table) -> str:

@@ -103,11 +103,16 @@ class Folder:
                 self._files.delete_dir(self._path(name))
 
     def _path(self, name: str) -> str:
-        if ".." in name.split("/"):
+        if not stays_inside(name):
             raise PermissionError(f"{name!r} leads out of {self.uri}")
         return f"{self._root}/{name}" if name else self._root
 
 
+def stays_inside(name: str) -> bool:
+    """Whether a name, which may come from untrusted data, stands for something inside its folder."""
+    return ".." not in name.split("/") and "\0" not in name
+
+
 def unique_name(prefix: str) -> str:
     """A name that no other run, task or attempt uses."""
     return prefix + uuid.uuid4().hex

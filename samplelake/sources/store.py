@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from samplelake.functions.digests import is_digest, object_key
-from samplelake.sources.folders import WORKSPACE_PREFIX, Folder
+from samplelake.sources.folders import WORKSPACE_PREFIX, Folder, stays_inside
 from samplelake.sources.scratch import measured
 from samplelake.sources.tables import TABLES, scan_table
 
@@ -113,7 +113,7 @@ def digest_objects(rows: DataFrame, folder: Folder, key: str = "key") -> DataFra
     """Add the SHA-256 ``digest`` of the file at each row's key, null if absent. Files may have any size."""
 
     def digest_of(name: str) -> str | None:
-        if folder.size(name) is None:
+        if not stays_inside(name) or folder.size(name) is None:
             return None
         digest = hashlib.sha256()
         for chunk in folder.chunks(name):
