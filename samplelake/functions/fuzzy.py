@@ -25,7 +25,8 @@ PIECE_SEED = 0x28021967
 PIECE_PRIME = 0x01000193
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
-_WELL_FORMED = r"\A[0-9]{1,10}:[A-Za-z0-9+/]{0,64}:[A-Za-z0-9+/]{0,64}\z"
+_SIGNATURE = f"[{ALPHABET.decode()}]{{0,{SIGNATURE_LENGTH}}}"
+_WELL_FORMED = rf"\A[0-9]{{1,10}}:{_SIGNATURE}:{_SIGNATURE}\z"
 
 # Bytes handled by one NumPy call: enough to hide the call's overhead, few enough to stay in cache.
 _STRIDE = 1 << 17
@@ -47,14 +48,14 @@ def with_hash_parts(rows: DataFrame) -> DataFrame:
     ``fine`` is the signature at the block size and ``coarse`` the one at twice that. Runs of one character
     say little about a file, so they are shortened to three.
     """
-    without_runs = r"regexp_replace(split_part(ssdeep, ':', {}), r'(.)\1\1\1+', '$1$1$1')"
+    signatures = r"regexp_replace(substring_index(ssdeep, ':', -2), r'(?s)(.)\1\1\1+', '$1$1$1')"
     return (
         rows.where(is_fuzzy_hash("ssdeep"))
         .selectExpr(
             "*",
             "try_cast(substring_index(ssdeep, ':', 1) AS BIGINT) AS block",
-            f"{without_runs.format(2)} AS fine",
-            f"{without_runs.format(3)} AS coarse",
+            f"substring_index({signatures}, ':', 1) AS fine",
+            f"substring_index({signatures}, ':', -1) AS coarse",
         )
         .drop("ssdeep")
     )
@@ -66,26 +67,33 @@ def score_ceiling(block: str, length: str) -> Column:
 
 
 def signature_score(block: str, first: str, second: str) -> Column:
-    """The similarity, up to 100, of two signatures of one block size that share ``WINDOW`` characters."""
-    distance = F.arrow_udf(scaled_distances, IntegerType())(F.expr(first), F.expr(second))
-    return F.least(100 - distance, score_ceiling(block, f"least(length({first}), length({second}))"))
+    """The similarity, from 0 to 100, of two signatures of one block size."""
+    similarity = F.arrow_udf(similarities, IntegerType())(F.expr(first), F.expr(second))
+    return F.least(similarity, score_ceiling(block, f"least(length({first}), length({second}))"))
 
 
-def scaled_distances(first: pa.Array, second: pa.Array) -> pa.Array:
-    """The insert-and-delete distance of each pair of signatures, as 0 to 100 of their joint length.
+def similarities(first: pa.Array, second: pa.Array) -> pa.Array:
+    """For each pair of signatures, 100 less their insert-and-delete distance in percent of their joint length.
 
-    A signature fits one 64-bit word, so the longest common subsequence takes one addition per character
-    (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004).
+    Signatures without ``WINDOW`` consecutive characters in common get 0. A signature fits one 64-bit word, so the
+    longest common subsequence takes one addition per character (Hyyrö, "Bit-parallel LCS-length computation
+    revisited", 2004).
     """
     left, left_lengths = _character_matrix(first, padding=" ")
     right, right_lengths = _character_matrix(second, padding="!")
     unmatched = np.full(len(left), np.iinfo(np.uint64).max)
+    # Row n marks where on the left a common stretch of n + 1 characters ends.
+    stretches, has_window = np.zeros((WINDOW, len(left)), np.uint64), np.zeros(len(left), np.uint64)
     for position in range(right_lengths.max(initial=0)):
-        matches = unmatched & np.packbits(left == right[:, position, None], bitorder="little").view("<u8")
+        equal = np.packbits(left == right[:, position, None], bitorder="little").view("<u8")
+        stretches[1:], stretches[0] = (stretches[:-1] << 1) & equal, equal
+        has_window |= stretches[-1]
+        matches = unmatched & equal
         unmatched = (unmatched + matches) | (unmatched - matches)
-    joint = left_lengths + right_lengths
+    joint = np.maximum(left_lengths + right_lengths, 1)
     distance = joint - 2 * np.bitwise_count(~unmatched)
-    return pa.array(100 * (SIGNATURE_LENGTH * distance // joint) // SIGNATURE_LENGTH, pa.int32())
+    percent = 100 * (SIGNATURE_LENGTH * distance // joint) // SIGNATURE_LENGTH
+    return pa.array(np.where(has_window, 100 - percent, 0), pa.int32())
 
 
 def _character_matrix(signatures: pa.Array, padding: str) -> tuple[np.ndarray, np.ndarray]:

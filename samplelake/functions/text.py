@@ -1,23 +1,21 @@
 """ASCII case folding, hosts and URLs, and JSON strings."""
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOST = r"://([A-Za-z0-9.-]*)"
+# Java matches a spelled-out character class about twice as fast as one made of ranges.
+_HOST = f"://([{ascii_letters}{digits}.-]*)"
 
 # A scheme, then printable ASCII other than quotes and angle brackets.
 _URL = r"(?i)https?://[\x21-\x7e&&[^\x22\x27<>]]+"
 
 
-def _folded(text: str) -> str:
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-
-
 def ascii_lower(text: str) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    return F.expr(f"CASE WHEN {text} RLIKE '[A-Z]' THEN {_folded(text)} ELSE {text} END")
+    by_character = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.expr(f"if(char_length({text}) = octet_length({text}), lower({text}), {by_character})")
 
 
 def host_of(source: str) -> Column:
@@ -25,8 +23,7 @@ def host_of(source: str) -> Column:
 
     Sources are often not valid URLs, so this is more forgiving than ``parse_url``.
     """
-    host = _folded(f"regexp_extract({source}, r'{_HOST}', 1)")
-    return F.expr(f"nullif({host}, '')")
+    return F.expr(f"nullif(lower(regexp_extract({source}, '{_HOST}', 1)), '')")
 
 
 def urls_in(content: str) -> Column:
@@ -49,7 +46,7 @@ def ascii_json_string(text: str) -> Column:
                 WHEN unit = '0022' THEN '\\"'
                 WHEN unit = '005C' THEN '\\\\'
                 WHEN unit BETWEEN '0020' AND '007E' THEN chr(CAST(conv(unit, 16, 10) AS INT))
-                ELSE concat('\\', 'u', {_folded("unit")})
+                ELSE concat('\\', 'u', lower(unit))
             END), ''), '"')
         """
     )

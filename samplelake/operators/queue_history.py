@@ -118,7 +118,6 @@ def sightings_during(spans: DataFrame, sources: DataFrame) -> DataFrame:
     cells = gridded.selectExpr("*", "explode(sequence(shiftright(began, grid), shiftright(ended, grid))) AS cell")
     sightings = (
         sources.selectExpr("source AS url", "id AS sample_id", "added")
-        .distinct()
         .withColumn("grid", F.explode(F.lit(list(grids)).cast("array<int>")))
         .selectExpr("*", "shiftright(added, grid) AS cell")
     )

@@ -1,20 +1,23 @@
 """Relating files by their fuzzy hashes: similar pairs, best matches, families and lines of descent.
 
 Two signatures can only score if they have the same block size and share seven consecutive characters, so an
-equi-join on those finds every candidate and none is missed. Three things keep that join small:
+equi-join on those finds every candidate and none is missed. Four things keep that join small:
 
 * Equal hashes, and where possible equal signatures, are compared once, however many samples have them.
+* It moves only numbers. Signatures are fetched afterwards, for the distinct candidates.
 * A shared stretch makes a candidate only where it begins, not at each of its substrings.
 * A substring that very many signatures share is cut into tiles for different tasks.
+
+Throughout, ``key`` is a number that stands for a distinct hash, and ``block`` with ``key`` names a signature.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.fuzzy import MIN_BLOCK, WINDOW, fuzzy_hash, score_ceiling, signature_score, with_hash_parts
 from samplelake.operators.graph import connected_components, forest_roots
 from samplelake.operators.intake import drop_empty_payloads
-from samplelake.operators.skew import TILE_ROWS, crowded_keys, lookup, tiled_join
+from samplelake.operators.skew import TILE_ROWS, Tiling, lookup, plan_tiles, tiled_join, with_known_size
 from samplelake.sources.scratch import materialize
 from samplelake.sources.store import spread
 
@@ -22,32 +25,28 @@ FAMILY_SCORE = 70
 
 _HASH = ["block", "fine", "coarse"]
 _SIGNATURE = ["block", "signature"]
-_GRAM = ["gram", "block"]
 
 
 def similar_pairs(samples: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every pair ``id_a`` < ``id_b`` whose stored hashes are similar, with its ``score`` from 1 to 100."""
-    hashed = with_hash_parts(samples.select("id", "ssdeep"))
-    hashes = materialize(
-        hashed.groupBy(*_HASH).agg(
-            F.expr("min(id) AS key"), F.expr("count(*) AS n"), F.expr(f"ceil(count(*) / {tile_rows}) AS tiles")
-        )
-    )
-    postings = _postings(_signatures(hashes, "key", "tiles"))
+    hashes, members = _distinct_hashes(samples, F.expr("min(id) AS key"))
+    tiles = f"ceil(n / {tile_rows})"
+    signatures = _signatures(hashes, "key", f"{tiles} AS tiles")
     different = (
-        _scored(postings, postings, "a.key < b.key", tile_rows)
-        .selectExpr("a.key AS key_a", "a.tiles AS tiles_a", "b.key AS key_b", "b.tiles AS tiles_b", "score")
+        _compare(signatures, signatures, "a.key < b.key", tile_rows)
+        .selectExpr("key_a", "a.tiles AS tiles_a", "key_b", "b.tiles AS tiles_b", "score")
         .groupBy("key_a", "tiles_a", "key_b", "tiles_b")
         .agg(F.expr("max(score) AS score"))
+        .where("score > 0")
     )
-    equal = hashes.where("n > 1").selectExpr("key", "tiles", "key", "tiles", "100")
+    equal = hashes.where("n > 1").selectExpr("key", tiles, "key", tiles, "100")
 
     # A pair of hashes stands for all pairs of their samples, which are written out tile by tile.
-    tiles = different.union(equal).selectExpr("*", "explode(sequence(0, tiles_a - 1)) AS tile_a")
-    tiles = tiles.selectExpr("key_a", "tile_a", "key_b", "explode(sequence(0, tiles_b - 1)) AS tile_b", "score")
-    members = lookup(hashed, hashes, _HASH, "id", "inner").selectExpr("key", "pmod(xxhash64(id), tiles)", "id")
+    pairs = different.union(equal).selectExpr("*", "explode(sequence(0, tiles_a - 1)) AS tile_a")
+    pairs = pairs.selectExpr("key_a", "tile_a", "key_b", "explode(sequence(0, tiles_b - 1)) AS tile_b", "score")
+    members = with_known_size(members.selectExpr("key", f"pmod(xxhash64(id), {tiles}) AS tile", "id"))
     return (
-        spread(tiles, "key_a", "tile_a", "key_b", "tile_b")
+        spread(pairs, "key_a", "tile_a", "key_b", "tile_b")
         .join(members.toDF("key_a", "tile_a", "one"), ["key_a", "tile_a"])
         .join(members.toDF("key_b", "tile_b", "other"), ["key_b", "tile_b"])
         .where("key_a <> key_b OR one < other")
@@ -63,10 +62,9 @@ def match_submissions(submissions: DataFrame, blobs: DataFrame, tile_rows: int =
         .agg(F.expr("min(seq) AS seq"))
         .join(blobs.select("sha256"), "sha256", "left_anti")
     )
-    contents = submitted.join(unknown, "seq").unionByName(drop_empty_payloads(blobs), allowMissingColumns=True)
-    hashed = with_hash_parts(materialize(contents.select("seq", "sha256", fuzzy_hash("content").alias("ssdeep"))))
-
-    files = hashed.where("seq IS NOT NULL").distinct()
+    # Blobs are the rows without a seq.
+    files = submitted.join(unknown, "seq").unionByName(drop_empty_payloads(blobs), allowMissingColumns=True)
+    hashed = with_hash_parts(materialize(files.select("seq", "sha256", fuzzy_hash("content").alias("ssdeep"))))
     hashes = materialize(
         hashed.groupBy(*_HASH)
         .agg(
@@ -76,18 +74,15 @@ def match_submissions(submissions: DataFrame, blobs: DataFrame, tile_rows: int =
         )
         .withColumn("key", F.monotonically_increasing_id())
     )
-    probes, stored = hashes.where("is_submitted"), hashes.where("n_blobs > 0")
-    similar = _scored(
-        _postings(_signatures(probes, "key")),
-        _postings(_signatures(stored, "key", "blob", "n_blobs")),
-        "a.key <> b.key",
-        tile_rows,
-    )
+
+    probes, stored = hashes.where("is_submitted"), _signatures(hashes.where("n_blobs > 0"), "key", "blob", "n_blobs")
     best = (
-        similar.select("a.key", "b.blob", "b.n_blobs", "score")
+        _compare(_signatures(probes, "key"), stored, "a.key <> b.key", tile_rows)
+        .select("a.key", "b.blob", "b.n_blobs", "score")
         .union(probes.where("n_blobs > 0").selectExpr("key", "blob", "n_blobs", "100"))
         .groupBy("key", "blob", "n_blobs")
         .agg(F.expr("max(score) AS score"))
+        .where("score > 0")
         .groupBy("key")
         .agg(
             F.expr("min(struct(-score, blob)).blob AS best_sha256"),
@@ -95,66 +90,65 @@ def match_submissions(submissions: DataFrame, blobs: DataFrame, tile_rows: int =
             F.expr("sum(n_blobs) AS n_similar"),
         )
     )
-    return lookup(files, probes.join(best, "key"), _HASH, "seq").selectExpr(
+    return lookup(hashed.where("seq IS NOT NULL").distinct(), probes.join(best, "key"), _HASH, "seq").selectExpr(
         "sha256", "best_sha256", "coalesce(score, 0) AS score", "coalesce(n_similar, 0) AS n_similar"
     )
 
 
 def families(samples: DataFrame, min_score: int = FAMILY_SCORE, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Group samples that chains of hashes scoring at least ``min_score`` connect."""
-    hashed = with_hash_parts(samples.select("id", "added", "ssdeep"))
-    hashes = materialize(
-        hashed.groupBy(*_HASH).agg(F.expr("min(id) AS key"), F.expr("count(*) AS n"), F.expr("min(added) AS added"))
-    )
+    hashes, members = _distinct_hashes(samples, F.expr("min(id) AS key"), F.expr("min(added) AS added"))
     holders = _signatures(hashes, "key").where(score_ceiling("block", "length(signature)") >= min_score)
-    signatures = materialize(holders.groupBy(*_SIGNATURE).agg(F.expr("min(key) AS key")))
-    sharing = lookup(holders, signatures.withColumnRenamed("key", "owner"), _SIGNATURE, "key", "inner")
-    links = _spanning_links(_postings(signatures), min_score, tile_rows).union(sharing.select("key", "owner"))
+    signatures, sharers = _distinct_signatures(holders, F.expr("min(key) AS key"))
+    links = _spanning_links(signatures, min_score, tile_rows).union(sharers.select("holder", "key"))
 
-    labelled = _with_component(hashes, links)
+    labelled = with_known_size(_with_component(hashes.select("key", "n", "added"), links))
     summaries = labelled.groupBy("component").agg(
-        F.expr("min(key) AS family_id"),
-        F.expr("sum(n) AS family_size"),
-        F.expr("min(added) AS family_first_added"),
+        F.expr("min(key) AS family_id"), F.expr("sum(n) AS family_size"), F.expr("min(added) AS family_first_added")
     )
-    by_hash = lookup(labelled, summaries, ["component"], "key", "inner").drop("added")
-    return lookup(hashed, by_hash, _HASH, "id", "inner").select("id", *summaries.columns[1:])
+    by_hash = lookup(labelled.select("key", "component"), summaries, ["component"], "key", "inner")
+    return lookup(members, by_hash, ["key"], "id", "inner").select("id", *summaries.columns[1:])
 
 
-def _spanning_links(postings: DataFrame, min_score: int, tile_rows: int) -> DataFrame:
+def _spanning_links(signatures: DataFrame, min_score: int, tile_rows: int) -> DataFrame:
     """Enough links between signatures to connect all that ``min_score`` connects.
 
-    A large family of near copies would need a quadratic number of comparisons. So where a substring is
-    crowded, its signatures are first compared with just one of them. The largest group that this connects
-    is then compared with the others only, and not with itself.
+    A large family of near copies would need a quadratic number of comparisons. So where a substring is crowded,
+    its signatures are first compared with just one of them. The largest group that this connects is then
+    compared with the others only, and not with itself.
     """
 
-    def links_among(scored: DataFrame) -> DataFrame:
-        return scored.where(f"score >= {min_score}").selectExpr("a.key AS a", "b.key AS b")
-
-    crowded = crowded_keys(postings, postings, _GRAM, tile_rows)
-    if crowded is None:
-        return links_among(_score(tiled_join(postings, postings, _GRAM, None, "key").where("a.key < b.key")))
+    def links_among(candidates: DataFrame) -> DataFrame:
+        scored = _scored(candidates, signatures, signatures)
+        return scored.where(f"score >= {min_score}").selectExpr("key_a AS a", "key_b AS b")
 
-    in_crowd = materialize(lookup(postings, crowded.select(*_GRAM), _GRAM, "key", "left_semi"))
-    leaders = in_crowd.groupBy(*_GRAM).agg(F.expr("min_by(struct(key, signature, lead_in), xxhash64(key)) AS b"))
-    followers = in_crowd.selectExpr(*_GRAM, "key", "struct(key, signature, lead_in) AS a")
-    first_links = materialize(links_among(_score(lookup(followers, leaders, _GRAM, "key", "inner"))))
+    postings = _postings(signatures)
+    tiling = _tiling(postings, postings, tile_rows)
+    if not tiling.has_crowded_keys:
+        return links_among(_candidates(postings, postings, "a.key < b.key", tiling))
+
+    crowded = with_known_size(tiling.keys.where("left_tiles > 1"))
+    in_crowd = materialize(lookup(postings, crowded, ["gram"], "key", "left_semi"))
+    leaders = in_crowd.groupBy("gram").agg(F.expr("min_by(key, xxhash64(key)) AS key_b"))
+    first_links = materialize(
+        links_among(lookup(in_crowd, leaders, ["gram"], "key", "inner").withColumnRenamed("key", "key_a"))
+    )
 
-    labelled = _with_component(postings, first_links)
+    labelled = _postings(materialize(_with_component(signatures, first_links)), "component")
     largest = materialize(
-        labelled.groupBy(*_GRAM, "component")
+        lookup(labelled, crowded, ["gram"], "key", "left_semi")
+        .groupBy("gram", "component")
         .count()
-        .where(f"2 * count > {tile_rows}")
-        .groupBy(*_GRAM)
+        .groupBy("gram")
         .agg(F.expr("max(struct(count, component)).component AS largest"))
     )
-    everyone = lookup(labelled, largest, _GRAM, "key").selectExpr(
+    everyone = lookup(labelled, largest, ["gram"], "key").selectExpr(
         *labelled.columns, "component <=> largest AS is_settled"
     )
     unsettled = everyone.where("NOT is_settled")
     remaining = "a.component <> b.component AND (b.is_settled OR a.key < b.key)"
-    return first_links.union(links_among(_scored(unsettled, everyone, remaining, tile_rows)))
+    tiling = _tiling(unsettled, everyone, tile_rows)
+    return first_links.union(links_among(_candidates(unsettled, everyone, remaining, tiling)))
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -167,13 +161,12 @@ def lineage(samples: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
 
     Only the earliest sample with a hash or signature can be anyone's parent by it, so only those are compared.
     """
-    hashed = with_hash_parts(samples.selectExpr("id", "struct(added, id) AS arrival", "ssdeep"))
-    hashes = materialize(hashed.groupBy(*_HASH).agg(F.expr("min(arrival) AS key")))
-    by_hash = hashes.join(_best_earlier(hashes, tile_rows), "key", "left")
+    hashes, members = _distinct_hashes(samples, *_earliest("id"))
+    by_hash = hashes.select("key", "added").join(_best_earlier(hashes, tile_rows), "key", "left")
     parents = materialize(
-        lookup(hashed, by_hash, _HASH, "id", "inner")
-        .selectExpr("id", f"least(best, if(arrival = key, NULL, {_choice('100', 'key')})) AS choice")
-        .selectExpr("id", "choice.parent.id AS parent_id", "-choice.rank AS score")
+        lookup(members, by_hash, ["key"], "id", "inner")
+        .selectExpr("id", f"least(best, if(id = key, NULL, {_choice('100', 'added', 'key')})) AS choice")
+        .selectExpr("id", "choice.parent_id", "-choice.rank AS score")
     )
     roots = forest_roots(parents.where("parent_id IS NOT NULL").selectExpr("id AS node", "parent_id AS parent"))
     return parents.join(roots.withColumnRenamed("node", "id"), "id", "left").selectExpr(
@@ -181,29 +174,58 @@ def lineage(samples: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     )
 
 
-def _choice(score: str, parent: str) -> str:
-    """SQL for a possible parent. The least of several is the best: the highest score, then the earliest."""
-    return f"struct(-{score} AS rank, {parent} AS parent)"
-
-
 def _best_earlier(hashes: DataFrame, tile_rows: int) -> DataFrame:
-    """The ``best`` choice of parent for each hash's earliest sample, which is its ``key``."""
-    holders = _signatures(hashes, "key")
-    signatures = materialize(holders.groupBy(*_SIGNATURE).agg(F.expr("min(key) AS key")))
-    postings = _postings(signatures)
-    relatives = (
-        _scored(postings, postings, "a.key > b.key", tile_rows)
-        .selectExpr("block", "a.signature", f"{_choice('score', 'b.key')} AS relative")
-        .unionByName(signatures, allowMissingColumns=True)
-        .groupBy(*_SIGNATURE)
-        .agg(F.expr("min(relative) AS relative"), F.expr("min(key) AS owner"))
+    """The ``best`` choice of parent for each hash's earliest sample, whose id is the hash's ``key``.
+
+    A hash that shares a signature with an earlier one may choose that one, or whatever that one could choose.
+    """
+    signatures, sharers = _distinct_signatures(_signatures(hashes, "key", "added"), *_earliest("key"))
+    in_order = "struct(a.added, a.key), struct(b.added, b.key)"
+    relatives = materialize(
+        _compare(signatures, signatures, "a.key < b.key", tile_rows)
+        .selectExpr("block", "score", f"least({in_order}) AS earlier", f"greatest({in_order}).key AS key")
+        .groupBy("block", "key")
+        .agg(F.expr(f"min({_choice('score', 'earlier.added', 'earlier.key')}) AS relative"))
+        .where("relative.rank < 0")
     )
-    return (
-        lookup(holders, relatives, _SIGNATURE, "key", "inner")
+    inherited = (
+        lookup(sharers, relatives, ["block", "key"], "holder")
         .withColumn("ceiling", score_ceiling("block", "length(signature)"))
-        .groupBy("key")
-        .agg(F.expr(f"min(least(relative, if(key = owner, NULL, {_choice('ceiling', 'owner')}))) AS best"))
+        .selectExpr("holder", f"least(relative, {_choice('ceiling', 'added', 'key')})")
     )
+    return relatives.select("key", "relative").union(inherited).groupBy("key").agg(F.expr("min(relative) AS best"))
+
+
+def _earliest(id_column: str) -> list[Column]:
+    return [F.expr(f"min(struct(added, {id_column})).{id_column} AS key"), F.expr("min(added) AS added")]
+
+
+def _choice(score: str, added: str, parent_id: str) -> str:
+    """SQL for a possible parent. The least of several is the best: the highest score, then the earliest."""
+    return f"struct(-{score} AS rank, {added} AS added, {parent_id} AS parent_id)"
+
+
+def _distinct_hashes(samples: DataFrame, *aggregates: Column) -> tuple[DataFrame, DataFrame]:
+    """The usable hashes, each with its ``n`` samples and aggregates that choose one of their ids as its ``key``.
+
+    The second table has the ``key`` and ``n`` for each sample's ``id``.
+    """
+    hashed = with_hash_parts(samples.select("id", "added", "ssdeep"))
+    hashes = materialize(hashed.groupBy(*_HASH).agg(F.expr("count(*) AS n"), *aggregates))
+    repeated = with_known_size(hashes.where("n > 1").select(*_HASH, "key", "n"))
+    copies = with_known_size(lookup(hashed, repeated, _HASH, "id", "inner").select("id", "key", "n"))
+    return hashes, copies.union(hashes.where("n = 1").selectExpr("key AS id", "key", "n"))
+
+
+def _distinct_signatures(holders: DataFrame, *aggregates: Column) -> tuple[DataFrame, DataFrame]:
+    """The distinct signatures, with aggregates that choose one of the hashes that hold each as its ``key``.
+
+    The second table has a signature's row for each other ``holder``.
+    """
+    signatures = materialize(holders.groupBy(*_SIGNATURE).agg(F.expr("count(*) AS n"), *aggregates))
+    shared = with_known_size(signatures.where("n > 1"))
+    sharers = lookup(holders.selectExpr(*_SIGNATURE, "key AS holder"), shared, _SIGNATURE, "holder", "inner")
+    return signatures, with_known_size(sharers.where("holder <> key"))
 
 
 def _signatures(hashes: DataFrame, *columns: str) -> DataFrame:
@@ -212,22 +234,46 @@ def _signatures(hashes: DataFrame, *columns: str) -> DataFrame:
     return both.where(f"block >= {MIN_BLOCK} AND length(signature) >= {WINDOW}")
 
 
-def _postings(signatures: DataFrame) -> DataFrame:
-    """One row per substring, ``gram``, of a signature, with the code of the character before it or 0."""
-    positions = signatures.selectExpr("*", f"explode(sequence(1, length(signature) - {WINDOW - 1})) AS at")
+def _compare(left: DataFrame, right: DataFrame, wanted: str, tile_rows: int) -> DataFrame:
+    """The ``wanted`` pairs of signatures ``a`` and ``b`` that may score, each once, with their ``score``."""
+    left_postings = _postings(left)
+    right_postings = left_postings if right is left else _postings(right)
+    tiling = _tiling(left_postings, right_postings, tile_rows)
+    return _scored(_candidates(left_postings, right_postings, wanted, tiling), left, right)
+
+
+def _postings(signatures: DataFrame, *columns: str) -> DataFrame:
+    """One row per substring of a signature: its hash with the block size, and the character before it or 0."""
+    positions = signatures.selectExpr(
+        "*", "binary(signature) AS bytes", f"explode(sequence(1, length(signature) - {WINDOW - 1})) AS at"
+    )
     return positions.selectExpr(
-        *signatures.columns,
-        f"substr(signature, at, {WINDOW}) AS gram",
-        "if(at = 1, 0, ascii(substr(signature, at - 1, 1))) AS lead_in",
+        f"xxhash64(block, substr(bytes, at, {WINDOW})) AS gram",
+        "if(at = 1, 0, ascii(string(substr(bytes, at - 1, 1)))) AS lead_in",
+        "block",
+        "key",
+        *columns,
     )
 
 
-def _scored(left: DataFrame, right: DataFrame, wanted: str, tile_rows: int) -> DataFrame:
-    """The ``wanted`` pairs of postings ``a`` and ``b`` with their ``score``. A pair may come a few times."""
-    crowded = crowded_keys(left, right, _GRAM, tile_rows)
-    return _score(tiled_join(left, right, _GRAM, crowded, "key").where(wanted))
+def _tiling(left: DataFrame, right: DataFrame, tile_rows: int) -> Tiling:
+    """Only substrings at which a shared stretch can begin are joined. That is usually one in a hundred."""
+    can_begin = "min(key) < max(key) AND (min(lead_in) = 0 OR min(lead_in) < max(lead_in))"
+    return plan_tiles(left, right, "gram", tile_rows, having=can_begin)
+
+
+def _candidates(left: DataFrame, right: DataFrame, wanted: str, tiling: Tiling) -> DataFrame:
+    pairs = tiled_join(left, right, "gram", tiling, "key")
+    beginnings = pairs.where(f"(a.lead_in = 0 OR a.lead_in <> b.lead_in) AND {wanted}")
+    return beginnings.selectExpr("a.block", "a.key AS key_a", "b.key AS key_b")
 
 
-def _score(pairs: DataFrame) -> DataFrame:
-    beginnings = pairs.where("a.lead_in = 0 OR a.lead_in <> b.lead_in")
-    return beginnings.withColumn("score", signature_score("block", "a.signature", "b.signature"))
+def _scored(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Candidates whose substrings merely hashed alike find no second signature here, or score 0."""
+    return (
+        candidates.select("block", "key_a", "key_b")
+        .distinct()
+        .join(left.selectExpr("block", "key AS key_a", "struct(*) AS a"), ["key_a", "block"])
+        .join(right.selectExpr("block", "key AS key_b", "struct(*) AS b"), ["key_b", "block"])
+        .withColumn("score", signature_score("block", "a.signature", "b.signature"))
+    )

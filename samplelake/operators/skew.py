@@ -5,11 +5,12 @@ one side is an aggregate by the join key, the usual case here. These joins split
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.sources.scratch import materialize_measuring
+from samplelake.sources.scratch import materialize, materialize_measuring
 
 # The most pieces that a lookup cuts one key into.
 SALTS = 1024
@@ -25,9 +26,12 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size())) <= threshold
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Write out rows that come from large inputs but may well be few, so that a join can see their true size."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``table``, which has at most a few rows per key.
 
     A small table is left for Spark to broadcast. Otherwise rows are salted with a hash of ``spread_by``, and
@@ -53,42 +57,51 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(wanted.select(key), key, "left_semi") if is_small(wanted) else rows
 
 
-def crowded_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame | None:
-    """The keys too common for one task to pair up, with ``left_tiles`` and ``right_tiles``; None if none."""
+class Tiling(NamedTuple):
+    """The ``keys`` of a many-to-many join, each with its ``left_tiles`` and ``right_tiles``."""
+
+    keys: DataFrame
+    has_crowded_keys: bool
+
+
+def plan_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS, having: str = "true") -> Tiling:
+    """Count the keys that both sides have, to find out how many tasks must share the matches of each.
+
+    Args:
+        having: A SQL aggregate condition on a key's rows from both sides. Keys that fail it are not joined.
+    """
     if right is left:
-        sides = left.selectExpr(*keys, "true AS on_left", "true AS on_right")
+        sides = left.selectExpr("*", "true AS on_left", "true AS on_right")
     else:
-        sides = left.selectExpr(*keys, "true AS on_left", "false AS on_right")
-        sides = sides.union(right.selectExpr(*keys, "false", "true"))
-    tiles = sides.groupBy(*keys).agg(
-        F.expr(f"ceil(count_if(on_left) / {tile_rows}) AS left_tiles"),
-        F.expr(f"ceil(count_if(on_right) / {tile_rows}) AS right_tiles"),
+        sides = left.selectExpr("*", "true AS on_left", "false AS on_right")
+        sides = sides.unionByName(right.selectExpr("*", "false AS on_left", "true AS on_right"))
+    tiles = (
+        sides.groupBy(key)
+        .agg(
+            F.expr(f"ceil(count_if(on_left) / {tile_rows}) AS left_tiles"),
+            F.expr(f"ceil(count_if(on_right) / {tile_rows}) AS right_tiles"),
+            F.expr(f"{having} AS is_wanted"),
+        )
+        .where("is_wanted AND left_tiles > 0 AND right_tiles > 0")
+        .drop("is_wanted")
     )
-    crowded, count = materialize_measuring(tiles.where("left_tiles * right_tiles > 1"), "count(*)")
-    return crowded if count else None
+    return Tiling(*materialize_measuring(tiles, "count_if(left_tiles > 1 OR right_tiles > 1) > 0"))
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame | None, spread_by: str
-) -> DataFrame:
-    """Equi-join two tables that both repeat keys, giving each side's other columns as structs ``a``, ``b``.
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tiling: Tiling, spread_by: str) -> DataFrame:
+    """Equi-join two tables that both repeat keys, giving each side's other columns as the structs ``a`` and ``b``.
 
-    The matches of a key in ``crowded`` form a grid of tiles that go to different tasks. None is lost or
-    repeated.
+    The matches of a crowded key form a grid of tiles that go to different tasks. None is lost or repeated.
     """
 
     def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        payload = f"struct({', '.join(column for column in rows.columns if column not in keys)}) AS {name}"
-        if crowded is None:
-            return rows.selectExpr(*keys, payload)
-        return lookup(rows, crowded, keys, spread_by).selectExpr(
-            *keys,
-            payload,
-            f"pmod(xxhash64({spread_by}), coalesce({own}_tiles, 1)) AS {own}_tile",
-            f"explode(sequence(0, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
+        # Neither input of this join is an aggregate, so adaptive execution can split a hot key.
+        return rows.join(tiling.keys, key).selectExpr(
+            key,
+            f"struct({', '.join(column for column in rows.columns if column != key)}) AS {name}",
+            f"pmod(xxhash64({spread_by}), {own}_tiles) AS {own}_tile",
+            f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
         )
 
-    on = [*keys] if crowded is None else [*keys, "left_tile", "right_tile"]
-    return side(left, "a", "left", "right").join(side(right, "b", "right", "left"), on).select(*keys, "a", "b")
+    pairs = side(left, "a", "left", "right").join(side(right, "b", "right", "left"), [key, "left_tile", "right_tile"])
+    return pairs.select(key, "a", "b")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.times import utc_day
-from samplelake.settings import DAY, LOGIN_ADDRESS_DAYS
+from samplelake.settings import DAY, LOGIN_ADDRESS_DAYS, WEEK
 from samplelake.sources.scratch import materialize
 
 SESSION_GAP_SECONDS = 1_800
@@ -71,26 +71,25 @@ def top_users(usage: DataFrame, top: int = 10) -> DataFrame:
 def peak_rates(calls: DataFrame) -> DataFrame:
     """Each user's most calls in any 60 seconds and in any 24 hours, and when those spans first begin.
 
-    A user's seconds are cut into days, each of which also sees the next, so a window partition has at most
-    172,800 rows. A span's count is a difference of running sums; a sliding frame would be quadratic.
+    A user's seconds are cut into weeks, each of which also sees the next day, so a window partition has at most
+    691,200 rows. A span's count is a difference of running sums; a sliding frame would be quadratic.
     """
     spans = {"minute": 60, "day": DAY}
-    up_to = "OVER (PARTITION BY user_id, day_no ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
-    before = f"sum(n) {up_to.format('CURRENT ROW')} - n"
+    up_to = "OVER (PARTITION BY user_id, week ORDER BY ts {} BETWEEN UNBOUNDED PRECEDING AND {})"
+    before = f"sum(n) {up_to.format('ROWS', 'CURRENT ROW')} - n"
     return (
         calls.where(_IS_ATTRIBUTED)
         .groupBy("user_id", "ts")
         .agg(F.expr("count(*) AS n"))
-        .selectExpr("*", f"floor(ts / {DAY}) AS own_day_no")
-        .selectExpr("*", "explode(array(own_day_no, own_day_no - 1)) AS day_no")
+        .selectExpr("*", f"explode(sequence(floor((ts - {DAY}) / {WEEK}), floor(ts / {WEEK}))) AS week")
         .selectExpr(
             "*",
             *(
-                f"sum(n) {up_to.format(f'{seconds - 1} FOLLOWING')} - ({before}) AS in_{span}"
+                f"sum(n) {up_to.format('RANGE', f'{seconds - 1} FOLLOWING')} - ({before}) AS in_{span}"
                 for span, seconds in spans.items()
             ),
         )
-        .where("day_no = own_day_no")
+        .where(f"week = floor(ts / {WEEK})")
         .groupBy("user_id")
         .agg(
             F.expr("sum(n) AS n_calls"),

@@ -2,6 +2,7 @@
 
 HOUR = 3_600
 DAY = 86_400
+WEEK = 7 * DAY
 
 # The site's own name: the prefix of exported files, and the mark of a URL that points back at the site.
 SITE_NAME = "hashdepot"

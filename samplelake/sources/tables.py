@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplelake.settings import DAY
+from samplelake.settings import WEEK
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ DERIVED_TABLES = {
     "burst_alerts": Table(
         "user_id BIGINT, window_start BIGINT, n_calls BIGINT, first_ts BIGINT, last_ts BIGINT",
         key=("user_id", "window_start"),
-        cluster_by=f"window_start div {7 * DAY}",
+        cluster_by=f"window_start div {WEEK}",
     ),
     "new_host_sightings": Table(
         "seq BIGINT, host STRING, source_url STRING, submitted_at BIGINT, sha256 STRING"

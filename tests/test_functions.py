@@ -18,7 +18,7 @@ FILES = st.lists(
     st.one_of(st.binary(max_size=400), st.builds(bytes.__mul__, st.binary(max_size=9), st.integers(0, 200))),
     max_size=4,
 ).flatmap(lambda parts: st.sampled_from([b"".join(parts), b"".join(parts) + bytes(7)]))
-SIGNATURES = st.text("abc+", min_size=1, max_size=64)
+SIGNATURES = st.text("abc+", max_size=40)
 
 
 def apply(spark, function, values, kind=pa.string()):
@@ -60,12 +60,12 @@ def test_fuzzy_hash_of_every_sample_blob(spark, sample_data):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(SIGNATURES, SIGNATURES), min_size=1, max_size=5))
-def test_distances_equal_the_textbook_edit_distance(pairs):
-    pairs.append(("ab" * 32, "ba" * 32))
+@given(st.lists(st.tuples(SIGNATURES, SIGNATURES, SIGNATURES), min_size=1, max_size=5))
+def test_similarities_follow_the_textbook_edit_distance(parts):
+    pairs = [((a + shared)[:64], (shared + b)[:64]) for a, shared, b in parts] + [("ab" * 32, "ba" * 32)]
     first, second = (pa.array(["skipped", *side]).slice(1) for side in zip(*pairs))
-    expected = [100 * (64 * brute_force.edit_distance(a, b) // (len(a) + len(b))) // 64 for a, b in pairs]
-    assert fuzzy.scaled_distances(first, second).to_pylist() == expected
+    expected = [brute_force.score((300, a, "one"), (300, b, "other")) for a, b in pairs]
+    assert fuzzy.similarities(first, second).to_pylist() == expected
 
 
 def test_file_types_of_odd_contents_and_of_random_byte_sequences(spark):

@@ -35,9 +35,9 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(hot):
 
 def test_tiled_join_gives_each_match_once_and_spreads_them(hot):
     left, right = hot.where("id < 200"), hot.where("id BETWEEN 100 AND 220")
-    crowded = skew.crowded_keys(left, right, ["key"], tile_rows=16)
-    pairs = skew.tiled_join(left, right, ["key"], crowded, "id")
-    assert rows_of(crowded, "key") == [(0,)]
+    tiling = skew.plan_tiles(left, right, "key", tile_rows=16)
+    pairs = skew.tiled_join(left, right, "key", tiling, "id")
+    assert rows_of(tiling.keys.where("left_tiles > 1"), "key") == [(0,)]
     assert rows_of(pairs.selectExpr("key", "a.id", "b.id AS other")) == rows_of(
         left.join(right.withColumnRenamed("id", "other"), "key")
     )
