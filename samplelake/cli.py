@@ -34,6 +34,7 @@ BATCH_JOBS = (
     intake.process_url_tasks,
     intake.process_and_enrich_downloads,
     enrichment.enrich_pending_samples,
+    enrichment.apply_enrichments,
     enrichment.retype_catalog,
     export.export_daily_lists,
     export.resume_daily_export,
@@ -75,7 +76,6 @@ OPTIONS = {
     "from_midnight": ("--from-midnight", bool, "cut days at midnight UTC"),
     "closed_only": ("--closed-only", bool, "export only days that have ended"),
     "store_only": ("--store-only", bool, "read contents from the file store, not the blobs table"),
-    "store_folder": ("--store-folder", str, "the file store to list"),
     "dump_folder": ("--dump-folder", str, "the folder of the text dump"),
     "table": ("--table", str, f"one of {', '.join(TABLES)}"),
     "table_name": ("--table", str, f"one of {', '.join(TABLES)}"),
@@ -122,7 +122,7 @@ def build_parser() -> ArgumentParser:
         for function in functions:
             purpose = inspect.getdoc(function).splitlines()[0]
             command = commands.add_parser(function.__name__, help=purpose.replace("%", "%%"), description=purpose)
-            command.set_defaults(function=function, execute=execute, output=None)
+            command.set_defaults(function=function, execute=execute, output=None, store=None)
             _add_locations(command, kind, inspect.signature(function).parameters)
             _add_options(command, inspect.signature(function).parameters)
     return parser
@@ -138,6 +138,7 @@ def _add_locations(command: ArgumentParser, kind: str, parameters: Mapping[str,
         command.add_argument("--input", required=True, help="the folder of the archive")
     if "archive" in parameters and kind != "show":
         command.add_argument("--output", help="the folder for changed tables and new files (default: the input)")
+        command.add_argument("--store", help="the file store (default: the folder 'store' in the output)")
     if kind == "stream":
         command.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
         command.add_argument("--files-per-batch", type=int, default=1_000)
@@ -165,7 +166,7 @@ def _options(args: Namespace) -> dict[str, object]:
 
 
 def _archive(spark: SparkSession, args: Namespace) -> Archive:
-    return Archive(spark, args.output or args.input, base=args.input)
+    return Archive(spark, args.output or args.input, base=args.input, store=args.store)
 
 
 def _run_job(spark: SparkSession, args: Namespace) -> None:

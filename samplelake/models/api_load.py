@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A week's weight relative to the following one. Half the weight lies in the last 13 weeks.
-_WEEKLY_DECAY = 0.95
+# A week's weight relative to the following one. Half the weight lies in the last 34 weeks.
+_WEEKLY_DECAY = 0.98
 
 # With fewer weeks of history than this, a slope would be mostly noise.
 _WEEKS_FOR_TREND = 8

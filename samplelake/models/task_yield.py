@@ -12,7 +12,8 @@ from samplelake.operators.downloads import pending_url_tasks
 from samplelake.operators.queue_history import finished_spans, sightings_during
 from samplelake.operators.skew import lookup
 
-_FEATURES = 1 << 16
+# Traits are hashed into about eight features per example, within these powers of two.
+_FEATURE_BITS = (12, 22)
 
 # Scores are told apart to this many steps when ranking quality is measured.
 _SCORE_STEPS = 10_000
@@ -56,7 +57,8 @@ def labelled_tasks(tasks: DataFrame, sources: DataFrame, test_from: int) -> Data
 
 def train(examples: DataFrame, n_examples: int) -> PipelineModel:
     """Fit a logistic regression whose weights are drawn towards 0, so a host seen once counts for little."""
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES)
+    bits = min(max((8 * n_examples).bit_length(), _FEATURE_BITS[0]), _FEATURE_BITS[1])
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << bits)
     classifier = LogisticRegression(regParam=1 / n_examples, standardization=False, maxIter=20)
     numeric = examples.selectExpr("traits", "double(label) AS label")
     return PipelineModel([hashing, classifier.fit(hashing.transform(numeric))])

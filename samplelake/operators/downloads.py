@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from samplelake.functions.times import epoch_seconds, utc_time
 from samplelake.operators.intake import fingerprint
 from samplelake.operators.ordering import with_position
+from samplelake.operators.skew import lookup
 from samplelake.settings import HOUR, MAX_DOWNLOAD_BYTES, SITE_NAME
 
 # The queue stores this time to mean "not yet".
@@ -34,6 +35,13 @@ def next_url_tasks(tasks: DataFrame, site: str = SITE_NAME) -> DataFrame:
     return flag_self_references(waiting, site).select("id", "position", "url", "is_self")
 
 
+def tasks_to_fetch(tasks: DataFrame, responses: DataFrame, site: str = SITE_NAME) -> DataFrame:
+    """The ``task_id`` and ``url`` of pending tasks that have no response and do not point at the site itself."""
+    foreign = flag_self_references(pending_url_tasks(tasks), site).where("NOT is_self")
+    answered = responses.select("task_id").distinct()
+    return foreign.selectExpr("id AS task_id", "url").join(answered, "task_id", "left_anti")
+
+
 def triage_responses(responses: DataFrame, max_bytes: int = MAX_DOWNLOAD_BYTES) -> DataFrame:
     """Add each response's ``outcome``: the first reason to reject it, or ``accepted``."""
     return responses.selectExpr(
@@ -91,3 +99,29 @@ def requeue_stranded_tasks(tasks: DataFrame, now: int, patience: int = HOUR) ->
     return tasks.withColumn("requeued", stranded).withColumns(
         {time: F.expr(f"if(requeued, {NOT_YET}, {time})") for time in ("started_at", "finished_at")}
     )
+
+
+def samples_brought_in(download_log: DataFrame) -> DataFrame:
+    """The ``id`` of each sample that a logged download added, and ``n_sources``, the URLs that served it."""
+    return (
+        download_log.where("outcome = 'accepted'")
+        .groupBy(F.expr("sample_id AS id"))
+        .agg(F.expr("bool_or(novelty = 'new') AS is_new"), F.expr("count(DISTINCT url) AS n_sources"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def logged_outcomes(download_log: DataFrame) -> DataFrame:
+    """Per task in the log: its outcome, and whether its content and its source were on record before the log began."""
+    new_contents = download_log.where("novelty = 'new'").selectExpr("sample_id", "true AS is_new")
+    new_sources = download_log.where("source_added").selectExpr("sample_id", "url", "true AS is_new_source")
+    marked = lookup(download_log, new_contents, ["sample_id"], "task_id")
+    return lookup(marked, new_sources, ["sample_id", "url"], "task_id").selectExpr(
+        "task_id",
+        "outcome",
+        "sha256",
+        "if(outcome = 'accepted', is_new IS NULL, NULL) AS known",
+        "sample_id",
+        "if(outcome = 'accepted', is_new_source IS NULL, NULL) AS source_known",
+    )

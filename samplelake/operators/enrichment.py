@@ -12,6 +12,9 @@ from samplelake.functions.fuzzy import fuzzy_hash
 from samplelake.operators.intake import drop_empty_payloads
 from samplelake.operators.skew import lookup
 
+# The columns that enrichment sets, and what it sets them to.
+_ENRICHED_VALUES = {"pending": "0", "ftype": "found_ftype", "ssdeep": "found_ssdeep", "size": "found_size"}
+
 
 def pending_samples(samples: DataFrame) -> DataFrame:
     """The rows that wait for enrichment."""
@@ -22,7 +25,7 @@ def enrich(pending: DataFrame, blobs: DataFrame) -> DataFrame:
     """Pending rows after one attempt to fill in type, fuzzy hash and size, with the attempt's ``outcome``.
 
     The outcome is ``enriched``, or ``missing``, ``empty`` or ``unhashable``, which leave the row as it was
-    for a later attempt. ``blobs`` should hold only the files that are wanted, since all are examined.
+    for a later attempt. ``blobs`` should hold few files besides theirs, since all are examined.
     """
     findings = blobs.select(
         "sha256",
@@ -35,17 +38,22 @@ def enrich(pending: DataFrame, blobs: DataFrame) -> DataFrame:
         """CASE WHEN found_size IS NULL THEN 'missing' WHEN found_size = 0 THEN 'empty'
                 WHEN found_ssdeep IS NULL THEN 'unhashable' ELSE 'enriched' END AS outcome""",
     )
-    new_values = {"pending": "0", "ftype": "found_ftype", "ssdeep": "found_ssdeep", "size": "found_size"}
     return judged.withColumns(
-        {name: F.expr(f"if(outcome = 'enriched', {value}, {name})") for name, value in new_values.items()}
+        {name: F.expr(f"if(outcome = 'enriched', {value}, {name})") for name, value in _ENRICHED_VALUES.items()}
     ).select(*pending.columns, "outcome")
 
 
-def apply_enrichment(samples: DataFrame, attempted: DataFrame) -> DataFrame:
+def catalog_after(samples: DataFrame, attempted: DataFrame) -> DataFrame:
     """The whole catalog, with ``outcome``, given the result of ``enrich`` for all its pending rows."""
     return samples.where("pending <> 1").selectExpr("*", "'not_pending' AS outcome").unionByName(attempted)
 
 
+def apply_enrichment(samples: DataFrame, results: DataFrame) -> DataFrame:
+    """The pending rows that results of ``enrich`` complete, with their new values."""
+    found = results.where("outcome = 'enriched'").select("id", *_ENRICHED_VALUES)
+    return pending_samples(samples).drop(*_ENRICHED_VALUES).join(found, "id").select(*samples.columns)
+
+
 def untyped_samples(samples: DataFrame) -> DataFrame:
     """The finished rows whose type says nothing."""
     return samples.where(_is_untyped())

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.operators.skew import lookup
+from samplelake.operators.skew import lookup, with_known_size
 from samplelake.sources.scratch import materialize, materialize_measuring
 
 # About the most edges that a task holds in memory at a time.
@@ -208,7 +208,7 @@ def hops_through_hubs(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     def nearest(candidates: DataFrame, key: str) -> DataFrame:
         return candidates.groupBy(key).agg(F.expr("min(struct(hops, start)) AS best")).select(key, "best.*")
 
-    starts = starts.selectExpr("node", "0 AS hops", "node AS start")
+    starts = with_known_size(starts.selectExpr("node", "0 AS hops", "node AS start"))
     shared = memberships.groupBy("node").count().where("count > 1").select("node")
     bridges = materialize(lookup(memberships, shared, ["node"], "hub", "left_semi"))
 
@@ -217,8 +217,8 @@ def hops_through_hubs(memberships: DataFrame, starts: DataFrame) -> DataFrame:
         hubs, n_new = materialize_measuring(nearest(candidates, "hub"), f"count_if(hops = {hops})")
         if not n_new:
             break
-        entered = lookup(bridges, hubs.where(f"hops = {hops}"), ["hub"], "node", "inner")
-        crossed = lookup(bridges, nearest(entered, "node"), ["node"], "hub", "inner")
+        entered = lookup(bridges, with_known_size(hubs.where(f"hops = {hops}")), ["hub"], "node", "inner")
+        crossed = lookup(bridges, with_known_size(nearest(entered, "node")), ["node"], "hub", "inner")
         candidates = hubs.union(crossed.selectExpr("hub", "hops + 1", "start"))
 
     reached = lookup(memberships, hubs, ["hub"], "node", "inner").selectExpr("node", "hops + 1", "start")

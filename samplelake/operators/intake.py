@@ -14,7 +14,7 @@ from samplelake.functions.digests import with_digests
 from samplelake.functions.filetypes import file_type
 from samplelake.functions.times import utc_day
 from samplelake.operators.ordering import with_position
-from samplelake.operators.skew import lookup, narrow_to
+from samplelake.operators.skew import keep_numbers, lookup, narrow_to
 from samplelake.sources.scratch import materialize
 
 
@@ -130,8 +130,29 @@ def new_sources(receipts: DataFrame) -> DataFrame:
 
 def new_blobs(receipts: DataFrame, contents: DataFrame) -> DataFrame:
     """The ``sha256`` and ``content`` to store, taken by ``seq`` from the arrival that came first."""
-    firsts = receipts.where("novelty = 'new'").select("seq", "sha256")
-    return drop_empty_payloads(contents).join(firsts, "seq").select("sha256", "content")
+    firsts = keep_numbers(contents, receipts.where("novelty = 'new'"), "seq")
+    return firsts.selectExpr("sha2(content, 256) AS sha256", "content")
+
+
+def count_contents(submissions: DataFrame) -> DataFrame:
+    """The ``sha256`` of each distinct submitted content, and its ``n_submissions``."""
+    by_content = drop_empty_payloads(submissions).groupBy(F.expr("sha2(content, 256) AS sha256"))
+    return by_content.agg(F.expr("count(DISTINCT seq) AS n_submissions"))
+
+
+def logged_contents(submission_log: DataFrame) -> DataFrame:
+    """Per content in the log: its submissions, whether it was ``known`` before them, and the sources they added."""
+    return (
+        submission_log.where("novelty <> 'empty'")
+        .groupBy("sha256")
+        .agg(
+            F.expr("min(seq) AS first_seq"),
+            F.expr("count(*) AS n_submissions"),
+            F.expr("bool_and(novelty = 'known') AS known"),
+            F.expr("min(sample_id) AS sample_id"),
+            F.expr("count_if(source_added) AS n_new_sources"),
+        )
+    )
 
 
 def lookup_sample_ids(probes: DataFrame, samples: DataFrame, by: str) -> DataFrame:

@@ -12,7 +12,7 @@ from samplelake.functions.text import host_of, urls_in
 from samplelake.operators.graph import connected_components, hops_through_hubs, page_rank
 from samplelake.operators.intake import drop_empty_payloads
 from samplelake.operators.ordering import with_position_and_next
-from samplelake.operators.skew import lookup
+from samplelake.operators.skew import lookup, with_known_size
 from samplelake.sources.scratch import materialize
 
 
@@ -159,7 +159,7 @@ def embedded_urls(blobs: DataFrame, sources: DataFrame) -> DataFrame:
         .withColumn("host", host_of("url"))
     )
     served = with_host(sources).groupBy("host").agg(F.expr("count(DISTINCT id) AS host_samples"))
-    return lookup(materialize(urls), served, ["host"], "sha256, url").selectExpr(
+    return lookup(with_known_size(urls), with_known_size(served), ["host"], "sha256, url").selectExpr(
         *urls.columns, "coalesce(host_samples, 0) AS host_samples"
     )
 
@@ -178,7 +178,7 @@ def new_host_sightings(submissions: DataFrame, known: DataFrame) -> DataFrame:
         .selectExpr("seq", "host", "source_url", "submitted_at", "sha2(content, 256) AS sha256")
         .distinct()
     )
-    return lookup(materialize(sightings), known, ["host"], "seq", "left_anti")
+    return lookup(with_known_size(sightings), known, ["host"], "seq", "left_anti")
 
 
 def summarize_hosts(sightings: DataFrame) -> DataFrame:

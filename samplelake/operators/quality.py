@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samplelake.functions.digests import DIGEST_LENGTHS, is_digest
 from samplelake.functions.fuzzy import is_fuzzy_hash
 from samplelake.functions.text import ascii_lower
-from samplelake.operators.skew import lookup
+from samplelake.operators.skew import lookup, with_known_size
 from samplelake.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def duplicate_ids(samples: DataFrame) -> DataFrame:
     """
     hashes = samples.select("id", ascii_lower("sha256").alias("sha256"))
     groups = hashes.groupBy("sha256").agg(F.expr("min(id) AS surviving_id"), F.expr("count(*) AS n_rows"))
-    repeated = materialize(groups.where("n_rows > 1").drop("n_rows"))
+    repeated = with_known_size(groups.where("n_rows > 1").drop("n_rows"))
     members = lookup(hashes, repeated, ["sha256"], "id", "inner")
     return materialize(members.where("id <> surviving_id").selectExpr("id AS removed_id", "surviving_id"))
 
@@ -68,6 +68,18 @@ def move_sources(sources: DataFrame, duplicates: DataFrame) -> DataFrame:
     )
 
 
+def describe_merge(merged: DataFrame, moved_sources: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The merged catalog with ``n_rows``, the rows that each one stands for, and its ``n_sources``."""
+    sizes = duplicates.groupBy(F.expr("surviving_id AS id")).agg(F.expr("count(*) + 1 AS n_rows"))
+    sources = moved_sources.groupBy("id").agg(F.expr("count(*) AS n_sources"))
+    return (
+        merged.join(sizes, "id", "left")
+        .join(sources, "id", "left")
+        .fillna({"n_rows": 1, "n_sources": 0})
+        .select("id", "sha256", "n_rows", "added", "pending", "ftype", "ssdeep", "size", "n_sources")
+    )
+
+
 def weak_hash_collisions(samples: DataFrame) -> DataFrame:
     """The md5 and sha1 values that stand for more than one file. Case is ignored."""
     digests = samples.select("id", *(ascii_lower(kind).alias(kind) for kind in DIGEST_LENGTHS))

@@ -35,6 +35,11 @@ def is_expired_user_day(cutoff: int) -> Column:
     return F.expr(f"day < DATE '{date_of(cutoff)}' AND user_id IS NOT NULL")
 
 
+def expire_user_days(daily: DataFrame, cutoff: int) -> DataFrame:
+    """The daily rows that a rollup leaves as they are."""
+    return daily.where(~is_expired_user_day(cutoff))
+
+
 def collapse_daily_calls(daily: DataFrame, cutoff: int, *measures: Column) -> DataFrame:
     """Fold expired per-user rows into their endpoint's total. ``n_collapsed`` says how many a row took in."""
     return (
@@ -84,3 +89,17 @@ def remove_user_ids(usage: DataFrame, user_ids: DataFrame) -> DataFrame:
     marks = user_ids.selectExpr("user_id", "true AS anonymized")
     marked = lookup(usage, marks, ["user_id"], ", ".join(usage.columns)).fillna(False, "anonymized")
     return marked.withColumn("user_id", F.expr("if(anonymized, NULL, user_id)"))
+
+
+def anonymized_per_day(calls: DataFrame, daily: DataFrame) -> DataFrame:
+    """For both usage tables after ``remove_user_ids``: each day's calls, and those that lost or lack a user."""
+    raw = calls.withColumn("day", utc_day("ts")).drop("ts").selectExpr("*", "1L AS call_count", "'raw' AS tier")
+    return (
+        raw.unionByName(daily.selectExpr("*", "'daily' AS tier"))
+        .groupBy("tier", "day")
+        .agg(
+            F.expr("sum(call_count) AS calls"),
+            F.expr("sum(if(anonymized, call_count, 0)) AS calls_anonymized"),
+            F.expr("sum(if(user_id IS NULL, call_count, 0)) AS calls_without_user"),
+        )
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from samplelake.functions.fuzzy import MIN_BLOCK, WINDOW, fuzzy_hash, score_ceiling, signature_score, with_hash_parts
 from samplelake.operators.graph import connected_components, forest_roots
 from samplelake.operators.intake import drop_empty_payloads
-from samplelake.operators.skew import TILE_ROWS, Tiling, lookup, plan_tiles, tiled_join, with_known_size
+from samplelake.operators.skew import TILE_ROWS, Tiling, keep_numbers, lookup, plan_tiles, tiled_join, with_known_size
 from samplelake.sources.scratch import materialize
 from samplelake.sources.store import spread
 
@@ -61,9 +61,11 @@ def match_submissions(submissions: DataFrame, blobs: DataFrame, tile_rows: int =
         submitted.groupBy(F.expr("sha2(content, 256) AS sha256"))
         .agg(F.expr("min(seq) AS seq"))
         .join(blobs.select("sha256"), "sha256", "left_anti")
+        .select("seq")
     )
+    firsts = keep_numbers(submitted, unknown, "seq").selectExpr("*", "sha2(content, 256) AS sha256")
     # Blobs are the rows without a seq.
-    files = submitted.join(unknown, "seq").unionByName(drop_empty_payloads(blobs), allowMissingColumns=True)
+    files = firsts.unionByName(drop_empty_payloads(blobs), allowMissingColumns=True)
     hashed = with_hash_parts(materialize(files.select("seq", "sha256", fuzzy_hash("content").alias("ssdeep"))))
     hashes = materialize(
         hashed.groupBy(*_HASH)

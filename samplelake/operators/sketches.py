@@ -15,6 +15,9 @@ _FILTER_BITS_PER_HASH = 20
 _FILTER_BITS_SET = 6
 _SHARD_WORDS = 256
 
+# The sketches of this many tasks are merged first, so that no single task has to merge them all.
+_MERGE_FAN_IN = 512
+
 
 def daily_user_sketches(usage: DataFrame) -> DataFrame:
     """Per day and endpoint: the ``calls`` of known users and a ``sketch`` of who they were."""
@@ -50,10 +53,14 @@ def heavy_callers(calls: DataFrame, share: float = 0.002) -> DataFrame:
     than a quarter of ``share`` of all calls, so cutting at three quarters keeps every pair at ``share`` and
     none below half of it.
     """
-    pair = "concat(user_id, ' ', endpoint)"
+    tracked = ceil(16 / share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / share)})"
     return (
         calls.where("user_id IS NOT NULL AND endpoint IS NOT NULL")
-        .selectExpr("count(*) AS total", f"approx_top_k({pair}, {ceil(2 / share)}, {ceil(16 / share)}) AS top")
+        .selectExpr("concat(user_id, ' ', endpoint) AS pair", f"spark_partition_id() div {_MERGE_FAN_IN} AS branch")
+        .groupBy("branch")
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
+        .selectExpr("sum(n) AS total", f"{merged} AS top")
         .selectExpr("total", "inline(top) AS (pair, calls)")
         .where(f"calls >= {0.75 * share} * total")
         .selectExpr(

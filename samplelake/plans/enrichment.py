@@ -1,44 +1,57 @@
 """Jobs that complete catalog rows from their stored bytes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from samplelake.operators import enrichment
-from samplelake.plans.result import JobResult, commit_and_report
-from samplelake.sources.archive import Archive, Replace
-from samplelake.sources.scratch import materialize, measured
+from samplelake.operators.skew import is_small, with_known_size
+from samplelake.plans.result import JobResult, commit_job
+from samplelake.sources.archive import Archive, Replace, Upsert
+from samplelake.sources.scratch import Tally, materialize
 from samplelake.sources.store import read_blobs
 from samplelake.sources.tables import conform
 
 
-def contents_of(archive: Archive, samples: DataFrame, store_only: bool = False) -> DataFrame:
-    """The blobs of some samples, from the ``blobs`` table or else from the files that intake has stored.
+def contents_for(archive: Archive, samples: DataFrame, store_only: bool = False, may_shuffle: bool = True) -> DataFrame:
+    """Blobs among which are those of some samples, from the ``blobs`` table or else from the file store.
 
-    The wanted hashes are written out first. Spark then knows their size, and if it can broadcast them the
-    contents are not shuffled.
+    The table is sifted by a four-byte hash of each name, so that millions of names can be broadcast and contents
+    stay where they are read. Beyond that, contents are shuffled, or without ``may_shuffle`` all are kept.
     """
-    wanted = materialize(samples.select("sha256").distinct())
+    wanted = samples.select("sha256").distinct()
     if store_only or not archive.has("blobs"):
         return read_blobs(wanted, archive.store)
-    blobs = archive.read("blobs")
-    in_table = blobs.join(wanted, "sha256", "left_semi")
+
+    blobs = sifted = archive.read("blobs")
+    tags = with_known_size(samples.selectExpr("hash(sha256) AS tag").distinct())
+    if may_shuffle or is_small(tags):
+        sifted = blobs.join(tags, F.expr("hash(sha256) = tag"), "left_semi")
     if not archive.store.exists():
-        return in_table
-    return in_table.unionByName(read_blobs(wanted.join(blobs, "sha256", "left_anti"), archive.store))
+        return sifted
+    return sifted.unionByName(read_blobs(wanted.join(blobs, "sha256", "left_anti"), archive.store))
 
 
 def enrich_pending_samples(archive: Archive, store_only: bool = False) -> JobResult:
     """Give pending samples their file type, fuzzy hash and size. Those without usable bytes stay pending."""
     samples = archive.read("samples")
     pending = enrichment.pending_samples(samples)
-    attempted, tally = measured(
-        enrichment.enrich(pending, contents_of(archive, pending, store_only)),
+    attempted = Tally(
+        enrichment.enrich(pending, contents_for(archive, pending, store_only)),
         enriched="count_if(outcome = 'enriched')",
         still_pending="count_if(outcome <> 'enriched')",
     )
-    catalog = enrichment.apply_enrichment(samples, materialize(attempted))
-    written = archive.write(Replace("samples", catalog))
-    rows = conform(catalog, "enrichments")
-    return commit_and_report(archive, "enrich_pending_samples", written, rows, tally.get)
+    catalog = enrichment.catalog_after(samples, materialize(attempted.rows))
+    commit_job(archive, "enrich_pending_samples", archive.write(Replace("samples", catalog)), attempted.values)
+    return JobResult(conform(catalog, "enrichments"), attempted.values)
+
+
+def apply_enrichments(archive: Archive) -> JobResult:
+    """Carry what the continuous enrichment has found over into the catalog's pending rows."""
+    completed = enrichment.apply_enrichment(archive.read("samples"), archive.read("enrichments"))
+    tally = Tally(completed, enriched="count(*)")
+    written = archive.write(Upsert("samples", tally.rows))
+    commit_job(archive, "apply_enrichments", written, tally.values)
+    return JobResult(completed, tally.values)
 
 
 def retype_catalog(archive: Archive) -> JobResult:
@@ -46,14 +59,15 @@ def retype_catalog(archive: Archive) -> JobResult:
     samples = archive.read("samples")
     untyped = enrichment.untyped_samples(samples)
     is_changed = "new_ftype IS DISTINCT FROM ftype"
-    retyped, tally = measured(
-        enrichment.retype(untyped, contents_of(archive, untyped)),
+    tally = Tally(
+        # Classifying a file costs less than shuffling it.
+        enrichment.retype(untyped, contents_for(archive, untyped, may_shuffle=False)),
         examined="count(new_ftype)",
         changed=f"count_if(new_ftype IS NOT NULL AND {is_changed})",
     )
-    retyped = materialize(retyped)
+    retyped = materialize(tally.rows)
     written = archive.write(Replace("samples", enrichment.apply_types(samples, retyped)))
-    rows = retyped.where("new_ftype IS NOT NULL").selectExpr(
-        "id", "ftype AS old_ftype", "new_ftype", f"{is_changed} AS changed"
-    )
-    return commit_and_report(archive, "retype_catalog", written, rows, tally.get)
+    commit_job(archive, "retype_catalog", written, tally.values)
+    examined = retyped.where("new_ftype IS NOT NULL")
+    rows = examined.selectExpr("id", "ftype AS old_ftype", "new_ftype", f"{is_changed} AS changed")
+    return JobResult(rows, tally.values)

@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from samplelake.functions.times import midnight_of
+from samplelake.functions.times import date_of, midnight_of
 from samplelake.operators import export
-from samplelake.plans.result import Counts, JobResult, commit_and_report, report
+from samplelake.plans.result import Counts, JobResult, commit_job, log_counts
 from samplelake.settings import DAY, SITE_NAME
 from samplelake.sources.archive import Archive, Upsert
 from samplelake.sources.folders import Folder
-from samplelake.sources.scratch import materialize, measured
+from samplelake.sources.scratch import Tally, materialize
 from samplelake.sources.store import digest_objects, list_objects, read_objects
 from samplelake.sources.text_files import MANIFEST_NAME, copy_files, write_text_files
 
@@ -36,8 +36,9 @@ def export_daily_lists(
     folder, samples = _existing_folder(archive.spark, export_folder), archive.read("samples")
     listing = list_objects(archive.spark, folder).selectExpr("key AS path", "bigint(NULL) AS modified_at")
     anchor = 0 if from_midnight else export.first_added(samples)
-    files, counts = _export(export.assign_export_day(samples, anchor, now, closed_only), listing, folder, site)
-    return report("export_daily_lists", files.drop("is_copy"), counts)
+    files, counts = _export(export.assign_export_day(samples, anchor, now, closed_only), listing, folder, now, site)
+    log_counts("export_daily_lists", counts)
+    return JobResult(files.drop("is_copy"), counts)
 
 
 def resume_daily_export(archive: Archive, export_folder: str, now: int, site: str = SITE_NAME) -> JobResult:
@@ -45,15 +46,16 @@ def resume_daily_export(archive: Archive, export_folder: str, now: int, site: st
     folder = _existing_folder(archive.spark, export_folder)
     samples, listing = archive.read("samples"), archive.read("export_files")
     dated = export.assign_export_day(samples, export.first_added(samples), now)
-    files, counts = _export(dated, listing, folder, site)
+    files, counts = _export(dated, listing, folder, now, site)
 
     lists = files.where("NOT is_copy")
     paths = files.select("path").union(lists.selectExpr(f"concat(day, '/{MANIFEST_NAME}')").distinct())
     written = archive.write(Upsert("export_files", paths.selectExpr("path", f"{now} AS modified_at")))
+    commit_job(archive, "resume_daily_export", written, counts, now)
     rows = lists.join(listing, "path", "left").selectExpr(
         "path", "day", "n_samples", "digest", "modified_at IS NOT NULL AS replaced"
     )
-    return commit_and_report(archive, "resume_daily_export", written, rows, counts, now)
+    return JobResult(rows, counts)
 
 
 def write_daily_lists(
@@ -75,10 +77,11 @@ def publish_current(spark: SparkSession, folder: Folder, day: date, site: str =
     return copy_files(spark.createDataFrame(pa.table(copies)), folder).withColumn("day", F.lit(day))
 
 
-def _export(dated: DataFrame, listing: DataFrame, folder: Folder, site: str) -> tuple[DataFrame, Counts]:
+def _export(dated: DataFrame, listing: DataFrame, folder: Folder, now: int, site: str) -> tuple[DataFrame, Counts]:
     """Write the days that a listing lacks and the current copies; describe those files and count them."""
+    exported = export.exported_days(listing, site).where(f"day < DATE '{date_of(now)}'")
     # One row per date, so the calendar bounds what is collected.
-    calendar = export.export_calendar(dated, export.exported_days(listing, site)).collect()
+    calendar = export.export_calendar(dated, exported).collect()
     due = [day for day in calendar if day.is_due]
     files = write_daily_lists(_on_days(dated, due), folder, site, [path for day in due for path in day.lists])
     files = files.selectExpr("*", "false AS is_copy")
@@ -107,16 +110,22 @@ def export_hash_index(archive: Archive, export_folder: str) -> JobResult:
     rows = shards.selectExpr(
         "path", "n_lines AS n_hashes", "first_line AS first_hash", "last_line AS last_hash", "digest"
     )
-    return report("export_hash_index", rows, {})
+    counts = rows.selectExpr("count(*) AS shards", "coalesce(sum(n_hashes), 0) AS hashes").first().asDict()
+    log_counts("export_hash_index", counts)
+    return JobResult(rows, counts)
+
+
+def read_manifests(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The ``path`` and ``expected`` digest of every file that a manifest in an export folder names."""
+    manifests = list_objects(spark, folder).where(f"endswith(key, '/{MANIFEST_NAME}')")
+    return export.manifest_entries(read_objects(manifests, folder))
 
 
 def verify_export(spark: SparkSession, export_folder: str) -> JobResult:
     """Hash every file that a manifest in an export folder or a mirror names, and compare the digests."""
     folder = _existing_folder(spark, export_folder)
-    manifests = list_objects(spark, folder).where(f"endswith(key, '/{MANIFEST_NAME}')")
-    entries = export.manifest_entries(read_objects(manifests, folder))
-    compared = digest_objects(entries, folder, "path").withColumnRenamed("digest", "actual")
-    verdicts, tally = measured(
+    compared = digest_objects(read_manifests(spark, folder), folder, "path").withColumnRenamed("digest", "actual")
+    verdicts = Tally(
         compared.selectExpr(
             "*",
             """CASE WHEN actual IS NULL THEN 'missing' WHEN actual = expected THEN 'ok'
@@ -124,7 +133,9 @@ def verify_export(spark: SparkSession, export_folder: str) -> JobResult:
         ),
         **{status: f"count_if(status = '{status}')" for status in ("ok", "missing", "mismatch")},
     )
-    return report("verify_export", materialize(verdicts), tally.get)
+    rows = materialize(verdicts.rows)
+    log_counts("verify_export", verdicts.values)
+    return JobResult(rows, verdicts.values)
 
 
 def _existing_folder(spark: SparkSession, location: str) -> Folder:

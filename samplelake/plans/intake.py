@@ -1,31 +1,28 @@
 """Jobs that bring new files into the archive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from samplelake.operators import downloads, intake
 from samplelake.operators.skew import lookup
 from samplelake.plans.enrichment import enrich_pending_samples
-from samplelake.plans.result import Counts, JobResult, commit_and_report, report
+from samplelake.plans.result import Counts, JobResult, commit_job
 from samplelake.settings import SITE_NAME
-from samplelake.sources.archive import Append, Archive, Change, Replace
-from samplelake.sources.scratch import measured
+from samplelake.sources.archive import Append, Archive, Change, Replace, Written
+from samplelake.sources.scratch import Tally
 from samplelake.sources.store import write_blobs
 from samplelake.sources.web import Downloader, download_urls
 
 
-def take_in(
-    archive: Archive, receipts: DataFrame, contents: DataFrame, *further: Change
-) -> tuple[dict[str, list[str]], Counts]:
-    """Store the new files among ``contents``, then write their catalog rows and the new sources.
+def take_in(archive: Archive, receipts: DataFrame, contents: DataFrame, *further: Change) -> tuple[Written, Counts]:
+    """Store the new files among ``contents``, then write their catalog rows, the new sources and further changes.
 
     Files come first so that no committed row ever lacks its file. The caller commits the written tables.
     """
     n_stored = write_blobs(intake.new_blobs(receipts, contents), archive.store)
-    samples, sample_count = measured(intake.new_samples(receipts), samples_added="count(*)")
-    sources, source_count = measured(intake.new_sources(receipts), sources_added="count(*)")
-    written = archive.write(Append("samples", samples), Append("sample_sources", sources), *further)
-    return written, {"files_stored": n_stored, **sample_count.get, **source_count.get}
+    samples = Tally(intake.new_samples(receipts), samples_added="count(*)")
+    sources = Tally(intake.new_sources(receipts), sources_added="count(*)")
+    written = archive.write(Append("samples", samples.rows), Append("sample_sources", sources.rows), *further)
+    return written, {"files_stored": n_stored, **samples.values, **sources.values}
 
 
 def log_downloads(receipts: DataFrame) -> Append:
@@ -35,28 +32,24 @@ def log_downloads(receipts: DataFrame) -> Append:
 
 def ingest_submissions(archive: Archive) -> JobResult:
     """Deduplicate submitted files by content, store and catalog the new ones, and record their sources."""
-    submissions = archive.read("submissions")
-    receipts = intake.resolve_arrivals(
-        intake.submission_arrivals(submissions), archive.read("samples"), archive.read("sample_sources")
-    )
+    submissions, samples, sources = map(archive.read, ("submissions", "samples", "sample_sources"))
+    receipts = intake.resolve_arrivals(intake.submission_arrivals(submissions), samples, sources)
     written, counts = take_in(archive, receipts, submissions)
+    commit_job(archive, "ingest_submissions", written, counts)
     rows = receipts.selectExpr("seq", "novelty AS outcome", "sample_id", "md5", "sha1", "sha256", "source_added")
-    return commit_and_report(archive, "ingest_submissions", written, rows, counts)
+    return JobResult(rows, counts)
 
 
 def process_url_tasks(archive: Archive, now: int, site: str = SITE_NAME) -> JobResult:
     """Judge the response to each pending download task, ingest accepted bodies, and close the tasks."""
-    tasks, responses = archive.read("url_tasks"), archive.read("responses")
-    receipts = intake.resolve_arrivals(
-        downloads.download_arrivals(tasks, responses, now, site),
-        archive.read("samples"),
-        archive.read("sample_sources"),
-    )
+    tasks, responses, samples, sources = map(archive.read, ("url_tasks", "responses", "samples", "sample_sources"))
+    receipts = intake.resolve_arrivals(downloads.download_arrivals(tasks, responses, now, site), samples, sources)
     queue = downloads.queue_after(tasks, receipts, now)
     bodies = responses.selectExpr("task_id AS seq", "content")
     written, counts = take_in(archive, receipts, bodies, Replace("url_tasks", queue), log_downloads(receipts))
+    commit_job(archive, "process_url_tasks", written, counts, now)
     rows = queue.select("id", "outcome", "started_at", "finished_at", "sha256", "sample_id", "source_added")
-    return commit_and_report(archive, "process_url_tasks", written, rows.fillna(False), counts, now)
+    return JobResult(rows.fillna(False, "source_added"), counts)
 
 
 def process_and_enrich_downloads(archive: Archive, now: int, site: str = SITE_NAME) -> JobResult:
@@ -65,16 +58,10 @@ def process_and_enrich_downloads(archive: Archive, now: int, site: str = SITE_NA
     The two steps commit separately, and the rows come from the committed tables: every sample that a download
     brought in, with the number of URLs that served it. A restart between the steps gives the same rows.
     """
-    counts = process_url_tasks(archive, now, site).counts | enrich_pending_samples(archive, store_only=True).counts
-    downloaded = (
-        archive.read("download_log")
-        .where("outcome = 'accepted'")
-        .groupBy(F.expr("sample_id AS id"))
-        .agg(F.expr("bool_or(novelty = 'new') AS is_new"), F.expr("count(DISTINCT url) AS n_sources"))
-        .where("is_new")
-    )
-    rows = archive.read("samples").join(downloaded, "id").drop("counter", "is_new")
-    return report("process_and_enrich_downloads", rows, counts)
+    taken_in = process_url_tasks(archive, now, site)
+    enriched = enrich_pending_samples(archive, store_only=True)
+    rows = archive.read("samples").join(downloads.samples_brought_in(archive.read("download_log")), "id")
+    return JobResult(rows.drop("counter"), {**taken_in.counts, **enriched.counts})
 
 
 def fetch_task_urls(archive: Archive, download: Downloader, site: str = SITE_NAME) -> JobResult:
@@ -82,15 +69,9 @@ def fetch_task_urls(archive: Archive, download: Downloader, site: str = SITE_NAM
 
     URLs that point at the site itself are not fetched. Tasks stay pending until their response is processed.
     """
-    waiting = (
-        downloads.flag_self_references(downloads.pending_url_tasks(archive.read("url_tasks")), site)
-        .where("NOT is_self")
-        .selectExpr("id AS task_id", "url")
-        .join(archive.read("responses").select("task_id").distinct(), "task_id", "left_anti")
-    )
-    responses = lookup(waiting, download_urls(waiting, download), ["url"], "task_id", "inner").select(
-        "task_id", "status", "content", "error"
-    )
-    counted, tally = measured(responses, responses_added="count(*)", failures="count(error)")
-    written = archive.write(Append("responses", counted))
-    return commit_and_report(archive, "fetch_task_urls", written, responses, tally.get)
+    waiting = downloads.tasks_to_fetch(archive.read("url_tasks"), archive.read("responses"), site)
+    responses = lookup(waiting, download_urls(waiting, download), ["url"], "task_id", "inner").drop("url")
+    tally = Tally(responses, responses_added="count(*)", failures="count(error)")
+    written = archive.write(Append("responses", tally.rows))
+    commit_job(archive, "fetch_task_urls", written, tally.values)
+    return JobResult(responses, tally.values)

@@ -7,10 +7,10 @@ from pyspark.ml import PipelineModel
 from samplelake.functions.times import midnight_of
 from samplelake.models import api_load, file_types, task_yield, user_clusters
 from samplelake.operators.usage import combined_usage
-from samplelake.plans.result import JobResult, commit_and_report, report
+from samplelake.plans.result import JobResult, commit_job, log_counts
 from samplelake.sources.archive import Archive, Replace
 from samplelake.sources.folders import unique_name
-from samplelake.sources.scratch import materialize, materialize_measuring, measured
+from samplelake.sources.scratch import Tally, materialize, materialize_measuring
 
 
 def save_model(archive: Archive, name: str, model: PipelineModel) -> None:
@@ -34,12 +34,14 @@ def learn_file_types(archive: Archive) -> JobResult:
     else:
         save_model(archive, "file_types", model)
         predicted = load_model(archive, "file_types").transform(files)
-    rows, tally = measured(
+    tally = Tally(
         predicted.select("sha256", "split", "label", "predicted"),
         test_rows="count_if(split = 'test')",
         test_accuracy="avg(if(split = 'test', int(predicted <=> label), NULL))",
     )
-    return report("learn_file_types", materialize(rows), tally.get)
+    rows = materialize(tally.rows)
+    log_counts("learn_file_types", tally.values)
+    return JobResult(rows, tally.values)
 
 
 def predict_task_yield(archive: Archive, test_from: date) -> JobResult:
@@ -54,25 +56,29 @@ def predict_task_yield(archive: Archive, test_from: date) -> JobResult:
     else:
         scored = tasks.selectExpr("*", "0.5D AS score")
     rows = materialize(scored.drop("traits"))
-    quality = task_yield.ranking_quality(rows.where("split = 'test'"))
-    return report("predict_task_yield", rows, {"train_rows": n_train, "test_auc": quality})
+    counts = {"train_rows": n_train, "test_auc": task_yield.ranking_quality(rows.where("split = 'test'"))}
+    log_counts("predict_task_yield", counts)
+    return JobResult(rows, counts)
 
 
 def cluster_api_users(archive: Archive) -> JobResult:
     """Sort API users into five kinds by the endpoints they call, and write each kind's mean profile."""
-    users, means = user_clusters.cluster_users(
-        combined_usage(archive.read("api_calls"), archive.read("api_calls_daily"))
-    )
-    written = archive.write(Replace("user_cluster_means", means))
-    return commit_and_report(archive, "cluster_api_users", written, users, {})
+    usage = combined_usage(archive.read("api_calls"), archive.read("api_calls_daily"))
+    users, means = user_clusters.cluster_users(usage)
+    tally = Tally(means, clusters="size(collect_set(cluster))")
+    written = archive.write(Replace("user_cluster_means", tally.rows))
+    commit_job(archive, "cluster_api_users", written, tally.values)
+    return JobResult(users, tally.values)
 
 
 def forecast_api_load(archive: Archive, start: date) -> JobResult:
     """Forecast two weeks of daily calls per endpoint, and compare with what happened where that is known."""
     usage = combined_usage(archive.read("api_calls"), archive.read("api_calls_daily"))
-    rows, tally = measured(
+    tally = Tally(
         api_load.forecast_load(usage, start),
         forecast_squared_error="sum(pow(forecast - actual, 2))",
         baseline_squared_error="sum(pow(baseline - actual, 2))",
     )
-    return report("forecast_api_load", materialize(rows), tally.get)
+    rows = materialize(tally.rows)
+    log_counts("forecast_api_load", tally.values)
+    return JobResult(rows, tally.values)

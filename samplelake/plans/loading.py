@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.plans.result import JobResult, commit_and_report, log, report
+from samplelake.plans.result import JobResult, commit_job, log, log_counts
 from samplelake.sources.archive import Archive, Replace
 from samplelake.sources.database import DATABASE_TABLES, scan_database_table
 from samplelake.sources.dump import read_dump, write_dump
-from samplelake.sources.folders import Folder
-from samplelake.sources.scratch import materialize, measured
-from samplelake.sources.store import digest_objects, list_objects, write_blobs
+from samplelake.sources.scratch import Tally, materialize
+from samplelake.sources.store import digest_objects, list_objects, storable, write_blobs
 from samplelake.sources.tables import CORE_TABLES
 
 # The number of rows and a checksum that does not depend on their order.
@@ -24,35 +24,37 @@ class UnstableDatabaseError(RuntimeError):
 def create_archive(archive: Archive) -> JobResult:
     """Start every core table that the archive lacks as an empty one."""
     missing = {name: [] for name in CORE_TABLES if not archive.has(name)}
-    return commit_and_report(archive, "create_archive", missing, "samples", {"tables_created": len(missing)})
+    counts = {"tables_created": len(missing)}
+    commit_job(archive, "create_archive", missing, counts)
+    return JobResult(archive.read("samples"), counts)
 
 
 def dump_table(archive: Archive, dump_folder: str, table: str = "samples") -> JobResult:
     """Write a table as a tab-separated text dump in a new folder."""
-    rows, tally = measured(archive.read(table), records="count(*)")
-    write_dump(rows, dump_folder)
-    return report("dump_table", archive.read(table), tally.get)
+    tally = Tally(archive.read(table), records="count(*)")
+    write_dump(tally.rows, dump_folder)
+    log_counts("dump_table", tally.values)
+    return JobResult(archive.read(table), tally.values)
 
 
 def load_dump(archive: Archive, dump_folder: str, table: str = "samples") -> JobResult:
     """Replace a table by a text dump, setting aside the records that do not fit its schema."""
-    records, tally = measured(
-        read_dump(archive.spark, dump_folder, table).withColumn(
-            "record", F.expr("if(size(faults) > 0, record, NULL)")
-        ),
+    parsed = read_dump(archive.spark, dump_folder, table)
+    tally = Tally(
+        parsed.withColumn("record", F.expr("if(size(faults) > 0, record, NULL)")),
         loaded="count_if(record IS NULL)",
         quarantined="count(record)",
     )
-    records = materialize(records)
+    records = materialize(tally.rows)
     faulty = records.where("record IS NOT NULL")
-    written = archive.write(
-        Replace(table, records.where("record IS NULL")),
-        Replace("quarantined_records", faulty if "id" in faulty.columns else faulty.selectExpr("*", "NULL AS id")),
-    )
-    loaded, counts = commit_and_report(archive, "load_dump", written, table, tally.get)
+    if "id" not in faulty.columns:
+        faulty = faulty.withColumn("id", F.lit(None))
+    written = archive.write(Replace(table, records.where("record IS NULL")), Replace("quarantined_records", faulty))
+    commit_job(archive, "load_dump", written, tally.values)
+
     quarantined = archive.read("quarantined_records").selectExpr("id", "'quarantined' AS status")
-    rows = quarantined.unionByName(loaded.selectExpr("*", "'loaded' AS status"), allowMissingColumns=True)
-    return JobResult(rows, counts)
+    loaded = archive.read(table).selectExpr("*", "'loaded' AS status")
+    return JobResult(quarantined.unionByName(loaded, allowMissingColumns=True), tally.values)
 
 
 def import_database(
@@ -60,38 +62,43 @@ def import_database(
 ) -> JobResult:
     """Copy the catalog, queue, user and log tables from the relational database as one consistent snapshot.
 
-    Parallel connections cannot share a transaction. So after copying all tables, all are read again: if none
-    has changed, there was a moment between the two readings at which the database held exactly the copy.
-    A database that is never quiet fails this test; import from a paused replica instead.
+    Parallel connections cannot share a transaction. So after copying all tables, all are read again: if none has
+    changed, the database held exactly the copy between the two readings. A database that is never quiet fails
+    this test; import from a paused replica instead.
     """
+    scans = {name: scan_database_table(archive.spark, name, jdbc_options, connections) for name in DATABASE_TABLES}
     for attempt in range(1, attempts + 1):
-        scans = {name: scan_database_table(archive.spark, name, jdbc_options, connections) for name in DATABASE_TABLES}
-        written, copied = {}, {}
-        for name, scan in scans.items():
-            rows, fingerprint = measured(scan, **_FINGERPRINT)
-            written |= archive.write(Replace(name, rows))
-            copied[name] = tuple(fingerprint.get[part] for part in _FINGERPRINT)
-        changed = [name for name in scans if scans[name].selectExpr(*_FINGERPRINT.values()).first() != copied[name]]
-        if not changed:
-            counts = {name: n_rows for name, (n_rows, _) in copied.items()}
-            rows = archive.spark.createDataFrame(list(counts.items()), "table_name STRING, n_rows BIGINT")
-            return commit_and_report(archive, "import_database", written, rows, counts)
-        log.warning("import_database: %s changed during attempt %d", ", ".join(changed), attempt)
+        copies = {name: Tally(scan, **_FINGERPRINT) for name, scan in scans.items()}
+        written = {}
+        for name, copy in copies.items():
+            written |= archive.write(Replace(name, copy.rows))
+        if changed := [name for name, scan in scans.items() if _fingerprint(scan) != copies[name].values]:
+            log.warning("import_database: %s changed during attempt %d", ", ".join(changed), attempt)
+            continue
+        counts = {name: copy.values["n_rows"] for name, copy in copies.items()}
+        commit_job(archive, "import_database", written, counts)
+        rows = archive.spark.createDataFrame(list(counts.items()), "table_name STRING, n_rows BIGINT")
+        return JobResult(rows, counts)
     raise UnstableDatabaseError(f"The database changed during each of {attempts} attempts")
 
 
+def _fingerprint(rows: DataFrame) -> dict[str, object]:
+    return rows.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in _FINGERPRINT.items())).first().asDict()
+
+
 def store_blobs(archive: Archive) -> JobResult:
     """Lay the ``blobs`` table out as one file per hash. The rows list the store and hash each file in it."""
-    n_stored = write_blobs(archive.read("blobs"), archive.store)
+    counts = {"files_stored": write_blobs(storable(archive.read("blobs")), archive.store)}
+    log_counts("store_blobs", counts)
     files = digest_objects(list_objects(archive.spark, archive.store), archive.store)
-    return report("store_blobs", files.withColumnRenamed("digest", "content_sha256"), {"files_stored": n_stored})
+    return JobResult(files.withColumnRenamed("digest", "content_sha256"), counts)
 
 
-def list_store(archive: Archive, store_folder: str | None = None) -> JobResult:
-    """Replace the ``objects`` table by a fresh listing of a file store, by default the archive's own."""
-    store = archive.store if store_folder is None else Folder.at(archive.spark, store_folder)
-    if not store.is_folder():
-        raise FileNotFoundError(f"The file store {store.uri} does not exist")
-    objects, tally = measured(list_objects(archive.spark, store), objects_seen="count(*)")
-    written = archive.write(Replace("objects", objects))
-    return commit_and_report(archive, "list_store", written, "objects", tally.get)
+def list_store(archive: Archive) -> JobResult:
+    """Replace the ``objects`` table by a fresh listing of the file store."""
+    if not archive.store.is_folder():
+        raise FileNotFoundError(f"The file store {archive.store.uri} does not exist")
+    tally = Tally(list_objects(archive.spark, archive.store), objects_seen="count(*)")
+    written = archive.write(Replace("objects", tally.rows))
+    commit_job(archive, "list_store", written, tally.values)
+    return JobResult(archive.read("objects"), tally.values)

@@ -1,36 +1,35 @@
 """Routine jobs: privacy cleanup, size backfill, log rollup and statistics, alone or as one nightly run."""
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
-from samplelake.functions.times import utc_day
 from samplelake.operators import inventory, retention, statistics
-from samplelake.plans.result import JobResult, commit_and_report, log
+from samplelake.plans.result import JobResult, commit_job, log
 from samplelake.settings import DAY, PER_USER_CALL_DAYS, RAW_CALL_DAYS
 from samplelake.sources.archive import Archive, Replace, Upsert
-from samplelake.sources.scratch import materialize, materialize_measuring, measured
+from samplelake.sources.scratch import Tally, materialize
 
 
 def scrub_inactive_users(archive: Archive, now: int) -> JobResult:
     """Blank the stored IP address of users who have not logged in for 90 days."""
     users = retention.scrub_inactive_users(archive.read("users"), now)
-    counted, tally = measured(users, users_scrubbed="count_if(scrubbed)")
-    written = archive.write(Replace("users", counted))
-    return commit_and_report(archive, "scrub_inactive_users", written, users, tally.get, now)
+    tally = Tally(users, users_scrubbed="count_if(scrubbed)")
+    written = archive.write(Replace("users", tally.rows))
+    commit_job(archive, "scrub_inactive_users", written, tally.values, now)
+    return JobResult(users, tally.values)
 
 
 def backfill_sample_sizes(archive: Archive, now: int | None = None) -> JobResult:
     """Fill missing sample sizes from the file store's listing, without reading any file."""
     samples, objects = archive.read("samples"), archive.read("objects")
-    gaps, tally = measured(
+    gaps = Tally(
         inventory.fill_size_gaps(samples, objects),
         sizes_filled="count(size)",
         sizes_still_null="count_if(size IS NULL)",
     )
-    catalog = inventory.apply_sizes(samples, materialize(gaps))
-    written = archive.write(Replace("samples", catalog))
-    rows, counts = catalog.select("id", "size", "outcome"), {"objects_seen": objects.count(), **tally.get}
-    return commit_and_report(archive, "backfill_sample_sizes", written, rows, counts, now)
+    catalog = inventory.apply_sizes(samples, materialize(gaps.rows))
+    counts = {"objects_seen": objects.count(), **gaps.values}
+    commit_job(archive, "backfill_sample_sizes", archive.write(Replace("samples", catalog)), counts, now)
+    return JobResult(catalog.select("id", "size", "outcome"), counts)
 
 
 def roll_up_api_calls(
@@ -42,7 +41,7 @@ def roll_up_api_calls(
     The rows are the new daily table and the remaining raw calls counted likewise, told apart by ``tier``.
     """
     calls, raw_cutoff = archive.read("api_calls"), now - raw_days * DAY
-    daily, tally = measured(
+    rolled_up = Tally(
         retention.roll_up(calls, archive.read("api_calls_daily"), raw_cutoff, now - per_user_days * DAY),
         tier1_removed="coalesce(sum(n_raw_calls), 0)",
         tier1_summaries="coalesce(sum(n_summaries), 0)",
@@ -50,19 +49,22 @@ def roll_up_api_calls(
         tier2_summaries="count_if(n_collapsed > 0)",
     )
     written = archive.write(
-        Replace("api_calls_daily", daily), Replace("api_calls", retention.expire_raw_calls(calls, raw_cutoff))
+        Replace("api_calls_daily", rolled_up.rows), Replace("api_calls", retention.expire_raw_calls(calls, raw_cutoff))
     )
-    daily, counts = commit_and_report(archive, "roll_up_api_calls", written, "api_calls_daily", tally.get, now)
-    raw = retention.count_calls_daily(archive.read("api_calls"))
-    return JobResult(daily.selectExpr("'daily' AS tier", "*").union(raw.selectExpr("'raw'", "*")), counts)
+    commit_job(archive, "roll_up_api_calls", written, rolled_up.values, now)
+
+    daily = archive.read("api_calls_daily").selectExpr("'daily' AS tier", "*")
+    raw = retention.count_calls_daily(archive.read("api_calls")).selectExpr("'raw' AS tier", "*")
+    return JobResult(daily.unionByName(raw), rolled_up.values)
 
 
 def refresh_stats_cache(archive: Archive, now: int) -> JobResult:
     """Recompute the seven catalog statistics. Entries of other programs stay in the cache."""
     stats = statistics.encode_stats(*map(archive.read, ("samples", "api_calls", "api_calls_daily")))
-    entries, tally = measured(stats.selectExpr("*", f"{now} AS updated_at"), stats_refreshed="count(*)")
-    written = archive.write(Upsert("stats_cache", entries))
-    return commit_and_report(archive, "refresh_stats_cache", written, "stats_cache", tally.get, now)
+    entries = Tally(stats.selectExpr("*", f"{now} AS updated_at"), stats_refreshed="count(*)")
+    written = archive.write(Upsert("stats_cache", entries.rows))
+    commit_job(archive, "refresh_stats_cache", written, entries.values, now)
+    return JobResult(archive.read("stats_cache"), entries.values)
 
 
 NIGHTLY_JOBS = (scrub_inactive_users, backfill_sample_sizes, roll_up_api_calls, refresh_stats_cache)
@@ -71,8 +73,8 @@ NIGHTLY_JOBS = (scrub_inactive_users, backfill_sample_sizes, roll_up_api_calls,
 def nightly_maintenance(archive: Archive, now: int) -> JobResult:
     """Run privacy cleanup, size backfill, log rollup and statistics refresh, and report what each changed.
 
-    Each job commits its figures with its tables. A restart with the same time skips the jobs that have
-    committed and takes their figures from there.
+    Each job commits its figures with its tables. A restart with the same time skips the jobs that have committed
+    and takes their figures from there.
     """
     counts = {}
     for job in NIGHTLY_JOBS:
@@ -84,34 +86,25 @@ def nightly_maintenance(archive: Archive, now: int) -> JobResult:
 
     figures = archive.spark.createDataFrame(pa.table({"metric": list(counts), "n": list(counts.values())}))
     totals = archive.read("stats_cache").where("name IN ('total_bytes', 'api_calls_all_time')")
-    metrics = figures.union(totals.selectExpr("name", "bigint(value)"))
-    written = archive.write(Replace("maintenance_report", metrics))
-    return commit_and_report(archive, "nightly_maintenance", written, "maintenance_report", counts, now)
+    report = figures.unionByName(totals.selectExpr("name AS metric", "bigint(value) AS n"))
+    commit_job(archive, "nightly_maintenance", archive.write(Replace("maintenance_report", report)), counts, now)
+    return JobResult(archive.read("maintenance_report"), counts)
 
 
 def anonymize_deleted_users(archive: Archive) -> JobResult:
     """Remove the ids of deleted accounts from both usage tables, keeping every call."""
     calls, daily = archive.read("api_calls"), archive.read("api_calls_daily")
-    deleted = retention.deleted_user_ids(calls, daily, archive.read("users"))
-    deleted, n_deleted = materialize_measuring(deleted, "count(*)")
-    calls, daily = (retention.remove_user_ids(usage, deleted) for usage in (calls, daily))
+    tally = Tally(retention.deleted_user_ids(calls, daily, archive.read("users")), accounts_removed="count(*)")
+    deleted = materialize(tally.rows)
+    calls, daily = retention.remove_user_ids(calls, deleted), retention.remove_user_ids(daily, deleted)
     written = archive.write(Replace("api_calls", calls), Replace("api_calls_daily", daily))
-
-    rows = (
-        calls.withColumn("day", utc_day("ts"))
-        .selectExpr("'raw' AS tier", "day", "user_id", "anonymized", "1L AS call_count")
-        .union(daily.selectExpr("'daily'", "day", "user_id", "anonymized", "call_count"))
-        .groupBy("tier", "day")
-        .agg(
-            F.expr("sum(call_count) AS calls"),
-            F.expr("sum(if(anonymized, call_count, 0)) AS calls_anonymized"),
-            F.expr("sum(if(user_id IS NULL, call_count, 0)) AS calls_without_user"),
-        )
-    )
-    return commit_and_report(archive, "anonymize_deleted_users", written, rows, {"accounts_removed": n_deleted})
+    commit_job(archive, "anonymize_deleted_users", written, tally.values)
+    return JobResult(retention.anonymized_per_day(calls, daily), tally.values)
 
 
 def compact_table(archive: Archive, table: str) -> JobResult:
     """Rewrite a table that many appends have left in small files."""
-    rows, tally = measured(archive.read(table).hint("rebalance"), rows_written="count(*)")
-    return commit_and_report(archive, "compact_table", archive.write(Replace(table, rows)), table, tally.get)
+    tally = Tally(archive.read(table).hint("rebalance"), rows_written="count(*)")
+    written = archive.write(Replace(table, tally.rows))
+    commit_job(archive, "compact_table", written, tally.values)
+    return JobResult(archive.read(table), tally.values)

@@ -1,61 +1,50 @@
 """Jobs that clean up after racing writers and stopped workers."""
 
-from pyspark.sql import functions as F
-
 from samplelake.operators import downloads, inventory, quality
-from samplelake.plans.result import JobResult, commit_and_report
+from samplelake.plans.result import JobResult, commit_job
 from samplelake.sources.archive import Append, Archive, Replace
-from samplelake.sources.scratch import measured
+from samplelake.sources.scratch import Tally
 
 
 def validate_catalog(archive: Archive, now: int) -> JobResult:
     """Split the catalog into sound and quarantined samples by the rules that the jobs rely on."""
     judged = quality.with_broken_rules(archive.read("samples"), now)
-    sound, sound_count = measured(judged.where("size(rules) = 0"), sound="count(*)")
-    failing, failing_count = measured(judged.where("size(rules) > 0"), quarantined="count(*)")
-    written = archive.write(Replace("sound_samples", sound), Replace("quarantined_samples", failing))
-    counts = sound_count.get | failing_count.get
-    quarantined, _ = commit_and_report(archive, "validate_catalog", written, "quarantined_samples", counts, now)
-    return JobResult(quarantined.selectExpr("id", "explode(rules) AS rule"), counts)
+    sound = Tally(judged.where("size(rules) = 0"), sound="count(*)")
+    failing = Tally(judged.where("size(rules) > 0"), quarantined="count(*)")
+    written = archive.write(Replace("sound_samples", sound.rows), Replace("quarantined_samples", failing.rows))
+    counts = sound.values | failing.values
+    commit_job(archive, "validate_catalog", written, counts, now)
+    return JobResult(archive.read("quarantined_samples").selectExpr("id", "explode(rules) AS rule"), counts)
 
 
 def merge_duplicate_samples(archive: Archive) -> JobResult:
     """Merge catalog rows for the same file, move their sources along, and record which id replaced which."""
     samples = archive.read("samples")
     duplicates = quality.duplicate_ids(samples)
-    removed, tally = measured(duplicates, rows_removed="count(*)")
+    removed = Tally(duplicates, rows_removed="count(*)")
     written = archive.write(
         Replace("samples", quality.merge_samples(samples, duplicates)),
         Replace("sample_sources", quality.move_sources(archive.read("sample_sources"), duplicates)),
-        Append("merged_sample_ids", removed),
-    )
-    merged, counts = commit_and_report(archive, "merge_duplicate_samples", written, "samples", tally.get)
-
-    sizes = duplicates.groupBy(F.expr("surviving_id AS id")).agg(F.expr("count(*) + 1 AS n_rows"))
-    sources = archive.read("sample_sources").groupBy("id").agg(F.expr("count(*) AS n_sources"))
-    rows = (
-        merged.join(sizes, "id", "left")
-        .join(sources, "id", "left")
-        .fillna({"n_rows": 1, "n_sources": 0})
-        .select("id", "sha256", "n_rows", "added", "pending", "ftype", "ssdeep", "size", "n_sources")
+        Append("merged_sample_ids", removed.rows),
     )
-    return JobResult(rows, counts)
+    commit_job(archive, "merge_duplicate_samples", written, removed.values)
+    rows = quality.describe_merge(archive.read("samples"), archive.read("sample_sources"), duplicates)
+    return JobResult(rows, removed.values)
 
 
 def adopt_orphan_blobs(archive: Archive, now: int) -> JobResult:
     """Add pending catalog rows for sound files that were stored but never cataloged."""
-    samples = archive.read("samples")
-    adopted = inventory.adopt_orphan_blobs(archive.read("blobs"), samples, now)
-    counted, tally = measured(adopted, adopted="count(*)")
-    written = archive.write(Append("samples", counted))
-    rows = adopted.select("id", "md5", "sha1", "sha256", "added", "pending")
-    return commit_and_report(archive, "adopt_orphan_blobs", written, rows, tally.get, now)
+    adopted = inventory.adopt_orphan_blobs(archive.read("blobs"), archive.read("samples"), now)
+    tally = Tally(adopted, adopted="count(*)")
+    written = archive.write(Append("samples", tally.rows))
+    commit_job(archive, "adopt_orphan_blobs", written, tally.values, now)
+    return JobResult(adopted.select("id", "md5", "sha1", "sha256", "added", "pending"), tally.values)
 
 
 def requeue_stranded_tasks(archive: Archive, now: int) -> JobResult:
     """Put download tasks that were started over an hour ago and never finished back into the queue."""
     tasks = downloads.requeue_stranded_tasks(archive.read("url_tasks"), now)
-    counted, tally = measured(tasks, requeued="count_if(requeued)")
-    written = archive.write(Replace("url_tasks", counted))
-    rows = tasks.select("id", "started_at", "finished_at", "requeued")
-    return commit_and_report(archive, "requeue_stranded_tasks", written, rows, tally.get, now)
+    tally = Tally(tasks, requeued="count_if(requeued)")
+    written = archive.write(Replace("url_tasks", tally.rows))
+    commit_job(archive, "requeue_stranded_tasks", written, tally.values, now)
+    return JobResult(tasks.select("id", "started_at", "finished_at", "requeued"), tally.values)

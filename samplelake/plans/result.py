@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from samplelake.sources.archive import Archive
+from samplelake.sources.archive import Archive, Written
 
 log = logging.getLogger("samplelake")
 
@@ -20,20 +20,12 @@ class JobResult(NamedTuple):
     counts: Counts
 
 
-def report(job: str, rows: DataFrame, counts: Counts) -> JobResult:
-    """End a job that changes no table."""
-    log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in counts.items()) or "done")
-    return JobResult(rows, dict(counts))
+def log_counts(job: str, counts: Counts) -> None:
+    """Report a finished job's figures."""
+    log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in counts.items()))
 
 
-def commit_and_report(
-    archive: Archive,
-    job: str,
-    written: Mapping[str, list[str]],
-    rows: DataFrame | str,
-    counts: Counts,
-    now: int | None = None,
-) -> JobResult:
-    """End a job by committing its tables with a note of its figures. ``rows`` may name one of the tables."""
+def commit_job(archive: Archive, job: str, written: Written, counts: Counts, now: int | None = None) -> None:
+    """Commit a job's tables together with a note of its time and figures, and report those."""
     archive.commit(written, {job: {"now": now, "counts": dict(counts)}})
-    return report(job, archive.read(rows) if isinstance(rows, str) else rows, counts)
+    log_counts(job, counts)

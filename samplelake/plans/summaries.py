@@ -1,13 +1,10 @@
 """Jobs that publish small summaries and answer questions from those alone."""
 
-from pyspark.sql import functions as F
-
-from samplelake.operators import sketches
-from samplelake.operators.intake import drop_empty_payloads
+from samplelake.operators import intake, sketches
 from samplelake.operators.usage import combined_usage
-from samplelake.plans.result import JobResult, commit_and_report, report
+from samplelake.plans.result import JobResult, commit_job, log_counts
 from samplelake.sources.archive import Archive, Replace, Upsert
-from samplelake.sources.scratch import measured
+from samplelake.sources.scratch import Tally, materialize
 
 
 def summarize_api_users(archive: Archive) -> JobResult:
@@ -16,26 +13,29 @@ def summarize_api_users(archive: Archive) -> JobResult:
     New sketches are merged into the stored ones, so the estimates outlast the removal of user ids.
     """
     usage = combined_usage(archive.read("api_calls"), archive.read("api_calls_daily"))
-    fresh, tally = measured(sketches.daily_user_sketches(usage), sketches_updated="count(*)")
-    written = archive.write(Upsert("daily_user_sketches", fresh, sketches.merge_user_sketches))
-    stored, counts = commit_and_report(archive, "summarize_api_users", written, "daily_user_sketches", tally.get)
-    return JobResult(sketches.monthly_distinct_users(stored), counts)
+    fresh = Tally(sketches.daily_user_sketches(usage), sketches_updated="count(*)")
+    written = archive.write(Upsert("daily_user_sketches", fresh.rows, sketches.merge_user_sketches))
+    commit_job(archive, "summarize_api_users", written, fresh.values)
+    return JobResult(sketches.monthly_distinct_users(archive.read("daily_user_sketches")), fresh.values)
 
 
 def publish_hash_filter(archive: Archive) -> JobResult:
     """Write a compact filter of all known hashes, for screening files without consulting the catalog."""
-    shards, tally = measured(sketches.build_hash_filter(archive.read("samples")), shards="count(*)")
-    written = archive.write(Replace("known_hash_filter", shards))
-    return commit_and_report(archive, "publish_hash_filter", written, "known_hash_filter", tally.get)
+    shards = Tally(sketches.build_hash_filter(archive.read("samples")), shards="count(*)")
+    written = archive.write(Replace("known_hash_filter", shards.rows))
+    commit_job(archive, "publish_hash_filter", written, shards.values)
+    return JobResult(archive.read("known_hash_filter"), shards.values)
 
 
 def screen_submissions(archive: Archive) -> JobResult:
     """Tell from the published filter which submitted contents may be known and which are certainly new."""
     if not archive.has("known_hash_filter"):
         raise FileNotFoundError("No hash filter has been published in this archive")
-    contents = (
-        drop_empty_payloads(archive.read("submissions"))
-        .groupBy(F.expr("sha2(content, 256) AS sha256"))
-        .agg(F.expr("count(DISTINCT seq) AS n_submissions"))
+    screened = Tally(
+        sketches.screen_hashes(intake.count_contents(archive.read("submissions")), archive.read("known_hash_filter")),
+        maybe_known="count_if(maybe_known)",
+        certainly_new="count_if(NOT maybe_known)",
     )
-    return report("screen_submissions", sketches.screen_hashes(contents, archive.read("known_hash_filter")), {})
+    rows = materialize(screened.rows)
+    log_counts("screen_submissions", screened.values)
+    return JobResult(rows, screened.values)

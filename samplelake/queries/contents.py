@@ -33,7 +33,8 @@ def read_blobs(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pending sample's bytes can be read, and how many there are."""
     archive = Archive(spark, folder)
     pending = enrichment.pending_samples(archive.read("samples"))
-    sizes = enrichment_jobs.contents_of(archive, pending).selectExpr("sha256", "length(content) AS n")
+    blobs = enrichment_jobs.contents_for(archive, pending, may_shuffle=False)
+    sizes = blobs.selectExpr("sha256", "length(content) AS n")
     return lookup(pending, sizes, ["sha256"], "id").selectExpr(
         "id", "sha256", "n IS NOT NULL AS found", "bigint(n) AS n_bytes"
     )
@@ -143,6 +144,21 @@ LEFT JOIN (SELECT sha256, arg_min(size, key) AS listed FROM ({PARSE_OBJECT_KEYS_
 """
 
 
+def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What a size backfill would do: the objects it would see, the rows it would fill, and those it would not."""
+    samples, objects = tables(spark, folder, "samples", "objects")
+    gaps = inventory.fill_size_gaps(samples, objects)
+    counts = gaps.selectExpr("count(size) AS updated", "count_if(size IS NULL) AS still_null")
+    return counts.select(objects.selectExpr("count(*)").scalar().alias("seen"), "*")
+
+
+BACKFILL_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM objects) AS seen, count(*) FILTER (outcome = 'filled') AS updated,
+       count(*) FILTER (outcome = 'still_null') AS still_null
+FROM ({BACKFILL_SAMPLE_SIZES_SQL})
+"""
+
+
 def reconcile_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per hash: whether its file is lost, orphaned, misplaced, wrongly sized or in order."""
     return inventory.reconcile_store(*tables(spark, folder, "samples", "objects"))

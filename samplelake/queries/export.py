@@ -76,6 +76,16 @@ FROM lists WHERE day = (SELECT max(day) FROM lists)
 """
 
 
+def write_manifests(spark: SparkSession, folder: str, now: int = AS_OF, site: str = SITE_NAME) -> DataFrame:
+    """Write every day's lists and manifest into an empty folder, and read the manifests' entries back."""
+    target = empty_folder(spark)
+    jobs.write_daily_lists(_dated(table(spark, folder, "samples"), now), target, site)
+    return jobs.read_manifests(spark, target)
+
+
+WRITE_MANIFESTS_SQL = f"{SQL_DAILY_LISTS} SELECT path, digest AS expected FROM lists"
+
+
 def resume_daily_export(spark: SparkSession, folder: str, now: int = AS_OF, site: str = SITE_NAME) -> DataFrame:
     """Write the days that ``export_files`` does not show as finished, and describe each list written."""
     return jobs.resume_daily_export(trial_archive(spark, folder), empty_folder(spark).uri, now, site).rows

@@ -54,6 +54,14 @@ FROM (FROM api_calls_daily UNION ALL {ROLLUP_CALLS_DAILY_SQL}) GROUP BY ALL
 """
 
 
+def expire_user_days(spark: SparkSession, folder: str, now: int = AS_OF) -> DataFrame:
+    """The daily rows that are recent enough to keep their user, or have none."""
+    return retention.expire_user_days(table(spark, folder, "api_calls_daily"), now - PER_USER_CALL_DAYS * DAY)
+
+
+EXPIRE_USER_DAYS_SQL = "SELECT * FROM api_calls_daily WHERE day >= DATE '2024-08-23' OR user_id IS NULL"
+
+
 def collapse_daily_calls(spark: SparkSession, folder: str, now: int = AS_OF) -> DataFrame:
     """The daily table with its rows over 365 days old folded into endpoint totals."""
     daily = table(spark, folder, "api_calls_daily")

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from samplelake.operators.downloads import logged_outcomes
+from samplelake.operators.intake import logged_contents
 from samplelake.queries.common import AS_OF, SQL_USAGE, sql_day, sql_host, trial_archive
 from samplelake.settings import SITE_NAME
 from samplelake.sources.archive import Archive
@@ -23,13 +25,13 @@ def _after_replay(
 def stream_ingest_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the submissions batch by batch, and return each content with its id and its new sources."""
     archive = _after_replay(spark, folder, "submissions", intake.ingest_submissions)
-    return intake.submitted_contents(archive.read("submission_log"))
+    return logged_contents(archive.read("submission_log"))
 
 
 def stream_url_intake(spark: SparkSession, folder: str, now: int = AS_OF, site: str = SITE_NAME) -> DataFrame:
     """Ingest the download results batch by batch, and return what became of each answered task."""
     archive = _after_replay(spark, folder, "responses", intake.ingest_downloads, site=site, now=now)
-    return intake.download_outcomes(archive.read("download_log"))
+    return logged_outcomes(archive.read("download_log"))
 
 
 def stream_enrich_pending(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ and then commit one small JSON file that names the folders of every table::
     store/aaa/bbb/ccc/<sha256>    files taken in by intake
     _commits/000000000007.json    the newest one says which folders count
 
-A job that stops before its commit has changed nothing. Nothing is ever deleted.
+A job that stops before its commit has changed nothing, and nothing is ever deleted. There is no locking: a commit
+is refused if its tables have changed since they were read, but two commits in the same instant can collide.
 """
 
 import json
@@ -64,6 +65,9 @@ class Upsert:
 
 Change = Replace | Append | Upsert
 
+# For each changed table, the folders that will make it up once they are committed.
+Written = dict[str, list[str]]
+
 
 def replace_by_key(stored: DataFrame, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """``rows`` plus the stored rows whose key is not among them. Null is a key value like any other."""
@@ -77,13 +81,13 @@ class Archive:
 
     With a ``base``, tables that ``location`` does not hold yet are read from there, and the base is never
     written. This is how a job gets separate input and output locations, and why running it again with the
-    same two continues from its own output.
+    same two continues from its own output. ``store`` names a file store that lies elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, location: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, base: str | None = None, store: str | None = None):
         self.spark = spark
         self.folder = Folder.at(spark, location)
-        self.store = self.folder.child("store")
+        self.store = self.folder.child("store") if store is None else Folder.at(spark, store)
         self.base = None if base is None else Archive(spark, base)
         if self.base is not None and self.base.folder.uri == self.folder.uri:
             self.base = None
@@ -112,13 +116,13 @@ class Archive:
             return self._scan(name, [])
         raise FileNotFoundError(f"{self.folder.uri} holds no table {name!r}")
 
-    def write(self, *changes: Change) -> dict[str, list[str]]:
+    def write(self, *changes: Change) -> Written:
         """Write changes to different tables side by side. They count only once the result is committed."""
         write_one = inheritable_thread_target(self.spark)(self._write)
         with ThreadPoolExecutor(len(changes)) as pool:
             return dict(zip((change.table for change in changes), pool.map(write_one, changes)))
 
-    def commit(self, written: Mapping[str, list[str]], notes: Mapping[str, Any] | None = None) -> None:
+    def commit(self, written: Written, notes: Mapping[str, Any] | None = None) -> None:
         """Make written tables current, together with notes that record how far a job has come."""
         as_read = self._tables
         self.refresh()
@@ -130,8 +134,7 @@ class Archive:
             "notes": {**self.notes, **(notes or {})},
         }
         with self.folder.workspace() as workspace:
-            draft = self.folder.draft(workspace, [json.dumps(commit, indent=1).encode()])
-            self.folder.publish(draft, self._next_commit())
+            self.folder.put(workspace, self._next_commit(), json.dumps(commit, indent=1).encode())
         self.refresh()
 
     def superseded(self) -> list[str]:

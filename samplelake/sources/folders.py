@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 WORKSPACE_PREFIX = ".work-"
 
 _CHUNK_BYTES = 8 << 20
+_OBJECT_STORES = ("s3", "gcs")
 
 
 class Folder:
@@ -91,6 +92,14 @@ class Folder:
         self._files.create_dir(posixpath.dirname(self._path(name)))
         self._files.move(self._path(draft), self._path(name))
 
+    def put(self, workspace: str, name: str, content: bytes) -> None:
+        """Write a file that appears whole or not at all. An object store needs no draft for that."""
+        if self._files.type_name in _OBJECT_STORES:
+            with self.create(name) as target:
+                target.write(content)
+        else:
+            self.publish(self.draft(workspace, [content]), name)
+
     @contextmanager
     def workspace(self) -> Iterator[str]:
         """Make a hidden subfolder for drafts, and remove it with whatever failed tasks left there."""

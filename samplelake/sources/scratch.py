@@ -4,8 +4,10 @@ A written table outlives any executor, cuts the lineage of a loop, and tells the
 """
 
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from samplelake.sources.folders import Folder, unique_name
 # The thread-local Spark property that names the innermost scope's folder.
 _SCOPE = "samplelake.scratch.scope"
 
+_EVENT_WAIT_SECONDS = 60
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave that unset."""
@@ -55,18 +59,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Attach named SQL aggregates to rows, to be computed by the action that writes them.
+class Tally:
+    """Named SQL aggregates over ``rows``, computed on the side by the action that writes them.
 
-    Nothing but a projection should lie between this and the write: Spark counts each task of an action's
-    last stage exactly once, but may count an earlier stage again after losing an executor.
+    No shuffle may lie between ``rows`` and the write: Spark counts each task of an action's last stage exactly
+    once, but may count an earlier stage again after losing an executor.
     """
-    observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return rows.observe(observation, *columns), observation
+
+    def __init__(self, rows: DataFrame, **aggregates: str):
+        self._columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+        self._unobserved, self._observation = rows, Observation()
+        self.rows = rows.observe(self._observation, *self._columns)
+
+    @cached_property
+    def values(self) -> dict[str, Any]:
+        """The aggregates, once ``rows`` has been written.
+
+        They arrive as an event, which an overloaded cluster may drop. Then they are computed by a query.
+        """
+        deadline = time.monotonic() + _EVENT_WAIT_SECONDS
+        while not self._observation._jo.future().isCompleted():
+            if time.monotonic() > deadline:
+                return self._unobserved.agg(*self._columns).first().asDict()
+            time.sleep(0.002)
+        return self._observation.get
 
 
 def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """Materialize rows and compute one SQL aggregate over them in the same pass."""
-    rows, observation = measured(rows, value=aggregate)
-    return materialize(rows), observation.get["value"]
+    tally = Tally(rows, value=aggregate)
+    return materialize(tally.rows), tally.values["value"]

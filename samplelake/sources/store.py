@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplelake.functions.digests import is_digest, object_key
 from samplelake.sources.folders import WORKSPACE_PREFIX, Folder, stays_inside
-from samplelake.sources.scratch import measured
+from samplelake.sources.scratch import Tally
 from samplelake.sources.tables import TABLES, scan_table
 
 # What a task gathers before it hands a batch back to Spark.
@@ -31,15 +31,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def storable(blobs: DataFrame) -> DataFrame:
+    """The blobs that have content and a well-formed hash to make a key from."""
+    return blobs.where("content IS NOT NULL").where(is_digest("sha256", "sha256"))
+
+
 def write_blobs(blobs: DataFrame, store: Folder) -> int:
     """Store each ``content`` under the key of its ``sha256``, and return the number of files written.
 
-    Rows without content or with a malformed hash are skipped, and so are files that are already there, which
-    makes repeated rows, retried tasks and reruns harmless. Content is written from where it is read, without
-    a shuffle.
+    Files that are already there are skipped, which makes repeated rows, retried tasks and reruns harmless.
+    Content is written from where it is read, without a shuffle.
     """
-    files = blobs.where("content IS NOT NULL").where(is_digest("sha256", "sha256"))
-    files = files.select(object_key("sha256").alias("key"), "content")
+    files = blobs.select(object_key("sha256").alias("key"), "content")
 
     with store.workspace() as workspace:
 
@@ -49,13 +52,13 @@ def write_blobs(blobs: DataFrame, store: Folder) -> int:
                 for key, content in zip(batch["key"].to_pylist(), batch["content"]):
                     data = content.as_buffer()
                     if store.size(key) != len(data):
-                        store.publish(store.draft(workspace, [data]), key)
+                        store.put(workspace, key, data)
                         written += 1
             yield pa.record_batch({"written": [written]})
 
-        tallies, total = measured(files.mapInArrow(write, "written BIGINT"), n="coalesce(sum(written), 0)")
-        tallies.write.format("noop").mode("append").save()
-    return total.get["n"]
+        tally = Tally(files.mapInArrow(write, "written BIGINT"), total="coalesce(sum(written), 0)")
+        tally.rows.write.format("noop").mode("append").save()
+    return tally.values["total"]
 
 
 def list_objects(spark: SparkSession, folder: Folder) -> DataFrame:

@@ -165,7 +165,7 @@ def _publish(
     for parent, members in _runs_of(batches, "parent"):
         files = sorted(members, key=manifest_order)
         manifest = "".join(f"{file['digest']}  {posixpath.basename(file['path'])}\n" for file in files)
-        folder.publish(folder.draft(workspace, [manifest.encode()]), posixpath.join(parent, MANIFEST_NAME))
+        folder.put(workspace, posixpath.join(parent, MANIFEST_NAME), manifest.encode())
         for file in sorted(files, key=lambda file: file["path"] not in existing):
             try:
                 folder.publish(file["draft"], file["path"])

@@ -3,26 +3,25 @@
 import time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.operators import downloads, enrichment, intake
-from samplelake.operators.skew import lookup
-from samplelake.plans.enrichment import contents_of
+from samplelake.operators.skew import narrow_to, with_known_size
+from samplelake.plans.enrichment import contents_for
 from samplelake.plans.intake import log_downloads, take_in
 from samplelake.settings import SITE_NAME
-from samplelake.sources.archive import Append, Archive, Upsert
-from samplelake.sources.scratch import materialize
+from samplelake.sources.archive import Append, Archive, Upsert, Written
 from samplelake.streaming.runner import commit_each_batch
 
 
 def ingest_submissions(archive: Archive, submissions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store each submitted content and record each source once, however often they arrive."""
 
-    def write(batch: DataFrame) -> dict[str, list[str]]:
-        unseen = intake.submission_arrivals(batch).join(archive.read("submission_log"), "seq", "left_anti")
-        receipts = _resolve(archive, unseen)
-        return take_in(archive, receipts, batch, Append("submission_log", receipts))[0]
+    def write(batch: DataFrame) -> Written:
+        seen = narrow_to(archive.read("submission_log"), with_known_size(batch.select("seq")), "seq")
+        receipts = _resolve(archive, intake.submission_arrivals(batch).join(seen, "seq", "left_anti"))
+        written, _ = take_in(archive, receipts, batch, Append("submission_log", receipts))
+        return written
 
     return commit_each_batch(archive, "ingest_submissions", submissions, write, every)
 
@@ -35,13 +34,14 @@ def ingest_downloads(
     A response that is delivered again finds its task closed, and is ignored.
     """
 
-    def write(batch: DataFrame) -> dict[str, list[str]]:
-        time_of_batch = int(time.time()) if now is None else now
-        tasks = archive.read("url_tasks")
-        receipts = _resolve(archive, downloads.download_arrivals(tasks, batch, time_of_batch, site, answered_only=True))
-        closed = Upsert("url_tasks", downloads.stamp_url_tasks(receipts, time_of_batch))
+    def write(batch: DataFrame) -> Written:
+        batch_time = int(time.time()) if now is None else now
+        tasks = narrow_to(archive.read("url_tasks"), with_known_size(batch.selectExpr("task_id AS id")), "id")
+        receipts = _resolve(archive, downloads.download_arrivals(tasks, batch, batch_time, site, answered_only=True))
+        closed = Upsert("url_tasks", downloads.stamp_url_tasks(receipts, batch_time))
         bodies = batch.selectExpr("task_id AS seq", "content")
-        return take_in(archive, receipts, bodies, closed, log_downloads(receipts))[0]
+        written, _ = take_in(archive, receipts, bodies, closed, log_downloads(receipts))
+        return written
 
     return commit_each_batch(archive, "ingest_downloads", responses, write, every)
 
@@ -49,11 +49,12 @@ def ingest_downloads(
 def enrich_pending(archive: Archive, samples: DataFrame, every: str | None = None) -> StreamingQuery:
     """Enrich pending catalog rows as they arrive, and upsert the results by id into ``enrichments``.
 
-    Rows without usable bytes stay pending, and the batch job tries them again.
+    The catalog is not rewritten per batch; the job ``apply_enrichments`` carries the results over. Rows without
+    usable bytes stay pending, and the job ``enrich_pending_samples`` tries them again.
     """
 
-    def write(pending: DataFrame) -> dict[str, list[str]]:
-        return archive.write(Upsert("enrichments", enrichment.enrich(pending, contents_of(archive, pending))))
+    def write(pending: DataFrame) -> Written:
+        return archive.write(Upsert("enrichments", enrichment.enrich(pending, contents_for(archive, pending))))
 
     return commit_each_batch(archive, "enrich_pending", enrichment.pending_samples(samples), write, every)
 
@@ -62,33 +63,3 @@ def _resolve(archive: Archive, arrivals: DataFrame) -> DataFrame:
     """New ids also stay clear of deleted samples that still have sources, whose history they would inherit."""
     samples, sources = archive.read("samples"), archive.read("sample_sources")
     return intake.resolve_arrivals(arrivals, samples, sources, intake.highest_id(samples, sources))
-
-
-def submitted_contents(submission_log: DataFrame) -> DataFrame:
-    """Per content in the log: its submissions, whether it was ``known`` before them, and the sources they added."""
-    return (
-        submission_log.where("novelty <> 'empty'")
-        .groupBy("sha256")
-        .agg(
-            F.expr("min(seq) AS first_seq"),
-            F.expr("count(*) AS n_submissions"),
-            F.expr("bool_and(novelty = 'known') AS known"),
-            F.expr("min(sample_id) AS sample_id"),
-            F.expr("count_if(source_added) AS n_new_sources"),
-        )
-    )
-
-
-def download_outcomes(download_log: DataFrame) -> DataFrame:
-    """Per task in the log: its outcome, and whether its content and source were on record before the log."""
-    new_contents = download_log.where("novelty = 'new'").selectExpr("sample_id", "true AS is_new")
-    new_sources = download_log.where("source_added").selectExpr("sample_id", "url", "true AS is_new_source")
-    marked = lookup(download_log, new_contents, ["sample_id"], "task_id")
-    return lookup(marked, new_sources, ["sample_id", "url"], "task_id").selectExpr(
-        "task_id",
-        "outcome",
-        "sha256",
-        "if(outcome = 'accepted', is_new IS NULL, NULL) AS known",
-        "sample_id",
-        "if(outcome = 'accepted', is_new_source IS NULL, NULL) AS source_known",
-    )

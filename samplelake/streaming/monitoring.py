@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.operators import provenance, retention, statistics, usage
-from samplelake.operators.skew import lookup
+from samplelake.operators.skew import lookup, narrow_to, with_known_size
 from samplelake.session import session_settings
-from samplelake.sources.archive import Append, Archive, Upsert
+from samplelake.sources.archive import Append, Archive, Upsert, Written
 from samplelake.sources.scratch import materialize
 from samplelake.streaming.runner import commit_each_batch
 
@@ -27,7 +27,7 @@ def count_api_calls(archive: Archive, calls: DataFrame, every: str | None = None
     ``api_calls``, or the rollup would count them again.
     """
 
-    def write(batch: DataFrame) -> dict[str, list[str]]:
+    def write(batch: DataFrame) -> Written:
         counts = retention.count_calls_daily(batch.where("ts IS NOT NULL"))
         return archive.write(
             Upsert("api_calls_daily", counts, retention.merge_daily_counts),
@@ -40,7 +40,7 @@ def count_api_calls(archive: Archive, calls: DataFrame, every: str | None = None
 def track_catalog_figures(archive: Archive, samples: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the counts, bytes and times per year and type current in ``catalog_figures``."""
 
-    def write(changed: DataFrame) -> dict[str, list[str]]:
+    def write(changed: DataFrame) -> Written:
         return archive.write(Upsert("catalog_figures", changed))
 
     figures = statistics.catalog_figures(samples)
@@ -52,7 +52,7 @@ def alert_on_bursts(
 ) -> StreamingQuery:
     """Keep one row in ``burst_alerts`` for each user and ten-minute window with too many calls."""
 
-    def write(changed: DataFrame) -> dict[str, list[str]]:
+    def write(changed: DataFrame) -> Written:
         return archive.write(Upsert("burst_alerts", changed))
 
     bursts = usage.call_bursts(calls, threshold)
@@ -64,9 +64,10 @@ def watch_new_hosts(archive: Archive, submissions: DataFrame, every: str | None
     """Keep the feed ``new_hosts`` of hosts that deliver files and were not on record when the stream started."""
     known = materialize(provenance.known_hosts(archive.read("sample_sources")))
 
-    def write(batch: DataFrame) -> dict[str, list[str]]:
+    def write(batch: DataFrame) -> Written:
         earlier = archive.read("new_host_sightings")
-        fresh = materialize(provenance.new_host_sightings(batch, known).join(earlier, "seq", "left_anti"))
+        seen = narrow_to(earlier, with_known_size(batch.select("seq")), "seq")
+        fresh = materialize(provenance.new_host_sightings(batch, known).join(seen, "seq", "left_anti"))
         history = lookup(earlier, fresh.select("host").distinct(), ["host"], "seq", "left_semi")
         hosts = provenance.summarize_hosts(history.unionByName(fresh))
         return archive.write(Append("new_host_sightings", fresh), Upsert("new_hosts", hosts))

@@ -1,12 +1,12 @@
 """Reading a folder as a stream, and committing each micro-batch to an archive exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from samplelake.sources.archive import Archive
+from samplelake.sources.archive import Archive, Written
 from samplelake.sources.folders import Folder
 from samplelake.sources.scratch import scratch_location, scratch_scope
 from samplelake.sources.tables import TABLES
@@ -32,7 +32,7 @@ def commit_each_batch(
     archive: Archive,
     name: str,
     stream: DataFrame,
-    write: Callable[[DataFrame], Mapping[str, list[str]]],
+    write: Callable[[DataFrame], Written],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from samplelake.settings import DAY
 from tests.brute_force import ALPHABET
@@ -68,6 +69,9 @@ SOURCES = [
 TYPES = ["PE32", "PE32", "PE32 ", "pe32", "data", "data", "", "-", None, None, "Other", 'a"b\\', "ELF", "Zip"]
 ENDPOINTS = ["search", "search", "Search", "search ", "sök", "", None, "fetch"]
 
+# Times at and around the cutoffs of the jobs.
+MOMENTS = [NOW - days * DAY + shift for days in (0, 1, 2, 30, 90, 365, 500) for shift in (-1, 0, 1, 43_200)]
+
 
 def related_hashes(rng, n):
     """Fuzzy hashes that are copies, edits and rescalings of one another, among unusable ones."""
@@ -99,12 +103,7 @@ def related_hashes(rng, n):
     return [rng.choice([text] * 20 + [None, "", text + "\n", text + ',"a.exe"', text[2:]]) for text in texts]
 
 
-def tables():
-    rng = random.Random(7)
-    contents = CONTENTS + [rng.randbytes(rng.randint(1, 900)) for _ in range(25)]
-    contents += [content[:-20] + b"changed" for content in contents[-8:]]
-    moments = [NOW - days * DAY + shift for days in (0, 1, 2, 30, 90, 365, 500) for shift in (-1, 0, 1, 43_200)]
-
+def catalog(rng, contents):
     def sometimes_odd(digest):
         return rng.choice([digest] * 12 + [digest.upper(), digest[:-1], digest + "\n", "", "É" + digest[1:]])
 
@@ -113,7 +112,7 @@ def tables():
         row = sample(
             id,
             rng.choice(contents[::2]) if rng.random() < 0.6 else None,
-            added=rng.choice(moments),
+            added=rng.choice(MOMENTS),
             pending=rng.choice([0, 0, 0, 1, 1, 2]),
             ftype=rng.choice(TYPES),
             ssdeep=ssdeep,
@@ -121,18 +120,24 @@ def tables():
         )
         md5 = rng.choice([row[1]] * 8 + ["a" * 32])
         samples.append((id, *map(sometimes_odd, (md5, *row[2:4])), *row[4:]))
+    return samples
+
 
+def store_listing(rng, samples):
     objects = {"": 1, "abc/": 0, "f" * 64: 3}
     for digest in [row[3].lower() for row in samples[:90]]:
         proper = f"{digest[:3]}/{digest[3:6]}/{digest[6:9]}/{digest}"
         keys = [proper, proper, proper.upper(), f"z/\u00a0{digest}\t\n", digest, f"{proper}.tmp", f"é/{digest}/"]
         objects |= {key: rng.choice([0, 7, 7, 9]) for key in rng.sample(keys, 2)}
+    return list(objects.items())
 
+
+def queues(rng, contents):
     # The last of these times does not exist in zones that move their clocks that night.
     times = [None, NOT_YET, time_at(0), time_at(NOW - 3600), time_at(NOW - 3601), datetime(2025, 3, 9, 2, 30)]
-    times += [time_at(moment) for moment in moments[:14]]
+    any_time = partial(rng.choice, times + [time_at(moment) for moment in MOMENTS[:14]])
     tasks = [
-        (id, rng.choice(SOURCES[:14]), rng.choice(times), rng.choice([NOT_YET, rng.choice(times)]), rng.choice(times), 0)
+        (id, rng.choice(SOURCES[:14]), any_time(), rng.choice([NOT_YET, any_time()]), any_time(), 0)
         for id in rng.sample(range(1, 400), 300)
     ]
     statuses, errors = [200] * 9 + [None, 399, 400, 599, 600], [None] * 9 + ["", "timeout"]
@@ -142,37 +147,46 @@ def tables():
     ]
     urls = [None, " ", "http://new.test/a", "http://NEW.test/b", "http://other.test", *SOURCES[:10]]
     submissions = [
-        (seq, rng.choice([None, *contents, *[contents[-1]] * 20]), rng.choice(urls), rng.choice(moments))
+        (seq, rng.choice([None, *contents, *[contents[-1]] * 20]), rng.choice(urls), rng.choice(MOMENTS))
         for seq in rng.sample(range(-5, 300), 150)
     ]
+    return {"url_tasks": tasks, "responses": responses + responses[:40], "submissions": submissions + submissions[:20]}
+
+
+def api_log(rng):
+    def any_caller():
+        return rng.choice(ENDPOINTS), rng.choice([None, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 99])
 
-    user_ids = [None, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 99]
     pauses = [0, 0, 59, 60, 1_800, 3_601, 86_399, 86_400]
-    calls = [(rng.choice(moments) + rng.choice(pauses), rng.choice(ENDPOINTS), rng.choice(user_ids)) for _ in range(600)]
-    calls += [(NOW - 300 + second * 4, "search", 2) for second in range(160)] + [(None, "search", 1), (None, None, None)]
+    calls = [(rng.choice(MOMENTS) + rng.choice(pauses), *any_caller()) for _ in range(600)]
+    burst = [(NOW - 300 + second * 4, "search", 2) for second in range(160)]
     days = [date(2024, 8, 10) + timedelta(n) for n in range(45)] + [date(2025, 7, 24), date(2025, 8, 4)]
-    daily = [(rng.choice(days), rng.choice(ENDPOINTS), rng.choice(user_ids), rng.choice([1, 1, 2, 40])) for _ in range(300)]
+    daily = [(rng.choice(days), *any_caller(), rng.choice([1, 1, 2, 40])) for _ in range(300)]
+    undated = [(None, "search", 1), (None, None, None)]
+    return {"api_calls": calls + burst + undated, "api_calls_daily": daily + daily[:5]}
+
+
+def export_listing(rng):
+    files = {"hashdepot.current.txt": 1, "2025-8-21/hashdepot_fileList.2025-8-21.txt": 1, "x/hashes.txt": 1}
+    for number, day in enumerate(sorted({time_at(moment).date() for moment in MOMENTS})):
+        lists = [f"hashdepot_fileList.{day}{ending}.txt" for ending in (".all", "", ".sha1", ".sha256")]
+        kept = [*lists, "hashes.txt"][: (5, 4, 5, 2, 0)[number % 5]] + [f"{lists[3]}.tmp"]
+        files |= {f"{day}/{name}": rng.choice(MOMENTS) for name in kept}
+    return list(files.items())
+
 
-    export_files = {"hashdepot.current.txt": 1, "2025-8-21/hashdepot_fileList.2025-8-21.txt": 1, "x/hashes.txt": 1}
-    for number, day in enumerate(sorted({time_at(moment).date() for moment in moments})):
-        names = [f"hashdepot_fileList.{day}{ending}.txt" for ending in (".all", "", ".sha1", ".sha256")] + ["hashes.txt"]
-        kept = names[: (5, 4, 5, 2, 0)[number % 5]] + [f"{names[3]}.tmp"]
-        export_files |= {f"{day}/{name}": rng.choice(moments) for name in kept}
+def tables():
+    rng = random.Random(7)
+    contents = CONTENTS + [rng.randbytes(rng.randint(1, 900)) for _ in range(25)]
+    damaged = [(sha256(b"lost"), None), (sha256(b"cut"), b"cu"), (sha256(b"up").upper(), b"up"), ("../x", b"x")]
+    blobs = [(sha256(content), content) for content in contents] + damaged
+    contents += [content[:-20] + b"changed" for content in contents[-8:]]
 
-    sources = [(rng.choice([rng.randint(1, 190), 7]), rng.choice(SOURCES), rng.choice(moments)) for _ in range(260)]
+    samples = catalog(rng, contents)
+    rows = {"samples": samples, "blobs": blobs, "objects": store_listing(rng, samples)}
+    rows |= queues(rng, contents) | api_log(rng) | {"export_files": export_listing(rng)}
+    sources = [(rng.choice([rng.randint(1, 190), 7]), rng.choice(SOURCES), rng.choice(MOMENTS)) for _ in range(260)]
     addresses = [None, "", " ", "192.0.2.1", "192.0.2.1", "192.0.2.1 ", "2001:db8::1"]
-    return {
-        "samples": samples,
-        "sample_sources": sources + sources[:9],
-        "blobs": [(sha256(content), content) for content in contents[:-8]]
-        + [(sha256(b"lost"), None), (sha256(b"cut"), b"cu"), (sha256(b"up").upper(), b"up"), ("../x", b"x")],
-        "objects": list(objects.items()),
-        "submissions": submissions + submissions[:20],
-        "url_tasks": tasks,
-        "responses": responses + responses[:40],
-        "users": [(id, rng.choice([None, 0, *moments]), rng.choice(addresses)) for id in [*range(1, 7), *range(10, 50)]],
-        "api_calls": calls,
-        "api_calls_daily": daily + daily[:5],
-        "stats_cache": [("total_samples", "1", 5), ("total_bytes", None, None), ("banner", "héllo", None)],
-        "export_files": list(export_files.items()),
-    }
+    users = [(id, rng.choice([None, 0, *MOMENTS]), rng.choice(addresses)) for id in [*range(1, 7), *range(10, 50)]]
+    cache = [("total_samples", "1", 5), ("total_bytes", None, None), ("banner", "héllo", None)]
+    return rows | {"sample_sources": sources + sources[:9], "users": users, "stats_cache": cache}

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from samplelake.plans import loading, maintenance
+from samplelake.sources import scratch
 from samplelake.sources.archive import Append, Archive, ConcurrentUpdateError, Replace, Upsert
-from samplelake.sources.scratch import materialize, scratch_scope
+from samplelake.sources.scratch import Tally, materialize, scratch_scope
 from samplelake.sources.tables import TABLES
 from tests.helpers import files_in, reopened, rows_of, snapshot
 
@@ -53,7 +54,8 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_the_clusters_it_touches(s
     assert rows_of(archive.read(table)) == [(OLD, "x", 1, 1), (NEW, None, None, 5), (NEW, "x", 1, 1), (NEW, "y", 2, 7)]
     (replaced,) = files - set(archive.read(table).inputFiles())
     assert len(files) == 2
-    assert [Path(location).name for location in archive.superseded()] == [f"{table}.parquet", Path(replaced).parent.name]
+    superseded = [Path(location).name for location in archive.superseded()]
+    assert superseded == [f"{table}.parquet", Path(replaced).parent.name]
 
 
 def test_jobs_on_different_tables_both_commit_but_on_one_table_the_second_fails(spark, make_archive):
@@ -88,3 +90,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
         scoped = materialize(spark.range(3)).inputFiles()
     assert all(shared in file for file in kept + scoped)
     assert [Path(files[0].removeprefix("file:")).exists() for files in (kept, scoped)] == [True, False]
+
+
+def test_a_tally_whose_event_never_arrives_is_computed_by_a_query(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_EVENT_WAIT_SECONDS", 0)
+    assert Tally(spark.range(4), n="count(*)", total="sum(id)").values == {"n": 4, "total": 6}

@@ -86,8 +86,8 @@ def test_each_waiting_url_is_fetched_once_and_failures_are_recorded(make_archive
             raise TimeoutError("no answer")
         return 200, url.encode()
 
-    tasks = [task(1, "a"), task(2, "a"), task(3, "slow"), task(4, "hashdepot"), task(5, "b"), task(6, "c", time_at(NOW))]
-    archive = make_archive(url_tasks=tasks, responses=[(5, 404, None, None)])
+    tasks = [task(1, "a"), task(2, "a"), task(3, "slow"), task(4, "hashdepot"), task(5, "b")]
+    archive = make_archive(url_tasks=[*tasks, task(6, "c", time_at(NOW))], responses=[(5, 404, None, None)])
     assert intake.fetch_task_urls(archive, download).counts == {"responses_added": 3, "failures": 1}
     assert intake.fetch_task_urls(archive, download).counts == {"responses_added": 0, "failures": 0}
     assert sorted(log.read_text().split()) == ["a", "slow"]

@@ -154,6 +154,6 @@ def test_a_row_left_pending_is_enriched_once_its_file_is_stored(make_archive):
     assert rows_of(first.rows, "id", "outcome") == [(0, "enriched"), (1, "missing"), (2, "empty")]
 
     with archive.store.workspace() as workspace:
-        archive.store.publish(archive.store.draft(workspace, [b"late"]), *stored(b"late"))
+        archive.store.put(workspace, *stored(b"late"), b"late")
     assert enrichment.enrich_pending_samples(archive).counts == {"enriched": 1, "still_pending": 1}
     assert rows_of(archive.read("samples"), "id", "pending", "size") == [(0, 0, 4), (1, 0, 4), (2, 1, None)]

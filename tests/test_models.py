@@ -73,7 +73,8 @@ def test_task_scores_rank_held_out_tasks(archive, folder, sample_data):
     )
     rows = scored.collect()
     assert all(0 <= row.score <= 1 for row in rows)
-    hits, misses = ([row.score for row in rows if row.split == "test" and row.label is label] for label in (True, False))
+    held_out = [row for row in rows if row.split == "test"]
+    hits, misses = ([row.score for row in held_out if row.label is label] for label in (True, False))
     quality = np.mean([(hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses])
     assert figures["test_auc"] == pytest.approx(quality, abs=0.002)
     assert quality >= 0.72 or folder != sample_data
@@ -87,8 +88,9 @@ def test_task_scores_when_all_training_tasks_ended_alike(make_archive, sources):
 
 def test_clusters_are_settled_and_no_worse_than_grouping_by_favourite_endpoint(archive, folder):
     calls = defaultdict(dict)
-    known = "user_id IS NOT NULL AND endpoint IS NOT NULL"
-    for user, endpoint, n in ask(folder, f"WITH {SQL_USAGE} SELECT user_id, endpoint, sum(calls) FROM usage WHERE {known} GROUP BY ALL"):
+    per_endpoint = f"""WITH {SQL_USAGE} SELECT user_id, endpoint, sum(calls) FROM usage
+                       WHERE user_id IS NOT NULL AND endpoint IS NOT NULL GROUP BY ALL"""
+    for user, endpoint, n in ask(folder, per_endpoint):
         calls[user][endpoint] = n
     totals = {user: sum(counts.values()) for user, counts in sorted(calls.items()) if sum(counts.values()) >= 20}
     endpoints = sorted({endpoint for user in totals for endpoint in calls[user]})

@@ -81,7 +81,8 @@ def test_lineage(samples, scores, usable, tile_rows):
 def test_best_matches_of_unknown_submissions(make_archive, tile_rows):
     rng = random.Random(8)
     original = rng.randbytes(2_000)
-    variants = [original[:at] + rng.randbytes(rng.choice([1, 300, 1_500])) + original[at:] for at in range(0, 2_000, 70)]
+    insertions = {at: rng.randbytes(rng.choice([1, 300, 1_500])) for at in range(0, 2_000, 70)}
+    variants = [original[:at] + inserted + original[at:] for at, inserted in insertions.items()]
     stored = {sha256(content): content for content in [*variants[::2], bytes(9), bytes(10), b""]}
     stored |= {"a copy": variants[0], "unreadable": None}
     submitted = [*variants, *variants[:4], bytes(11), b"alone", b"", None]

@@ -33,6 +33,12 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(hot):
     assert largest_task_share(skew.lookup(hot, totals, ["key"], "id").where("id < count * 9")) < 0.35
 
 
+def test_a_bitmap_keeps_exactly_the_wanted_numbers(spark):
+    rows = spark.range(-200, 200).union(spark.range(2**63 - 3, 2**63 - 1))
+    wanted = rows.where("id % 3 = 0 OR id IN (-1, -64, 64, 127)")
+    assert rows_of(skew.keep_numbers(rows, wanted, "id")) == rows_of(wanted)
+
+
 def test_tiled_join_gives_each_match_once_and_spreads_them(hot):
     left, right = hot.where("id < 200"), hot.where("id BETWEEN 100 AND 220")
     tiling = skew.plan_tiles(left, right, "key", tile_rows=16)

@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from samplelake.operators.downloads import logged_outcomes
+from samplelake.operators.intake import logged_contents
 from samplelake.plans import enrichment
 from samplelake.plans import intake as batch_intake
 from samplelake.queries import streams
@@ -73,7 +75,7 @@ def test_submissions(interrupted, in_one_batch, odd_data):
     batch_intake.ingest_submissions(in_one_batch)
     assert_same_contents_and_sources(archive, in_one_batch)
 
-    contents = intake.submitted_contents(archive.read("submission_log"))
+    contents = logged_contents(archive.read("submission_log"))
     assert_matches_sql(
         contents.drop("sample_id"),
         """SELECT sha256(content) AS sha256, min(seq) AS first_seq, count(DISTINCT seq) AS n_submissions,
@@ -105,7 +107,7 @@ def test_downloads(interrupted, in_one_batch, odd_data):
     others = [row for row in ask(odd_data, "FROM url_tasks") if row[0] not in answered]
     assert rows_of(archive.read("url_tasks")) == in_order(closed + others)
     assert_matches_sql(
-        intake.download_outcomes(archive.read("download_log")).drop("sample_id"),
+        logged_outcomes(archive.read("download_log")).drop("sample_id"),
         f"""SELECT id AS task_id, outcome, sha256, known,
                    CASE WHEN outcome = 'accepted' THEN known AND EXISTS (
                        FROM sample_sources s WHERE s.id = sample_id AND source = url) END AS source_known
@@ -120,6 +122,8 @@ def test_enrichment(interrupted, in_one_batch):
     archive = interrupted(intake.enrich_pending, "samples")
     expected = enrichment.enrich_pending_samples(in_one_batch).rows.where("outcome <> 'not_pending'")
     assert rows_of(archive.read("enrichments")) == rows_of(expected)
+    enrichment.apply_enrichments(archive)
+    assert rows_of(archive.read("samples")) == rows_of(in_one_batch.read("samples"))
 
 
 def test_daily_counts(interrupted, odd_data):
