@@ -54,15 +54,19 @@ def heavy_callers(calls: DataFrame, share: float = 0.002) -> DataFrame:
     none below half of it.
     """
     tracked = ceil(16 / share)
-    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / share)})"
+    # The null pair carries the number of all calls. No more pairs than are kept can be above the cut.
     return (
         calls.where("user_id IS NOT NULL AND endpoint IS NOT NULL")
         .selectExpr("concat(user_id, ' ', endpoint) AS pair", f"spark_partition_id() div {_MERGE_FAN_IN} AS branch")
         .groupBy("branch")
-        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
-        .selectExpr("sum(n) AS total", f"{merged} AS top")
-        .selectExpr("total", "inline(top) AS (pair, calls)")
-        .where(f"calls >= {0.75 * share} * total")
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k(pair, {tracked}, {tracked}) AS top"))
+        .selectExpr("inline(array_append(top, struct(string(NULL) AS item, n AS count))) AS (pair, calls)")
+        .groupBy("pair")
+        .agg(F.expr("sum(calls) AS calls"))
+        .orderBy(F.desc("calls"))
+        .limit(ceil(2 / share) + 1)
+        .selectExpr("*", "max(calls) OVER () AS total")
+        .where(f"pair IS NOT NULL AND calls >= {0.75 * share} * total")
         .selectExpr(
             "bigint(substring_index(pair, ' ', 1)) AS user_id",
             "substr(pair, instr(pair, ' ') + 1) AS endpoint",

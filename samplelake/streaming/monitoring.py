@@ -19,6 +19,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every partition of the state is saved after every batch, and a row per year and type needs very few.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def count_api_calls(archive: Archive, calls: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add arriving calls to the daily usage table, and set aside those without a time.
@@ -44,7 +47,8 @@ def track_catalog_figures(archive: Archive, samples: DataFrame, every: str | Non
         return archive.write(Upsert("catalog_figures", changed))
 
     figures = statistics.catalog_figures(samples)
-    return commit_each_batch(archive, "track_catalog_figures", figures, write, every, "update")
+    with session_settings(samples.sparkSession, _SMALL_STATE):
+        return commit_each_batch(archive, "track_catalog_figures", figures, write, every, "update")
 
 
 def alert_on_bursts(
