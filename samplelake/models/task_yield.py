@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.text import host_of
 from samplelake.operators.downloads import pending_url_tasks
-from samplelake.operators.queue_history import finished_spans, sightings_during
+from samplelake.operators.queue_history import SPAN, finished_spans, join_sightings
 from samplelake.operators.skew import lookup
 
 # Traits are hashed into about eight features per example, within these powers of two.
@@ -40,10 +40,9 @@ def labelled_tasks(tasks: DataFrame, sources: DataFrame, test_from: int) -> Data
     The label says whether a sample was recorded from the URL while the task ran. Tasks started from
     ``test_from`` on are held out, so the model is tested on its future, as it will be used.
     """
-    span = ["url", "began", "ended"]
     finished = finished_spans(tasks)
-    fruitful = sightings_during(finished, sources).selectExpr(*span, "true AS label").distinct()
-    labelled = lookup(finished, fruitful, span, "id").selectExpr(
+    fruitful = join_sightings(finished, sources, "left_semi").selectExpr(*SPAN, "true AS label").distinct()
+    labelled = lookup(finished, fruitful, SPAN, "id").selectExpr(
         *tasks.columns, f"if(began < {test_from}, 'train', 'test') AS split", "label IS NOT NULL AS label"
     )
     waiting = pending_url_tasks(tasks).selectExpr("*", "'waiting'", "NULL")

@@ -53,11 +53,18 @@ def cluster_users(usage: DataFrame, k: int = 5, min_calls: int = 20) -> Clusteri
     return _with_distances(counts, materialize(members))
 
 
+def _by_favourite(profiles: DataFrame, k: int) -> Column:
+    """The commonest favourites as clusters, and the rest as the last. If there are too few, the largest is split."""
+    largest = profiles.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(k)
+    place = F.array_position(F.lit([row.favourite for row in largest]).cast("array<string>"), F.col("favourite"))
+    spare = k - len(largest)
+    within_largest = F.expr(f"pmod(xxhash64(user_id), {spare + 1})")
+    return F.when(place == 1, within_largest).when(place == 0, k - 1).otherwise(place - 1 + spare).cast("int")
+
+
 def _settled_clusters(profiles: DataFrame, k: int) -> Column:
     """Move users to the nearest mean until hardly any would move, and return the last assignment."""
-    largest = profiles.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(k - 1)
-    favourites = F.lit([row.favourite for row in largest]).cast("array<string>")
-    current = previous = F.array_position(favourites, F.col("favourite")).cast("int")
+    current = previous = _by_favourite(profiles, k)
     while True:
         sums = (
             profiles.select("n_calls", "profile", current.alias("cluster"), previous.alias("previous"))

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.times import epoch_seconds, utc_time
 from samplelake.operators.downloads import IS_FINISHED, NOT_YET
-from samplelake.operators.skew import lookup
+from samplelake.operators.skew import lookup, with_known_size
 from samplelake.settings import HOUR
-from samplelake.sources.scratch import materialize, materialize_measuring
+from samplelake.sources.scratch import materialize_measuring
 
 PERCENTILES = (50, 95)
 
+# The columns that say what a finished task fetched and when.
+SPAN = ("url", "began", "ended")
+
 # Durations are counted up in bands of this many seconds. Any span of 32-bit times has at most as many bands.
 _BAND_SECONDS = 1 << 16
 
@@ -105,41 +108,38 @@ def finished_spans(tasks: DataFrame) -> DataFrame:
     )
 
 
-def sightings_during(spans: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each distinct ``url``, ``began``, ``ended`` with each ``sample_id`` recorded from that URL in between.
+def join_sightings(spans: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each distinct ``SPAN`` to the ``sample_id`` values recorded from its URL within it. Rows may repeat.
 
-    Joining on the URL alone would pair every task of a popular URL with all its sightings. Time is cut into
-    cells instead, and joined on too. A span uses the grid of the power of 64 that fits its length, so it
-    covers few cells and meets few sightings that lie outside it, whether it lasted a second or a year.
+    Joining on the URL alone would pair every task of a popular URL with all its sightings. Time is cut into cells
+    instead, and joined on too. A span uses the grid of the power of 64 that fits its length, so it covers few cells
+    and meets few sightings that lie outside it, whether it lasted a second or a year.
     """
-    distinct = spans.where("began <= ended").select("url", "began", "ended").distinct()
+    distinct = spans.where("began <= ended").select(*SPAN).distinct()
     gridded = distinct.selectExpr("*", "6 * greatest(1, int(log(64, ended - began + 1))) AS grid")
     gridded, grids = materialize_measuring(gridded, "collect_set(grid)")
     cells = gridded.selectExpr("*", "explode(sequence(shiftright(began, grid), shiftright(ended, grid))) AS cell")
-    sightings = (
-        sources.selectExpr("source AS url", "id AS sample_id", "added")
-        .withColumn("grid", F.explode(F.lit(list(grids)).cast("array<int>")))
-        .selectExpr("*", "shiftright(added, grid) AS cell")
+    sightings = sources.withColumnRenamed("id", "sample_id").withColumn(
+        "in_grid", F.explode(F.lit(list(grids)).cast("array<int>"))
     )
-    matches = cells.join(sightings, ["url", "grid", "cell"]).where("added BETWEEN began AND ended")
-    return matches.select("url", "began", "ended", "sample_id").distinct()
+    within = "url = source AND grid = in_grid AND cell = shiftright(added, in_grid) AND added BETWEEN began AND ended"
+    return cells.join(sightings, F.expr(within), how).drop("grid", "cell", "source", "added", "in_grid")
 
 
 def task_yield(tasks: DataFrame, sources: DataFrame, samples: DataFrame) -> DataFrame:
     """Whether each finished task brought a ``new_sample``, a ``new_source`` of a known one, or ``nothing``."""
-    span = ["url", "began", "ended"]
-    spans = finished_spans(tasks).select("id", *span)
-    matches = materialize(sightings_during(spans, sources))
+    spans = finished_spans(tasks).select("id", *SPAN)
+    matches = with_known_size(join_sightings(spans, sources).distinct())
     yields = (
-        lookup(matches, samples.selectExpr("id AS sample_id", "added"), ["sample_id"], ", ".join(span))
-        .groupBy(*span)
+        lookup(matches, samples.selectExpr("id AS sample_id", "added"), ["sample_id"], ", ".join(SPAN))
+        .groupBy(*SPAN)
         .agg(
             F.expr("count(*) AS n_samples"),
             F.expr("min(sample_id) AS sample_id"),
             F.expr("bool_or(added BETWEEN began AND ended) AS any_new"),
         )
     )
-    return lookup(spans, yields, span, "id").selectExpr(
+    return lookup(spans, yields, SPAN, "id").selectExpr(
         "id AS task_id",
         """CASE WHEN n_samples IS NULL THEN 'nothing' WHEN any_new THEN 'new_sample'
                 ELSE 'new_source' END AS result""",

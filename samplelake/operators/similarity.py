@@ -19,7 +19,7 @@ from samplelake.operators.graph import connected_components, forest_roots
 from samplelake.operators.intake import drop_empty_payloads
 from samplelake.operators.skew import TILE_ROWS, Tiling, keep_numbers, lookup, plan_tiles, tiled_join, with_known_size
 from samplelake.sources.scratch import materialize
-from samplelake.sources.store import spread
+from samplelake.sources.tasks import spread
 
 FAMILY_SCORE = 70
 

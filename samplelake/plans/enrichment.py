@@ -18,17 +18,17 @@ def contents_for(archive: Archive, samples: DataFrame, store_only: bool = False,
     The table is sifted by a four-byte hash of each name, so that millions of names can be broadcast and contents
     stay where they are read. Beyond that, contents are shuffled, or without ``may_shuffle`` all are kept.
     """
-    wanted = samples.select("sha256").distinct()
+    wanted, stores = samples.select("sha256").distinct(), archive.stores()
     if store_only or not archive.has("blobs"):
-        return read_blobs(wanted, archive.store)
+        return read_blobs(wanted, *stores)
 
     blobs = sifted = archive.read("blobs")
     tags = with_known_size(samples.selectExpr("hash(sha256) AS tag").distinct())
     if may_shuffle or is_small(tags):
         sifted = blobs.join(tags, F.expr("hash(sha256) = tag"), "left_semi")
-    if not archive.store.exists():
+    if not stores:
         return sifted
-    return sifted.unionByName(read_blobs(wanted.join(blobs, "sha256", "left_anti"), archive.store))
+    return sifted.unionByName(read_blobs(wanted.join(blobs, "sha256", "left_anti"), *stores))
 
 
 def enrich_pending_samples(archive: Archive, store_only: bool = False) -> JobResult:

@@ -101,6 +101,11 @@ class Archive:
         while self.folder.exists(self._next_commit()):
             self._load(self._next_commit())
 
+    def stores(self) -> list[Folder]:
+        """The file stores that exist: the archive's own, then its base's."""
+        own = [self.store] if self.store.exists() else []
+        return own + (self.base.stores() if self.base else [])
+
     def has(self, name: str) -> bool:
         """Whether the archive or its base holds the table."""
         return self._own_folders(name) is not None or (self.base is not None and self.base.has(name))

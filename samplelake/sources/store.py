@@ -1,12 +1,11 @@
 """The file store: one file per content, written, listed and read by tasks.
 
-Spark's ``binaryFile`` source is not used because it skips zero-byte files and gathers the whole listing in
-one process.
+Spark's ``binaryFile`` source is not used because it skips zero-byte files and gathers the whole listing in one process.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +14,12 @@ from samplelake.functions.digests import is_digest, object_key
 from samplelake.sources.folders import WORKSPACE_PREFIX, Folder, stays_inside
 from samplelake.sources.scratch import Tally
 from samplelake.sources.tables import TABLES, scan_table
-
-# What a task gathers before it hands a batch back to Spark.
-_BATCH_BYTES = 32 << 20
-_BATCH_ROWS = 10_000
+from samplelake.sources.tasks import in_batches, rows_in, spread
 
 _LISTING = pa.schema({"key": pa.string(), "size": pa.int64()})
 _CONTENTS = pa.schema({"key": pa.string(), "content": pa.binary()})
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out small rows that each stand for much work, which Spark would otherwise merge into few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, 2)
-    return rows.repartition(tasks, *keys)
-
-
 def storable(blobs: DataFrame) -> DataFrame:
     """The blobs that have content and a well-formed hash to make a key from."""
     return blobs.where("content IS NOT NULL").where(is_digest("sha256", "sha256"))
@@ -43,17 +32,14 @@ def write_blobs(blobs: DataFrame, store: Folder) -> int:
     Content is written from where it is read, without a shuffle.
     """
     files = blobs.select(object_key("sha256").alias("key"), "content")
-
     with store.workspace() as workspace:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0
-            for batch in batches:
-                for key, content in zip(batch["key"].to_pylist(), batch["content"]):
-                    data = content.as_buffer()
-                    if store.size(key) != len(data):
-                        store.put(workspace, key, data)
-                        written += 1
+            for file in rows_in(batches):
+                if store.size(file["key"]) != len(file["content"]):
+                    store.put(workspace, file["key"], file["content"])
+                    written += 1
             yield pa.record_batch({"written": [written]})
 
         tally = Tally(files.mapInArrow(write, "written BIGINT"), total="coalesce(sum(written), 0)")
@@ -62,54 +48,50 @@ def write_blobs(blobs: DataFrame, store: Folder) -> int:
 
 
 def list_objects(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The ``key`` and ``size`` of every file under a folder. Its subfolders are listed in parallel."""
+    """The ``key`` and ``size`` of every file under a folder.
+
+    Its subfolders are dealt out to tasks, and each task lists one folder of the second level at a time.
+    """
     if not folder.exists():
         return scan_table(spark, "objects")
 
-    def as_batch(entries: list[tuple[str, int | None]]) -> pa.RecordBatch:
-        return pa.record_batch([[key for key, _ in entries], [size for _, size in entries]], schema=_LISTING)
+    def list_top(one_batch: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = ({"key": key, "size": size} for _ in one_batch for key, size in folder.entries())
+        return in_batches((entry for entry in entries if not entry["key"].startswith(WORKSPACE_PREFIX)), _LISTING)
 
-    def list_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield as_batch([entry for entry in folder.entries() if not entry[0].startswith(WORKSPACE_PREFIX)])
-
-    def files_among(entries: Iterable[tuple[str, int | None]], depth: int) -> Iterator[tuple[str, int]]:
+    def files_among(entries: Iterable[tuple[str, int | None]], level: int) -> Iterator[dict]:
         for key, size in entries:
             if size is not None:
-                yield key, size
-            elif depth < 2:
-                yield from files_among(folder.entries(key, recursive=depth == 1), depth + 1)
+                yield {"key": key, "size": size}
+            elif level <= 2:
+                yield from files_among(folder.entries(key, recursive=level == 2), level + 1)
 
     def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = files_among(zip(batch["key"].to_pylist(), batch["size"].to_pylist()), depth=0)
-            while entries := list(islice(files, _BATCH_ROWS)):
-                yield as_batch(entries)
+        return in_batches(files_among(((row["key"], row["size"]) for row in rows_in(batches)), level=1), _LISTING)
 
     top = spark.range(1, numPartitions=1).mapInArrow(list_top, TABLES["objects"].ddl)
     return spread(top, "key").mapInArrow(list_below, TABLES["objects"].ddl)
 
 
-def read_objects(keys: DataFrame, folder: Folder) -> DataFrame:
-    """Each ``key`` with its file's ``content``, which is null if the file is absent or cannot be read."""
+def read_objects(keys: DataFrame, *folders: Folder) -> DataFrame:
+    """Each ``key`` with its ``content`` from the first folder in which it can be read, or null."""
 
-    def content_of(key: str) -> bytes | None:
-        try:
-            return b"".join(folder.chunks(key))
-        except OSError:
-            return None
+    def with_content(row: dict) -> dict:
+        for folder in folders:
+            with suppress(OSError):
+                return {**row, "content": b"".join(folder.chunks(row["key"]))}
+        return row
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = (key for batch in batches for key in batch["key"].to_pylist())
-        return content_batches(({"key": key, "content": content_of(key)} for key in wanted), _CONTENTS)
+        return in_batches(map(with_content, rows_in(batches)), _CONTENTS)
 
     return spread(keys.select("key"), "key").mapInArrow(read, "key STRING, content BINARY")
 
 
-def read_blobs(hashes: DataFrame, store: Folder) -> DataFrame:
-    """The ``sha256`` and ``content`` of each well-formed hash, fetched by key without listing the store."""
+def read_blobs(hashes: DataFrame, *stores: Folder) -> DataFrame:
+    """The ``sha256`` and ``content`` of each well-formed hash, fetched by key without listing a store."""
     keys = hashes.where(is_digest("sha256", "sha256")).select(object_key("sha256").alias("key"))
-    return read_objects(keys, store).selectExpr("substring_index(key, '/', -1) AS sha256", "content")
+    return read_objects(keys, *stores).selectExpr("substring_index(key, '/', -1) AS sha256", "content")
 
 
 def digest_objects(rows: DataFrame, folder: Folder, key: str = "key") -> DataFrame:
@@ -128,16 +110,3 @@ def digest_objects(rows: DataFrame, folder: Folder, key: str = "key") -> DataFra
             yield batch.append_column("digest", pa.array(map(digest_of, batch[key].to_pylist()), pa.string()))
 
     return spread(rows, key).mapInArrow(digest, f"{rows.schema.toDDL()}, digest STRING")
-
-
-def content_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather rows that have a ``content`` into batches of bounded size."""
-    gathered, size = [], 0
-    for row in rows:
-        gathered.append(row)
-        size += len(row["content"] or b"")
-        if size >= _BATCH_BYTES or len(gathered) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(gathered, schema)
-            gathered, size = [], 0
-    if gathered:
-        yield pa.RecordBatch.from_pylist(gathered, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from samplelake.sources.folders import Folder, unique_name
 from samplelake.sources.scratch import materialize
-from samplelake.sources.store import spread
+from samplelake.sources.tasks import in_batches, rows_in, spread
 
 MANIFEST_NAME = "hashes.txt"
 
@@ -145,8 +145,7 @@ def _assemble(folder: Folder, workspace: str, batches: Iterator[pa.RecordBatch])
         summary["draft"], summary["digest"] = _draft_with_digest(folder, workspace, chunks())
         return summary
 
-    if drafts := [assemble(path, pieces) for path, pieces in _runs_of(batches, "path")]:
-        yield pa.RecordBatch.from_pylist(drafts)
+    return in_batches(assemble(path, pieces) for path, pieces in groupby(rows_in(batches), itemgetter("path")))
 
 
 def _publish(
@@ -162,7 +161,7 @@ def _publish(
         return file["label"], [path.replace("{label}", file["label"]) for path in paths].index(file["path"])
 
     published = []
-    for parent, members in _runs_of(batches, "parent"):
+    for parent, members in groupby(rows_in(batches), itemgetter("parent")):
         files = sorted(members, key=manifest_order)
         manifest = "".join(f"{file['digest']}  {posixpath.basename(file['path'])}\n" for file in files)
         folder.put(workspace, posixpath.join(parent, MANIFEST_NAME), manifest.encode())
@@ -174,12 +173,7 @@ def _publish(
                 if folder.exists(file["draft"]) or folder.size(file["path"]) != file["n_bytes"]:
                     raise
         published += files
-    if published:
-        yield pa.RecordBatch.from_pylist(published).drop_columns("parent")
-
-
-def _runs_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, Iterator[dict]]]:
-    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(column))
+    return (batch.drop_columns("parent") for batch in in_batches(published))
 
 
 def _draft_with_digest(folder: Folder, workspace: str, chunks: Iterable[bytes]) -> tuple[str, str]:

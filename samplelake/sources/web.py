@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from samplelake.settings import DOWNLOAD_TIMEOUT_SECONDS, MAX_DOWNLOAD_BYTES, SITE_NAME
 from samplelake.sources.scratch import materialize
-from samplelake.sources.store import content_batches, spread
+from samplelake.sources.tasks import in_batches, rows_in, spread
 
 try:
     import requests
@@ -82,8 +82,7 @@ def download_urls(urls: DataFrame, download: Downloader, connections: int = 8) -
                 yield from (future.result() for future in finished)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = (url for batch in batches for url in batch["url"].to_pylist())
-        return content_batches(as_they_finish(wanted), _DOWNLOADS)
+        return in_batches(as_they_finish(row["url"] for row in rows_in(batches)), _DOWNLOADS)
 
     distinct = spread(urls.select("url").distinct(), "url")
     return materialize(distinct.mapInArrow(fetch, "url STRING, status INT, content BINARY, error STRING"))

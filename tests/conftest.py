@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from samplelake.session import RECOMMENDED_SETTINGS, session_settings
 from samplelake.sources.archive import Archive
 from tests import odd_rows
-from tests.helpers import write_tables
+from tests.helpers import LIKE_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,14 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small tables take the paths of large ones: no broadcasts, several partitions, a foreign time zone."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield
 
 

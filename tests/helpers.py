@@ -17,6 +17,14 @@ from samplelake.sources.tables import CORE_TABLES
 NOW = AS_OF
 NOT_YET = datetime(1970, 1, 1, 0, 0, 1)
 
+# These make small tables take the paths of large ones: no broadcasts, and several partitions and batches.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),

@@ -7,7 +7,6 @@ from datetime import date
 
 import pytest
 
-from samplelake.operators import sketches
 from samplelake.plans import maintenance, summaries
 from samplelake.queries import catalog, usage
 from samplelake.queries.common import SQL_USAGE

@@ -157,3 +157,9 @@ def test_a_row_left_pending_is_enriched_once_its_file_is_stored(make_archive):
         archive.store.put(workspace, *stored(b"late"), b"late")
     assert enrichment.enrich_pending_samples(archive).counts == {"enriched": 1, "still_pending": 1}
     assert rows_of(archive.read("samples"), "id", "pending", "size") == [(0, 0, 4), (1, 0, 4), (2, 1, None)]
+
+
+def test_enrichment_into_another_folder_finds_the_files_that_intake_stored(spark, inbox, tmp_path):
+    intake.ingest_submissions(inbox)
+    elsewhere = Archive(spark, tmp_path / "enriched", base=inbox.folder.uri)
+    assert enrichment.enrich_pending_samples(elsewhere).counts == {"enriched": 2, "still_pending": 0}

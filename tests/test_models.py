@@ -118,6 +118,13 @@ def test_clusters_are_settled_and_no_worse_than_grouping_by_favourite_endpoint(a
         assert share == pytest.approx(means[cluster][endpoints.index(endpoint)])
 
 
+def test_kinds_of_user_are_told_apart_even_if_they_share_a_favourite(make_archive):
+    second_choice = {user: "ab"[user % 2] for user in range(60)}
+    daily = [(TEST_FROM, name, user, n) for user, other in second_choice.items() for name, n in (("x", 30), (other, 9))]
+    users = learning.cluster_api_users(make_archive(api_calls_daily=daily)).rows
+    assert max(rows_of(users, "distance")) < (1e-7,)
+
+
 def test_the_forecast_beats_repeating_the_last_week(archive, folder, sample_data):
     forecasts, errors = learning.forecast_api_load(archive, FORECAST_START)
     assert_matches_sql(

@@ -1,12 +1,12 @@
 """Every query that has a SQL definition returns what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from samplelake.queries import all_queries, sql_definition
-from tests.helpers import assert_matches_sql, write_tables
-
-DEFINED = [query for query in all_queries() if sql_definition(query)]
-UNDEFINED = [query for query in all_queries() if not sql_definition(query)]
+from samplelake.session import session_settings
+from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -14,21 +14,25 @@ def no_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_sample_data(spark, sample_data, query):
-    assert_matches_sql(query(spark, sample_data), sql_definition(query), sample_data)
+@pytest.fixture(scope="module", params=["sample_data", "odd_data", "no_data"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query on one archive. Side by side they take half the time."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    queries = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, folder), sql_definition(query), folder)
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_odd_rows_without_broadcasts(spark, like_a_cluster, odd_data, query):
-    assert_matches_sql(query(spark, odd_data), sql_definition(query), odd_data)
+    with session_settings(spark, LIKE_A_CLUSTER if request.param == "odd_data" else {}), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, no_data, query):
-    assert_matches_sql(query(spark, no_data), sql_definition(query), no_data)
+@pytest.mark.parametrize("query", [query for query in all_queries() if sql_definition(query)])
+def test_query_equals_its_definition(comparisons, query):
+    comparisons[query].result()
 
 
-@pytest.mark.parametrize("query", UNDEFINED)
+@pytest.mark.parametrize("query", [query for query in all_queries() if not sql_definition(query)])
 def test_other_queries_return_nothing_on_empty_tables(spark, no_data, query):
     assert query(spark, no_data).collect() == []
