@@ -7,6 +7,7 @@ from samplelake.functions.byte_profile import byte_profile
 from samplelake.functions.filetypes import file_type
 from samplelake.functions.fuzzy import fuzzy_hash
 from samplelake.operators.intake import drop_empty_payloads
+from samplelake.operators.skew import lookup
 from samplelake.sources.scratch import materialize_measuring
 
 # How the types that need more than a signature are described.
@@ -57,16 +58,19 @@ def describe_formats(blobs: DataFrame, signatures: DataFrame) -> DataFrame:
     the catalog's rules for executables and text.
     """
     signatures = signatures.selectExpr("*", f"substr(magic, 1, {_LEAD_BYTES}) AS lead")
+    # One row per position, of which even a complete collection uses only a few hundred.
     reaches = signatures.groupBy("position").agg(F.expr("max(length(magic))")).collect()
     probes = ", ".join(
         f"struct({position} AS position, substr(content, {position + 1}, {reach}) AS bytes)"
         for position, reach in reaches or [(0, 0)]
     )
-    return (
+    probed = (
         blobs.select("sha256", _described_by_rules("content").alias("by_rules"), F.expr(f"array({probes}) AS probes"))
         .selectExpr("sha256", "by_rules", "posexplode_outer(probes) AS (probe_no, probe)")
         .selectExpr("*", "probe.position", f"substr(probe.bytes, 1, {_LEAD_BYTES}) AS lead")
-        .join(signatures, ["position", "lead"], "left")
+    )
+    return (
+        lookup(probed, signatures, ["position", "lead"], "sha256")
         .selectExpr("*", "if(startswith(probe.bytes, magic), struct(length(magic), description), NULL) AS match")
         .where("probe_no = 0 OR match IS NOT NULL")
         .groupBy("sha256")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.operators.skew import lookup, with_known_size
-from samplelake.sources.scratch import materialize, materialize_measuring
+from samplelake.sources.scratch import Tally, materialize, materialize_measuring
 
 # About the most edges that a task holds in memory at a time.
 BLOCK_EDGES = 1_000_000
@@ -135,13 +135,9 @@ def page_rank(
     senders = edges.groupBy("source").agg(
         F.expr("sum(weight) AS total"), F.expr(f"ceil(count(*) / {block_edges}) AS n_parts")
     )
-
-    def block_of(node: str, part: str) -> str:
-        return f"(pmod(xxhash64({node}), {n_blocks}) + {part}) % {n_blocks} AS block"
-
     links = materialize(
         lookup(edges, senders, ["source"], "target").selectExpr(
-            block_of("source", "pmod(xxhash64(target), n_parts)"),
+            _block_of("source", "pmod(xxhash64(target), n_parts)", n_blocks),
             "source",
             "target",
             f"{damping}D * weight / total AS share",
@@ -151,30 +147,34 @@ def page_rank(
     arrivals = nodes.selectExpr("node", "1D AS mass", "1D AS unsent").unionByName(
         senders.selectExpr("source AS node", "n_parts"), allowMissingColumns=True
     )
-    schema = f"{nodes.select('node').schema.toDDL().removesuffix(' NOT NULL')}, mass DOUBLE, unsent DOUBLE"
     while True:
-        state = arrivals.groupBy("node").agg(
+        by_node = arrivals.groupBy("node").agg(
             F.expr("max(n_parts) AS n_parts"), F.expr("sum(mass) AS mass"), F.expr("sum(unsent) AS unsent")
         )
-        state, totals = materialize_measuring(
-            state, "array(sum(mass), avg(if(n_parts > 0, coalesce(unsent, 0), 0)))"
-        )
-        all_mass, under_way = totals
-        if not all_mass or under_way < tolerance:
-            return state.select("node", (F.col("mass") / F.lit(all_mass)).alias("rank"))
-        sending = (
-            state.where("n_parts > 0 AND unsent > 0")
-            .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-            .selectExpr(block_of("node", "part"), "node", "unsent")
-        )
-        received = (
-            links.groupBy("block")
-            .cogroup(sending.groupBy("block"))
-            .applyInArrow(lambda block, mass: _push(block, mass, tolerance / 1000), schema)
-        )
+        tally = Tally(by_node, mass="sum(mass)", under_way="sum(if(n_parts > 0, unsent, 0)) / greatest(count(*), 1)")
+        state = materialize(tally.rows)
+        if (tally.values["under_way"] or 0) < tolerance:
+            return state.select("node", (F.col("mass") / F.lit(tally.values["mass"])).alias("rank"))
+        received = _send(state, links, n_blocks, negligible=tolerance / 1000)
         arrivals = state.drop("unsent").unionByName(received, allowMissingColumns=True)
 
 
+def _block_of(node: str, part: str, n_blocks: int) -> str:
+    """SQL for the block that holds one part of a node's links. The parts of one node lie in different blocks."""
+    return f"(pmod(xxhash64({node}), {n_blocks}) + {part}) % {n_blocks} AS block"
+
+
+def _send(state: DataFrame, links: DataFrame, n_blocks: int, negligible: float) -> DataFrame:
+    """Per block and ``node``: the ``mass`` that reaches it when all unsent mass is sent, and what stays ``unsent``."""
+    sending = (
+        state.where("n_parts > 0 AND unsent > 0")
+        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+        .selectExpr(_block_of("node", "part", n_blocks), "node", "unsent")
+    )
+    blocks = links.groupBy("block").cogroup(sending.groupBy("block"))
+    return blocks.applyInArrow(lambda block, mass: _push(block, mass, negligible), state.drop("n_parts").schema)
+
+
 def _push(links: pa.Table, sending: pa.Table, negligible: float) -> pa.Table:
     """Send mass along a block's links, and on from the nodes whose links are all in the block."""
     nodes = pc.unique(pa.chunked_array([*links["source"].chunks, *links["target"].chunks]))

@@ -107,10 +107,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tiling: Tiling, spre
 
     The matches of a crowded key form a grid of tiles that go to different tasks. None is lost or repeated.
     """
+    # If the keys are too many to broadcast, adaptive execution can split a hot one, since they are a written table.
+    keys = F.broadcast(tiling.keys) if is_small(tiling.keys) else tiling.keys.hint("merge")
 
     def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        # Neither input of this join is an aggregate, so adaptive execution can split a hot key.
-        return rows.join(tiling.keys, key).selectExpr(
+        return rows.join(keys, key).selectExpr(
             key,
             f"struct({', '.join(column for column in rows.columns if column != key)}) AS {name}",
             f"pmod(xxhash64({spread_by}), {own}_tiles) AS {own}_tile",

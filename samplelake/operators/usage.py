@@ -145,6 +145,7 @@ def active_users(usage: DataFrame) -> DataFrame:
     in_order = "OVER (PARTITION BY user_id ORDER BY day_no)"
     steps = [f"struct(day_no, {span} AS span, 1 AS step)" for span in spans]
     steps += [f"struct(least(day_no + {span}, next_no) AS day_no, {span} AS span, -1 AS step)" for span in spans]
+    # Span 0 counts the new users.
     steps += ["struct(day_no, 0 AS span, int(is_first) AS step)"]
     changes = (
         usage.where("user_id IS NOT NULL")

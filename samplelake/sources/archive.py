@@ -30,6 +30,9 @@ from samplelake.sources.tables import DERIVED_TABLES, TABLES, conform, scan_tabl
 # Clusters share folders beyond this many, which bounds a commit's size whatever the keys are.
 MAX_CLUSTERS = 1024
 
+# A cluster is cut into this many shares. Adaptive execution merges small shares and splits large ones.
+_WRITERS_PER_CLUSTER = 32
+
 _COMMITS = "_commits"
 _CLUSTER = "cluster_no"
 
@@ -178,8 +181,10 @@ class Archive:
         stored = self.read(name) if folders is None else self._scan(name, sorted(set(folders) - set(kept)))
 
         target = unique_name(f"{name}/")
-        merged = merge(stored, rows).selectExpr("*", f"{cluster} AS {_CLUSTER}").hint("rebalance", _CLUSTER)
-        merged.write.partitionBy(_CLUSTER).parquet(self.folder.uri_of(target))
+        writer_no = f"pmod(xxhash64({', '.join(TABLES[name].key)}), {_WRITERS_PER_CLUSTER})"
+        merged = merge(stored, rows).selectExpr("*", f"{cluster} AS {_CLUSTER}", f"{writer_no} AS writer_no")
+        dealt = merged.hint("rebalance", _CLUSTER, "writer_no").drop("writer_no")
+        dealt.write.partitionBy(_CLUSTER).parquet(self.folder.uri_of(target))
         return kept + [entry for entry, _ in self.folder.entries(target) if _cluster_of(entry) is not None]
 
     def _write_folder(self, name: str, rows: DataFrame) -> str:
