@@ -8,8 +8,9 @@ and then commit one small JSON file that names the folders of every table::
     store/aaa/bbb/ccc/<sha256>    files taken in by intake
     _commits/000000000007.json    the newest one says which folders count
 
-A job that stops before its commit has changed nothing, and nothing is ever deleted. There is no locking: a commit
-is refused if its tables have changed since they were read, but two commits in the same instant can collide.
+A job that stops before its commit has changed nothing, and nothing is ever deleted. Jobs may run side by side: a
+commit is refused if its tables have changed since they were read. Only on a mounted file system does that also hold
+for two commits in the same instant.
 """
 
 import json
@@ -132,17 +133,18 @@ class Archive:
 
     def commit(self, written: Written, notes: Mapping[str, Any] | None = None) -> None:
         """Make written tables current, together with notes that record how far a job has come."""
-        as_read = self._tables
-        self.refresh()
-        if changed := [name for name in written if self._tables.get(name) != as_read.get(name)]:
-            raise ConcurrentUpdateError(f"Another job changed {', '.join(changed)} in {self.folder.uri}")
-        commit = {
-            "version": self._version + 1,
-            "tables": {**self._tables, **written},
-            "notes": {**self.notes, **(notes or {})},
-        }
+        as_read, is_committed = self._tables, False
         with self.folder.workspace() as workspace:
-            self.folder.put(workspace, self._next_commit(), json.dumps(commit, indent=1).encode())
+            while not is_committed:
+                self.refresh()
+                if changed := [name for name in written if self._tables.get(name) != as_read.get(name)]:
+                    raise ConcurrentUpdateError(f"Another job changed {', '.join(changed)} in {self.folder.uri}")
+                commit = {
+                    "version": self._version + 1,
+                    "tables": {**self._tables, **written},
+                    "notes": {**self.notes, **(notes or {})},
+                }
+                is_committed = self.folder.put_if_absent(workspace, self._next_commit(), json.dumps(commit).encode())
         self.refresh()
 
     def superseded(self) -> list[str]:

@@ -1,5 +1,6 @@
 """Single files in a shared folder, for the outputs whose exact names Spark's own writers cannot choose."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -100,6 +101,22 @@ class Folder:
         else:
             self.publish(self.draft(workspace, [content]), name)
 
+    def put_if_absent(self, workspace: str, name: str, content: bytes) -> bool:
+        """Write a file unless it exists, and tell whether it was written.
+
+        On a mounted file system exactly one of several racing writers succeeds. Elsewhere two may.
+        """
+        if isinstance(self._files, LocalFileSystem):
+            self._files.create_dir(posixpath.dirname(self._path(name)))
+            # Linking fails if the name is taken, and on the few mounts that have no hard links.
+            with suppress(OSError):
+                os.link(self._path(self.draft(workspace, [content])), self._path(name))
+                return True
+        if self.exists(name):
+            return False
+        self.put(workspace, name, content)
+        return True
+
     @contextmanager
     def workspace(self) -> Iterator[str]:
         """Make a hidden subfolder for drafts, and remove it with whatever failed tasks left there."""

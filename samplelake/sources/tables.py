@@ -123,7 +123,9 @@ def scan_table(spark: SparkSession, name: str, *locations: str) -> DataFrame:
     """Read Parquet files or folders with a table's declared schema. No locations give an empty table."""
     table = TABLES[name]
     if locations:
-        return spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(*locations)
+        rows = spark.read.schema(table.ddl).parquet(*locations)
+        # Spark puts partition columns last.
+        return rows if rows.columns == table.columns else rows.select(*table.columns)
     nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()]
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 

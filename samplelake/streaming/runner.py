@@ -1,12 +1,13 @@
 """Reading a folder as a stream, and committing each micro-batch to an archive exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from samplelake.sources.archive import Archive, Written
+from samplelake.sources.archive import Archive, ConcurrentUpdateError, Written
 from samplelake.sources.folders import Folder
 from samplelake.sources.scratch import scratch_location, scratch_scope
 from samplelake.sources.tables import TABLES
@@ -49,8 +50,7 @@ def commit_each_batch(
     def commit(batch: DataFrame, number: int) -> None:
         archive.refresh()
         if number > archive.notes.get(note, -1):
-            with scratch_scope(archive.spark):
-                archive.commit(write(batch), {note: number})
+            _until_committed(archive, lambda: write(batch), {note: number})
         else:
             # A stateful stream saves its state only when the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -63,3 +63,10 @@ def commit_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+def _until_committed(archive: Archive, write: Callable[[], Written], notes: dict[str, int]) -> None:
+    """If another job changes the same tables first, work the batch out again from what that job left."""
+    while True:
+        with suppress(ConcurrentUpdateError), scratch_scope(archive.spark):
+            return archive.commit(write(), notes)

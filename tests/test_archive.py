@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -68,6 +69,25 @@ def test_jobs_on_different_tables_both_commit_but_on_one_table_the_second_fails(
     assert snapshot(first, "users", "api_calls") == {"users": [(1, 1, "a")], "api_calls": [(1, "x", 1)]}
 
 
+def test_no_commit_is_lost_when_many_race(make_archive):
+    first = make_archive()
+
+    def commit_often(writer):
+        archive = reopened(first)
+        for number in range(25):
+            archive.commit({}, {f"{writer} {number}": True})
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(commit_often, range(8)))
+    assert len(reopened(first).notes) == 200
+
+
+def test_a_table_may_be_partitioned_by_one_of_its_columns(spark, tmp_path):
+    rows = [(OLD, "x", 1, 1), (NEW, "x", 1, 2)]
+    frame(spark, "api_calls_daily", *rows).write.partitionBy("day").parquet(str(tmp_path / "api_calls_daily.parquet"))
+    assert rows_of(Archive(spark, tmp_path).read("api_calls_daily")) == rows
+
+
 def test_a_missing_table_is_an_error_until_the_archive_is_created(spark, tmp_path):
     archive = Archive(spark, tmp_path / "new")
     with pytest.raises(FileNotFoundError):

@@ -33,6 +33,14 @@ def test_fuzzy_hashes_of_a_batch_equal_the_byte_by_byte_definition(files):
     assert hashes == [brute_force.fuzzy_hash(content) for content in files]
 
 
+def test_the_published_ssdeep_example(spark):
+    texts = [f"Also called fuzzy hashes, {name} can match inputs that have homologies." for name in ("Ctph", "CTPH")]
+    hashes = apply(spark, fuzzy.fuzzy_hash, [text.encode() for text in texts], pa.binary())
+    assert hashes == ["3:AXGBicFlgVNhBGcL6wCrFQEv:AXGHsNhxLsr2C", "3:AXGBicFlIHBGcL6wCrFQEv:AXGH6xLsr2C"]
+    first, second = (repr(text.split(":")[1]) for text in hashes)
+    assert spark.range(1).select(fuzzy.signature_score("3", first, second)).first()[0] == 22
+
+
 def test_fuzzy_hash_covers_the_whole_of_a_long_file():
     content = random.Random(1).randbytes(300_000)
     files = [b"before", content, content[:-1] + b"!", b""]

@@ -25,6 +25,7 @@ from tests.helpers import (
     rows_of,
     sample,
     stop_at_commit,
+    task,
     write_table,
 )
 
@@ -118,6 +119,21 @@ def test_downloads(interrupted, in_one_batch, odd_data):
     )
 
 
+def test_two_intake_streams_share_a_catalog_without_sharing_ids(make_archive):
+    archive = make_archive(
+        submissions=[(1, b"both", "handed in", 5), (2, b"handed in", None, 5)],
+        url_tasks=[task(1, "fetched"), task(2, "fetched")],
+        responses=[(1, 200, b"fetched", None), (2, 200, b"both", None)],
+    )
+    jobs = {intake.ingest_submissions: "submissions", intake.ingest_downloads: "responses"}
+    arrivals = {job: replay(archive, table, batches=1) for job, table in jobs.items()}
+    for query in [job(reopened(archive), stream) for job, stream in arrivals.items()]:
+        query.awaitTermination()
+    archive.refresh()
+    assert rows_of(archive.read("samples"), "id") == [(1,), (2,), (3,)]
+    assert archive.read("sample_sources").distinct().count() == 3
+
+
 def test_enrichment(interrupted, in_one_batch):
     archive = interrupted(intake.enrich_pending, "samples")
     expected = enrichment.enrich_pending_samples(in_one_batch).rows.where("outcome <> 'not_pending'")
