@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samplelake.functions.digests import with_digests
-from samplelake.operators import intake
+from samplelake.operators import intake, sketches
 from samplelake.plans import intake as jobs
 from samplelake.plans import summaries
 from samplelake.queries.common import SQL_FILE_TYPE, sql_day, table, tables, trial_archive
@@ -124,4 +124,5 @@ def known_hash_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a Bloom filter of the known hashes, and screen the submitted contents with that alone."""
     archive = trial_archive(spark, folder)
     summaries.publish_hash_filter(archive)
-    return summaries.screen_submissions(archive).rows
+    contents = intake.count_contents(archive.read("submissions"))
+    return sketches.screen_hashes(contents, archive.read("known_hash_filter"))
