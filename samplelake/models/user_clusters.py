@@ -64,35 +64,45 @@ def _by_favourite(profiles: DataFrame, k: int) -> Column:
 
 def _settled_clusters(profiles: DataFrame, k: int) -> Column:
     """Move users to the nearest mean until hardly any would move, and return the last assignment."""
-    current = previous = _by_favourite(profiles, k)
-    while True:
-        sums = (
-            profiles.select("n_calls", "profile", current.alias("cluster"), previous.alias("previous"))
-            .selectExpr("n_calls", "cluster", "previous", "posexplode(profile) AS (entry_no, entry)")
-            .groupBy("cluster", "entry.slot")
-            .agg(
-                F.expr("sum(entry.calls / n_calls) AS share"),
-                F.expr("count_if(entry_no = 0) AS n_users"),
-                F.expr("count_if(entry_no = 0 AND cluster <> previous) AS n_moved"),
-            )
-            .toArrow()
+    assignment = _by_favourite(profiles, k)
+    sums = _cluster_sums(profiles, assignment, assignment)
+    while len(sums):
+        proposal = _nearest_mean(sums)
+        sums = _cluster_sums(profiles, proposal, assignment)
+        if sums["n_moved"].to_numpy().sum() <= _SETTLED_SHARE * sums["n_users"].to_numpy().sum():
+            break
+        assignment = proposal
+    return assignment
+
+
+def _cluster_sums(profiles: DataFrame, cluster: Column, previous: Column) -> pa.Table:
+    """The summed ``share`` per cluster and slot, which bounds the rows. A user is counted in their first slot."""
+    return (
+        profiles.select("n_calls", "profile", cluster.alias("cluster"), previous.alias("previous"))
+        .selectExpr("n_calls", "cluster", "previous", "posexplode(profile) AS (entry_no, entry)")
+        .groupBy("cluster", "entry.slot")
+        .agg(
+            F.expr("sum(entry.calls / n_calls) AS share"),
+            F.expr("count_if(entry_no = 0) AS n_users"),
+            F.expr("count_if(entry_no = 0 AND cluster <> previous) AS n_moved"),
         )
-        cluster, slot, share, n_users, n_moved = (column.to_numpy() for column in sums.columns)
-        if not len(sums) or (current is not previous and n_moved.sum() <= _SETTLED_SHARE * n_users.sum()):
-            return previous
-        clusters, rows = np.unique(cluster, return_inverse=True)
-        slots, columns = np.unique(slot, return_inverse=True)
-        means = np.zeros((len(clusters), len(slots)))
-        means[rows, columns] = share / np.bincount(rows, n_users)[rows]
-        previous, current = current, _nearest(clusters, slots, means)
+        .toArrow()
+    )
+
 
+def _nearest_mean(sums: pa.Table) -> Column:
+    """The cluster whose mean, by ``_cluster_sums``, is nearest to each profile."""
+    clusters, rows = np.unique(sums["cluster"], return_inverse=True)
+    slots, columns = np.unique(sums["slot"], return_inverse=True)
+    means = np.zeros((len(clusters), len(slots)))
+    means[rows, columns] = sums["share"].to_numpy() / np.bincount(rows, sums["n_users"].to_numpy())[rows]
 
-def _nearest(clusters: np.ndarray, slots: np.ndarray, means: np.ndarray) -> Column:
     def nearest(profiles: pa.Array, n_calls: pa.Array) -> pa.Array:
         user = pc.list_parent_indices(profiles).to_numpy()
         slot, calls = (field.to_numpy() for field in profiles.flatten().flatten())
-        shares, columns = calls / n_calls.to_numpy()[user], np.searchsorted(slots, slot)
-        gaps = [mean @ mean - 2 * np.bincount(user, shares * mean[columns], len(profiles)) for mean in means]
+        shares, places = calls / n_calls.to_numpy()[user], np.searchsorted(slots, slot)
+        # The squared distance, less the profile's own norm, which is the same for every mean.
+        gaps = [mean @ mean - 2 * np.bincount(user, shares * mean[places], len(profiles)) for mean in means]
         return pa.array(clusters[np.argmin(gaps, axis=0)], pa.int32())
 
     return F.arrow_udf(nearest, "int")("profile", "n_calls")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.sources.archive import Archive, ConcurrentUpdateError, Written
-from samplelake.sources.folders import Folder
 from samplelake.sources.scratch import scratch_location, scratch_scope
-from samplelake.sources.tables import TABLES
+from samplelake.sources.tables import TABLES, scan_table
 
 
 def read_inbox(spark: SparkSession, table: str, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -21,12 +20,10 @@ def read_inbox(spark: SparkSession, table: str, inbox: str, files_per_batch: int
 
 def replay(archive: Archive, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of a few batches, to bring a new continuous job up to date with history."""
-    inbox = scratch_location(archive.spark, "replay")
-    dealt = archive.read(table).selectExpr("*", f"monotonically_increasing_id() % {batches} AS hand")
-    dealt.write.partitionBy("hand").parquet(inbox)
-    files = Folder.at(archive.spark, inbox).entries(recursive=True)
-    n_files = sum(name.endswith(".parquet") for name, _ in files)
-    return read_inbox(archive.spark, table, inbox, max(1, ceil(n_files / batches)))
+    rows, inbox = archive.read(table), scratch_location(archive.spark, "replay")
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(inbox)
+    n_files = len(scan_table(archive.spark, table, inbox).inputFiles())
+    return read_inbox(archive.spark, table, inbox, max(1, round(n_files / batches)))
 
 
 def commit_each_batch(
