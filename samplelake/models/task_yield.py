@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.text import host_of
 from samplelake.operators.downloads import pending_url_tasks
-from samplelake.operators.queue_history import SPAN, finished_spans, join_sightings
+from samplelake.operators.queue_history import SPAN, finished_spans, sightings_in_spans
 from samplelake.operators.skew import lookup
 
-# Traits are hashed into about eight features per example, within these powers of two.
-_FEATURE_BITS = (12, 22)
+# Traits are hashed into about eight features per example, within these powers of two. Every task gets all weights.
+_FEATURE_BITS = (12, 18)
 
 # Scores are told apart to this many steps when ranking quality is measured.
 _SCORE_STEPS = 10_000
@@ -41,7 +41,7 @@ def labelled_tasks(tasks: DataFrame, sources: DataFrame, test_from: int) -> Data
     ``test_from`` on are held out, so the model is tested on its future, as it will be used.
     """
     finished = finished_spans(tasks)
-    fruitful = join_sightings(finished, sources, "left_semi").selectExpr(*SPAN, "true AS label").distinct()
+    fruitful = sightings_in_spans(finished, sources, F.count("*")).selectExpr(*SPAN, "true AS label").distinct()
     labelled = lookup(finished, fruitful, SPAN, "id").selectExpr(
         *tasks.columns, f"if(began < {test_from}, 'train', 'test') AS split", "label IS NOT NULL AS label"
     )

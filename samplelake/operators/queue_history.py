@@ -1,13 +1,15 @@
 """What the download queue's history shows: waiting times, backlog, and which tasks brought in a sample."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.times import epoch_seconds, utc_time
 from samplelake.operators.downloads import IS_FINISHED, NOT_YET
 from samplelake.operators.skew import lookup, with_known_size
 from samplelake.settings import HOUR
-from samplelake.sources.scratch import materialize_measuring
+from samplelake.sources.scratch import materialize, materialize_measuring
 
 PERCENTILES = (50, 95)
 
@@ -108,41 +110,84 @@ def finished_spans(tasks: DataFrame) -> DataFrame:
     )
 
 
-def join_sightings(spans: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each distinct ``SPAN`` to the ``sample_id`` values recorded from its URL within it. Rows may repeat.
+def sightings_in_spans(spans: DataFrame, sources: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """For each distinct ``SPAN``, partial aggregates that cover each source row of its URL and time exactly once.
 
-    Joining on the URL alone would pair every task of a popular URL with all its sightings. Time is cut into cells
-    instead, and joined on too. A span uses the grid of the power of 64 that fits its length, so it covers few cells
-    and meets few sightings that lie outside it, whether it lasted a second or a year.
+    Pairing the tasks of a popular URL with its sightings would be quadratic. Sightings are instead aggregated per
+    tick, for ticks of 1, 64, 4,096, ... seconds, and a span is made up of whole ticks. It therefore meets a few
+    hundred of them at most, however long it lasted and however busy its URL is.
     """
-    distinct = spans.where("began <= ended").select(*SPAN).distinct()
-    gridded = distinct.selectExpr("*", "6 * greatest(1, int(log(64, ended - began + 1))) AS grid")
-    gridded, grids = materialize_measuring(gridded, "collect_set(grid)")
-    cells = gridded.selectExpr("*", "explode(sequence(shiftright(began, grid), shiftright(ended, grid))) AS cell")
-    sightings = sources.withColumnRenamed("id", "sample_id").withColumn(
-        "in_grid", F.explode(F.lit(list(grids)).cast("array<int>"))
+    runs, scales = materialize_measuring(_runs_of_ticks(spans), "collect_set(scale)")
+    ticks = (
+        sources.withColumn("scale", F.explode(F.lit(list(scales)).cast("array<int>")))
+        .groupBy(F.expr("source AS url"), "scale", F.expr("shiftright(added, scale) AS tick"), *by)
+        .agg(*aggregates)
+    )
+    return (
+        runs.selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(beyond - 1, 6))) AS cell")
+        .join(ticks.selectExpr("*", "shiftright(tick, 6) AS cell"), ["url", "scale", "cell"])
+        .where("tick >= first AND tick < beyond")
+        .drop("scale", "cell", "tick", "first", "beyond")
+    )
+
+
+def _runs_of_ticks(spans: DataFrame) -> DataFrame:
+    """Cut spans into runs from tick ``first`` up to ``beyond``, of 2^``scale`` seconds each: longer ones further in."""
+
+    def first(scale: str) -> str:
+        return f"(shiftright(began - 1, {scale}) + 1)"
+
+    def beyond(scale: str) -> str:
+        return f"shiftright(ended + 1, {scale})"
+
+    def is_used(scale: str) -> str:
+        return f"{beyond(scale)} - {first(scale)} >= 3"
+
+    whole = f"array(struct({first('scale')}, {beyond('scale')}))"
+    head = f"struct({first('scale')}, 64 * {first('scale + 6')})"
+    tail = f"struct(64 * {beyond('scale + 6')}, {beyond('scale')})"
+    return (
+        spans.select(*SPAN)
+        .distinct()
+        .selectExpr("*", "explode(sequence(0, 30, 6)) AS scale")
+        .where(f"scale = 0 OR {is_used('scale')}")
+        .selectExpr("*", f"inline(if({is_used('scale + 6')}, array({head}, {tail}), {whole})) AS (first, beyond)")
+        .where("first < beyond")
     )
-    within = "url = source AND grid = in_grid AND cell = shiftright(added, in_grid) AND added BETWEEN began AND ended"
-    return cells.join(sightings, F.expr(within), how).drop("grid", "cell", "source", "added", "in_grid")
 
 
 def task_yield(tasks: DataFrame, sources: DataFrame, samples: DataFrame) -> DataFrame:
-    """Whether each finished task brought a ``new_sample``, a ``new_source`` of a known one, or ``nothing``."""
+    """Whether each finished task brought a ``new_sample``, a ``new_source`` of a known one, or ``nothing``.
+
+    Samples that a URL served at just one time can be counted per tick and added up. The few that it served at
+    several times keep their id, so that a span counts each of them once.
+    """
+    pairs = materialize(
+        sources.groupBy("source", "id").agg(F.expr("min(added) AS added"), F.expr("min(added) < max(added) AS recurs"))
+    )
+    recurring = with_known_size(pairs.where("recurs").selectExpr("source", "id", "id AS recurring_id"))
+    sightings = pairs.where("NOT recurs").unionByName(
+        lookup(sources, recurring, ["source", "id"], "added", "inner"), allowMissingColumns=True
+    )
+
     spans = finished_spans(tasks).select("id", *SPAN)
-    matches = with_known_size(join_sightings(spans, sources).distinct())
-    yields = (
-        lookup(matches, samples.selectExpr("id AS sample_id", "added"), ["sample_id"], ", ".join(SPAN))
-        .groupBy(*SPAN)
-        .agg(
-            F.expr("count(*) AS n_samples"),
-            F.expr("min(sample_id) AS sample_id"),
-            F.expr("bool_or(added BETWEEN began AND ended) AS any_new"),
-        )
+    ticks = sightings_in_spans(
+        spans,
+        lookup(sightings, samples.selectExpr("id", "added AS cataloged"), ["id"], "source, added"),
+        F.expr("count(*) AS n"),
+        F.expr("min(id) AS sample_id"),
+        F.expr("max(if(cataloged <= added, cataloged, NULL)) AS cataloged_before"),
+        F.expr("min(if(cataloged >= added, cataloged, NULL)) AS cataloged_after"),
+        by=["recurring_id"],
+    )
+    yields = ticks.groupBy(*SPAN).agg(
+        F.expr("sum(if(recurring_id IS NULL, n, 0)) + count(DISTINCT recurring_id) AS n_samples"),
+        F.expr("min(sample_id) AS sample_id"),
+        F.expr("bool_or(cataloged_before >= began OR cataloged_after <= ended) AS any_new"),
     )
-    return lookup(spans, yields, SPAN, "id").selectExpr(
+    return lookup(spans, with_known_size(yields), SPAN, "id").selectExpr(
         "id AS task_id",
-        """CASE WHEN n_samples IS NULL THEN 'nothing' WHEN any_new THEN 'new_sample'
-                ELSE 'new_source' END AS result""",
+        "CASE WHEN n_samples IS NULL THEN 'nothing' WHEN any_new THEN 'new_sample' ELSE 'new_source' END AS result",
         "coalesce(n_samples, 0) AS n_samples",
         "sample_id",
     )
