@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from samplelake.operators.skew import lookup, with_known_size
 from samplelake.sources.scratch import Tally, materialize, materialize_measuring
+from samplelake.sources.tasks import blocks
 
 # About the most edges that a task holds in memory at a time.
 BLOCK_EDGES = 1_000_000
@@ -61,32 +62,24 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
 def _contract(seed: int, block_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block of edges, each node's ``root`` in the block, and whether its own edges are there."""
-    for block in _blocks(batches, block_edges):
+    for block in blocks(batches, block_edges):
         nodes, ends = np.unique([block["a"].to_numpy(), block["b"].to_numpy()], return_inverse=True)
         by_priority = np.argsort(_scramble(nodes, seed))
         nodes, (a, b) = nodes[by_priority], np.argsort(by_priority)[ends.reshape(2, -1)]
         is_home = np.bincount(a, minlength=len(nodes)) > 0
-        parents = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(grandparents := parents[parents], parents):
-                parents = grandparents
-            apart = parents[a] != parents[b]
-            a, b = parents[a[apart]], parents[b[apart]]
-        yield pa.record_batch({"node": nodes, "root": nodes[parents], "is_home": is_home})
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    gathered, size = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            gathered.append(batch.slice(start, rows))
-            size += len(gathered[-1])
-            if size >= rows:
-                yield pa.Table.from_batches(gathered)
-                gathered, size = [], 0
-    if gathered:
-        yield pa.Table.from_batches(gathered)
+        yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(len(nodes), a, b)], "is_home": is_home})
+
+
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1``, the lowest one that a block of edges connects it to."""
+    parents = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        apart = parents[a] != parents[b]
+        a, b = parents[a[apart]], parents[b[apart]]
+    return parents
 
 
 def _scramble(values: np.ndarray, seed: int) -> np.ndarray:

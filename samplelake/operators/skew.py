@@ -15,6 +15,10 @@ from samplelake.sources.scratch import materialize, materialize_measuring
 # The most pieces that a lookup cuts one key into.
 SALTS = 1024
 
+# The share of rows in which hot keys are sought, and how often any key may turn up there by chance.
+_SAMPLED_SHARE = 0.02
+_CHANCE_HITS = 4
+
 # Rows of one key that meet in one task of a many-to-many join, per side.
 TILE_ROWS = 1024
 
@@ -31,21 +35,48 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that hold more rows than an average shuffle partition, at most ``SALTS`` of them.
+
+    They are estimated from a sample of the key columns. That only steers a plan; no result depends on it.
+    """
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(SALTS + 1).collect()
+    fair_share = max((n for _, n in commonest), default=0) / shuffle_partitions(rows)
+    return [key for key, n in commonest if key is not None and n > max(fair_share, _CHANCE_HITS)]
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``table``, which has at most a few rows per key.
 
-    A small table is left for Spark to broadcast. Otherwise rows are salted with a hash of ``spread_by``, and
-    each table row is copied once per salt that its key really has, so ordinary keys are not multiplied.
+    A small table is left for Spark to broadcast. Otherwise the rows of hot keys are salted with a hash of
+    ``spread_by``, and only the table rows of those keys are copied, once per salt.
 
     Args:
         spread_by: SQL for columns of ``rows`` that tell rows with one key apart.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        hot: The result of ``hot_keys``, for callers that join the same rows again and again.
     """
     keys = list(keys)
-    if is_small(table):
+    if is_small(table) or not (hot := hot_keys(rows, keys) if hot is None else hot):
         return rows.join(table, keys, how)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS salt")
-    copies = salted.select(*keys, "salt").distinct().join(table, keys)
+    n_salts = F.when(F.xxhash64(*keys).isin(hot), min(SALTS, shuffle_partitions(rows))).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.expr(f"xxhash64({spread_by})"), n_salts))
+    # Equal keys only hash alike if they have the same type.
+    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
@@ -102,21 +133,27 @@ def plan_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     return Tiling(*materialize_measuring(tiles, "count_if(left_tiles > 1 OR right_tiles > 1) > 0"))
 
 
+def deal_to_tiles(rows: DataFrame, side: str, key: str, tiling: Tiling, spread_by: str) -> DataFrame:
+    """Add ``left_tile`` and ``right_tile`` to the ``left`` or ``right`` side, copying a row along the other axis."""
+    # If the keys are too many to broadcast, adaptive execution can split a hot one, since they are a written table.
+    keys = F.broadcast(tiling.keys) if is_small(tiling.keys) else tiling.keys.hint("merge")
+    other = "right" if side == "left" else "left"
+    return rows.join(keys, key).selectExpr(
+        *rows.columns,
+        f"pmod(xxhash64({spread_by}), {side}_tiles) AS {side}_tile",
+        f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
+    )
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tiling: Tiling, spread_by: str) -> DataFrame:
     """Equi-join two tables that both repeat keys, giving each side's other columns as the structs ``a`` and ``b``.
 
     The matches of a crowded key form a grid of tiles that go to different tasks. None is lost or repeated.
     """
-    # If the keys are too many to broadcast, adaptive execution can split a hot one, since they are a written table.
-    keys = F.broadcast(tiling.keys) if is_small(tiling.keys) else tiling.keys.hint("merge")
+    tile = [key, "left_tile", "right_tile"]
 
-    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        return rows.join(keys, key).selectExpr(
-            key,
-            f"struct({', '.join(column for column in rows.columns if column != key)}) AS {name}",
-            f"pmod(xxhash64({spread_by}), {own}_tiles) AS {own}_tile",
-            f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
-        )
+    def dealt(rows: DataFrame, side: str, name: str) -> DataFrame:
+        others = F.struct(*(column for column in rows.columns if column != key))
+        return deal_to_tiles(rows, side, key, tiling, spread_by).select(*tile, others.alias(name))
 
-    pairs = side(left, "a", "left", "right").join(side(right, "b", "right", "left"), [key, "left_tile", "right_tile"])
-    return pairs.select(key, "a", "b")
+    return dealt(left, "left", "a").join(dealt(right, "right", "b"), tile).select(key, "a", "b")

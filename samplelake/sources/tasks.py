@@ -32,3 +32,17 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of a task's batches, one at a time."""
     for batch in batches:
         yield from batch.to_pylist()
+
+
+def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup a task's batches into tables of about ``rows`` rows, and fewer than twice as many."""
+    gathered, size = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            gathered.append(batch.slice(start, rows))
+            size += len(gathered[-1])
+            if size >= rows:
+                yield pa.Table.from_batches(gathered)
+                gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
