@@ -35,6 +35,12 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every item in a column of lists."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists).to_numpy()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start if laid end to end, followed by the last one's end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -53,6 +59,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each value occurs in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Consecutive pieces of at most ``size`` rows, and of at least one."""
     size = max(1, size)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.llm.arrays import chunks, spanning_links
+from samplelake.llm.arrays import chunks, flat_lists, is_among, spanning_links
 from samplelake.llm.documents import bounded_sample, lowest_ids
 from samplelake.llm.quantiser import SUBSPACE_SIZE, Quantiser
 from samplelake.llm.vectors import (
@@ -30,7 +30,6 @@ from samplelake.llm.vectors import (
     cell_width,
     compare_in_tiles,
     directions,
-    flat_lists,
     matrix,
     probed_buckets,
     rescaled,
@@ -192,7 +191,6 @@ def _pairs(search: _Search, residents: pa.Table, visitors: pa.Table) -> Iterator
         cosines = stored[living] @ asking[calling].T / np.outer(stored_norms[living], asking_norms[calling])
         row, column = np.nonzero(is_candidate[np.ix_(rows, columns)] & (cosines >= search.threshold))
         resident, visitor = living[row], calling[column]
-        return_probes = resident * n_lists + homes[visitor]
-        is_mutual = own_probes.take(np.searchsorted(own_probes, return_probes), mode="clip") == return_probes
+        is_mutual = is_among(resident * n_lists + homes[visitor], own_probes)
         is_ours = ~is_mutual | (visitor_ids[visitor] < resident_ids[resident])
         yield resident[is_ours], visitor[is_ours]

@@ -2,11 +2,11 @@
 
 The number of buckets grows with the table. How many of them a query must probe depends on the data, so it is
 measured: a bounded sample of queries is answered by brute force in one scan, and the probes are raised until the
-tables find the wanted share of those answers.
+tables find the wanted share of those answers. A query that finds too few rows tries again with more probes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -30,6 +30,9 @@ from samplelake.llm.vectors import (
 )
 from samplelake.sources.scratch import materialize, materialize_measuring
 
+# By this factor a query widens its search if it has not found k rows.
+_WIDENING = 16
+
 _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
@@ -72,12 +75,8 @@ def nearest_neighbours(
 
     dimension = max(row_dimension, query_dimension)
     tables = CrossPolytopeTables(dimension, ceil(n_rows / bucket_rows), n_tables, seed)
-    if n_rows <= k + 1:
-        n_probes, measured = tables.n_buckets, 1.0
-    else:
-        sample = bounded_sample(queries, n_queries, calibration_queries, "id")
-        n_probes, measured = _calibrate(tables, sample, _true_neighbours(rows, sample, dimension, k), dimension, recall)
-
+    sample = bounded_sample(queries, n_queries, calibration_queries, "id")
+    n_probes, measured = _calibrate(tables, sample, _true_neighbours(rows, sample, dimension, k), dimension, recall)
     tile_rows = max(1, tile_components // dimension)
     width = cell_width(n_tables * tables.n_buckets, n_tables * n_rows, tile_rows)
 
@@ -86,9 +85,18 @@ def nearest_neighbours(
         return materialize(side.mapInArrow(partial(_with_visits, tables, probes, dimension, width), schema))
 
     residents = hashed(rows, 1).selectExpr("id", "vector", "explode(flatten(visits)) AS bucket")
-    rerank = partial(_rerank, dimension, k)
-    found = compare_in_tiles(residents, hashed(queries, n_probes), width, tile_rows, rerank, _SCORES)
-    return _ranked(found, k).withColumn("sample_recall", F.lit(measured))
+    answers, rerank = [], partial(_rerank, dimension, k)
+    while n_queries:
+        found = _ranked(compare_in_tiles(residents, hashed(queries, n_probes), width, tile_rows, rerank, _SCORES), k)
+        if n_probes >= tables.n_buckets:
+            answers.append(found)
+            break
+        counted = found.selectExpr("*", "max(rank) OVER (PARTITION BY query_id) AS n_found")
+        full, n_full = materialize_measuring(counted.where(f"n_found = {k}").drop("n_found"), "count_if(rank = 1)")
+        answers.append(full)
+        queries = queries.join(full.where("rank = 1").selectExpr("query_id AS id"), "id", "left_anti")
+        n_queries, n_probes = n_queries - n_full, min(_WIDENING * n_probes, tables.n_buckets)
+    return reduce(DataFrame.union, answers).withColumn("sample_recall", F.lit(measured))
 
 
 class _Nearest:
@@ -143,6 +151,8 @@ def _calibrate(
     tables: CrossPolytopeTables, sample: pa.Table, answers: pa.Table, dimension: int, recall: float
 ) -> tuple[int, float]:
     """About the fewest probes per table that find ``recall`` of the answers, and the share that they do find."""
+    if not len(answers):
+        return tables.n_buckets, 1.0
     homes = tables.probes(directions(matrix(answers["vector"], dimension)), 1)
     wanted = [homes[answers["query_id"].to_numpy() == query_id] for query_id in sample["id"].to_numpy()]
     units, n_probes = directions(matrix(sample["vector"], dimension)), 1

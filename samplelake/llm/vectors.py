@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.llm.arrays import chunks, expand, run_starts
+from samplelake.llm.arrays import chunks, expand, flat_lists, run_starts
 from samplelake.operators.skew import deal_to_tiles, plan_tiles, shuffle_partitions
 
 # About the most vector components per side of a tile: 32,768 vectors of 64.
@@ -38,12 +38,6 @@ def vectors_by_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFr
     return named.where("id IS NOT NULL").groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of every item in a column of lists."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists).to_numpy()
-
-
 def matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Vectors as rows of doubles. Short ones are filled up with zeros."""
     values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
