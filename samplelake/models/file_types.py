@@ -1,22 +1,23 @@
 """Predicting a file's type from its bytes, learned from the labels in the catalog.
 
-The catalog knows formats that the signature rules do not. The model sees what the rules say, the file's
-opening bytes, and the make-up of its whole content, and learns where the labels go beyond the rules.
+The catalog knows formats that the signature rules do not. A file's *traits* are what the rules say together with its
+opening bytes, bytes at other fixed places, and the make-up of its whole content. The model is a decision list
+(Yarowsky, "Decision lists for lexical ambiguity resolution", 1994): a table with the commonest label of every trait
+and the strength of that evidence. It is counted and applied by joins, so neither labels nor traits have a limit.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.byte_profile import byte_profile
 from samplelake.functions.filetypes import file_type, is_informative
 from samplelake.operators.intake import drop_empty_payloads
+from samplelake.operators.skew import lookup
 
-# The model has one weight per label and feature. Labels beyond the commonest are misspellings and the like.
-_MAX_LABELS = 256
-_FEATURES = 1 << 12
+_OPENING_LENGTHS = (1, 2, 3, 4, 6, 8, 12, 16)
+
+# Other places where formats have four fixed bytes, counted from 1 or back from the end.
+_MARK_POSITIONS = (5, 9, 258, -4)
 
 
 def labelled_files(blobs: DataFrame, samples: DataFrame) -> DataFrame:
@@ -24,15 +25,18 @@ def labelled_files(blobs: DataFrame, samples: DataFrame) -> DataFrame:
 
     A quarter of the labelled files, chosen by their hash, are held out as ``test``.
     """
-    openings = [f"concat('opens ', hex(substr(content, 1, {length})))" for length in (1, 2, 4)]
-    shares = [
-        f"concat(by_rules, ' {kind} ', ceil(8 * profile.{kind}_share))" for kind in ("printable", "zero", "high")
+    details = {f"'opens', hex(substr(content, 1, {length}))": length for length in _OPENING_LENGTHS}
+    details |= {f"'at {at}', hex(substr(content, {at}, 4))": 0 for at in _MARK_POSITIONS}
+    details |= {f"'{kind}', ceil(8 * profile.{kind}_share)": 0 for kind in ("printable", "zero", "high")}
+    details |= {"'entropy', floor(profile.entropy)": 0, "'alone'": 0}
+    traits = [
+        f"struct(concat_ws(' ', by_rules, {detail}) AS trait, least({length}, length(content)) AS opening)"
+        for detail, length in details.items()
     ]
-    traits = ["by_rules", *openings, *shares, "concat(by_rules, ' entropy ', floor(profile.entropy))"]
     described = (
         drop_empty_payloads(blobs)
         .withColumns({"by_rules": file_type("content"), "profile": byte_profile("content")})
-        .selectExpr("sha256", f"array({', '.join(traits)}) AS traits")
+        .selectExpr("sha256", f"array(struct('any file' AS trait, 0 AS opening), {', '.join(traits)}) AS traits")
     )
     labels = (
         samples.where("pending = 0")
@@ -47,20 +51,36 @@ def labelled_files(blobs: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model that adds ``predicted`` to rows with ``traits``; None without examples."""
-    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_LABELS)
-    if not commonest:
-        return None
-    labels = [row.label for row in commonest]
-    numbered = examples.withColumn("label_no", F.array_position(F.lit(labels), F.col("label")) - 1)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES)
-    classifier = LogisticRegression(
-        labelCol="label_no",
-        family="multinomial",
-        regParam=0.5 / sum(row["count"] for row in commonest),
-        standardization=False,
-        maxIter=20,
-    ).fit(hashing.transform(numbered.where("label_no >= 0")))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([hashing, classifier, naming])
+def train(examples: DataFrame) -> DataFrame:
+    """Per ``trait``: the label that is ``predicted`` by it, its ``precedence`` and its ``confidence``.
+
+    An opening on whose label several files and a majority agree takes precedence by its length, so that a format
+    inside a common one is recognised. Otherwise the most confident trait decides.
+    """
+    return (
+        examples.selectExpr("label", "inline(array_distinct(traits))")
+        .groupBy("trait", "opening", "label")
+        .count()
+        .groupBy("trait", "opening")
+        .agg(
+            F.expr("min(struct(-count, label)).label AS predicted"),
+            F.expr("max(count) AS n"),
+            F.expr("sum(count) AS total"),
+        )
+        .selectExpr(
+            "trait",
+            "predicted",
+            "if(opening > 1 AND n > 1 AND 2 * n > total, opening, 0) AS precedence",
+            "n / (total + if(opening > 1, 1, 2)) AS confidence",
+        )
+    )
+
+
+def predict(files: DataFrame, model: DataFrame) -> DataFrame:
+    """Each file's ``sha256``, ``split``, ``label`` and ``predicted`` type, which is null only for an empty model."""
+    traits = files.selectExpr("sha256", "split", "label", "explode(traits.trait) AS trait")
+    return (
+        lookup(traits, model, ["trait"], "sha256")
+        .groupBy("sha256", "split", "label")
+        .agg(F.expr("max(struct(precedence, confidence, predicted)).predicted AS predicted"))
+    )

@@ -1,5 +1,7 @@
 """Scoring download tasks by the chance that their URL delivers a file."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -12,12 +14,6 @@ from samplelake.operators.downloads import pending_url_tasks
 from samplelake.operators.queue_history import SPAN, finished_spans, sightings_in_spans
 from samplelake.operators.skew import lookup
 
-# Traits are hashed into about eight features per example, within these powers of two. Every task gets all weights.
-_FEATURE_BITS = (12, 18)
-
-# Scores are told apart to this many steps when ranking quality is measured.
-_SCORE_STEPS = 10_000
-
 # What the model sees of a task: only what is known when it is created.
 _TRAITS = {
     "host": "host",
@@ -54,13 +50,19 @@ def labelled_tasks(tasks: DataFrame, sources: DataFrame, test_from: int) -> Data
     )
 
 
-def train(examples: DataFrame, n_examples: int) -> PipelineModel:
-    """Fit a logistic regression whose weights are drawn towards 0, so a host seen once counts for little."""
-    bits = min(max((8 * n_examples).bit_length(), _FEATURE_BITS[0]), _FEATURE_BITS[1])
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << bits)
-    classifier = LogisticRegression(regParam=1 / n_examples, standardization=False, maxIter=20)
-    numeric = examples.selectExpr("traits", "double(label) AS label")
-    return PipelineModel([hashing, classifier.fit(hashing.transform(numeric))])
+def train(examples: DataFrame, n_examples: int, n_features: int = 1 << 18, max_steps: int = 200) -> PipelineModel:
+    """Fit a logistic regression whose weights are drawn towards 0, so a host seen once counts for little.
+
+    Args:
+        n_features: Traits are hashed into so many weights. Raise it if there are many more hosts than that.
+        max_steps: Fitting ends when the loss has settled. If that takes more steps, a warning is logged.
+    """
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_features)
+    classifier = LogisticRegression(regParam=1 / n_examples, standardization=False, maxIter=max_steps, tol=1e-3)
+    fitted = classifier.fit(hashing.transform(examples.selectExpr("traits", "double(label) AS label")))
+    if fitted.summary.totalIterations >= max_steps:
+        logging.getLogger("samplelake").warning("The task model has not converged in %d steps", max_steps)
+    return PipelineModel([hashing, fitted])
 
 
 def with_score(tasks: DataFrame, model: PipelineModel) -> DataFrame:
@@ -68,11 +70,14 @@ def with_score(tasks: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(tasks).select(*tasks.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def ranking_quality(scored: DataFrame) -> float | None:
-    """The share of pairs of a true and a false row in which the true one scores higher; ties count half."""
+def ranking_quality(scored: DataFrame, n_steps: int = 1_000_000) -> float | None:
+    """The share of pairs of a true and a false row in which the true one scores higher.
+
+    Scores are told apart to one in ``n_steps``, and ties count half.
+    """
     # One row per step of the score, which bounds the unpartitioned window.
     return (
-        scored.groupBy(F.expr(f"floor(score * {_SCORE_STEPS}) AS step"))
+        scored.groupBy(F.expr(f"floor(score * {n_steps}) AS step"))
         .agg(F.expr("double(count_if(label)) AS hits"), F.expr("double(count_if(NOT label)) AS misses"))
         .selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS outranked")
         .selectExpr("try_divide(sum(hits * outranked), sum(hits) * sum(misses))")

@@ -2,23 +2,16 @@
 
 This is k-means, started from the grouping by favourite endpoint. Every step can only improve on that start,
 which makes the result repeatable and never worse than the obvious grouping. Spark ML's ``KMeans`` cannot be
-given its start.
+given its start, and needs a fixed list of endpoints. Here profiles and means are tables keyed by the endpoint.
 """
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.operators.skew import lookup
-from samplelake.sources.scratch import materialize
-
-# While clusters are sought, endpoints are hashed into this many slots. That bounds a profile and the means,
-# however many different endpoints the log holds. The results use the endpoints themselves.
-_SLOTS = 1 << 16
+from samplelake.sources.scratch import Tally, materialize, materialize_measuring
 
 # Steps end when no more than this share of the users would move.
 _SETTLED_SHARE = 0.003
@@ -38,90 +31,56 @@ def cluster_users(usage: DataFrame, k: int = 5, min_calls: int = 20) -> Clusteri
         .groupBy("user_id", "endpoint")
         .agg(F.expr("sum(calls) AS calls"))
     )
-    profiles = materialize(
-        counts.groupBy("user_id", F.expr(f"pmod(xxhash64(endpoint), {_SLOTS}) AS slot"))
-        .agg(F.expr("sum(calls) AS calls"), F.expr("min(struct(-calls, endpoint)) AS top"))
-        .groupBy("user_id")
-        .agg(
-            F.expr("sum(calls) AS n_calls"),
-            F.expr("min(top).endpoint AS favourite"),
-            F.expr("collect_list(struct(slot, calls)) AS profile"),
-        )
+    users = materialize(
+        counts.groupBy("user_id")
+        .agg(F.expr("sum(calls) AS n_calls"), F.expr("min(struct(-calls, endpoint)).endpoint AS favourite"))
         .where(f"n_calls >= {min_calls}")
     )
-    members = profiles.select("user_id", "n_calls", _settled_clusters(profiles, k).alias("cluster"))
-    return _with_distances(counts, materialize(members))
-
-
-def _by_favourite(profiles: DataFrame, k: int) -> Column:
+    members = users.select("user_id", "n_calls", _by_favourite(users, k).alias("cluster"))
+    while True:
+        shares = lookup(counts, members, ["user_id"], "endpoint", "inner").selectExpr("*", "calls / n_calls AS own")
+        means, judged = _step(shares, dict(members.groupBy("cluster").count().collect()))
+        tally = Tally(judged, moving="coalesce(avg(int(nearest <> cluster)), 0)")
+        judged = materialize(tally.rows)
+        if tally.values["moving"] <= _SETTLED_SHARE:
+            return Clustering(judged.drop("nearest"), means)
+        members = judged.selectExpr("user_id", "n_calls", "nearest AS cluster")
+
+
+def _by_favourite(users: DataFrame, k: int) -> Column:
     """The commonest favourites as clusters, and the rest as the last. If there are too few, the largest is split."""
-    largest = profiles.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(k)
+    largest = users.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(k)
     place = F.array_position(F.lit([row.favourite for row in largest]).cast("array<string>"), F.col("favourite"))
     spare = k - len(largest)
     within_largest = F.expr(f"pmod(xxhash64(user_id), {spare + 1})")
     return F.when(place == 1, within_largest).when(place == 0, k - 1).otherwise(place - 1 + spare).cast("int")
 
 
-def _settled_clusters(profiles: DataFrame, k: int) -> Column:
-    """Move users to the nearest mean until hardly any would move, and return the last assignment."""
-    assignment = _by_favourite(profiles, k)
-    sums = _cluster_sums(profiles, assignment, assignment)
-    while len(sums):
-        proposal = _nearest_mean(sums)
-        sums = _cluster_sums(profiles, proposal, assignment)
-        if sums["n_moved"].to_numpy().sum() <= _SETTLED_SHARE * sums["n_users"].to_numpy().sum():
-            break
-        assignment = proposal
-    return assignment
-
-
-def _cluster_sums(profiles: DataFrame, cluster: Column, previous: Column) -> pa.Table:
-    """The summed ``share`` per cluster and slot, which bounds the rows. A user is counted in their first slot."""
-    return (
-        profiles.select("n_calls", "profile", cluster.alias("cluster"), previous.alias("previous"))
-        .selectExpr("n_calls", "cluster", "previous", "posexplode(profile) AS (entry_no, entry)")
-        .groupBy("cluster", "entry.slot")
-        .agg(
-            F.expr("sum(entry.calls / n_calls) AS share"),
-            F.expr("count_if(entry_no = 0) AS n_users"),
-            F.expr("count_if(entry_no = 0 AND cluster <> previous) AS n_moved"),
-        )
-        .toArrow()
-    )
-
-
-def _nearest_mean(sums: pa.Table) -> Column:
-    """The cluster whose mean, by ``_cluster_sums``, is nearest to each profile."""
-    clusters, rows = np.unique(sums["cluster"], return_inverse=True)
-    slots, columns = np.unique(sums["slot"], return_inverse=True)
-    means = np.zeros((len(clusters), len(slots)))
-    means[rows, columns] = sums["share"].to_numpy() / np.bincount(rows, sums["n_users"].to_numpy())[rows]
-
-    def nearest(profiles: pa.Array, n_calls: pa.Array) -> pa.Array:
-        user = pc.list_parent_indices(profiles).to_numpy()
-        slot, calls = (field.to_numpy() for field in profiles.flatten().flatten())
-        shares, places = calls / n_calls.to_numpy()[user], np.searchsorted(slots, slot)
-        # The squared distance, less the profile's own norm, which is the same for every mean.
-        gaps = [mean @ mean - 2 * np.bincount(user, shares * mean[places], len(profiles)) for mean in means]
-        return pa.array(clusters[np.argmin(gaps, axis=0)], pa.int32())
-
-    return F.arrow_udf(nearest, "int")("profile", "n_calls")
-
-
-def _with_distances(counts: DataFrame, members: DataFrame) -> Clustering:
-    shares = lookup(counts, members, ["user_id"], "endpoint", "inner").selectExpr("*", "calls / n_calls AS own")
-    # Both broadcasts have one row per cluster.
-    sizes = F.broadcast(members.groupBy("cluster").agg(F.expr("count(*) AS n_users")))
-    means = materialize(
-        shares.join(sizes, "cluster").groupBy("cluster", "endpoint").agg(F.expr("sum(own / n_users) AS share"))
+def _step(shares: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """The means of clusters of the given sizes, and each user's ``distance`` to their own and the ``nearest`` one."""
+    sizes = sizes or {0: 1}
+    by_endpoint = shares.groupBy("endpoint").agg(
+        *(F.expr(f"sum(if(cluster = {c}, own, 0)) / {n_users} AS mean_{c}") for c, n_users in sizes.items())
     )
-    norms = F.broadcast(means.groupBy("cluster").agg(F.expr("sum(share * share) AS norm")))
+    lengths = ", ".join(f"sum(pow(mean_{c}, 2))" for c in sizes)
+    means, norms = materialize_measuring(by_endpoint, f"array({lengths})")
     # Endpoints that the user never calls add their mean share squared: the norm less that of the others.
-    squared = "sum(pow(own - share, 2)) + greatest(max(norm) - sum(share * share), 0)"
-    users = (
-        lookup(shares, means, ["cluster", "endpoint"], "user_id", "inner")
-        .join(norms, "cluster")
+    squares = (
+        f"struct(sum(pow(own - mean_{c}, 2)) + greatest({norm or 0}D - sum(pow(mean_{c}, 2)), 0) AS square, {c} AS to)"
+        for c, norm in zip(sizes, norms)
+    )
+    judged = (
+        lookup(shares, means, ["endpoint"], "user_id", "inner")
         .groupBy("user_id", "n_calls", "cluster")
-        .agg(F.expr(f"sqrt({squared}) AS distance"))
+        .agg(F.expr(f"array({', '.join(squares)}) AS gaps"))
+        .selectExpr("*", "array_min(gaps) AS best", "filter(gaps, gap -> gap.to = cluster)[0].square AS square")
+        .selectExpr(
+            "user_id",
+            "n_calls",
+            "cluster",
+            "sqrt(square) AS distance",
+            "if(best.square < square - 1e-12, best.to, cluster) AS nearest",
+        )
     )
-    return Clustering(users, means)
+    pairs = ", ".join(f"{c}, mean_{c}" for c in sizes)
+    return means.selectExpr("endpoint", f"stack({len(sizes)}, {pairs}) AS (cluster, share)").where("share > 0"), judged

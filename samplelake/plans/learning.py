@@ -21,21 +21,16 @@ def save_model(archive: Archive, name: str, model: PipelineModel) -> None:
 
 
 def load_model(archive: Archive, name: str) -> PipelineModel:
-    """The current model of a name: ``file_types`` or ``task_yield``."""
+    """The current model of a name, such as ``task_yield``."""
     return PipelineModel.load(archive.folder.uri_of(archive.notes[f"model {name}"]))
 
 
 def learn_file_types(archive: Archive) -> JobResult:
     """Learn file types from the catalog's labels, save the model, and predict every stored file's type."""
     files = materialize(file_types.labelled_files(archive.read("blobs"), archive.read("samples")))
-    model = file_types.train(files.where("split = 'train'"))
-    if model is None:
-        predicted = files.selectExpr("*", "string(NULL) AS predicted")
-    else:
-        save_model(archive, "file_types", model)
-        predicted = load_model(archive, "file_types").transform(files)
+    archive.commit(archive.write(Replace("file_type_model", file_types.train(files.where("split = 'train'")))))
     tally = Tally(
-        predicted.select("sha256", "split", "label", "predicted"),
+        file_types.predict(files, archive.read("file_type_model")),
         test_rows="count_if(split = 'test')",
         test_accuracy="avg(if(split = 'test', int(predicted <=> label), NULL))",
     )

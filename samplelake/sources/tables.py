@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplelake.settings import WEEK
+from samplelake.settings import DAY
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Table:
     @property
     def types(self) -> dict[str, str]:
         """The SQL type of each column, in column order."""
-        return dict(column.split() for column in self.ddl.split(","))
+        return dict(column.split() for column in self.ddl.split(", "))
 
     @property
     def columns(self) -> list[str]:
@@ -35,7 +35,7 @@ class Table:
         return list(self.types)
 
 
-_ID_RANGE = "shiftright(id, 22)"
+_ID_RANGE = "shiftright(id, 17)"
 
 # The tables that the site and its workers share.
 CORE_TABLES = {
@@ -66,12 +66,27 @@ CORE_TABLES = {
         "day DATE, endpoint STRING, user_id BIGINT, call_count BIGINT",
         required=("day", "call_count"),
         key=("day", "endpoint", "user_id"),
-        cluster_by="unix_date(day) div 28",
+        cluster_by="unix_date(day) div 7",
     ),
     "stats_cache": Table("name STRING, value STRING, updated_at BIGINT", required=("name",), key=("name",)),
     "export_files": Table("path STRING, modified_at BIGINT", required=("path", "modified_at"), key=("path",)),
 }
 
+# Collections that an archive may hold beside its own files.
+DONATED_TABLES = {
+    "signatures": Table(
+        "id BIGINT, description STRING, tests ARRAY<STRUCT<position:BIGINT,magic:BINARY,slack:BIGINT>>",
+        required=("id", "description"),
+    ),
+    "specimens": CORE_TABLES["blobs"],
+}
+
+_CALL_WINDOWS = Table(
+    "user_id BIGINT, window_start BIGINT, n_calls BIGINT, first_ts BIGINT, last_ts BIGINT",
+    key=("user_id", "window_start"),
+    cluster_by=f"window_start div {DAY}",
+)
+
 # The tables that only jobs write. They are empty until one does.
 DERIVED_TABLES = {
     "submission_log": Table(
@@ -79,7 +94,7 @@ DERIVED_TABLES = {
     ),
     "download_log": Table(
         "task_id BIGINT, url STRING, outcome STRING, novelty STRING, sha256 STRING, sample_id BIGINT, "
-        "source_added BOOLEAN"
+        "source_added BOOLEAN, run STRING"
     ),
     "enrichments": Table(
         "id BIGINT, outcome STRING, pending INT, ftype STRING, ssdeep STRING, size BIGINT",
@@ -91,17 +106,15 @@ DERIVED_TABLES = {
         "latest_upload BIGINT",
         key=("yr", "ftype"),
     ),
-    "burst_alerts": Table(
-        "user_id BIGINT, window_start BIGINT, n_calls BIGINT, first_ts BIGINT, last_ts BIGINT",
-        key=("user_id", "window_start"),
-        cluster_by=f"window_start div {WEEK}",
-    ),
+    "window_calls": _CALL_WINDOWS,
+    "burst_alerts": _CALL_WINDOWS,
     "new_host_sightings": Table(
         "seq BIGINT, host STRING, source_url STRING, submitted_at BIGINT, sha256 STRING"
     ),
     "new_hosts": Table(
-        "host STRING, first_seen BIGINT, first_url STRING, n_submissions BIGINT, n_files BIGINT",
+        "host STRING, first_seen BIGINT, first_url STRING, n_submissions BIGINT, n_files BIGINT, first_seq BIGINT",
         key=("host",),
+        cluster_by="pmod(xxhash64(host), 32)",
     ),
     "undated_api_calls": CORE_TABLES["api_calls"],
     "sound_samples": CORE_TABLES["samples"],
@@ -114,9 +127,11 @@ DERIVED_TABLES = {
     ),
     "known_hash_filter": Table("shard BIGINT, n_shards BIGINT, words ARRAY<BIGINT>"),
     "user_cluster_means": Table("cluster INT, endpoint STRING, share DOUBLE"),
+    "file_type_model": Table("trait STRING, predicted STRING, precedence INT, confidence DOUBLE"),
+    "file_strings": Table("text_hash BIGINT, text STRING, sha256 STRING, n_times BIGINT"),
 }
 
-TABLES = CORE_TABLES | DERIVED_TABLES
+TABLES = CORE_TABLES | DONATED_TABLES | DERIVED_TABLES
 
 
 def scan_table(spark: SparkSession, name: str, *locations: str) -> DataFrame:

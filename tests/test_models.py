@@ -56,6 +56,18 @@ def test_formats_without_a_rule_are_learned_and_held_out_labels_are_not(make_arc
     assert predicted == sorted((sha256(data), data[1:4].decode()) for data in files)
 
 
+def test_each_of_hundreds_of_formats_can_be_predicted(like_a_cluster, make_archive):
+    rng = random.Random(14)
+    magics = [b"\x90\x91" + rng.randbytes(4) for _ in range(400)]
+    files = [(magic + rng.randbytes(60), magic.hex()) for magic in magics for _ in range(12)]
+    archive = make_archive(
+        blobs=[(sha256(data), data) for data, _ in files],
+        samples=[sample(id, data, ftype=label) for id, (data, label) in enumerate(files)],
+    )
+    predictions, figures = learning.learn_file_types(archive)
+    assert figures["test_accuracy"] > 0.99 and len(set(rows_of(predictions, "predicted"))) == 400
+
+
 @pytest.mark.parametrize("ftype, expected", [("ELF", "ELF"), ("data", None)])
 def test_file_types_with_one_label_or_none(make_archive, ftype, expected):
     archive = make_archive(blobs=[("f", b"x"), ("e", b"y")], samples=[sample(1, sha256="f", ftype=ftype)])
@@ -125,6 +137,14 @@ def test_kinds_of_user_are_told_apart_even_if_they_share_a_favourite(make_archiv
     assert max(rows_of(users, "distance")) < (1e-7,)
 
 
+def test_no_two_endpoints_are_taken_for_one(make_archive):
+    endpoints = ["/api/e1035", "/api/e297", "a", "b", "c"]
+    archive = make_archive(api_calls_daily=[(TEST_FROM, endpoints[user % 5], user, 20) for user in range(50)])
+    users = rows_of(learning.cluster_api_users(archive).rows, "user_id", "cluster", "distance")
+    assert len({(user % 5, cluster) for user, cluster, _ in users}) == len({cluster for _, cluster, _ in users}) == 5
+    assert max(distance for *_, distance in users) < 1e-7
+
+
 def test_the_forecast_beats_repeating_the_last_week(archive, folder, sample_data):
     forecasts, errors = learning.forecast_api_load(archive, FORECAST_START)
     assert_matches_sql(
