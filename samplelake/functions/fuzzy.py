@@ -7,7 +7,6 @@ stated with built-in expressions; both run as NumPy operations over whole Arrow
 """
 
 from collections.abc import Iterator
-from contextlib import suppress
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -33,7 +32,7 @@ _STRIDE = 1 << 17
 
 
 def fuzzy_hash(content: str) -> Column:
-    """The hash ``blocksize:signature:signature`` of a binary value; null if it is null or too big to hash."""
+    """The hash ``blocksize:signature:signature`` of a binary value; null only if it is null."""
     return F.arrow_udf(hash_contents, StringType())(F.expr(content))
 
 
@@ -103,20 +102,19 @@ def _character_matrix(signatures: pa.Array, padding: str) -> tuple[np.ndarray, n
 
 
 def hash_contents(contents: pa.Array) -> pa.Array:
-    """Hash a batch of files. A file that exhausts the worker's memory gets null and spares the others."""
-    hashes = [None] * len(contents)
+    """Hash a batch of files, with working arrays of about one stride whatever their sizes."""
+    hashes = {}
     for files in _strides(contents):
-        with suppress(MemoryError):
-            for row, value in zip(files, _hash_together(list(files.values()))):
-                hashes[row] = value
-    return pa.array(hashes, pa.string())
+        first, *_ = together = list(files.values())
+        hashes.update(zip(files, [_hash_in_strides(first)] if len(first) > _STRIDE else _hash_together(together)))
+    return pa.array(map(hashes.get, range(len(contents))), pa.string())
 
 
-def _strides(contents: pa.Array) -> Iterator[dict[int, bytes]]:
+def _strides(contents: pa.Array) -> Iterator[dict[int, pa.Buffer]]:
     """Gather small files, by row number, into groups of about one stride. Large files stay alone."""
     files, size = {}, 0
-    for row, content in enumerate(contents.to_pylist()):
-        if content is None:
+    for row, value in enumerate(contents):
+        if (content := value.as_buffer()) is None:
             continue
         if files and size + len(content) > _STRIDE:
             yield files
@@ -127,7 +125,40 @@ def _strides(contents: pa.Array) -> Iterator[dict[int, bytes]]:
         yield files
 
 
-def _hash_together(files: list[bytes]) -> list[str]:
+def _hash_in_strides(content: pa.Buffer) -> str:
+    """Hash one large file. Of each strength, only the cuts that can end a piece are kept: the first few and the last."""
+    data, cuts, strengths = np.frombuffer(content, np.uint8), np.empty(0, np.int64), np.empty(0, np.uint8)
+    for start in range(0, len(data), _STRIDE):
+        before = data[start - WINDOW : start] if start else np.zeros(WINDOW, np.uint8)
+        strength, is_live = _cut_strengths(np.concatenate([before, data[start : start + _STRIDE]]))
+        found = np.flatnonzero(strength[WINDOW:])
+        cuts, strengths = np.append(cuts, start + found), np.append(strengths, strength[WINDOW + found])
+        order = np.argsort(strengths, kind="stable")
+        ranked, is_kept = strengths[order], np.ones(len(order), bool)
+        late = ranked[SIGNATURE_LENGTH:-1]
+        is_kept[SIGNATURE_LENGTH:-1] = (late != ranked[: len(late)]) | (late != ranked[SIGNATURE_LENGTH + 1 :])
+        kept = np.sort(order[is_kept])
+        cuts, strengths = cuts[kept], strengths[kept]
+
+    def signature(level: int, limit: int) -> str:
+        bounds = _piece_bounds(0, len(data), cuts[strengths > level], limit, is_live[-1])
+        return bytes(ALPHABET[_piece_hash(data[start:end])] for start, end in pairwise(bounds)).decode()
+
+    level, _ = _choose_level(strengths, len(data))
+    fine, coarse = signature(level, SIGNATURE_LENGTH - 1), signature(level + 1, SIGNATURE_LENGTH // 2 - 1)
+    return f"{MIN_BLOCK << level}:{fine}:{coarse}"
+
+
+def _piece_hash(piece: np.ndarray) -> int:
+    """The low six bits of one piece's FNV hash, which is carried from stride to stride."""
+    state = PIECE_SEED % len(ALPHABET)
+    for start in range(0, len(piece), _STRIDE):
+        part = piece[start : start + _STRIDE]
+        (state,) = _piece_hashes(np.pad(part, (0, 8 - len(part) % 8)), np.array([0, 0, len(part)]), state)
+    return state
+
+
+def _hash_together(files: list[pa.Buffer]) -> list[str]:
     """Hash files laid end to end. A window of zeros before each one resets the rolling hash."""
     gap = bytes(WINDOW)
     joined = gap.join([b"", *files, b""])
@@ -138,7 +169,7 @@ def _hash_together(files: list[bytes]) -> list[str]:
     start = WINDOW
     for content in files:
         end = start + len(content)
-        level, cuts = _choose_level(strength[start:end])
+        level, cuts = _choose_level(strength[start:end], len(content))
         coarse_cuts = cuts[strength[start + cuts] > level + 1]
         blocks.append(MIN_BLOCK << level)
         fine.append(_piece_bounds(start, end, cuts, SIGNATURE_LENGTH - 1, is_live[end - 1]))
@@ -164,9 +195,9 @@ def _cut_strengths(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return strength, is_live
 
 
-def _choose_level(strength: np.ndarray) -> tuple[int, np.ndarray]:
+def _choose_level(strength: np.ndarray, n_bytes: int) -> tuple[int, np.ndarray]:
     """The number of times the smallest block size is doubled for a file, and the cuts at that size."""
-    level = (max(len(strength) - 1, 0) // (MIN_BLOCK * SIGNATURE_LENGTH)).bit_length()
+    level = (max(n_bytes - 1, 0) // (MIN_BLOCK * SIGNATURE_LENGTH)).bit_length()
     while len(cuts := (strength > level).nonzero()[0]) < SIGNATURE_LENGTH // 2 and level > 0:
         level -= 1
     return level, cuts
@@ -183,22 +214,26 @@ def _piece_bounds(start: int, end: int, cuts: np.ndarray, limit: int, ends_live:
 
 
 def _signatures(data: np.ndarray, bounds_by_file: list[list[int]]) -> list[str]:
-    """One character per piece: the low six bits of its FNV hash.
+    """One character per piece."""
+    pieces = _piece_hashes(data, np.fromiter(chain([0], *bounds_by_file), np.int64), PIECE_SEED)
+    text = np.frombuffer(ALPHABET, np.uint8)[pieces].tobytes().decode()
+    firsts = accumulate(map(len, bounds_by_file), initial=0)
+    return [text[first : following - 1] for first, following in pairwise(firsts)]
+
+
+def _piece_hashes(data: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
+    """The low six bits of the FNV hash between each two bounds after the first, which is 0.
 
     What a step of FNV flips in one bit depends only on the byte and on lower bits. A running XOR of the
     flips therefore settles one more bit of the state at every position, and six of them settle all.
     """
-    bounds = np.fromiter(chain([0], *bounds_by_file), np.int64)
     lengths = np.diff(bounds, append=len(data))
-    seed, prime = np.uint8(PIECE_SEED & 0xFF), np.uint8(PIECE_PRIME & 0xFF)
+    seed, prime = np.uint8(seed & 0xFF), np.uint8(PIECE_PRIME & 0xFF)
     flipped = _xor_of_earlier(data)
     for _ in range(5):
         state = flipped ^ np.repeat(flipped[bounds] ^ seed, lengths)
         flipped = _xor_of_earlier(state * prime ^ state ^ data)
-    pieces = flipped[bounds[1:-1]] ^ flipped[bounds[2:]] ^ seed
-    text = np.frombuffer(ALPHABET, np.uint8)[pieces % len(ALPHABET)].tobytes().decode()
-    firsts = accumulate(map(len, bounds_by_file), initial=0)
-    return [text[first : following - 1] for first, following in pairwise(firsts)]
+    return (flipped[bounds[1:-1]] ^ flipped[bounds[2:]] ^ seed) % len(ALPHABET)
 
 
 def _xor_of_earlier(values: np.ndarray) -> np.ndarray:

@@ -1,6 +1,5 @@
 """Downloading URLs from tasks."""
 
-import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
@@ -24,6 +23,10 @@ Downloader = Callable[[str], tuple[int, bytes]]
 _DOWNLOADS = pa.schema({"url": pa.string(), "status": pa.int32(), "content": pa.binary(), "error": pa.string()})
 
 
+class BodyCutError(Exception):
+    """A body was over the limit, so it was not read to its end and is not kept."""
+
+
 @dataclass(frozen=True)
 class ProxyDownloader:
     """Downloads through a proxy and never directly, since the URLs are hostile and must not see the cluster."""
@@ -40,8 +43,7 @@ class ProxyDownloader:
             raise ValueError("Downloading needs a proxy")
 
     def __call__(self, url: str) -> tuple[int, bytes]:
-        """Fetch one URL. Reading ends once a body is over the limit, which is enough to reject it."""
-        deadline = time.monotonic() + self.timeout
+        """Fetch one URL. The timeout holds for connecting and for each read, so a slow but steady body arrives."""
         with requests.get(
             url,
             proxies=dict.fromkeys(("http", "https"), self.proxy),
@@ -53,9 +55,7 @@ class ProxyDownloader:
             for chunk in response.iter_content(1 << 16):
                 body += chunk
                 if len(body) > self.max_bytes:
-                    break
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"not finished after {self.timeout} seconds")
+                    raise BodyCutError(f"status {response.status_code}, cut after {self.max_bytes} bytes")
             return response.status_code, bytes(body)
 
 

@@ -1,6 +1,7 @@
 """Text dumps, the relational database and downloads. No test opens a connection to another process."""
 
 import io
+import time
 
 import pytest
 import requests
@@ -8,7 +9,7 @@ import requests
 from samplelake.plans import intake, loading
 from samplelake.sources.archive import Archive
 from samplelake.sources.database import DATABASE_TABLES
-from samplelake.sources.web import ProxyDownloader
+from samplelake.sources.web import BodyCutError, ProxyDownloader
 from tests.helpers import NOW, rows_of, sample, snapshot, task, time_at
 
 # Made-up values that a careless dump format would damage.
@@ -118,12 +119,18 @@ def test_downloads_use_the_proxy_and_stop_reading_beyond_the_limit(sent):
     proxy = "socks5h://proxy.invalid:9050"
     assert ProxyDownloader(proxy)("https://a.example/") == (203, bytes(10**6))
     assert (sent[0]["proxies"]["https"], sent[0]["timeout"]) == (proxy, 30)
-    assert 1_000 < len(ProxyDownloader(proxy, max_bytes=1_000)("http://a.example/")[1]) < 10**5
+    with pytest.raises(BodyCutError, match="status 203, cut after 1000 bytes"):
+        ProxyDownloader(proxy, max_bytes=1_000)("http://a.example/")
 
 
-def test_a_download_that_trickles_past_the_timeout_fails(sent):
-    with pytest.raises(TimeoutError):
-        ProxyDownloader("http://proxy.invalid", timeout=1e-9)("http://a.example/")
+def test_a_slow_but_steady_download_completes(sent, monkeypatch):
+    def trickle(response, size):
+        for _ in range(5):
+            time.sleep(0.02)
+            yield b"x"
+
+    monkeypatch.setattr(requests.Response, "iter_content", trickle)
+    assert ProxyDownloader("http://proxy.invalid", timeout=0.05)("http://a.example/") == (203, b"xxxxx")
 
 
 def test_there_are_no_downloads_without_a_proxy():

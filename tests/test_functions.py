@@ -1,5 +1,6 @@
 import json
 import random
+import tracemalloc
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -49,17 +50,21 @@ def test_fuzzy_hash_covers_the_whole_of_a_long_file():
     assert hashes[3] == "3::"
 
 
-def test_a_file_that_cannot_be_hashed_spares_the_others(monkeypatch):
-    hash_together = fuzzy._hash_together
-
-    def out_of_memory_if_large(files):
-        if len(files[0]) > 100_000:
-            raise MemoryError
-        return hash_together(files)
-
-    monkeypatch.setattr(fuzzy, "_hash_together", out_of_memory_if_large)
-    hashes = fuzzy.hash_contents(pa.array([b"a", bytes(200_000), b"b"])).to_pylist()
-    assert hashes == [brute_force.fuzzy_hash(b"a"), None, brute_force.fuzzy_hash(b"b")]
+def test_hashing_stride_by_stride_gives_the_same_hashes(monkeypatch):
+    monkeypatch.setattr(fuzzy, "_STRIDE", 40)
+    rng = random.Random(2)
+    files = [rng.randbytes(size) for size in (41, 80, 190, 3_000)] + [bytes(500), rng.randbytes(45) * 120]
+    files += [content + bytes(9) for content in files]
+    assert fuzzy.hash_contents(pa.array(files)).to_pylist() == list(map(brute_force.fuzzy_hash, files))
+
+
+def test_a_40_mb_file_is_hashed_in_little_memory():
+    files = pa.array([b"a", random.Random(3).randbytes(40_000_000), None])
+    tracemalloc.start()
+    hashes = fuzzy.hash_contents(files).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10_000_000 and hashes[1].startswith("786432:") and hashes[::2] == ["3:E:E", None]
 
 
 def test_fuzzy_hash_of_every_sample_blob(spark, sample_data):
