@@ -1,18 +1,16 @@
 """Iterative graph algorithms. Each runs until it has converged, writing out its state after every pass.
 
-A pass costs a shuffle, so components and ranks let each task get as far as it can on the bounded block of
-edges it holds before results are exchanged (Tian et al., "From 'think like a vertex' to 'think like a
-graph'", 2013). A node with more edges than a block holds is split over several.
+A pass costs a shuffle, so for components each task gets as far as it can on the bounded block of edges it holds
+before results are exchanged (Tian et al., "From 'think like a vertex' to 'think like a graph'", 2013). The
+others are joins and sums. A node with very many edges is split over several tasks.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,10 @@ from samplelake.sources.tasks import blocks
 # About the most edges that a task holds in memory at a time.
 BLOCK_EDGES = 1_000_000
 
+# Ranks are extrapolated from so many earlier passes. Should that not settle them, plain passes take over, which must.
+_REMEMBERED_PASSES = 6
+_EXTRAPOLATED_PASSES = 100
+
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label each ``node`` that an edge ``a``, ``b`` links to another with one node of its ``component``.
@@ -114,81 +116,78 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-10,
     block_edges: int = BLOCK_EDGES,
 ) -> DataFrame:
     """The ``rank`` of each ``node``, given distinct edges as ``source``, ``target`` and ``weight``.
 
-    Every node starts with one unit of mass and passes on ``damping`` of all that reaches it; its rank is its
-    share of all mass received. That equals PageRank with nodes that have no edges linking to everyone. Passes
-    end when the mass still under way is less than ``tolerance`` per node.
+    Every node has one unit of mass of its own and passes on ``damping`` of all its mass; its rank is its share of
+    all mass. That equals PageRank with nodes that have no edges linking to everyone. A pass is one join and one
+    sum over links that are partitioned once. Passes end when no node's mass changes by more than ``tolerance`` of
+    itself. Each starts from the blend of the last few results that would change least (Anderson, "Iterative
+    procedures for nonlinear integral equations", 1965), which saves most of them.
     """
-    edges, n_edges = materialize_measuring(edges, "count(*)")
-    n_blocks = max(1, ceil(n_edges / block_edges))
+    edges = materialize(edges)
     senders = edges.groupBy("source").agg(
         F.expr("sum(weight) AS total"), F.expr(f"ceil(count(*) / {block_edges}) AS n_parts")
     )
-    links = materialize(
-        lookup(edges, senders, ["source"], "target").selectExpr(
-            _block_of("source", "pmod(xxhash64(target), n_parts)", n_blocks),
-            "source",
-            "target",
-            f"{damping}D * weight / total AS share",
-            "n_parts = 1 AS is_whole",
-        )
-    )
-    arrivals = nodes.selectExpr("node", "1D AS mass", "1D AS unsent").unionByName(
-        senders.selectExpr("source AS node", "n_parts"), allowMissingColumns=True
+    links = lookup(edges, senders, ["source"], "target").selectExpr(
+        "source AS node", "pmod(xxhash64(target), n_parts) AS part", "target", f"{damping}D * weight / total AS share"
     )
-    while True:
-        by_node = arrivals.groupBy("node").agg(
-            F.expr("max(n_parts) AS n_parts"), F.expr("sum(mass) AS mass"), F.expr("sum(unsent) AS unsent")
+    links = materialize(links).repartition("node", "part").sortWithinPartitions("node", "part").persist()
+    state = materialize(
+        nodes.join(senders.selectExpr("source AS node", "n_parts"), "node", "left").selectExpr(
+            "*",
+            f"array_repeat(1D, {_REMEMBERED_PASSES}) AS masses",
+            f"array_repeat(0D, {_REMEMBERED_PASSES}) AS changes",
         )
-        tally = Tally(by_node, mass="sum(mass)", under_way="sum(if(n_parts > 0, unsent, 0)) / greatest(count(*), 1)")
-        state = materialize(tally.rows)
-        if (tally.values["under_way"] or 0) < tolerance:
-            return state.select("node", (F.col("mass") / F.lit(tally.values["mass"])).alias("rank"))
-        received = _send(state, links, n_blocks, negligible=tolerance / 1000)
-        arrivals = state.drop("unsent").unionByName(received, allowMissingColumns=True)
-
-
-def _block_of(node: str, part: str, n_blocks: int) -> str:
-    """SQL for the block that holds one part of a node's links. The parts of one node lie in different blocks."""
-    return f"(pmod(xxhash64({node}), {n_blocks}) + {part}) % {n_blocks} AS block"
-
-
-def _send(state: DataFrame, links: DataFrame, n_blocks: int, negligible: float) -> DataFrame:
-    """Per block and ``node``: the ``mass`` that reaches it when all unsent mass is sent, and what stays ``unsent``."""
-    sending = (
-        state.where("n_parts > 0 AND unsent > 0")
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-        .selectExpr(_block_of("node", "part", n_blocks), "node", "unsent")
     )
-    blocks = links.groupBy("block").cogroup(sending.groupBy("block"))
-    return blocks.applyInArrow(lambda block, mass: _push(block, mass, negligible), state.drop("n_parts").schema)
-
+    ages, blend = range(_REMEMBERED_PASSES), np.eye(_REMEMBERED_PASSES)[0]
+    overlaps = ", ".join(f"sum(changes[{a}] * changes[{b}] / greatest(masses[0], 1))" for a in ages for b in ages)
+    try:
+        for n_passes in count(1):
+            tally = Tally(
+                _rank_pass(state, links, blend),
+                mass="sum(masses[0])",
+                change="coalesce(max(abs(changes[0]) / greatest(masses[0], 1)), 0)",
+                overlaps=f"array({overlaps})",
+            )
+            state = materialize(tally.rows)
+            if tally.values["change"] < tolerance:
+                return state.select("node", (F.col("masses")[0] / F.lit(tally.values["mass"])).alias("rank"))
+            blend = _steadiest_blend(tally.values["overlaps"], n_passes if n_passes < _EXTRAPOLATED_PASSES else 1)
+    finally:
+        links.unpersist()
+
+
+def _rank_pass(state: DataFrame, links: DataFrame, blend: np.ndarray) -> DataFrame:
+    """Send a blend of the remembered ``masses`` along the links. The result and its change are remembered first."""
+    sent = " + ".join(f"{share}D * masses[{age}]" for age, share in enumerate(blend))
+    blended = state.selectExpr("*", f"{sent} AS sent")
+    sending = blended.selectExpr("node", "sent", "explode(sequence(0, n_parts - 1)) AS part")
+    arriving = links.join(sending, ["node", "part"])
+    received = arriving.groupBy(F.expr("target AS node")).agg(F.expr("sum(sent * share) AS got"))
+    return blended.join(received, "node", "left").selectExpr(
+        "node",
+        "n_parts",
+        f"slice(array_prepend(masses, 1 + coalesce(got, 0)), 1, {len(blend)}) AS masses",
+        f"slice(array_prepend(changes, 1 + coalesce(got, 0) - sent), 1, {len(blend)}) AS changes",
+    )
 
-def _push(links: pa.Table, sending: pa.Table, negligible: float) -> pa.Table:
-    """Send mass along a block's links, and on from the nodes whose links are all in the block."""
-    nodes = pc.unique(pa.chunked_array([*links["source"].chunks, *links["target"].chunks]))
-    source, target = (pc.index_in(links[end], nodes).to_numpy() for end in ("source", "target"))
-    shares = links["share"].to_numpy()
-    is_inner = np.bincount(source[links["is_whole"].to_numpy()], minlength=len(nodes)) > 0
 
-    moving = sending["unsent"].take(pc.index_in(nodes, sending["node"])).fill_null(0).to_numpy()
-    mass = np.zeros(len(nodes))
-    while True:
-        arriving = np.bincount(target, moving[source] * shares, minlength=len(nodes))
-        mass += arriving
-        moving = arriving * is_inner
-        if moving.max(initial=0) <= negligible:
-            return pa.table({"node": nodes, "mass": mass, "unsent": np.where(is_inner, moving, mass)})
+def _steadiest_blend(overlaps: list[float], n_passes: int) -> np.ndarray:
+    """The weights, summing to 1, under which the changes of the last ``n_passes`` cancel best."""
+    products = np.reshape(overlaps, (_REMEMBERED_PASSES, -1))[:n_passes, :n_passes]
+    scale = 1 / np.sqrt(np.diag(products))
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale)
+    return np.pad(weights / weights.sum(), (0, _REMEMBERED_PASSES - len(weights)))
 
 
 def hops_through_hubs(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     """Breadth-first search among nodes that are neighbours if they share a hub.
 
-    The search runs from hub to hub, over the nodes that have several, so neighbours are never paired up.
+    The search runs from hub to hub, over the nodes that have several, so neighbours are never paired up. A
+    hop writes the hubs it reaches once, and leaves only the bridges to hubs that are not settled for the next.
 
     Args:
         memberships: Distinct pairs of ``node`` and ``hub``. They are read several times.
@@ -205,14 +204,17 @@ def hops_through_hubs(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     shared = memberships.groupBy("node").count().where("count > 1").select("node")
     bridges = materialize(lookup(memberships, shared, ["node"], "hub", "left_semi"))
 
-    candidates = lookup(memberships, starts, ["node"], "hub", "inner")
-    for hops in count():
-        hubs, n_new = materialize_measuring(nearest(candidates, "hub"), f"count_if(hops = {hops})")
-        if not n_new:
+    frontier, settled = lookup(memberships, starts, ["node"], "hub", "inner"), []
+    while True:
+        settled.append(materialize(nearest(frontier, "hub")))
+        marked = lookup(bridges, settled[-1], ["hub"], "node")
+        entered = nearest(marked.where("hops IS NOT NULL"), "node").selectExpr("node", "hops + 1 AS hops", "start")
+        onward = lookup(marked.where("hops IS NULL").select("node", "hub"), with_known_size(entered), ["node"], "hub")
+        onward, n_crossed = materialize_measuring(onward, "count(hops)")
+        if not n_crossed:
             break
-        entered = lookup(bridges, with_known_size(hubs.where(f"hops = {hops}")), ["hub"], "node", "inner")
-        crossed = lookup(bridges, with_known_size(nearest(entered, "node")), ["node"], "hub", "inner")
-        candidates = hubs.union(crossed.selectExpr("hub", "hops + 1", "start"))
+        frontier, bridges = onward.where("hops IS NOT NULL"), onward.where("hops IS NULL").select("node", "hub")
 
+    hubs = reduce(DataFrame.union, settled)
     reached = lookup(memberships, hubs, ["hub"], "node", "inner").selectExpr("node", "hops + 1", "start")
     return nearest(starts.union(reached), "node")
