@@ -51,7 +51,7 @@ def assign_export_day(samples: DataFrame, anchor: int, now: int, closed_only: bo
     not miss the samples that are yet to come.
     """
     start = f"added - pmod(added - {anchor}, {DAY})"
-    dated = samples.withColumn("day", utc_day(start)).where(f"day < DATE '{date_of(now)}'")
+    dated = before_today(samples.withColumn("day", utc_day(start)), now)
     return dated.where(f"{start} + {DAY} <= {now}") if closed_only else dated
 
 
@@ -103,9 +103,14 @@ def export_calendar(dated: DataFrame, exported: DataFrame) -> DataFrame:
     )
 
 
-def latest_export_day(exported: DataFrame) -> DataFrame:
-    """One row with the newest finished ``day``, which is null if there is none."""
-    return exported.where("is_finished").agg(F.expr("max(day) AS day"))
+def before_today(days: DataFrame, now: int) -> DataFrame:
+    """The rows whose ``day`` counts for the export. Today and later days do not, whatever a folder holds."""
+    return days.where(f"day < DATE '{date_of(now)}'")
+
+
+def latest_export_day(exported: DataFrame, now: int) -> DataFrame:
+    """One row with the newest finished ``day`` before today, which is null if there is none."""
+    return before_today(exported, now).where("is_finished").agg(F.expr("max(day) AS day"))
 
 
 def audit_export(dated: DataFrame, exported: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from samplelake.functions.times import date_of, midnight_of
+from samplelake.functions.times import midnight_of
 from samplelake.operators import export
 from samplelake.plans.result import Counts, JobResult, commit_job, log_counts
 from samplelake.settings import DAY, SITE_NAME
@@ -79,7 +79,7 @@ def publish_current(spark: SparkSession, folder: Folder, day: date, site: str =
 
 def _export(dated: DataFrame, listing: DataFrame, folder: Folder, now: int, site: str) -> tuple[DataFrame, Counts]:
     """Write the days that a listing lacks and the current copies; describe those files and count them."""
-    exported = export.exported_days(listing, site).where(f"day < DATE '{date_of(now)}'")
+    exported = export.before_today(export.exported_days(listing, site), now)
     # One row per date, so the calendar bounds what is collected.
     calendar = export.export_calendar(dated, exported).collect()
     due = [day for day in calendar if day.is_due]
@@ -89,7 +89,7 @@ def _export(dated: DataFrame, listing: DataFrame, folder: Folder, now: int, site
     newest = max((day for day in calendar if day.is_due or day.is_finished), default=None)
     if newest and all(folder.exists(path) for path in newest.lists):
         copies = publish_current(dated.sparkSession, folder, newest.day, site)
-        files = files.unionByName(copies.selectExpr("*", f"{newest.n_samples}L AS n_samples", "true AS is_copy"))
+        files = files.unionByName(copies.withColumnRenamed("n_lines", "n_samples").selectExpr("*", "true AS is_copy"))
     return files, {"days_written": len(due), "samples_listed": sum(day.n_samples for day in due)}
 
 

@@ -108,9 +108,9 @@ def unexported_days(spark: SparkSession, folder: str, now: int = AS_OF, site: st
 UNEXPORTED_DAYS_SQL = f"SELECT DISTINCT day, n_samples FROM ({RESUME_DAILY_EXPORT_SQL})"
 
 
-def latest_export_day(spark: SparkSession, folder: str, site: str = SITE_NAME) -> DataFrame:
-    """The newest day that has all its lists, which the current copies should show."""
-    return export.latest_export_day(export.exported_days(table(spark, folder, "export_files"), site))
+def latest_export_day(spark: SparkSession, folder: str, now: int = AS_OF, site: str = SITE_NAME) -> DataFrame:
+    """The newest day before today that has all its lists, which the current copies should show."""
+    return export.latest_export_day(export.exported_days(table(spark, folder, "export_files"), site), now)
 
 
 LATEST_EXPORT_DAY_SQL = f"""
@@ -118,7 +118,7 @@ SELECT max(day) AS day FROM (
     SELECT TRY_CAST(path[1:10] AS DATE) AS day FROM export_files
     WHERE replace(path, day || '/{SITE_NAME}_fileList.' || day, '')
           IN ('.all.txt', '.txt', '.sha1.txt', '.sha256.txt')
-    GROUP BY day HAVING count(*) = 4
+    GROUP BY day HAVING count(*) = 4 AND day < DATE '2025-08-23'
 )
 """
 

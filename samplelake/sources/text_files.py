@@ -80,20 +80,25 @@ def write_text_files(
 
 
 def copy_files(copies: DataFrame, folder: Folder) -> DataFrame:
-    """Copy the file at each row's ``original`` to its ``path``, and add ``n_bytes`` and ``digest``."""
+    """Copy the file at each row's ``original`` to its ``path``, and add ``n_lines``, ``n_bytes`` and ``digest``."""
     with folder.workspace() as workspace:
 
+        def copied(row: dict) -> dict:
+            figures = {"n_lines": 0, "n_bytes": 0}
+
+            def counted(chunk: bytes) -> bytes:
+                figures["n_lines"] += chunk.count(b"\n")
+                figures["n_bytes"] += len(chunk)
+                return chunk
+
+            draft, digest = _draft_with_digest(folder, workspace, map(counted, folder.chunks(row["original"])))
+            folder.publish(draft, row["path"])
+            return row | figures | {"digest": digest}
+
         def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes, digests = [], []
-                for row in batch.to_pylist():
-                    draft, digest = _draft_with_digest(folder, workspace, folder.chunks(row["original"]))
-                    sizes.append(folder.size(draft))
-                    digests.append(digest)
-                    folder.publish(draft, row["path"])
-                yield batch.append_column("n_bytes", sizes).append_column("digest", digests)
-
-        schema = f"{copies.schema.toDDL()}, n_bytes BIGINT, digest STRING"
+            return in_batches(map(copied, rows_in(batches)))
+
+        schema = f"{copies.schema.toDDL()}, n_lines BIGINT, n_bytes BIGINT, digest STRING"
         return materialize(spread(copies, "path").mapInArrow(copy, schema).drop("original"))
 
 

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark import TaskContext
 
 from samplelake.operators.export import assign_export_day
 from samplelake.plans import export
+from samplelake.queries.export import latest_export_day
 from samplelake.settings import DAY
 from samplelake.sources.archive import Append
 from samplelake.sources.folders import Folder
@@ -166,3 +168,17 @@ def test_storing_blobs_survives_lost_tasks_and_lists_empty_files(spark, make_arc
     assert {Path(name).name: data for name, data in files_in(site).items()} == dict(rows_of(blobs))
     assert write_blobs(blobs, Folder.at(spark, site)) == 0
     assert rows_of(list_objects(spark, Folder.at(spark, site)), "size") == [(0,), (1,), (2,)]
+
+
+def test_the_current_copies_count_their_own_lines(spark, make_archive, site):
+    archive = make_archive(samples=[sample(1, added=FIRST)])
+    export.export_daily_lists(archive, site, LATER)
+    late = spark.createDataFrame([sample(2, added=FIRST + 5)], TABLES["samples"].ddl)
+    archive.commit(archive.write(Append("samples", late)))
+    copies = export.export_daily_lists(archive, site, LATER).rows
+    assert rows_of(copies, "day", "n_samples") == [(date(2024, 1, 1), 1)] * 4
+
+
+def test_the_latest_day_lies_before_today(spark, make_archive):
+    listed = [(path, 0) for day in ("2025-08-22", "2025-08-23", "2031-01-01") for path in day_folder(day, THIRD_DAY)]
+    assert rows_of(latest_export_day(spark, make_archive(export_files=listed).folder.uri)) == [(date(2025, 8, 22),)]
