@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from samplelake.functions.filetypes import UNINFORMATIVE_TYPES, is_informative
 from samplelake.functions.text import ascii_json_string
 from samplelake.functions.times import utc_day
+from samplelake.sources.scratch import materialize
 
 TOP_FILE_TYPES = 8
 REMAINDER_TYPE = "Other"
@@ -16,27 +17,27 @@ REMAINDER_TYPE = "Other"
 _QUANTILE_ACCURACY = 2_000
 
 
-def catalog_totals(samples: DataFrame) -> DataFrame:
-    """One row: ``total_samples``, ``earliest_upload``, ``latest_upload`` and ``total_bytes``; 0 if empty."""
-    return samples.selectExpr(
-        "count(*) AS total_samples",
-        "coalesce(min(added), 0) AS earliest_upload",
-        "coalesce(max(added), 0) AS latest_upload",
-        "coalesce(sum(size), 0) AS total_bytes",
+def catalog_totals(figures: DataFrame) -> DataFrame:
+    """From ``catalog_figures``: ``total_samples``, ``earliest_upload``, ``latest_upload`` and ``total_bytes``, or 0."""
+    return figures.selectExpr(
+        "coalesce(sum(n_samples), 0) AS total_samples",
+        "coalesce(min(earliest_upload), 0) AS earliest_upload",
+        "coalesce(max(latest_upload), 0) AS latest_upload",
+        "coalesce(sum(n_bytes), 0) AS total_bytes",
     )
 
 
-def uploads_by_year(samples: DataFrame) -> DataFrame:
-    """The number of samples, ``cnt``, per UTC year, ``yr``."""
-    return samples.groupBy(F.year(utc_day("added")).alias("yr")).agg(F.expr("count(*) AS cnt"))
+def uploads_by_year(figures: DataFrame) -> DataFrame:
+    """From ``catalog_figures``: the number of samples, ``cnt``, per UTC year, ``yr``."""
+    return figures.groupBy("yr").agg(F.expr("sum(n_samples) AS cnt"))
 
 
-def file_type_breakdown(samples: DataFrame, top: int = TOP_FILE_TYPES) -> DataFrame:
-    """The commonest types as ``position``, ``ftype`` and ``cnt``, then a remainder that completes the total.
+def file_type_breakdown(figures: DataFrame, top: int = TOP_FILE_TYPES) -> DataFrame:
+    """From ``catalog_figures``: the commonest types as ``position``, ``ftype`` and ``cnt``, then the remainder.
 
     Uninformative types are dropped after the commonest are chosen, and their places are not refilled.
     """
-    counts = samples.groupBy("ftype").agg(F.expr("count(*) AS cnt"))
+    counts = figures.groupBy("ftype").agg(F.expr("sum(n_samples) AS cnt"))
     total = counts.selectExpr("coalesce(sum(cnt), 0)").scalar()
     named = (
         counts.orderBy(F.desc("cnt"), F.asc_nulls_last("ftype"))
@@ -64,13 +65,14 @@ def api_calls_all_time(calls: DataFrame, daily: DataFrame) -> DataFrame:
 
 def encode_stats(samples: DataFrame, calls: DataFrame, daily: DataFrame) -> DataFrame:
     """The statistics page's seven entries as ``name`` and ``value``, a decimal number or a JSON object."""
+    figures = materialize(catalog_figures(samples))
     entries = [
-        _numbers(catalog_totals(samples)),
+        _numbers(catalog_totals(figures)),
         _numbers(api_calls_all_time(calls, daily)),
-        _json_object("uploads_by_year", uploads_by_year(samples), "yr", ascii_json_string("string(yr)")),
+        _json_object("uploads_by_year", uploads_by_year(figures), "yr", ascii_json_string("string(yr)")),
         _json_object(
             "file_type_breakdown",
-            file_type_breakdown(samples),
+            file_type_breakdown(figures),
             "position",
             ascii_json_string("coalesce(ftype, 'null')"),
         ),

@@ -30,7 +30,7 @@ FROM samples
 
 def catalog_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The number of samples, the times of the first and the last, and their bytes."""
-    return statistics.catalog_totals(table(spark, folder, "samples"))
+    return statistics.catalog_totals(statistics.catalog_figures(table(spark, folder, "samples")))
 
 
 CATALOG_TOTALS_SQL = """
@@ -42,7 +42,7 @@ FROM samples
 
 def uploads_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The number of samples per UTC year."""
-    return statistics.uploads_by_year(table(spark, folder, "samples"))
+    return statistics.uploads_by_year(statistics.catalog_figures(table(spark, folder, "samples")))
 
 
 UPLOADS_BY_YEAR_SQL = f"SELECT year({sql_day('added')})::INTEGER AS yr, count(*) AS cnt FROM samples GROUP BY yr"
@@ -50,7 +50,7 @@ UPLOADS_BY_YEAR_SQL = f"SELECT year({sql_day('added')})::INTEGER AS yr, count(*)
 
 def file_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """The commonest informative file types, and the rest as ``Other``."""
-    return statistics.file_type_breakdown(table(spark, folder, "samples"))
+    return statistics.file_type_breakdown(statistics.catalog_figures(table(spark, folder, "samples")))
 
 
 FILE_TYPE_BREAKDOWN_SQL = """
