@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from samplelake.functions.byte_profile import byte_profile
 from samplelake.functions.filetypes import file_type
 from samplelake.functions.fuzzy import fuzzy_hash
+from samplelake.functions.signature_match import best_signature
 from samplelake.operators.intake import drop_empty_payloads
 from samplelake.operators.skew import lookup
-from samplelake.sources.scratch import materialize_measuring
+from samplelake.sources.scratch import materialize
 
 # How the types that need more than a signature are described.
 RULE_DESCRIPTIONS = {
@@ -21,11 +22,8 @@ RULE_DESCRIPTIONS = {
     "Unicode": "Unicode text in UTF-8",
 }
 
-# A signature is looked up by this many of its first bytes, and so cannot be shorter.
-_LEAD_BYTES = 2
-
-# How far the common opening of an unknown format is followed.
-_HEADER_BYTES = 16
+# Shared openings are first sought in steps of so many bytes, and then byte by byte around the last step.
+_STEP_BYTES = 16
 
 
 def classify_file_types(blobs: DataFrame) -> DataFrame:
@@ -51,32 +49,14 @@ def payload_entropy(blobs: DataFrame) -> DataFrame:
 
 
 def describe_formats(blobs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Each blob's ``description`` by its longest matching signature, and its first word as ``format``.
+    """Each blob's ``description`` by its best matching signature, and its first word as ``format``.
 
-    Signatures are joined, not tried one by one: a file is probed once per position that any of them uses, so
-    a collection of thousands costs little more than a small one. Files that none matches are described by
-    the catalog's rules for executables and text.
+    Files that no signature matches are described by the catalog's rules for executables and text. Nothing is
+    shuffled.
     """
-    signatures = signatures.selectExpr("*", f"substr(magic, 1, {_LEAD_BYTES}) AS lead")
-    # One row per position, of which even a complete collection uses only a few hundred.
-    reaches = signatures.groupBy("position").agg(F.expr("max(length(magic))")).collect()
-    probes = ", ".join(
-        f"struct({position} AS position, substr(content, {position + 1}, {reach}) AS bytes)"
-        for position, reach in reaches or [(0, 0)]
-    )
-    probed = (
-        blobs.select("sha256", _described_by_rules("content").alias("by_rules"), F.expr(f"array({probes}) AS probes"))
-        .selectExpr("sha256", "by_rules", "posexplode_outer(probes) AS (probe_no, probe)")
-        .selectExpr("*", "probe.position", f"substr(probe.bytes, 1, {_LEAD_BYTES}) AS lead")
-    )
-    return (
-        lookup(probed, signatures, ["position", "lead"], "sha256")
-        .selectExpr("*", "if(startswith(probe.bytes, magic), struct(length(magic), description), NULL) AS match")
-        .where("probe_no = 0 OR match IS NOT NULL")
-        .groupBy("sha256")
-        .agg(F.expr("coalesce(max(match).description, max(by_rules)) AS description"))
-        .selectExpr("sha256", "substring_index(description, ' ', 1) AS format", "description")
-    )
+    description = F.coalesce(best_signature("content", signatures), _described_by_rules("content"))
+    described = blobs.select("sha256", description.alias("description"))
+    return described.selectExpr("sha256", r"regexp_extract(description, r'(?U)[^\s,]+', 0) AS format", "description")
 
 
 def _described_by_rules(content: str) -> Column:
@@ -93,13 +73,15 @@ def _described_by_rules(content: str) -> Column:
     )
 
 
-def group_unknown_formats(blobs: DataFrame, min_files: int = 3) -> DataFrame:
-    """Group the blobs that the catalog can only call ``data``, so that an analyst can name them.
+def group_unknown_formats(
+    blobs: DataFrame, signatures: DataFrame | None = None, min_files: int = 3, header_bytes: int = 1024
+) -> DataFrame:
+    """Group the blobs that the catalog can only call ``data`` and no signature matches, for an analyst to name.
 
-    Files form a ``magic`` group if they open with the same two bytes far more often than random files would,
-    and go on differently, as near copies of one file do not. The group is named by all the opening bytes its
-    files share, which is a signature to start from. Other files are grouped by the ``texture`` of their
-    whole content.
+    A file's ``magic`` group is the longest opening, of up to ``header_bytes``, that it shares with far more files
+    than chance explains, and with files that end differently, as near copies of one file do not. So formats that
+    begin alike part where their headers do, and a group's name is a signature to start from. Other files are grouped
+    by the ``texture`` of their whole content.
 
     Returns each file's ``format_group``, its ``basis``, the group's ``n_files`` and the file's ``entropy``.
     """
@@ -109,35 +91,48 @@ def group_unknown_formats(blobs: DataFrame, min_files: int = 3) -> DataFrame:
                       WHEN profile.zero_share >= 0.2 THEN 'sparse'
                       WHEN profile.entropy >= 0.85 * log2(least(length(content), 256)) THEN 'random-like'
                       ELSE 'structured' END"""
-    unknown, n_unknown = materialize_measuring(
-        blobs.where(file_type("content") == "data")
-        .withColumn("profile", byte_profile("content"))
-        .selectExpr(
+    unknown = blobs.where(file_type("content") == "data")
+    if signatures is not None:
+        unknown = unknown.where(best_signature("content", signatures).isNull())
+    ending = "if(length(content) < 64, content, concat(substr(content, -48, 8), substr(content, -16, 8)))"
+    unknown = materialize(
+        unknown.withColumn("profile", byte_profile("content")).selectExpr(
             "sha256",
-            f"hex(substr(content, 1, {_LEAD_BYTES})) AS lead",
-            f"hex(substr(content, 1, {_HEADER_BYTES})) AS header",
+            f"substr(content, 1, {header_bytes}) AS header",
+            f"xxhash64({ending}) AS ending",
             f"{texture} AS texture",
             "profile.entropy",
-        ),
-        "count(*)",
+        )
     )
-    by_chance = n_unknown / 256**_LEAD_BYTES
-    # What the lowest and the highest header of a group share, all of them share.
-    shared = f"array_max(filter(sequence(2, {2 * _HEADER_BYTES}, 2), n -> left(low, n) = left(high, n)))"
-    magics = (
-        unknown.groupBy("lead")
-        .agg(F.expr("count(DISTINCT header) AS n"), F.expr("min(header) AS low"), F.expr("max(header) AS high"))
-        .where(f"n >= {min_files + int(by_chance + 5 * by_chance**0.5)}")
-        .selectExpr("lead", f"left(low, {shared}) AS magic")
+    rough = _shared_openings(unknown, f"sequence(0, length(header), {_STEP_BYTES})", min_files)
+    near = unknown.join(rough.groupBy("sha256").agg(F.max("length").alias("reach")), "sha256")
+    lengths = f"sequence(greatest(reach - {_STEP_BYTES}, 1), least(reach + {_STEP_BYTES}, length(header)))"
+    # After a header's last byte its files scatter, so an opening counts only if that byte keeps many together.
+    is_header = f"n >= {min_files} + floor(before / 256 + 5 * sqrt(before / 256)) AND (length = 2 OR 8 * n >= before)"
+    headers = (
+        _shared_openings(materialize(near), lengths, min_files)
+        .withColumn("before", F.expr("lag(n) OVER (PARTITION BY sha256 ORDER BY length)"))
+        .where(is_header)
+        .groupBy("sha256")
+        .agg(F.max("length").alias("length"))
     )
-    # Two bytes have 65,536 values, which bounds both broadcasts.
-    grouped = unknown.join(F.broadcast(magics), "lead", "left").selectExpr(
-        "sha256",
-        "coalesce(magic, texture) AS format_group",
-        "if(magic IS NULL, 'texture', 'magic') AS basis",
-        "entropy",
+    grouped = materialize(
+        unknown.join(headers, "sha256", "left").selectExpr(
+            "sha256",
+            "coalesce(hex(substr(header, 1, length)), texture) AS format_group",
+            "if(length IS NULL, 'texture', 'magic') AS basis",
+            "entropy",
+        )
     )
     sizes = grouped.groupBy("format_group").agg(F.expr("count(*) AS n_files"))
-    return grouped.join(F.broadcast(sizes), "format_group").select(
-        "sha256", "format_group", "basis", "n_files", "entropy"
+    counted = lookup(grouped, sizes, ["format_group"], "sha256", "inner")
+    return counted.select("sha256", "format_group", "basis", "n_files", "entropy")
+
+
+def _shared_openings(files: DataFrame, lengths: str, min_files: int) -> DataFrame:
+    """Per file and ``length``: the number ``n`` of endings among the files that open alike, if that is enough."""
+    openings = files.selectExpr("*", f"explode({lengths}) AS length").selectExpr(
+        "sha256", "length", "ending", "xxhash64(substr(header, 1, length)) AS opening"
     )
+    shared = openings.groupBy("opening").agg(F.count_distinct("ending").alias("n")).where(f"n >= {min_files}")
+    return lookup(openings, shared, ["opening"], "sha256", "inner")

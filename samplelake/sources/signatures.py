@@ -1,4 +1,8 @@
-"""Collections of format signatures: a byte ``position``, the ``magic`` bytes there in hex, a ``description``.
+"""Collections of format signatures in CSV files.
+
+A line has a byte ``position``, the ``magic`` bytes there in hex, and a ``description``. The optional column ``further``
+holds more tests that must hold too, separated by spaces: ``30:4D45`` for bytes at a position, ``-8:4D45`` counted back
+from the end, and ``30+500:4D45`` for bytes that may stand up to 500 later.
 
 The built-in collection, ``signatures.csv``, holds the published magic numbers of common formats.
 """
@@ -9,14 +13,19 @@ import pyarrow as pa
 from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 
-_SCHEMA = "position INT, magic STRING, description STRING"
+_TEST = r"""struct(
+    bigint(regexp_extract(test, r'^-?\d+', 0)) AS position,
+    unhex(substring_index(test, ':', -1)) AS magic,
+    try_cast(regexp_extract(test, r'\+(\d+)') AS BIGINT) AS slack
+)"""
 
 
 def read_signatures(spark: SparkSession, location: str | None = None) -> DataFrame:
-    """The built-in signatures, plus those in CSV files of the same layout at ``location``."""
-    types = csv.ConvertOptions(column_types={"position": pa.int32(), "magic": pa.string()})
+    """The ``description`` and ``tests`` of the built-in signatures, plus those in the CSV files at ``location``."""
+    as_text = csv.ConvertOptions(column_types=dict.fromkeys(("position", "magic"), pa.string()))
     with resources.files(__package__).joinpath("signatures.csv").open("rb") as built_in:
-        signatures = spark.createDataFrame(csv.read_csv(built_in, convert_options=types))
+        lines = spark.createDataFrame(csv.read_csv(built_in, convert_options=as_text))
     if location is not None:
-        signatures = signatures.union(spark.read.csv(location, _SCHEMA, header=True, mode="FAILFAST"))
-    return signatures.selectExpr("position", "unhex(magic) AS magic", "description")
+        lines = lines.unionByName(spark.read.csv(location, header=True, mode="FAILFAST"), allowMissingColumns=True)
+    written = r"regexp_extract_all(concat_ws(' ', position || ':' || magic, further), r'\S+', 0)"
+    return lines.selectExpr("description", f"transform({written}, test -> {_TEST}) AS tests")

@@ -1,9 +1,9 @@
 import random
 
+from samplelake.plans import enrichment
 from samplelake.queries import contents
-from samplelake.sources.signatures import read_signatures
 from tests import brute_force, odd_rows
-from tests.helpers import ask, rows_of
+from tests.helpers import ask, rows_of, sample, sha256
 
 
 def test_formats_come_from_the_longest_signature_or_else_from_the_rules(spark, make_archive):
@@ -20,6 +20,13 @@ def test_formats_come_from_the_longest_signature_or_else_from_the_rules(spark, m
         b"PK\x03\x04".ljust(40, b"\0"): "Zip",
         b"PK\x03\x04".ljust(30, b"\0") + b"META-INF/": "Java",
         bytes(32_769) + b"CD001": "ISO",
+        b"the ftype column is text": "ASCII",
+        b"a text that happens to mention" + b"META-INF/": "ASCII",
+        b"BM".ljust(14, b"\0") + b"\x28\0\0\0": "PC",
+        b"FWS\x0a\x20\0\0\0": "Macromedia",
+        b"\xca\xfe\xba\xbe\0\0\0\x03": "Mach-O",
+        b"\xca\xfe\xba\xbe\0\0\0\x34": "compiled",
+        bytes(99) + b"koly".ljust(512, b"\0"): "Apple",
         odd_rows.executable(b"\x0b\x02"): "PE32+",
     }
     folder = make_archive(blobs=[(f"{n:02}", content) for n, content in enumerate(expected)]).folder.uri
@@ -32,7 +39,7 @@ def test_a_collection_of_thousands_matches_like_trying_each_signature(spark, mak
     extra = {(rng.randrange(12), bytes(rng.choices(b"\x90\x91\x92\x93", k=rng.randint(5, 9)))) for _ in range(4_000)}
     lines = [f"{position},{magic.hex()},made-up format {n}" for n, (position, magic) in enumerate(sorted(extra))]
     (tmp_path / "extra.csv").write_text("\n".join(["position,magic,description", *lines]))
-    signatures = rows_of(read_signatures(spark, str(tmp_path / "extra.csv")))
+    signatures = [(position, magic, f"made-up format {n}") for n, (position, magic) in enumerate(sorted(extra))]
     files = {str(n): bytes(rng.choices(b"\x90\x91\x92\x93", k=rng.randint(1, 24))) for n in range(200)}
 
     def best(content):
@@ -44,6 +51,32 @@ def test_a_collection_of_thousands_matches_like_trying_each_signature(spark, mak
     assert dict(rows_of(described, "sha256", "description")) == {name: best(data) for name, data in files.items()}
 
 
+def test_specimens_match_like_trying_every_test_of_every_signature(spark, sample_data):
+    def holds(test, content):
+        first = test["position"] + len(content) * (test["position"] < 0)
+        places = range(max(first, 0), min(first + (test["slack"] or 0), len(content)) + 1)
+        return test["magic"] in content and any(content.startswith(test["magic"], place) for place in places)
+
+    signatures = [
+        (sum(len(test["magic"]) for test in tests), description, tests)
+        for _, description, tests in ask(sample_data, f"FROM '{sample_data}/signatures.parquet'")
+        if tests and all(test["position"] is not None and test["magic"] for test in tests)
+    ]
+    described = dict(rows_of(contents.describe_specimens(spark, sample_data), "sha256", "description"))
+    best = {
+        name: max((match[:2] for match in signatures if all(holds(test, content) for test in match[2])), default=None)
+        for name, content in ask(sample_data, f"FROM '{sample_data}/specimens.parquet' WHERE content IS NOT NULL")
+    }
+    assert any(best.values()) and all(described[name] == match[1] for name, match in best.items() if match)
+
+
+def test_retyping_uses_the_signatures_on_request(make_archive):
+    rar = b"Rar!\x1a\x07\x00"
+    archive = make_archive(blobs=[(sha256(rar), rar)], samples=[sample(1, rar, ftype="-")])
+    assert rows_of(enrichment.retype_catalog(archive).rows) == [(1, "-", "data", True)]
+    assert rows_of(enrichment.retype_catalog(archive, by_signatures=True).rows) == [(1, "data", "RAR", True)]
+
+
 def test_exactly_the_files_of_no_known_type_are_grouped(spark, odd_data):
     unknown = [(name,) for name, content in ask(odd_data, "FROM blobs") if brute_force.file_type(content) == "data"]
     assert rows_of(contents.group_unknown_formats(spark, odd_data), "sha256") == sorted(unknown)
@@ -54,11 +87,14 @@ def test_a_shared_opening_makes_a_format_but_near_copies_do_not(spark, make_arch
     noise = b"\x99" + rng.randbytes(500)
     groups = {
         "C0FFEE01": [b"\xc0\xff\xee\x01" + rng.randbytes(300) for _ in range(5)],
+        "C0FF77AA": [b"\xc0\xff\x77\xaa" + rng.randbytes(300) for _ in range(40)],
+        "D0" * 300 + "0102": [b"\xd0" * 300 + b"\1\2" + rng.randbytes(99) for _ in range(5)],
+        "D0" * 300 + "0304": [b"\xd0" * 300 + b"\3\4" + rng.randbytes(99) for _ in range(5)],
         "random-like": [noise + bytes([n]) for n in range(4)],
         "sparse": [b"\x80" + bytes(99)],
         "wide text": ["wide text".encode("utf-16-le")],
     }
-    blobs = [(f"{name} {n}", data) for name, files in groups.items() for n, data in enumerate(files)]
+    blobs = [(f"{name}{n:02}", data) for name, files in groups.items() for n, data in enumerate(files)]
     grouped = contents.group_unknown_formats(spark, make_archive(blobs=blobs).folder.uri)
     assert rows_of(grouped, "sha256", "format_group", "n_files") == sorted(
         (name, name[:-2], len(groups[name[:-2]])) for name, _ in blobs
