@@ -5,7 +5,7 @@ import json
 import logging
 import time
 from argparse import ArgumentParser, Namespace
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -43,25 +43,29 @@ BATCH_JOBS = (
     maintenance.nightly_maintenance,
     *maintenance.NIGHTLY_JOBS,
     maintenance.anonymize_deleted_users,
+    maintenance.purge_expired_data,
     maintenance.compact_table,
     repair.validate_catalog,
     repair.merge_duplicate_samples,
     repair.adopt_orphan_blobs,
+    repair.recover_from_store,
     repair.requeue_stranded_tasks,
     summaries.summarize_api_users,
     summaries.publish_hash_filter,
     summaries.screen_submissions,
+    summaries.index_file_strings,
     learning.learn_file_types,
     learning.predict_task_yield,
     learning.cluster_api_users,
     learning.forecast_api_load,
 )
 
-# Each continuous job, and the table whose rows arrive in its inbox.
+# Each continuous job, and the tables whose rows arrive in its inbox.
 CONTINUOUS_JOBS = {
     continuous_intake.ingest_submissions: "submissions",
     continuous_intake.ingest_downloads: "responses",
     continuous_intake.enrich_pending: "samples",
+    continuous_intake.run_live_archive: "submissions responses",
     monitoring.count_api_calls: "api_calls",
     monitoring.track_catalog_figures: "samples",
     monitoring.alert_on_bursts: "api_calls",
@@ -94,6 +98,8 @@ OPTIONS = {
     "until": ("--until", int, "the end of the range in epoch seconds, not included"),
     "start": ("--start", date.fromisoformat, "the first day, as YYYY-MM-DD"),
     "test_from": ("--test-from", date.fromisoformat, "hold out tasks started from this day on"),
+    "text": ("--text", str, "the whole string to look for"),
+    "by_signatures": ("--by-signatures", bool, "take types from the format signatures"),
     "signatures": ("--signatures", str, "CSV files with further format signatures"),
 }
 
@@ -116,7 +122,7 @@ def build_parser() -> ArgumentParser:
         ("run", "run a batch job", BATCH_JOBS, _run_job),
         ("stream", "run a continuous job on the files that arrive in a folder", CONTINUOUS_JOBS, _run_stream),
         ("query", "answer a query without changing the archive", queries.all_queries(), _run_query),
-        ("show", "describe the archive itself", [superseded], _print_lines),
+        ("show", "look something up in the archive", [superseded, files_with_string], _print_lines),
     ):
         commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
         for function in functions:
@@ -133,6 +139,11 @@ def superseded(archive: Archive) -> list[str]:
     return archive.superseded()
 
 
+def files_with_string(archive: Archive, text: str) -> Iterator[str]:
+    """List the files that hold a string, from the index that index_file_strings has written."""
+    return (row.sha256 for row in summaries.find_string(archive, text).toLocalIterator())
+
+
 def _add_locations(command: ArgumentParser, kind: str, parameters: Mapping[str, inspect.Parameter]) -> None:
     if "archive" in parameters or "folder" in parameters:
         command.add_argument("--input", required=True, help="the folder of the archive")

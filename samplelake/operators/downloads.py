@@ -75,7 +75,7 @@ def download_arrivals(
         "CASE WHEN is_self THEN 'self' ELSE coalesce(outcome, 'awaiting') END AS outcome",
         *(f"CASE WHEN NOT is_self THEN {part} END AS {part}" for part in ("md5", "sha1", "sha256", "ftype")),
         "id AS seq",
-        "url AS source",
+        "nullif(url, '') AS source",
         f"CAST({now} AS BIGINT) AS arrived_at",
     )
 
@@ -112,16 +112,17 @@ def samples_brought_in(download_log: DataFrame) -> DataFrame:
     )
 
 
-def logged_outcomes(download_log: DataFrame) -> DataFrame:
+def logged_outcomes(download_log: DataFrame, sources: DataFrame) -> DataFrame:
     """Per task in the log: its outcome, and whether its content and its source were on record before the log began."""
     new_contents = download_log.where("novelty = 'new'").selectExpr("sample_id", "true AS is_new")
-    new_sources = download_log.where("source_added").selectExpr("sample_id", "url", "true AS is_new_source")
+    recorded = sources.selectExpr("id AS sample_id", "source AS url", "true AS was_recorded").distinct()
+    old_sources = recorded.join(download_log.where("source_added"), ["sample_id", "url"], "left_anti")
     marked = lookup(download_log, new_contents, ["sample_id"], "task_id")
-    return lookup(marked, new_sources, ["sample_id", "url"], "task_id").selectExpr(
+    return lookup(marked, old_sources, ["sample_id", "url"], "task_id").selectExpr(
         "task_id",
         "outcome",
         "sha256",
         "if(outcome = 'accepted', is_new IS NULL, NULL) AS known",
         "sample_id",
-        "if(outcome = 'accepted', is_new_source IS NULL, NULL) AS source_known",
+        "if(outcome = 'accepted', was_recorded IS NOT NULL, NULL) AS source_known",
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.filetypes import file_type, is_informative
 from samplelake.functions.fuzzy import fuzzy_hash
-from samplelake.operators.intake import drop_empty_payloads
 from samplelake.operators.skew import lookup
 
 # The columns that enrichment sets, and what it sets them to.
@@ -24,8 +23,8 @@ def pending_samples(samples: DataFrame) -> DataFrame:
 def enrich(pending: DataFrame, blobs: DataFrame) -> DataFrame:
     """Pending rows after one attempt to fill in type, fuzzy hash and size, with the attempt's ``outcome``.
 
-    The outcome is ``enriched``, or ``missing``, ``empty`` or ``unhashable``, which leave the row as it was
-    for a later attempt. ``blobs`` should hold few files besides theirs, since all are examined.
+    The outcome is ``enriched``, or ``missing`` or ``empty``, which leave the row as it was for a later attempt.
+    ``blobs`` should hold few files besides theirs, since all are examined.
     """
     findings = blobs.select(
         "sha256",
@@ -34,9 +33,7 @@ def enrich(pending: DataFrame, blobs: DataFrame) -> DataFrame:
         F.expr("CAST(length(content) AS BIGINT) AS found_size"),
     )
     judged = lookup(pending, findings, ["sha256"], "id").selectExpr(
-        "*",
-        """CASE WHEN found_size IS NULL THEN 'missing' WHEN found_size = 0 THEN 'empty'
-                WHEN found_ssdeep IS NULL THEN 'unhashable' ELSE 'enriched' END AS outcome""",
+        "*", "CASE WHEN found_size IS NULL THEN 'missing' WHEN found_size = 0 THEN 'empty' ELSE 'enriched' END outcome"
     )
     return judged.withColumns(
         {name: F.expr(f"if(outcome = 'enriched', {value}, {name})") for name, value in _ENRICHED_VALUES.items()}
@@ -59,10 +56,9 @@ def untyped_samples(samples: DataFrame) -> DataFrame:
     return samples.where(_is_untyped())
 
 
-def retype(untyped: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Add ``new_ftype``, the type of each row's bytes, or null where there are none."""
-    types = drop_empty_payloads(blobs).select("sha256", file_type("content").alias("new_ftype"))
-    return lookup(untyped, types, ["sha256"], "id")
+def retype(untyped: DataFrame, types: DataFrame) -> DataFrame:
+    """Add ``new_ftype``, the ``ftype`` found for each row's ``sha256``, or null where there are no bytes."""
+    return lookup(untyped, types.selectExpr("sha256", "nullif(ftype, 'empty') AS new_ftype"), ["sha256"], "id")
 
 
 def apply_types(samples: DataFrame, retyped: DataFrame) -> DataFrame:

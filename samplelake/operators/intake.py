@@ -4,7 +4,7 @@ Contents are hashed where they are read. Only fingerprints are shuffled, and cop
 combined before that, so a file that is handed in a billion times costs little more than its hashing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,8 @@ from samplelake.functions.digests import with_digests
 from samplelake.functions.filetypes import file_type
 from samplelake.functions.times import utc_day
 from samplelake.operators.ordering import with_position
-from samplelake.operators.skew import keep_numbers, lookup, narrow_to
+from samplelake.operators.sifting import keep_numbers
+from samplelake.operators.skew import lookup, narrow_to
 from samplelake.sources.scratch import materialize
 
 
@@ -48,23 +49,24 @@ def assign_sample_ids(rows: DataFrame, order_by: Sequence[str], last_id: DataFra
     return with_position(rows, order_by).withColumn("id", F.col("position") + last_id.scalar()).drop("position")
 
 
-def resolve_arrivals(
-    arrivals: DataFrame, samples: DataFrame, sources: DataFrame, last_id: DataFrame | None = None
-) -> DataFrame:
+def resolve_arrivals(arrivals: DataFrame, samples: DataFrame, sources: DataFrame) -> DataFrame:
     """Turn arrivals into receipts, which say what intake does with each.
 
     Args:
         arrivals: One row per ``seq`` with ``source``, ``arrived_at`` and a fingerprint. Other columns pass
             through.
-        last_id: New ids follow this one; by default the catalog's highest.
 
     Returns:
         The arrivals with ``novelty`` (``empty``, ``known``, ``new`` for the first of an unknown content, or
         ``repeat``), ``sample_id``, and ``source_added`` for the first of an unrecorded sample and source.
         The result is materialized, so everything written from it agrees.
     """
-    arrivals = materialize(arrivals)
-    contents = _identify_contents(arrivals, samples, highest_id(samples) if last_id is None else last_id)
+    return receipts_for(materialize(arrivals), samples, sources, highest_id(samples))
+
+
+def receipts_for(arrivals: DataFrame, samples: DataFrame, sources: DataFrame, last_id: DataFrame) -> DataFrame:
+    """Resolve materialized arrivals by tables that hold at least their rows. New ids follow ``last_id``."""
+    contents = _identify_contents(arrivals, samples, last_id)
     resolved = lookup(arrivals, contents, ["sha256"], "seq").selectExpr(
         *arrivals.columns,
         "sample_id",
@@ -128,10 +130,10 @@ def new_sources(receipts: DataFrame) -> DataFrame:
     return receipts.where("source_added").selectExpr("sample_id AS id", "source", "arrived_at AS added")
 
 
-def new_blobs(receipts: DataFrame, contents: DataFrame) -> DataFrame:
-    """The ``sha256`` and ``content`` to store, taken by ``seq`` from the arrival that came first."""
-    firsts = keep_numbers(contents, receipts.where("novelty = 'new'"), "seq")
-    return firsts.selectExpr("sha2(content, 256) AS sha256", "content")
+def new_blobs(receipts: DataFrame, contents: DataFrame) -> Iterator[DataFrame]:
+    """Portions of the ``sha256`` and ``content`` to store, taken by ``seq`` from the arrival that came first."""
+    for firsts in keep_numbers(contents, receipts.where("novelty = 'new'"), "seq"):
+        yield firsts.selectExpr("sha2(content, 256) AS sha256", "content")
 
 
 def count_contents(submissions: DataFrame) -> DataFrame:

@@ -67,16 +67,20 @@ def reconcile_store(samples: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def verify_blob_integrity(blobs: DataFrame, samples: DataFrame) -> DataFrame:
-    """Hash each blob again and compare, ignoring case, with its name and with its catalog rows."""
-    actual = with_digests(blobs.selectExpr("sha256 AS stored_as", "content")).drop("content")
+def examine_blobs(blobs: DataFrame) -> DataFrame:
+    """The name that each blob is ``stored_as``, and the digests and size of its bytes, which then need no shuffle."""
+    return with_digests(blobs.selectExpr("sha256 AS stored_as", "content")).drop("content")
+
+
+def verify_blob_integrity(examined: DataFrame, samples: DataFrame) -> DataFrame:
+    """Compare the digests of examined blobs, ignoring case, with their names and with their catalog rows."""
     cataloged = (
         samples.select(*(ascii_lower(digest).alias(digest) for digest in ("sha256", "md5", "sha1")))
         .groupBy(F.expr("sha256 AS name"))
         .agg(F.expr("min(struct(md5, sha1)) AS lowest"), F.expr("max(struct(md5, sha1)) AS highest"))
     )
     return (
-        actual.withColumn("name", ascii_lower("stored_as"))
+        examined.withColumn("name", ascii_lower("stored_as"))
         .join(cataloged, "name", "left")
         .selectExpr(
             "stored_as AS sha256",
@@ -90,12 +94,8 @@ def verify_blob_integrity(blobs: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def adopt_orphan_blobs(blobs: DataFrame, samples: DataFrame, now: int) -> DataFrame:
-    """Pending catalog rows for the blobs that have none and whose bytes match their name.
-
-    Blobs are hashed before the join, which costs less than shuffling their contents to it.
-    """
-    examined = with_digests(blobs.selectExpr("sha256 AS stored_as", "content")).drop("content")
+def adopt_orphan_blobs(examined: DataFrame, samples: DataFrame, now: int) -> DataFrame:
+    """Pending catalog rows for the examined blobs that have none and whose bytes match their name."""
     cataloged = samples.select(ascii_lower("sha256").alias("stored_as")).distinct()
     orphans = materialize(examined.join(cataloged, "stored_as", "left_anti"))
     sound = orphans.where("size > 0 AND sha256 = stored_as").select("md5", "sha1", "sha256")

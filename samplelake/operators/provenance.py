@@ -164,33 +164,34 @@ def embedded_urls(blobs: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def known_hosts(sources: DataFrame) -> DataFrame:
-    """Each ``host`` on record, once."""
-    return with_host(sources).select("host").distinct()
-
-
-def new_host_sightings(submissions: DataFrame, known: DataFrame) -> DataFrame:
-    """Each distinct submission of a file from a host that is not ``known``."""
-    sightings = (
+def host_submissions(submissions: DataFrame) -> DataFrame:
+    """Each distinct submission of a file from a ``host``."""
+    return (
         drop_empty_payloads(submissions)
         .withColumn("host", host_of("source_url"))
         .where("host IS NOT NULL")
         .selectExpr("seq", "host", "source_url", "submitted_at", "sha2(content, 256) AS sha256")
         .distinct()
     )
-    return lookup(with_known_size(sightings), known, ["host"], "seq", "left_anti")
 
 
-def summarize_hosts(sightings: DataFrame) -> DataFrame:
-    """Per host of distinct ``new_host_sightings``: its first one, and how many submissions and files."""
+def update_hosts(feed: DataFrame, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``fresh`` submissions to their hosts' rows of a feed. Files that a host delivered ``earlier`` count once."""
+    first = F.expr("min(struct(submitted_at, seq, source_url)) AS first")
+    delivered = earlier.selectExpr("host", "sha256", "0 AS n_files").distinct()
+    by_file = fresh.groupBy("host", "sha256").agg(first, F.expr("count(*) AS n_submissions"))
     return (
-        sightings.groupBy("host")
-        .agg(
-            F.expr("min(struct(submitted_at, seq, source_url)) AS first"),
-            F.expr("count(*) AS n_submissions"),
-            F.expr("count(DISTINCT sha256) AS n_files"),
-        )
+        by_file.join(delivered, ["host", "sha256"], "left")
+        .selectExpr("host", "first", "n_submissions", "coalesce(n_files, 1) AS n_files")
+        .union(feed.selectExpr("host", "struct(first_seen, first_seq, first_url)", "n_submissions", "n_files"))
+        .groupBy("host")
+        .agg(F.min("first").alias("first"), *(F.sum(name).alias(name) for name in ("n_submissions", "n_files")))
         .selectExpr(
-            "host", "first.submitted_at AS first_seen", "first.source_url AS first_url", "n_submissions", "n_files"
+            "host",
+            "first.submitted_at AS first_seen",
+            "first.source_url AS first_url",
+            "n_submissions",
+            "n_files",
+            "first.seq AS first_seq",
         )
     )

@@ -103,3 +103,17 @@ def anonymized_per_day(calls: DataFrame, daily: DataFrame) -> DataFrame:
             F.expr("sum(if(user_id IS NULL, call_count, 0)) AS calls_without_user"),
         )
     )
+
+
+def personal_rows_per_day(users: DataFrame, calls: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per ``table_name`` and ``day``: its rows, those of them with an address or user id, and the calls they hold."""
+    is_attributed = F.col("user_id").isNotNull()
+    rows = (
+        users.select(F.lit("users"), utc_day("last_login"), F.col("last_login_ip_address") != "", F.lit(0))
+        .union(calls.select(F.lit("api_calls"), utc_day("ts"), is_attributed, F.lit(1)))
+        .union(daily.select(F.lit("api_calls_daily"), "day", is_attributed, "call_count"))
+        .toDF("table_name", "day", "is_personal", "calls")
+    )
+    return rows.groupBy("table_name", "day").agg(
+        F.expr("count(*) AS n_rows"), F.expr("count_if(is_personal) AS n_personal"), F.expr("sum(calls) AS calls")
+    )

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from samplelake.functions.fuzzy import MIN_BLOCK, WINDOW, fuzzy_hash, score_ceiling, signature_score, with_hash_parts
 from samplelake.operators.graph import connected_components, forest_roots
 from samplelake.operators.intake import drop_empty_payloads
-from samplelake.operators.skew import TILE_ROWS, Tiling, keep_numbers, lookup, plan_tiles, tiled_join, with_known_size
+from samplelake.operators.sifting import sift
+from samplelake.operators.skew import TILE_ROWS, Tiling, lookup, plan_tiles, tiled_join, with_known_size
 from samplelake.sources.scratch import materialize
 from samplelake.sources.tasks import spread
 
@@ -25,6 +26,7 @@ FAMILY_SCORE = 70
 
 _HASH = ["block", "fine", "coarse"]
 _SIGNATURE = ["block", "signature"]
+_BEGINS_STRETCH = "(a.lead_in = 0 OR a.lead_in <> b.lead_in)"
 
 
 def similar_pairs(samples: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -63,10 +65,11 @@ def match_submissions(submissions: DataFrame, blobs: DataFrame, tile_rows: int =
         .join(blobs.select("sha256"), "sha256", "left_anti")
         .select("seq")
     )
-    firsts = keep_numbers(submitted, unknown, "seq").selectExpr("*", "sha2(content, 256) AS sha256")
+    firsts = sift(submitted, unknown, "seq").selectExpr("*", "sha2(content, 256) AS sha256")
     # Blobs are the rows without a seq.
     files = firsts.unionByName(drop_empty_payloads(blobs), allowMissingColumns=True)
     hashed = with_hash_parts(materialize(files.select("seq", "sha256", fuzzy_hash("content").alias("ssdeep"))))
+    hashed = hashed.join(unknown, "seq", "left_semi").union(hashed.where("seq IS NULL"))
     hashes = materialize(
         hashed.groupBy(*_HASH)
         .agg(
@@ -180,14 +183,16 @@ def _best_earlier(hashes: DataFrame, tile_rows: int) -> DataFrame:
     """The ``best`` choice of parent for each hash's earliest sample, whose id is the hash's ``key``.
 
     A hash that shares a signature with an earlier one may choose that one, or whatever that one could choose.
+    Here signatures travel with their substrings, so a tile scores its pairs itself and passes on only the best.
     """
     signatures, sharers = _distinct_signatures(_signatures(hashes, "key", "added"), *_earliest("key"))
-    in_order = "struct(a.added, a.key), struct(b.added, b.key)"
+    postings = _postings(signatures, "signature", "added")
     relatives = materialize(
-        _compare(signatures, signatures, "a.key < b.key", tile_rows)
-        .selectExpr("block", "score", f"least({in_order}) AS earlier", f"greatest({in_order}).key AS key")
-        .groupBy("block", "key")
-        .agg(F.expr(f"min({_choice('score', 'earlier.added', 'earlier.key')}) AS relative"))
+        tiled_join(postings, postings, "gram", _tiling(postings, postings, tile_rows), "key")
+        .where(f"{_BEGINS_STRETCH} AND a.block = b.block AND struct(a.added, a.key) < struct(b.added, b.key)")
+        .withColumn("score", signature_score("a.block", "a.signature", "b.signature"))
+        .groupBy("b.block", "b.key")
+        .agg(F.expr(f"min({_choice('score', 'a.added', 'a.key')}) AS relative"))
         .where("relative.rank < 0")
     )
     inherited = (
@@ -266,7 +271,7 @@ def _tiling(left: DataFrame, right: DataFrame, tile_rows: int) -> Tiling:
 
 def _candidates(left: DataFrame, right: DataFrame, wanted: str, tiling: Tiling) -> DataFrame:
     pairs = tiled_join(left, right, "gram", tiling, "key")
-    beginnings = pairs.where(f"(a.lead_in = 0 OR a.lead_in <> b.lead_in) AND {wanted}")
+    beginnings = pairs.where(f"{_BEGINS_STRETCH} AND {wanted}")
     return beginnings.selectExpr("a.block", "a.key AS key_a", "b.key AS key_b")
 
 

@@ -72,7 +72,7 @@ def lookup(
     keys = list(keys)
     if is_small(table) or not (hot := hot_keys(rows, keys) if hot is None else hot):
         return rows.join(table, keys, how)
-    n_salts = F.when(F.xxhash64(*keys).isin(hot), min(SALTS, shuffle_partitions(rows))).otherwise(1)
+    n_salts = F.when(F.xxhash64(*keys).isin(hot), SALTS).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.expr(f"xxhash64({spread_by})"), n_salts))
     # Equal keys only hash alike if they have the same type.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})
@@ -88,20 +88,6 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(wanted.select(key), key, "left_semi") if is_small(wanted) else rows
 
 
-def keep_numbers(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose sequence number ``key`` is wanted, for rows that are too wide to be shuffled lightly.
-
-    Many numbers are packed into a bitmap, which can still be broadcast when they span tens of millions.
-    """
-    if is_small(wanted):
-        return rows.join(wanted.select(key), key, "left_semi")
-    bitmap = wanted.groupBy(F.expr(f"shiftright({key}, 6) AS word_no")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS word")
-    )
-    is_set = F.expr(f"shiftright({key}, 6) = word_no AND getbit(word, int({key} & 63)) = 1")
-    return rows.join(materialize(bitmap), is_set, "left_semi")
-
-
 class Tiling(NamedTuple):
     """The ``keys`` of a many-to-many join, each with its ``left_tiles`` and ``right_tiles``."""
 

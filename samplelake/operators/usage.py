@@ -211,8 +211,8 @@ def usage_spikes(usage: DataFrame, factor: int = 10, history_days: int = 28, min
     )
 
 
-def call_bursts(calls: DataFrame, threshold: int = BURST_CALLS) -> DataFrame:
-    """The sliding windows in which a user made more than ``threshold`` calls. Works on a stream too."""
+def window_calls(calls: DataFrame) -> DataFrame:
+    """Per user and sliding window: the number of calls, and the times of the first and the last."""
     latest = f"ts - pmod(ts, {BURST_STEP_SECONDS})"
     starts = ", ".join(f"{latest} - {back}" for back in range(0, BURST_WINDOW_SECONDS, BURST_STEP_SECONDS))
     return (
@@ -220,7 +220,14 @@ def call_bursts(calls: DataFrame, threshold: int = BURST_CALLS) -> DataFrame:
         .selectExpr("user_id", "ts", f"explode(array({starts})) AS window_start")
         .groupBy("user_id", "window_start")
         .agg(F.expr("count(*) AS n_calls"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
-        .where(f"n_calls > {threshold}")
+    )
+
+
+def add_window_calls(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Two results of ``window_calls`` as one."""
+    windows = earlier.unionByName(later).groupBy("user_id", "window_start")
+    return windows.agg(
+        F.expr("sum(n_calls) AS n_calls"), F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts")
     )
 
 

@@ -1,34 +1,33 @@
 """Jobs that complete catalog rows from their stored bytes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from samplelake.operators import enrichment
-from samplelake.operators.skew import is_small, with_known_size
+from samplelake.operators import enrichment, formats
+from samplelake.operators.sifting import sift
 from samplelake.plans.result import JobResult, commit_job
 from samplelake.sources.archive import Archive, Replace, Upsert
 from samplelake.sources.scratch import Tally, materialize
+from samplelake.sources.signatures import read_signatures
 from samplelake.sources.store import read_blobs
 from samplelake.sources.tables import conform
 
 
-def contents_for(archive: Archive, samples: DataFrame, store_only: bool = False, may_shuffle: bool = True) -> DataFrame:
-    """Blobs among which are those of some samples, from the ``blobs`` table or else from the file store.
+def contents_for(
+    archive: Archive, samples: DataFrame, store_only: bool = False, blobs: DataFrame | None = None
+) -> DataFrame:
+    """Blobs among which are those of some samples, from the ``blobs`` table or else, by key, from the file store.
 
-    The table is sifted by a four-byte hash of each name, so that millions of names can be broadcast and contents
-    stay where they are read. Beyond that, contents are shuffled, or without ``may_shuffle`` all are kept.
+    Contents stay where they are read, however many are wanted. ``blobs`` is the part of the table to look in, if
+    the caller knows one.
     """
     wanted, stores = samples.select("sha256").distinct(), archive.stores()
     if store_only or not archive.has("blobs"):
         return read_blobs(wanted, *stores)
 
-    blobs = sifted = archive.read("blobs")
-    tags = with_known_size(samples.selectExpr("hash(sha256) AS tag").distinct())
-    if may_shuffle or is_small(tags):
-        sifted = blobs.join(tags, F.expr("hash(sha256) = tag"), "left_semi")
+    sifted = sift(archive.read("blobs") if blobs is None else blobs, samples, "sha256")
     if not stores:
         return sifted
-    return sifted.unionByName(read_blobs(wanted.join(blobs, "sha256", "left_anti"), *stores))
+    return sifted.unionByName(read_blobs(wanted.join(sifted, "sha256", "left_anti"), *stores))
 
 
 def enrich_pending_samples(archive: Archive, store_only: bool = False) -> JobResult:
@@ -54,14 +53,23 @@ def apply_enrichments(archive: Archive) -> JobResult:
     return JobResult(completed, tally.values)
 
 
-def retype_catalog(archive: Archive) -> JobResult:
-    """Classify finished samples again where their type says nothing and their bytes are at hand."""
+def retype_catalog(archive: Archive, by_signatures: bool = False, signatures: str | None = None) -> JobResult:
+    """Classify finished samples again where their type says nothing and their bytes are at hand.
+
+    Args:
+        by_signatures: Use the format signatures, which know far more types than the catalog's rules.
+        signatures: CSV files with further signatures.
+    """
     samples = archive.read("samples")
     untyped = enrichment.untyped_samples(samples)
+    blobs = contents_for(archive, untyped)
+    if by_signatures or signatures:
+        types = formats.describe_formats(blobs, read_signatures(archive.spark, signatures)).drop("description")
+    else:
+        types = formats.classify_file_types(blobs)
     is_changed = "new_ftype IS DISTINCT FROM ftype"
     tally = Tally(
-        # Classifying a file costs less than shuffling it.
-        enrichment.retype(untyped, contents_for(archive, untyped, may_shuffle=False)),
+        enrichment.retype(untyped, types.toDF("sha256", "ftype")),
         examined="count(new_ftype)",
         changed=f"count_if(new_ftype IS NOT NULL AND {is_changed})",
     )

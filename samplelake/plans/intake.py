@@ -1,6 +1,7 @@
 """Jobs that bring new files into the archive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from samplelake.operators import downloads, intake
 from samplelake.operators.skew import lookup
@@ -8,26 +9,31 @@ from samplelake.plans.enrichment import enrich_pending_samples
 from samplelake.plans.result import Counts, JobResult, commit_job
 from samplelake.settings import SITE_NAME
 from samplelake.sources.archive import Append, Archive, Change, Replace, Written
+from samplelake.sources.folders import unique_name
 from samplelake.sources.scratch import Tally
 from samplelake.sources.store import write_blobs
 from samplelake.sources.web import Downloader, download_urls
 
+# The note that names a run whose downloads are taken in but not yet enriched.
+_OPEN_RUN = "open download run"
+
 
 def take_in(archive: Archive, receipts: DataFrame, contents: DataFrame, *further: Change) -> tuple[Written, Counts]:
     """Store the new files among ``contents``, then write their catalog rows, the new sources and further changes.
 
     Files come first so that no committed row ever lacks its file. The caller commits the written tables.
     """
-    n_stored = write_blobs(intake.new_blobs(receipts, contents), archive.store)
+    n_stored = sum(write_blobs(portion, archive.store) for portion in intake.new_blobs(receipts, contents))
     samples = Tally(intake.new_samples(receipts), samples_added="count(*)")
     sources = Tally(intake.new_sources(receipts), sources_added="count(*)")
     written = archive.write(Append("samples", samples.rows), Append("sample_sources", sources.rows), *further)
     return written, {"files_stored": n_stored, **samples.values, **sources.values}
 
 
-def log_downloads(receipts: DataFrame) -> Append:
-    """Record what became of each closed task, which the queue itself does not keep."""
-    return Append("download_log", receipts.where(downloads.IS_HANDLED).withColumnRenamed("id", "task_id"))
+def log_downloads(receipts: DataFrame, run: str | None = None) -> Append:
+    """Record what became of each closed task, which the queue itself does not keep, and in which run."""
+    handled = receipts.where(downloads.IS_HANDLED).withColumnRenamed("id", "task_id")
+    return Append("download_log", handled.withColumn("run", F.lit(run)))
 
 
 def ingest_submissions(archive: Archive) -> JobResult:
@@ -42,12 +48,16 @@ def ingest_submissions(archive: Archive) -> JobResult:
 
 def process_url_tasks(archive: Archive, now: int, site: str = SITE_NAME) -> JobResult:
     """Judge the response to each pending download task, ingest accepted bodies, and close the tasks."""
+    return _process_url_tasks(archive, now, site, archive.notes.get(_OPEN_RUN))
+
+
+def _process_url_tasks(archive: Archive, now: int, site: str, run: str | None) -> JobResult:
     tasks, responses, samples, sources = map(archive.read, ("url_tasks", "responses", "samples", "sample_sources"))
     receipts = intake.resolve_arrivals(downloads.download_arrivals(tasks, responses, now, site), samples, sources)
     queue = downloads.queue_after(tasks, receipts, now)
     bodies = responses.selectExpr("task_id AS seq", "content")
-    written, counts = take_in(archive, receipts, bodies, Replace("url_tasks", queue), log_downloads(receipts))
-    commit_job(archive, "process_url_tasks", written, counts, now)
+    written, counts = take_in(archive, receipts, bodies, Replace("url_tasks", queue), log_downloads(receipts, run))
+    commit_job(archive, "process_url_tasks", written, counts, now, {_OPEN_RUN: run})
     rows = queue.select("id", "outcome", "started_at", "finished_at", "sha256", "sample_id", "source_added")
     return JobResult(rows.fillna(False, "source_added"), counts)
 
@@ -55,12 +65,15 @@ def process_url_tasks(archive: Archive, now: int, site: str = SITE_NAME) -> JobR
 def process_and_enrich_downloads(archive: Archive, now: int, site: str = SITE_NAME) -> JobResult:
     """Work off the download queue, then enrich the new samples from the files that were stored.
 
-    The two steps commit separately, and the rows come from the committed tables: every sample that a download
-    brought in, with the number of URLs that served it. A restart between the steps gives the same rows.
+    The two steps commit separately, and the rows come from the committed tables: every sample that this run's
+    downloads brought in, with the number of URLs that served it. A restart continues the run that was stopped.
     """
-    taken_in = process_url_tasks(archive, now, site)
+    run = archive.notes.get(_OPEN_RUN) or unique_name("")
+    taken_in = _process_url_tasks(archive, now, site, run)
     enriched = enrich_pending_samples(archive, store_only=True)
-    rows = archive.read("samples").join(downloads.samples_brought_in(archive.read("download_log")), "id")
+    archive.commit({}, {_OPEN_RUN: None})
+    logged = archive.read("download_log").where(F.col("run") == run)
+    rows = archive.read("samples").join(downloads.samples_brought_in(logged), "id")
     return JobResult(rows.drop("counter"), {**taken_in.counts, **enriched.counts})
 
 

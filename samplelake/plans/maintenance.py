@@ -102,6 +102,25 @@ def anonymize_deleted_users(archive: Archive) -> JobResult:
     return JobResult(retention.anonymized_per_day(calls, daily), tally.values)
 
 
+def purge_expired_data(archive: Archive, now: int) -> JobResult:
+    """Scrub addresses, anonymize deleted users, roll up the log, and erase the copies that this run superseded.
+
+    With a separate output folder, that leaves each surviving row there exactly once and no other. The input and
+    the files of earlier runs are never removed: ``folders_left`` counts those that ``superseded`` still lists in
+    the archive, for its owner to remove. The rows count what all files of the three tables hold, current or not.
+    """
+    counts = {
+        **scrub_inactive_users(archive, now).counts,
+        **anonymize_deleted_users(archive).counts,
+        **roll_up_api_calls(archive, now).counts,
+        "folders_erased": archive.erase_own_superseded(),
+        "folders_left": len(archive.superseded()),
+    }
+    commit_job(archive, "purge_expired_data", {}, counts, now)
+    stored = map(archive.read_all_files, ("users", "api_calls", "api_calls_daily"))
+    return JobResult(retention.personal_rows_per_day(*stored), counts)
+
+
 def compact_table(archive: Archive, table: str) -> JobResult:
     """Rewrite a table that many appends have left in small files."""
     tally = Tally(archive.read(table).hint("rebalance"), rows_written="count(*)")

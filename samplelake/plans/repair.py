@@ -1,9 +1,18 @@
 """Jobs that clean up after racing writers and stopped workers."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from samplelake.functions.digests import object_key
 from samplelake.operators import downloads, inventory, quality
-from samplelake.plans.result import JobResult, commit_job
+from samplelake.plans.maintenance import backfill_sample_sizes
+from samplelake.plans.result import JobResult, commit_job, log_counts
 from samplelake.sources.archive import Append, Archive, Replace
-from samplelake.sources.scratch import Tally
+from samplelake.sources.scratch import Tally, materialize
+from samplelake.sources.store import list_objects, read_blobs
+from samplelake.sources.tables import scan_table
 
 
 def validate_catalog(archive: Archive, now: int) -> JobResult:
@@ -32,9 +41,54 @@ def merge_duplicate_samples(archive: Archive) -> JobResult:
     return JobResult(rows, removed.values)
 
 
+def examine_files(archive: Archive) -> DataFrame:
+    """Hash every file in the archive's file stores, and those of the ``blobs`` table that are in none."""
+    blobs = archive.read("blobs") if archive.has("blobs") else scan_table(archive.spark, "blobs")
+    if not archive.stores():
+        return inventory.examine_blobs(blobs)
+    stored = _examine_listed(archive, _list_stores(archive))
+    return inventory.examine_blobs(blobs).join(stored, "stored_as", "left_anti").unionByName(stored)
+
+
 def adopt_orphan_blobs(archive: Archive, now: int) -> JobResult:
     """Add pending catalog rows for sound files that were stored but never cataloged."""
-    adopted = inventory.adopt_orphan_blobs(archive.read("blobs"), archive.read("samples"), now)
+    return _adopt(archive, examine_files(archive), now)
+
+
+def recover_from_store(archive: Archive, now: int) -> JobResult:
+    """Bring the catalog in line with the file store: verify every file, adopt sound orphans and fill missing sizes.
+
+    Each file is read once, and none is changed. The steps commit one by one and change nothing the second time,
+    so a stopped run is simply started again. A row gives a file's verdict before the repair, and what it repaired.
+    """
+    archive.commit(archive.write(Replace("objects", _list_stores(archive))))
+    examined = _examine_listed(archive, archive.read("objects"))
+    verdicts = inventory.verify_blob_integrity(examined, archive.read("samples"))
+    adopted = _adopt(archive, examined, now)
+    gaps = archive.read("samples").where("size IS NULL").groupBy("sha256").agg(F.expr("count(*) AS n_filled"))
+    counts = {**adopted.counts, **backfill_sample_sizes(archive).counts}
+    log_counts("recover_from_store", counts)
+    rows = verdicts.join(adopted.rows.select("sha256", "id"), "sha256", "left").join(gaps, "sha256", "left")
+    columns = ["sha256", "n_bytes AS size", "status", "id AS adopted_id", "coalesce(n_filled, 0) AS n_filled"]
+    return JobResult(rows.selectExpr(*columns), counts)
+
+
+def _list_stores(archive: Archive) -> DataFrame:
+    """The files of all stores. Of a key in several, that in the first counts."""
+
+    def add(listing: DataFrame, further: DataFrame) -> DataFrame:
+        return listing.union(further.join(listing, "key", "left_anti"))
+
+    return reduce(add, (list_objects(archive.spark, store) for store in archive.stores() or [archive.store]))
+
+
+def _examine_listed(archive: Archive, objects: DataFrame) -> DataFrame:
+    filed = inventory.parse_object_keys(objects).where(F.col("key") == object_key("sha256"))
+    return materialize(inventory.examine_blobs(read_blobs(filed, *archive.stores())))
+
+
+def _adopt(archive: Archive, examined: DataFrame, now: int) -> JobResult:
+    adopted = inventory.adopt_orphan_blobs(examined, archive.read("samples"), now)
     tally = Tally(adopted, adopted="count(*)")
     written = archive.write(Append("samples", tally.rows))
     commit_job(archive, "adopt_orphan_blobs", written, tally.values, now)

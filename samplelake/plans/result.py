@@ -25,7 +25,9 @@ def log_counts(job: str, counts: Counts) -> None:
     log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in counts.items()))
 
 
-def commit_job(archive: Archive, job: str, written: Written, counts: Counts, now: int | None = None) -> None:
-    """Commit a job's tables together with a note of its time and figures, and report those."""
-    archive.commit(written, {job: {"now": now, "counts": dict(counts)}})
+def commit_job(
+    archive: Archive, job: str, written: Written, counts: Counts, now: int | None = None, notes: Mapping | None = None
+) -> None:
+    """Commit a job's tables together with a note of its time and figures and any further notes, and report those."""
+    archive.commit(written, {job: {"now": now, "counts": dict(counts)}, **(notes or {})})
     log_counts(job, counts)

@@ -1,6 +1,8 @@
 """Jobs that publish small summaries and answer questions from those alone."""
 
-from samplelake.operators import intake, sketches
+from pyspark.sql import DataFrame
+
+from samplelake.operators import intake, sketches, strings
 from samplelake.operators.usage import combined_usage
 from samplelake.plans.result import JobResult, commit_job, log_counts
 from samplelake.sources.archive import Archive, Replace, Upsert
@@ -39,3 +41,16 @@ def screen_submissions(archive: Archive) -> JobResult:
     rows = materialize(screened.rows)
     log_counts("screen_submissions", screened.values)
     return JobResult(rows, screened.values)
+
+
+def index_file_strings(archive: Archive) -> JobResult:
+    """Write the index of all readable strings in stored files. The rows sum each string up."""
+    tally = Tally(strings.file_strings(archive.read("blobs")), pairs_indexed="count(*)")
+    written = archive.write(Replace("file_strings", tally.rows))
+    commit_job(archive, "index_file_strings", written, tally.values)
+    return JobResult(strings.summarize_strings(archive.read("file_strings"), archive.read("samples")), tally.values)
+
+
+def find_string(archive: Archive, text: str) -> DataFrame:
+    """List the files that hold a string, from the written index alone."""
+    return strings.files_with_string(archive.read("file_strings"), text)

@@ -6,7 +6,7 @@ from samplelake.functions.digests import object_key
 from samplelake.operators import enrichment, formats, inventory
 from samplelake.operators.skew import lookup
 from samplelake.plans import enrichment as enrichment_jobs
-from samplelake.plans import loading, maintenance, repair
+from samplelake.plans import loading, maintenance, repair, summaries
 from samplelake.queries.common import (
     AS_OF,
     SQL_FILE_TYPE,
@@ -33,7 +33,7 @@ def read_blobs(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each pending sample's bytes can be read, and how many there are."""
     archive = Archive(spark, folder)
     pending = enrichment.pending_samples(archive.read("samples"))
-    blobs = enrichment_jobs.contents_for(archive, pending, may_shuffle=False)
+    blobs = enrichment_jobs.contents_for(archive, pending)
     sizes = blobs.selectExpr("sha256", "length(content) AS n")
     return lookup(pending, sizes, ["sha256"], "id").selectExpr(
         "id", "sha256", "n IS NOT NULL AS found", "bigint(n) AS n_bytes"
@@ -72,8 +72,9 @@ CLASSIFY_FILE_TYPES_SQL = f"SELECT sha256, {SQL_FILE_TYPE} AS ftype FROM blobs"
 
 
 def describe_file_formats(spark: SparkSession, folder: str, signatures: str | None = None) -> DataFrame:
-    """The format of every stored file by the built-in signatures and those in the CSV files ``signatures``."""
-    return formats.describe_formats(table(spark, folder, "blobs"), read_signatures(spark, signatures))
+    """The format of every stored file by the built-in signatures, the archive's, and those in CSV ``signatures``."""
+    blobs, own = tables(spark, folder, "blobs", "signatures")
+    return formats.describe_formats(blobs, read_signatures(spark, signatures).unionByName(own.drop("id")))
 
 
 def group_unknown_formats(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +82,33 @@ def group_unknown_formats(spark: SparkSession, folder: str) -> DataFrame:
     return formats.group_unknown_formats(table(spark, folder, "blobs"))
 
 
+def describe_specimens(spark: SparkSession, folder: str) -> DataFrame:
+    """The format of every donated specimen, by the archive's table of signatures."""
+    return formats.describe_formats(*tables(spark, folder, "specimens", "signatures"))
+
+
+def group_unknown_specimens(spark: SparkSession, folder: str) -> DataFrame:
+    """The specimens that the table of signatures does not describe, grouped by their headers or their texture."""
+    return formats.group_unknown_formats(*tables(spark, folder, "specimens", "signatures"))
+
+
+def index_file_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the readable strings of all stored files, and tell how widespread and how old each is."""
+    return summaries.index_file_strings(trial_archive(spark, folder)).rows
+
+
+INDEX_FILE_STRINGS_SQL = r"""
+WITH runs AS (
+    SELECT sha256, unnest(regexp_extract_all(bytes, '( [2-6].| 7[^F]){4,}')) AS run
+    FROM (SELECT sha256, regexp_replace(hex(content), '..', ' \0', 'g') AS bytes FROM blobs)
+)
+SELECT decode(unhex(replace(run, ' ', ''))) AS text, count(DISTINCT sha256) AS n_files, count(*) AS n_times,
+       min(sha256) AS example_sha256, min(added) AS first_seen
+FROM runs LEFT JOIN (SELECT sha256, min(added) AS added FROM samples GROUP BY sha256) USING (sha256)
+GROUP BY run
+"""
+
+
 def fuzzy_hash_blobs(spark: SparkSession, folder: str) -> DataFrame:
     """The fuzzy hash of every stored file."""
     return formats.fuzzy_hash_blobs(table(spark, folder, "blobs"))
@@ -185,7 +213,8 @@ FROM cataloged FULL JOIN listed USING (sha256)
 
 def verify_blob_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Hash every stored file again, to find damaged files and catalog digests that do not match the bytes."""
-    return inventory.verify_blob_integrity(*tables(spark, folder, "blobs", "samples"))
+    archive = Archive(spark, folder)
+    return inventory.verify_blob_integrity(repair.examine_files(archive), archive.read("samples"))
 
 
 VERIFY_BLOB_INTEGRITY_SQL = f"""

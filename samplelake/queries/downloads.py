@@ -46,7 +46,7 @@ SELECT id, outcome,
        if(outcome IN ('not_pending', 'awaiting'), started_at, TIMESTAMP '2025-08-23 12:00:00') AS started_at,
        if(outcome IN ('not_pending', 'awaiting'), finished_at, TIMESTAMP '2025-08-23 12:00:00') AS finished_at,
        sha256, sample_id,
-       outcome = 'accepted' AND id = min(id) OVER (PARTITION BY sample_id, url)
+       outcome = 'accepted' AND url <> '' AND id = min(id) OVER (PARTITION BY sample_id, url)
            AND NOT EXISTS (FROM sample_sources s WHERE s.id = sample_id AND s.source = url) AS source_added
 FROM judged LEFT JOIN numbered USING (sha256)
 """

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.operators.downloads import logged_outcomes
 from samplelake.operators.intake import logged_contents
+from samplelake.plans import enrichment
 from samplelake.queries.common import AS_OF, SQL_USAGE, sql_day, sql_host, trial_archive
 from samplelake.settings import SITE_NAME
 from samplelake.sources.archive import Archive
@@ -31,7 +33,7 @@ def stream_ingest_submissions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_url_intake(spark: SparkSession, folder: str, now: int = AS_OF, site: str = SITE_NAME) -> DataFrame:
     """Ingest the download results batch by batch, and return what became of each answered task."""
     archive = _after_replay(spark, folder, "responses", intake.ingest_downloads, site=site, now=now)
-    return logged_outcomes(archive.read("download_log"))
+    return logged_outcomes(archive.read("download_log"), archive.read("sample_sources"))
 
 
 def stream_enrich_pending(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +41,25 @@ def stream_enrich_pending(spark: SparkSession, folder: str) -> DataFrame:
     return _after_replay(spark, folder, "samples", intake.enrich_pending).read("enrichments")
 
 
+def apply_enrichments(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich continuously, carry the results over, and return the catalog, marking where they were applied."""
+    archive = _after_replay(spark, folder, "samples", intake.enrich_pending)
+    applied = enrichment.apply_enrichments(archive).rows.selectExpr("id", "true AS applied")
+    return archive.read("samples").join(applied, "id", "left").fillna(False, "applied")
+
+
+def stream_intake_to_catalog(spark: SparkSession, folder: str, now: int = AS_OF, site: str = SITE_NAME) -> DataFrame:
+    """Run the live archive on all submissions and downloads, and return the catalog with each row's sources counted."""
+    archive = trial_archive(spark, folder)
+    starting = archive.read("samples").selectExpr("id", "id AS start_id")
+    submissions, responses = (replay(archive, table, batches=2) for table in ("submissions", "responses"))
+    arrivals = submissions.unionByName(responses, allowMissingColumns=True)
+    intake.run_live_archive(archive, arrivals, site=site, now=now).awaitTermination()
+    sources = archive.read("sample_sources").groupBy("id").agg(F.count_distinct("source").alias("n_sources"))
+    catalog = archive.read("samples").join(starting, "id", "left").join(sources, "id", "left").fillna(0, "n_sources")
+    return catalog.select("sha256", "start_id", "id", "pending", "ftype", "ssdeep", "size", "n_sources")
+
+
 def stream_api_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Add the raw calls to the daily table as they arrive, and return that table."""
     return _after_replay(spark, folder, "api_calls", monitoring.count_api_calls).read("api_calls_daily")
@@ -77,7 +98,7 @@ GROUP BY user_id, window_start HAVING n_calls > 100
 
 def stream_new_source_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the submissions arrive, and return the hosts among them that the archive has never recorded."""
-    return _after_replay(spark, folder, "submissions", monitoring.watch_new_hosts).read("new_hosts")
+    return _after_replay(spark, folder, "submissions", monitoring.watch_new_hosts).read("new_hosts").drop("first_seq")
 
 
 STREAM_NEW_SOURCE_HOSTS_SQL = f"""

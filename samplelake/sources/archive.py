@@ -8,9 +8,9 @@ and then commit one small JSON file that names the folders of every table::
     store/aaa/bbb/ccc/<sha256>    files taken in by intake
     _commits/000000000007.json    the newest one says which folders count
 
-A job that stops before its commit has changed nothing, and nothing is ever deleted. Jobs may run side by side: a
-commit is refused if its tables have changed since they were read. Only on a mounted file system does that also hold
-for two commits in the same instant.
+A job that stops before its commit has changed nothing, and no run deletes what it has not written itself. Jobs may
+run side by side: a commit is refused if its tables have changed since they were read. Only on a mounted file system
+does that also hold for two commits in the same instant.
 """
 
 import json
@@ -24,9 +24,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from samplelake.sources.folders import Folder, unique_name
-from samplelake.sources.scratch import materialize, materialize_measuring
-from samplelake.sources.tables import DERIVED_TABLES, TABLES, conform, scan_table
+from samplelake.sources.folders import Folder
+from samplelake.sources.scratch import Tally, materialize, materialize_measuring
+from samplelake.sources.tables import CORE_TABLES, TABLES, conform, scan_table
 
 # Clusters share folders beyond this many, which bounds a commit's size whatever the keys are.
 MAX_CLUSTERS = 1024
@@ -96,14 +96,17 @@ class Archive:
         if self.base is not None and self.base.folder.uri == self.folder.uri:
             self.base = None
         self._version, self._tables, self.notes = 0, {}, {}
-        commits = [name for name, _ in self.folder.entries(_COMMITS) if name.endswith(".json")]
-        if commits:
-            self._load(max(commits))
+        self.refresh()
 
     def refresh(self) -> None:
-        """Move this snapshot forward to the newest commit."""
-        while self.folder.exists(self._next_commit()):
-            self._load(self._next_commit())
+        """Move this snapshot forward to the newest commit. Commits have no gaps, so a galloping search finds it."""
+        newest, step = self._version, 1
+        while step:
+            is_there = self.folder.exists(_commit(newest + step))
+            newest, step = (newest + step, 2 * step) if is_there else (newest, step // 2)
+        if newest > self._version:
+            commit = json.loads(b"".join(self.folder.chunks(_commit(newest))))
+            self._version, self._tables, self.notes = newest, commit["tables"], commit["notes"]
 
     def stores(self) -> list[Folder]:
         """The file stores that exist: the archive's own, then its base's."""
@@ -114,16 +117,31 @@ class Archive:
         """Whether the archive or its base holds the table."""
         return self._own_folders(name) is not None or (self.base is not None and self.base.has(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
+    def locations(self, name: str) -> list[str]:
+        """Where the files or folders lie that make up a table."""
         folders = self._own_folders(name)
         if folders is not None:
-            return self._scan(name, folders)
+            return list(map(self.folder.uri_of, folders))
         if self.base is not None:
-            return self.base.read(name)
-        if name in DERIVED_TABLES:
-            return self._scan(name, [])
-        raise FileNotFoundError(f"{self.folder.uri} holds no table {name!r}")
+            return self.base.locations(name)
+        if name in CORE_TABLES:
+            raise FileNotFoundError(f"{self.folder.uri} holds no table {name!r}")
+        return []
+
+    def read(self, name: str) -> DataFrame:
+        """A table with its declared schema."""
+        return scan_table(self.spark, name, *self.locations(name))
+
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a clustered table that have some keys. Clusters without any are not read."""
+        (touched,) = keys.selectExpr(f"collect_set({_cluster_sql(name)})").first()
+        near = [location for location in self.locations(name) if _cluster_of(location) in {None, *touched}]
+        return scan_table(self.spark, name, *near).join(keys, list(TABLES[name].key), "left_semi")
+
+    def read_all_files(self, name: str) -> DataFrame:
+        """The rows in all of a table's files in the archive's own folder, whether they still count or not."""
+        found = [self.folder.uri_of(entry) for entry in (name, f"{name}.parquet") if self.folder.exists(entry)]
+        return self.spark.read.schema(TABLES[name].ddl).parquet(*found, recursiveFileLookup=True)
 
     def write(self, *changes: Change) -> Written:
         """Write changes to different tables side by side. They count only once the result is committed."""
@@ -144,11 +162,19 @@ class Archive:
                     "tables": {**self._tables, **written},
                     "notes": {**self.notes, **(notes or {})},
                 }
-                is_committed = self.folder.put_if_absent(workspace, self._next_commit(), json.dumps(commit).encode())
+                name = _commit(commit["version"])
+                is_committed = self.folder.put_if_absent(workspace, name, json.dumps(commit).encode())
         self.refresh()
 
     def superseded(self) -> list[str]:
         """Locations of table data that no longer counts, for the owner to remove while no job runs."""
+        return list(map(self.folder.uri_of, self._superseded()))
+
+    def erase_own_superseded(self) -> int:
+        """Remove the superseded folders that were written through this object, and return their number."""
+        return sum(map(self.folder.discard, self._superseded()))
+
+    def _superseded(self) -> list[str]:
         stale = []
         for name, folders in self._tables.items():
             clustered = {folder.rpartition("/")[0] for folder in folders if _cluster_of(folder) is not None}
@@ -156,7 +182,7 @@ class Archive:
             for parent in (name, *clustered):
                 found += [entry for entry, size in self.folder.entries(parent) if size is None]
             stale += set(found) - set(folders) - clustered
-        return sorted(map(self.folder.uri_of, stale))
+        return sorted(stale)
 
     def _write(self, change: Change) -> list[str]:
         """Write one change, and return the folders that make up the table with it."""
@@ -170,19 +196,24 @@ class Archive:
         if folders is None:
             # The new rows lead so that the write runs in their session, where they may be observed.
             return [self._write_folder(name, rows.unionByName(self.read(name)))]
-        return [*folders, self._write_folder(name, rows)]
+        tally = Tally(rows, n_rows="count(*)")
+        added = self._write_folder(name, tally.rows)
+        if tally.values["n_rows"]:
+            return [*folders, added]
+        self.folder.discard(added)
+        return folders
 
     def _upsert(self, name: str, rows: DataFrame, merge: Callable) -> list[str]:
         if TABLES[name].cluster_by is None:
             return [self._write_folder(name, merge(self.read(name), materialize(rows)))]
 
-        cluster = f"pmod({TABLES[name].cluster_by}, {MAX_CLUSTERS})"
+        cluster = _cluster_sql(name)
         rows, touched = materialize_measuring(rows, f"collect_set({cluster})")
         folders = self._own_folders(name)
         kept = [folder for folder in folders or [] if _cluster_of(folder) not in {None, *touched}]
         stored = self.read(name) if folders is None else self._scan(name, sorted(set(folders) - set(kept)))
 
-        target = unique_name(f"{name}/")
+        target = self.folder.new_name(f"{name}/")
         writer_no = f"pmod(xxhash64({', '.join(TABLES[name].key)}), {_WRITERS_PER_CLUSTER})"
         merged = merge(stored, rows).selectExpr("*", f"{cluster} AS {_CLUSTER}", f"{writer_no} AS writer_no")
         dealt = merged.hint("rebalance", _CLUSTER, "writer_no").drop("writer_no")
@@ -190,7 +221,7 @@ class Archive:
         return kept + [entry for entry, _ in self.folder.entries(target) if _cluster_of(entry) is not None]
 
     def _write_folder(self, name: str, rows: DataFrame) -> str:
-        target = unique_name(f"{name}/")
+        target = self.folder.new_name(f"{name}/")
         rows.write.parquet(self.folder.uri_of(target))
         return target
 
@@ -202,12 +233,13 @@ class Archive:
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         return scan_table(self.spark, name, *map(self.folder.uri_of, folders))
 
-    def _next_commit(self) -> str:
-        return f"{_COMMITS}/{self._version + 1:012d}.json"
 
-    def _load(self, name: str) -> None:
-        commit = json.loads(b"".join(self.folder.chunks(name)))
-        self._version, self._tables, self.notes = commit["version"], commit["tables"], commit["notes"]
+def _commit(version: int) -> str:
+    return f"{_COMMITS}/{version:012d}.json"
+
+
+def _cluster_sql(table: str) -> str:
+    return f"pmod({TABLES[table].cluster_by}, {MAX_CLUSTERS})"
 
 
 def _cluster_of(folder: str) -> int | None:

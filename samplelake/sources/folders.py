@@ -24,7 +24,7 @@ class Folder:
     """
 
     def __init__(self, uri: str):
-        self.uri = uri
+        self.uri, self._made = uri, set()
         if uri.startswith("file:"):
             self._files, self._root = LocalFileSystem(), re.sub("^file:/+", "/", uri)
         else:
@@ -36,6 +36,11 @@ class Folder:
         path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
         return cls(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
 
+    @property
+    def parallel_calls(self) -> int:
+        """How many calls a task should keep going at once. Remote ones mostly wait."""
+        return 1 if isinstance(self._files, LocalFileSystem) else 16
+
     def child(self, name: str) -> "Folder":
         """A folder inside this one."""
         return Folder(self.uri_of(name))
@@ -117,6 +122,18 @@ class Folder:
         self.put(workspace, name, content)
         return True
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a folder that the caller is about to write, and may ``discard`` later."""
+        self._made.add(name := unique_name(prefix))
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove a folder only if it lies under a ``new_name`` of this very object, and tell whether it did."""
+        is_own = name in self._made or posixpath.dirname(name) in self._made
+        if is_own:
+            self._files.delete_dir(self._path(name))
+        return is_own
+
     @contextmanager
     def workspace(self) -> Iterator[str]:
         """Make a hidden subfolder for drafts, and remove it with whatever failed tasks left there."""

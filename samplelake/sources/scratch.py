@@ -4,10 +4,11 @@ A written table outlives any executor, cuts the lineage of a loop, and tells the
 """
 
 import tempfile
-import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,12 +78,12 @@ class Tally:
 
         They arrive as an event, which an overloaded cluster may drop. Then they are computed by a query.
         """
-        deadline = time.monotonic() + _EVENT_WAIT_SECONDS
-        while not self._observation._jo.future().isCompleted():
-            if time.monotonic() > deadline:
-                return self._unobserved.agg(*self._columns).first().asDict()
-            time.sleep(0.002)
-        return self._observation.get
+        arrived = SimpleQueue()
+        Thread(target=lambda: arrived.put(self._observation.get), daemon=True).start()
+        try:
+            return arrived.get(timeout=_EVENT_WAIT_SECONDS)
+        except Empty:
+            return self._unobserved.agg(*self._columns).first().asDict()
 
 
 def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:

@@ -4,7 +4,8 @@ Spark's ``binaryFile`` source is not used because it skips zero-byte files and g
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pyarrow as pa
@@ -34,13 +35,16 @@ def write_blobs(blobs: DataFrame, store: Folder) -> int:
     files = blobs.select(object_key("sha256").alias("key"), "content")
     with store.workspace() as workspace:
 
+        def put(key: str, content: pa.Buffer) -> bool:
+            if is_missing := store.size(key) != len(content):
+                store.put(workspace, key, content)
+            return is_missing
+
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            written = 0
-            for file in rows_in(batches):
-                if store.size(file["key"]) != len(file["content"]):
-                    store.put(workspace, file["key"], file["content"])
-                    written += 1
-            yield pa.record_batch({"written": [written]})
+            with ThreadPoolExecutor(store.parallel_calls) as pool:
+                for batch in batches:
+                    distinct = dict(zip(batch["key"].to_pylist(), (value.as_buffer() for value in batch["content"])))
+                    yield pa.record_batch({"written": [sum(pool.map(put, distinct, distinct.values()))]})
 
         tally = Tally(files.mapInArrow(write, "written BIGINT"), total="coalesce(sum(written), 0)")
         tally.rows.write.format("noop").mode("append").save()
@@ -50,7 +54,7 @@ def write_blobs(blobs: DataFrame, store: Folder) -> int:
 def list_objects(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ``key`` and ``size`` of every file under a folder.
 
-    Its subfolders are dealt out to tasks, and each task lists one folder of the second level at a time.
+    Its subfolders are dealt out to tasks, and each is listed by one recursive call.
     """
     if not folder.exists():
         return scan_table(spark, "objects")
@@ -59,15 +63,12 @@ def list_objects(spark: SparkSession, folder: Folder) -> DataFrame:
         entries = ({"key": key, "size": size} for _ in one_batch for key, size in folder.entries())
         return in_batches((entry for entry in entries if not entry["key"].startswith(WORKSPACE_PREFIX)), _LISTING)
 
-    def files_among(entries: Iterable[tuple[str, int | None]], level: int) -> Iterator[dict]:
-        for key, size in entries:
-            if size is not None:
-                yield {"key": key, "size": size}
-            elif level <= 2:
-                yield from files_among(folder.entries(key, recursive=level == 2), level + 1)
+    def files_at(entry: dict) -> list[tuple[str, int | None]]:
+        return folder.entries(entry["key"], recursive=True) if entry["size"] is None else [tuple(entry.values())]
 
     def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches(files_among(((row["key"], row["size"]) for row in rows_in(batches)), level=1), _LISTING)
+        found = (file for entry in rows_in(batches) for file in files_at(entry))
+        return in_batches(({"key": key, "size": size} for key, size in found if size is not None), _LISTING)
 
     top = spark.range(1, numPartitions=1).mapInArrow(list_top, TABLES["objects"].ddl)
     return spread(top, "key").mapInArrow(list_below, TABLES["objects"].ddl)

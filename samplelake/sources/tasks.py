@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 _BATCH_BYTES = 32 << 20
 _BATCH_ROWS = 10_000
 
+# Work is cut as finely as a shuffle, up to so many tasks per core, so that a lost task repeats little.
+_TASKS_PER_CORE = 8
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work, which Spark would otherwise merge into few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(min(n_tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)
 
 
 def in_batches(rows: Iterable[dict], schema: pa.Schema | None = None) -> Iterator[pa.RecordBatch]:

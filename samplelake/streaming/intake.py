@@ -3,27 +3,29 @@
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.operators import downloads, enrichment, intake
-from samplelake.operators.skew import narrow_to, with_known_size
-from samplelake.plans.enrichment import contents_for
+from samplelake.operators.skew import is_small
+from samplelake.plans.enrichment import contents_for, enrich_pending_samples
 from samplelake.plans.intake import log_downloads, take_in
 from samplelake.settings import SITE_NAME
 from samplelake.sources.archive import Append, Archive, Upsert, Written
+from samplelake.sources.scratch import materialize
+from samplelake.streaming.history import History
 from samplelake.streaming.runner import commit_each_batch
 
+# The note with the highest id that the catalog had when the live archive first started.
+_LIVE_FROM = "live archive follows id"
 
-def ingest_submissions(archive: Archive, submissions: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store each submitted content and record each source once, however often they arrive."""
+# A batch whose blobs lie in more files than this reads the whole table.
+_MAX_NAMED_FILES = 10_000
 
-    def write(batch: DataFrame) -> Written:
-        seen = narrow_to(archive.read("submission_log"), with_known_size(batch.select("seq")), "seq")
-        receipts = _resolve(archive, intake.submission_arrivals(batch).join(seen, "seq", "left_anti"))
-        written, _ = take_in(archive, receipts, batch, Append("submission_log", receipts))
-        return written
 
-    return commit_each_batch(archive, "ingest_submissions", submissions, write, every)
+def ingest_submissions(archive: Archive, submissions: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Store each submitted content and record each source once, however often they arrive."""
+    return commit_each_batch(archive, "ingest_submissions", submissions, _Intake(archive).submissions, every=every)
 
 
 def ingest_downloads(
@@ -33,33 +35,87 @@ def ingest_downloads(
 
     A response that is delivered again finds its task closed, and is ignored.
     """
-
-    def write(batch: DataFrame) -> Written:
-        batch_time = int(time.time()) if now is None else now
-        tasks = narrow_to(archive.read("url_tasks"), with_known_size(batch.selectExpr("task_id AS id")), "id")
-        receipts = _resolve(archive, downloads.download_arrivals(tasks, batch, batch_time, site, answered_only=True))
-        closed = Upsert("url_tasks", downloads.stamp_url_tasks(receipts, batch_time))
-        bodies = batch.selectExpr("task_id AS seq", "content")
-        written, _ = take_in(archive, receipts, bodies, closed, log_downloads(receipts))
-        return written
-
-    return commit_each_batch(archive, "ingest_downloads", responses, write, every)
+    return commit_each_batch(archive, "ingest_downloads", responses, _Intake(archive, site, now).downloads, every=every)
 
 
 def enrich_pending(archive: Archive, samples: DataFrame, every: str | None = None) -> StreamingQuery:
     """Enrich pending catalog rows as they arrive, and upsert the results by id into ``enrichments``.
 
-    The catalog is not rewritten per batch; the job ``apply_enrichments`` carries the results over. Rows without
-    usable bytes stay pending, and the job ``enrich_pending_samples`` tries them again.
+    The job ``apply_enrichments`` carries the results over into the catalog. Rows without usable bytes stay
+    pending, and the job ``enrich_pending_samples`` tries them again. Of a large ``blobs`` table, a batch reads only
+    the files that hold its contents.
     """
+    whereabouts = History(archive, "blobs", "sha256", "file")
+
+    def blobs_near(pending: DataFrame) -> DataFrame | None:
+        if not archive.has("blobs") or is_small(blobs := archive.read("blobs")):
+            return None
+        holding = whereabouts.near(pending).join(pending, "sha256", "left_semi").select("file").distinct()
+        files = [row.file for row in holding.take(_MAX_NAMED_FILES + 1)]
+        if len(files) > _MAX_NAMED_FILES:
+            return blobs
+        return blobs.where(F.col("_metadata.file_path").isin(files)) if files else blobs.limit(0)
 
     def write(pending: DataFrame) -> Written:
-        return archive.write(Upsert("enrichments", enrichment.enrich(pending, contents_for(archive, pending))))
+        contents = contents_for(archive, pending, blobs=blobs_near(pending))
+        return archive.write(Upsert("enrichments", enrichment.enrich(pending, contents)))
+
+    return commit_each_batch(archive, "enrich_pending", enrichment.pending_samples(samples), write, every=every)
+
 
-    return commit_each_batch(archive, "enrich_pending", enrichment.pending_samples(samples), write, every)
+def run_live_archive(
+    archive: Archive, arrivals: DataFrame, every: str | None = None, site: str = SITE_NAME, now: int | None = None
+) -> StreamingQuery:
+    """Ingest submissions and downloads into one catalog, and finish the rows they bring from the stored bytes.
 
+    ``arrivals`` has the columns of both tables, and each row is of one. A batch commits its submissions, then its
+    downloads, then their enrichment, so the three never race. What was pending before is enriched at the first start.
+    """
+    archive.refresh()
+    if _LIVE_FROM not in archive.notes:
+        enrich_pending_samples(archive)
+        archive.commit({}, {_LIVE_FROM: intake.highest_id(archive.read("samples")).first().id})
+    taker = _Intake(archive, site, now)
+
+    def enrich_new_rows(_: DataFrame) -> Written:
+        new = enrichment.pending_samples(archive.read("samples")).where(f"id > {archive.notes[_LIVE_FROM]}")
+        return archive.write(Upsert("samples", enrichment.enrich(new, contents_for(archive, new, store_only=True))))
+
+    return commit_each_batch(
+        archive,
+        "run_live_archive",
+        arrivals,
+        lambda batch: taker.submissions(batch.where("seq IS NOT NULL")),
+        lambda batch: taker.downloads(batch.where("task_id IS NOT NULL")),
+        enrich_new_rows,
+        every=every,
+    )
+
+
+class _Intake:
+    """The steps that take a batch in, with the histories that they look its rows up in."""
+
+    def __init__(self, archive: Archive, site: str = SITE_NAME, now: int | None = None):
+        self._archive, self._site, self._now = archive, site, now
+        self._samples = History(archive, "samples", "sha256", "id")
+        self._sources = History(archive, "sample_sources", "source", "id")
+        self._submitted = History(archive, "submission_log", "seq")
+
+    def submissions(self, batch: DataFrame) -> Written:
+        seen = self._submitted.near(batch)
+        receipts = self._resolve(intake.submission_arrivals(batch).join(seen, "seq", "left_anti"))
+        return take_in(self._archive, receipts, batch, Append("submission_log", receipts))[0]
+
+    def downloads(self, batch: DataFrame) -> Written:
+        now = int(time.time()) if self._now is None else self._now
+        tasks = self._archive.read_keys("url_tasks", batch.selectExpr("task_id AS id"))
+        receipts = self._resolve(downloads.download_arrivals(tasks, batch, now, self._site, answered_only=True))
+        closed = Upsert("url_tasks", downloads.stamp_url_tasks(receipts, now))
+        bodies = batch.selectExpr("task_id AS seq", "content")
+        return take_in(self._archive, receipts, bodies, closed, log_downloads(receipts))[0]
 
-def _resolve(archive: Archive, arrivals: DataFrame) -> DataFrame:
-    """New ids also stay clear of deleted samples that still have sources, whose history they would inherit."""
-    samples, sources = archive.read("samples"), archive.read("sample_sources")
-    return intake.resolve_arrivals(arrivals, samples, sources, intake.highest_id(samples, sources))
+    def _resolve(self, arrivals: DataFrame) -> DataFrame:
+        """New ids also stay clear of deleted samples that still have sources, whose history they would inherit."""
+        arrivals = materialize(arrivals)
+        last_id = intake.highest_id(self._samples.highest_id(), self._sources.highest_id())
+        return intake.receipts_for(arrivals, self._samples.near(arrivals), self._sources.near(arrivals), last_id)

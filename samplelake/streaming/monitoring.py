@@ -1,24 +1,19 @@
 """Figures, alerts and feeds that stay current as rows arrive."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from samplelake.functions.text import host_of
 from samplelake.operators import provenance, retention, statistics, usage
-from samplelake.operators.skew import lookup, narrow_to, with_known_size
+from samplelake.operators.skew import lookup
 from samplelake.session import session_settings
 from samplelake.sources.archive import Append, Archive, Upsert, Written
 from samplelake.sources.scratch import materialize
+from samplelake.streaming.history import History
 from samplelake.streaming.runner import commit_each_batch
 
-# State that only grows belongs on disk, and a batch should save its changes rather than all of it.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # Every partition of the state is saved after every batch, and a row per year and type needs very few.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
@@ -37,7 +32,7 @@ def count_api_calls(archive: Archive, calls: DataFrame, every: str | None = None
             Append("undated_api_calls", batch.where("ts IS NULL")),
         )
 
-    return commit_each_batch(archive, "count_api_calls", calls, write, every)
+    return commit_each_batch(archive, "count_api_calls", calls, write, every=every)
 
 
 def track_catalog_figures(archive: Archive, samples: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -48,32 +43,38 @@ def track_catalog_figures(archive: Archive, samples: DataFrame, every: str | Non
 
     figures = statistics.catalog_figures(samples)
     with session_settings(samples.sparkSession, _SMALL_STATE):
-        return commit_each_batch(archive, "track_catalog_figures", figures, write, every, "update")
+        return commit_each_batch(archive, "track_catalog_figures", figures, write, every=every, output_mode="update")
 
 
 def alert_on_bursts(
     archive: Archive, calls: DataFrame, every: str | None = None, threshold: int = usage.BURST_CALLS
 ) -> StreamingQuery:
-    """Keep one row in ``burst_alerts`` for each user and ten-minute window with too many calls."""
+    """Keep one row in ``burst_alerts`` for each user and ten-minute window with too many calls.
 
-    def write(changed: DataFrame) -> Written:
-        return archive.write(Upsert("burst_alerts", changed))
+    The counts are kept by day in the table ``window_calls`` and not as stream state. So a late call counts however
+    old it is, while a batch reads and rewrites only the days that it touches.
+    """
+
+    def write(batch: DataFrame) -> Written:
+        counts = materialize(usage.window_calls(batch))
+        totals = usage.add_window_calls(archive.read_keys("window_calls", counts), counts)
+        alerts = totals.where(f"n_calls > {threshold}")
+        return archive.write(Upsert("window_calls", totals), Upsert("burst_alerts", alerts))
 
-    bursts = usage.call_bursts(calls, threshold)
-    with session_settings(calls.sparkSession, _STATE_ON_DISK):
-        return commit_each_batch(archive, "alert_on_bursts", bursts, write, every, "update")
+    return commit_each_batch(archive, "alert_on_bursts", calls, write, every=every)
 
 
 def watch_new_hosts(archive: Archive, submissions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the feed ``new_hosts`` of hosts that deliver files and were not on record when the stream started."""
-    known = materialize(provenance.known_hosts(archive.read("sample_sources")))
+    on_record = History(copy(archive), "sample_sources", "host", host=host_of("source"))
+    counted = History(archive, "new_host_sightings", "sha256", "host", "seq")
 
     def write(batch: DataFrame) -> Written:
-        earlier = archive.read("new_host_sightings")
-        seen = narrow_to(earlier, with_known_size(batch.select("seq")), "seq")
-        fresh = materialize(provenance.new_host_sightings(batch, known).join(seen, "seq", "left_anti"))
-        history = lookup(earlier, fresh.select("host").distinct(), ["host"], "seq", "left_semi")
-        hosts = provenance.summarize_hosts(history.unionByName(fresh))
+        arrived = materialize(provenance.host_submissions(batch))
+        unknown = lookup(arrived, on_record.near(arrived).distinct(), ["host"], "seq", "left_anti")
+        earlier = counted.near(arrived)
+        fresh = materialize(unknown.join(earlier, "seq", "left_anti"))
+        hosts = provenance.update_hosts(archive.read_keys("new_hosts", fresh.select("host").distinct()), fresh, earlier)
         return archive.write(Append("new_host_sightings", fresh), Upsert("new_hosts", hosts))
 
-    return commit_each_batch(archive, "watch_new_hosts", submissions, write, every)
+    return commit_each_batch(archive, "watch_new_hosts", submissions, write, every=every)

@@ -1,7 +1,10 @@
 """Reading a folder as a stream, and committing each micro-batch to an archive exactly once."""
 
+import logging
+import random
+import time
 from collections.abc import Callable
-from contextlib import suppress
+from itertools import count
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.sources.archive import Archive, ConcurrentUpdateError, Written
 from samplelake.sources.scratch import scratch_location, scratch_scope
-from samplelake.sources.tables import TABLES, scan_table
+from samplelake.sources.tables import TABLES
 
+# Writes what a batch changes, without committing it.
+Step = Callable[[DataFrame], Written]
 
-def read_inbox(spark: SparkSession, table: str, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table].ddl)
+# A batch that loses so many races in a row stops its stream.
+_MAX_ATTEMPTS = 10
+
+
+def read_inbox(spark: SparkSession, tables: str, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the declared columns of space-separated tables."""
+    types = {column: kind for table in tables.split() for column, kind in TABLES[table].types.items()}
+    reader = spark.readStream.schema(", ".join(map(" ".join, types.items())))
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
 
 
@@ -22,35 +32,31 @@ def replay(archive: Archive, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of a few batches, to bring a new continuous job up to date with history."""
     rows, inbox = archive.read(table), scratch_location(archive.spark, "replay")
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(inbox)
-    n_files = len(scan_table(archive.spark, table, inbox).inputFiles())
+    n_files = archive.spark.read.format("binaryFile").load(inbox).count()
     return read_inbox(archive.spark, table, inbox, max(1, round(n_files / batches)))
 
 
 def commit_each_batch(
-    archive: Archive,
-    name: str,
-    stream: DataFrame,
-    write: Callable[[DataFrame], Written],
-    every: str | None = None,
-    output_mode: str = "append",
+    archive: Archive, name: str, stream: DataFrame, *steps: Step, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Start a stream that commits what ``write`` makes of each batch, along with the batch's number.
+    """Start a stream that commits what each step makes of each batch, along with a running number.
 
-    Spark repeats a batch if it stopped before recording it. The committed number shows whether that batch
-    already counts. The checkpoint lives in the archive, because the two are only meaningful together.
+    Spark repeats a batch if it stopped before recording it. The committed number shows which of that batch's steps
+    already count. The checkpoint lives in the archive, because the two are only meaningful together.
     """
     note, checkpoint = f"stream {name}", f"_streams/{name}"
     archive.refresh()
     if note in archive.notes and not archive.folder.exists(checkpoint):
         raise FileNotFoundError(f"Batches of {name} were committed, but its checkpoint {checkpoint} is gone")
 
-    def commit(batch: DataFrame, number: int) -> None:
+    def commit(batch: DataFrame, batch_number: int) -> None:
         archive.refresh()
-        if number > archive.notes.get(note, -1):
-            _until_committed(archive, lambda: write(batch), {note: number})
-        else:
-            # A stateful stream saves its state only when the batch is read.
-            batch.write.format("noop").mode("append").save()
+        for number, step in enumerate(steps, batch_number * len(steps)):
+            if number > archive.notes.get(note, -1):
+                _until_committed(archive, step, batch, {note: number})
+            else:
+                # A stateful stream saves its state only when the batch is read.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
@@ -62,8 +68,14 @@ def commit_each_batch(
     )
 
 
-def _until_committed(archive: Archive, write: Callable[[], Written], notes: dict[str, int]) -> None:
-    """If another job changes the same tables first, work the batch out again from what that job left."""
-    while True:
-        with suppress(ConcurrentUpdateError), scratch_scope(archive.spark):
-            return archive.commit(write(), notes)
+def _until_committed(archive: Archive, step: Step, batch: DataFrame, notes: dict[str, int]) -> None:
+    """If another job changes the same tables first, pause and work the batch out again from what that job left."""
+    for attempt in count(1):
+        try:
+            with scratch_scope(archive.spark):
+                return archive.commit(step(batch), notes)
+        except ConcurrentUpdateError as conflict:
+            if attempt == _MAX_ATTEMPTS:
+                raise
+            logging.getLogger("samplelake").warning("%s; attempt %d of the batch is discarded", conflict, attempt)
+            time.sleep(random.uniform(0, 2**attempt / 10))

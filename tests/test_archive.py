@@ -59,6 +59,12 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_the_clusters_it_touches(s
     assert superseded == [f"{table}.parquet", Path(replaced).parent.name]
 
 
+def test_an_empty_append_adds_no_folder(spark, make_archive):
+    archive = make_archive(users=[(1, 1, "a")])
+    change(archive, Append("users", frame(spark, "users")))
+    assert len(archive.locations("users")) == 1 and archive.folder.entries("users") == []
+
+
 def test_jobs_on_different_tables_both_commit_but_on_one_table_the_second_fails(spark, make_archive):
     first = make_archive()
     second, third = reopened(first), reopened(first)

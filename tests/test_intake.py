@@ -122,6 +122,20 @@ def test_a_restart_between_intake_and_enrichment_gives_the_same_rows(queue, monk
     assert rows == [(*sample(1, b"body")[:4], NOW, 0, "ASCII", brute_force.fuzzy_hash(b"body"), 4, 2)]
 
 
+def test_a_second_run_returns_only_its_own_samples(spark, queue):
+    intake.process_and_enrich_downloads(queue, NOW)
+    late = spark.createDataFrame([(4, 200, b"late", None)], queue.read("responses").schema)
+    queue.commit(queue.write(Replace("responses", late)))
+    rows = intake.process_and_enrich_downloads(reopened(queue), NOW).rows
+    assert rows_of(rows, "id", "sha256", "pending", "n_sources") == [(2, sha256(b"late"), 0, 1)]
+
+
+def test_an_empty_url_is_never_recorded_as_a_source(make_archive):
+    archive = make_archive(url_tasks=[task(1, "")], responses=[(1, 200, b"body", None)])
+    assert rows_of(intake.process_url_tasks(archive, NOW).rows, "outcome", "source_added") == [("accepted", False)]
+    assert archive.read("sample_sources").isEmpty()
+
+
 def test_downloads_end_as_finished_catalog_rows(spark, odd_data):
     new = ask(
         odd_data,

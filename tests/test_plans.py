@@ -5,7 +5,18 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from samplelake.queries import catalog, contents, downloads, export, intake, learning, provenance, retention, usage
+from samplelake.queries import (
+    catalog,
+    contents,
+    downloads,
+    export,
+    intake,
+    learning,
+    provenance,
+    retention,
+    similarity,
+    usage,
+)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -13,14 +24,17 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 @pytest.fixture
 def plans_of(spark, odd_data, monkeypatch, capsys):
     """Run a query, and return the plans of its result and of every table that it writes on the way."""
-    parquet = DataFrameWriter.parquet
 
-    def explained(writer, *args, **options):
-        writer._df.explain("formatted")
-        parquet(writer, *args, **options)
+    def explaining(write):
+        def explained(writer, *args, **options):
+            writer._df.explain("formatted")
+            write(writer, *args, **options)
+
+        return explained
 
     def plans(query):
-        monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+        for name in ("parquet", "save"):
+            monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
         query(spark, odd_data).explain("formatted")
         return capsys.readouterr().out
 
@@ -35,10 +49,12 @@ def plans_of(spark, odd_data, monkeypatch, capsys):
         intake.intake_savings,
         intake.known_hash_filter,
         downloads.process_url_tasks,
+        contents.enrich_pending_samples,
+        similarity.fuzzy_match_submissions,
+        contents.index_file_strings,
         contents.retype_catalog,
         contents.verify_blob_integrity,
         contents.adopt_orphan_blobs,
-        contents.describe_file_formats,
         provenance.embedded_urls,
         learning.learn_file_types,
     ],
@@ -78,3 +94,16 @@ def test_each_file_goes_to_python_once(plans_of, query):
 
 def test_classifying_needs_neither_python_nor_a_shuffle(plans_of):
     assert not re.search("Python|Exchange", plans_of(contents.classify_file_types))
+
+
+def test_describing_formats_needs_no_shuffle(plans_of):
+    assert "Exchange" not in plans_of(contents.describe_file_formats)
+
+
+def test_statistics_scan_the_catalog_once(plans_of):
+    assert len(re.findall("ReadSchema: struct<added:", plans_of(catalog.refresh_stats_cache))) == 1
+
+
+def test_lineage_shuffles_no_candidate_pairs(plans_of):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans_of(similarity.variant_lineage))
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(key_)?a#.*\b(key_)?b#", columns)]

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from samplelake.operators import ordering, skew
+from samplelake.operators import ordering, sifting, skew
 from tests.helpers import rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -33,10 +33,25 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(hot):
     assert largest_task_share(skew.lookup(hot, totals, ["key"], "id").where("id < count * 9")) < 0.35
 
 
-def test_a_bitmap_keeps_exactly_the_wanted_numbers(spark):
+def test_only_hot_keys_are_salted(spark, hot):
+    assert skew.hot_keys(hot, ["key"]) == [spark.sql("SELECT xxhash64(0L)").first()[0]]
+    assert skew.hot_keys(hot, ["id"]) == []
+
+
+@pytest.mark.parametrize("max_words, most_kept", [(2, 5_000), (1_000, 505)])
+def test_sifting_keeps_every_wanted_row_however_small_the_filter(spark, max_words, most_kept):
+    rows = spark.range(5_000).selectExpr("string(id) AS name")
+    wanted = rows.where("name LIKE '%7'")
+    kept = set(rows_of(sifting.sift(rows, wanted, "name", max_words)))
+    assert set(rows_of(wanted)) <= kept and len(kept) <= most_kept
+
+
+@pytest.mark.parametrize("max_words, n_portions", [(100, 1), (4, 3)])
+def test_a_bitmap_keeps_exactly_the_wanted_numbers(spark, max_words, n_portions):
     rows = spark.range(-200, 200).union(spark.range(2**63 - 3, 2**63 - 1))
     wanted = rows.where("id % 3 = 0 OR id IN (-1, -64, 64, 127)")
-    assert rows_of(skew.keep_numbers(rows, wanted, "id")) == rows_of(wanted)
+    portions = list(map(rows_of, sifting.keep_numbers(rows, wanted, "id", max_words)))
+    assert sorted(sum(portions, [])) == rows_of(wanted) and len(portions) == n_portions
 
 
 def test_tiled_join_gives_each_match_once_and_spreads_them(hot):

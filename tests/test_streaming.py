@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from samplelake.operators.downloads import logged_outcomes
 from samplelake.operators.intake import logged_contents
@@ -12,9 +14,9 @@ from samplelake.plans import intake as batch_intake
 from samplelake.queries import streams
 from samplelake.queries.downloads import PROCESS_URL_TASKS_SQL
 from samplelake.sources.archive import Archive
-from samplelake.streaming import intake, monitoring
+from samplelake.streaming import history, intake, monitoring
 from samplelake.streaming.runner import read_inbox, replay
-from tests import odd_rows
+from tests import brute_force, odd_rows
 from tests.helpers import (
     NOW,
     ask,
@@ -24,6 +26,7 @@ from tests.helpers import (
     reopened,
     rows_of,
     sample,
+    sha256,
     stop_at_commit,
     task,
     write_table,
@@ -108,7 +111,7 @@ def test_downloads(interrupted, in_one_batch, odd_data):
     others = [row for row in ask(odd_data, "FROM url_tasks") if row[0] not in answered]
     assert rows_of(archive.read("url_tasks")) == in_order(closed + others)
     assert_matches_sql(
-        logged_outcomes(archive.read("download_log")).drop("sample_id"),
+        logged_outcomes(archive.read("download_log"), archive.read("sample_sources")).drop("sample_id"),
         f"""SELECT id AS task_id, outcome, sha256, known,
                    CASE WHEN outcome = 'accepted' THEN known AND EXISTS (
                        FROM sample_sources s WHERE s.id = sample_id AND source = url) END AS source_known
@@ -142,6 +145,58 @@ def test_enrichment(interrupted, in_one_batch):
     assert rows_of(archive.read("samples")) == rows_of(in_one_batch.read("samples"))
 
 
+def test_enrichment_finds_its_files_in_a_table_too_large_to_scan(spark, like_a_cluster, make_archive):
+    pending = [sample(1, b"one", pending=1), sample(2, b"lost", pending=1), sample(3, b"one")]
+    folder = make_archive(samples=pending, blobs=[(sha256(b"one"), b"one")]).folder
+    rows = streams.apply_enrichments(spark, folder.uri).select("id", "pending", "size", "applied")
+    assert rows_of(rows) == [(1, 0, 3, True), (2, 1, None, False), (3, 0, None, False)]
+
+
+def test_the_live_archive_finishes_rows_from_both_streams_across_a_stop(spark, make_archive, tmp_path, monkeypatch):
+    archive = make_archive(
+        samples=[sample(1, b"old", pending=1), sample(2, b"lost", pending=1)],
+        blobs=[(sha256(b"old"), b"old"), (sha256(b"both"), b"cut")],
+        url_tasks=[task(1, "fetched"), task(2, "failed")],
+    )
+    write_table(tmp_path / "inbox" / "1.parquet", "submissions", [(1, b"both", "handed in", 5), (2, b"lost", "", 5)])
+    write_table(tmp_path / "inbox" / "2.parquet", "responses", [(1, 200, b"both", None), (2, 404, b"no", None)])
+
+    def start():
+        arrivals = read_inbox(spark, "submissions responses", str(tmp_path / "inbox"))
+        intake.run_live_archive(reopened(archive), arrivals, now=NOW).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_at_commit(patch, number=3, after=True)
+        start()
+    start()
+    archive.refresh()
+    assert rows_of(archive.read("samples"), "id", "pending", "ssdeep", "size") == [
+        (1, 0, brute_force.fuzzy_hash(b"old"), 3),
+        (2, 1, None, None),
+        (3, 0, brute_force.fuzzy_hash(b"both"), 4),
+    ]
+    assert rows_of(archive.read("sample_sources")) == [(3, "fetched", NOW), (3, "handed in", 5)]
+    assert rows_of(archive.read("download_log"), "task_id", "outcome") == [(1, "accepted"), (2, "http_error")]
+
+
+def test_a_one_row_batch_reads_little_of_a_large_archive(spark, like_a_cluster, make_archive, monkeypatch):
+    monkeypatch.setattr(history, "PARTITION_ROWS", 200)
+    ids = range(4_000)
+    archive = make_archive(samples=list(map(sample, ids)), sample_sources=[(id, f"url {id}", 1) for id in ids])
+    step, parquet, files_read = intake._Intake(archive).submissions, DataFrameWriter.parquet, set()
+
+    def recorded(writer, *args, **options):
+        files_read.update(writer._df.inputFiles())
+        parquet(writer, *args, **options)
+
+    for row in ((1, b"new", "url 7", 5), (2, b"file 7", "url 7", 5)):
+        archive.commit(step(spark.createDataFrame([row], archive.read("submissions").schema)))
+        monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert 0 < sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in files_read) < 600
+    logged = rows_of(archive.read("submission_log"), "seq", "novelty", "sample_id", "source_added")
+    assert logged == [(1, "new", 4_000, True), (2, "known", 7, False)]
+
+
 def test_daily_counts(interrupted, odd_data):
     archive = interrupted(monitoring.count_api_calls, "api_calls")
     assert_matches_sql(archive.read("api_calls_daily"), streams.STREAM_API_DAILY_COUNTS_SQL, odd_data)
@@ -158,7 +213,7 @@ def test_daily_counts(interrupted, odd_data):
     ids=["catalog_figures", "burst_alerts", "new_hosts"],
 )
 def test_monitors(interrupted, odd_data, job, arriving, table, sql):
-    result = interrupted(job, arriving).read(table)
+    result = interrupted(job, arriving).read(table).drop("first_seq")
     assert not result.isEmpty()
     assert_matches_sql(result, sql, odd_data)
 
