@@ -8,7 +8,7 @@ and a group that no longer spans two documents drops out.
 1. The first digit is the window's *anchor*, the lowest hash of its short substrings (Schleimer et al.,
    "Winnowing", 2003). Equal windows have equal anchors, and neighbouring suffixes mostly share theirs, so this pass
    shuffles one narrow row per *run* of about 16 suffixes, and no text.
-2. Runs that are not alone in their bucket fetch their bytes. The bucket of a very common anchor is split by a
+2. Runs whose bucket spans several documents fetch their bytes. The bucket of a very common anchor is split by a
    second digit, a hash of the whole window.
 3. Tasks sort their buckets by the windows' own bytes, five or more per pass.
 
@@ -24,7 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.llm.arrays import chunks, cut_bytes, expand, flat_bytes, offsets_of, run_starts, text_slices
+from samplelake.llm.arrays import (
+    chunks,
+    cut_bytes,
+    expand,
+    flat_bytes,
+    flat_lists,
+    is_among,
+    offsets_of,
+    run_starts,
+    text_slices,
+)
 from samplelake.llm.documents import text_bytes
 from samplelake.session import session_settings
 from samplelake.sources.scratch import materialize
@@ -41,8 +51,14 @@ BLOCK_RUNS = 16_384
 # Anchors are computed for so many suffixes at a time, which keeps the arrays in the processor's cache.
 _SLAB = 1 << 15
 
-# Frees a pass's shuffle files as soon as its result is written.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Runs with one anchor in one slice of a task's input are combined if there are more than this.
+_LOCAL_CROWD = 16
+
+# A pass's shuffle files are freed as soon as its result is written. Overlapping runs compress well with Zstandard.
+_LEAN_ON_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _SPAN_COLUMNS = ["doc_id", "variant", "start", "end"]
 _SPANS = "doc_id BIGINT, variant INT, start BIGINT, end BIGINT"
@@ -97,13 +113,12 @@ def _with_spans(
     text = text_bytes(text_column)
     key = [F.col(id_column).cast("long").alias("doc_id"), F.hash(text).alias("variant")]
     texts = docs.select(*key, text.alias("text")).where("doc_id IS NOT NULL")
-    with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
-        shared = materialize(_shared_runs(texts, length, hot_runs))
+    with session_settings(docs.sparkSession, _LEAN_ON_DISK):
+        shared = materialize(_shared_runs(texts.drop("variant"), length, hot_runs))
+        fetch = partial(_fetch_runs, length, _hot_anchors(shared), block_runs)
+        runs = texts.join(shared.drop("hot"), "doc_id").mapInArrow(fetch, f"{_SPANS}, bucket INT, bytes BINARY")
         pieces = (
-            texts.join(shared.drop("hot"), ["doc_id", "variant"])
-            .mapInArrow(
-                partial(_fetch_runs, length, _hot_anchors(shared), block_runs), f"{_SPANS}, bucket BIGINT, bytes BINARY"
-            )
+            materialize(runs)
             .repartition("bucket")
             .sortWithinPartitions("bucket", "doc_id")
             .mapInArrow(partial(_sort_buckets, length, block_runs), _SPANS)
@@ -113,22 +128,22 @@ def _with_spans(
 
 
 def _shared_runs(texts: DataFrame, length: int, hot_runs: int) -> DataFrame:
-    """The first pass: per document, the ``runs`` that have company in their bucket, and ``hot`` buckets it saw."""
+    """The first pass: per id, the ``starts`` of runs whose bucket other documents have too, and ``hot`` buckets."""
     return (
-        texts.mapInArrow(partial(_list_runs, length), f"{_SPANS}, bucket BIGINT, salt BIGINT, n_runs BIGINT")
-        .selectExpr("*", "bucket ^ salt AS anchor", "sum(n_runs) OVER (PARTITION BY bucket) AS total")
-        .where("salt > 0 OR total > 1")
-        .groupBy("doc_id", "variant")
+        texts.mapInArrow(partial(_list_runs, length), "doc_id BIGINT, start BIGINT, anchor BIGINT, weight BIGINT")
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY anchor) AS total")
+        .where("total > 1")
+        .groupBy("doc_id")
         .agg(
-            F.expr("collect_set(struct(start, end, anchor)) AS runs"),
-            F.expr(f"collect_set(struct(total, anchor)) FILTER (WHERE salt = 0 AND total > {hot_runs}) AS hot"),
+            F.expr("collect_set(int(start)) AS starts"),
+            F.expr(f"collect_set(struct(total, anchor)) FILTER (WHERE total > {hot_runs}) AS hot"),
         )
     )
 
 
 def _hot_anchors(shared: DataFrame) -> np.ndarray:
     largest = shared.selectExpr("inline(hot)").distinct().orderBy(F.desc("total"), "anchor").limit(_MAX_HOT_ANCHORS)
-    return largest.toArrow()["anchor"].to_numpy()
+    return np.sort(largest.toArrow()["anchor"].to_numpy())
 
 
 def _merge_spans(pieces: DataFrame) -> DataFrame:
@@ -161,14 +176,23 @@ def _cut(text: Column, whole_characters: bool) -> Column:
 
 
 def _list_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of all texts. Of those in a slice with one anchor, the first counts for all and the rest are salted."""
+    """The runs of all texts, with weights that add up to more than 1 for an anchor that several documents have.
+
+    Of a crowd with one anchor, the first run weighs for all. The others are salted, and weigh enough by themselves.
+    """
     for batch in text_slices(batches):
-        rows, starts, sizes, anchors = _runs(*flat_bytes(batch["text"]), length)
-        _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
-        salts, n_runs = np.arange(1, len(rows) + 1), np.zeros(len(rows), np.int64)
-        salts[firsts], n_runs[firsts] = 0, counts
-        spans = _spans(batch, rows, starts, starts + sizes + length - 1)
-        yield pa.record_batch(spans | {"bucket": anchors ^ salts, "salt": salts, "n_runs": n_runs})
+        rows, starts, _, anchors = _runs(*flat_bytes(batch["text"]), length)
+        order, weights = np.argsort(anchors, kind="stable"), np.zeros(len(rows), np.int64)
+        weights[order[run_starts(anchors[order], rows[order])]] = 1
+        firsts = run_starts(anchors[order])
+        counts = np.diff(firsts, append=len(rows))
+        firsts, counts = firsts[counts > _LOCAL_CROWD], counts[counts > _LOCAL_CROWD]
+        crowd, place = expand(counts - 1)
+        followers = order[firsts[crowd] + 1 + place]
+        weights[order[firsts]], weights[followers] = counts, 2
+        anchors[followers] ^= followers
+        ids = batch["doc_id"].take(rows)
+        yield pa.record_batch({"doc_id": ids, "start": starts, "anchor": anchors, "weight": weights})
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -190,14 +214,14 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
 
 
 def _anchors(words: np.ndarray, n_windows: int, length: int) -> np.ndarray:
-    """The anchors of the first ``n_windows`` windows. The sliding minimum doubles its reach in every step."""
+    """The anchors of the first ``n_windows`` windows, in 48 bits. The sliding minimum doubles its reach per step."""
     gram = max(1, length * 2 // 5)
     n_grams = length - gram + 1
     lowest, reach = _hashes(words, slice(n_windows + n_grams - 1), gram), 1
     while reach < n_grams:
         step = min(reach, n_grams - reach)
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-    return lowest
+    return lowest & (2**48 - 1)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -215,26 +239,31 @@ def _hashes(words: np.ndarray, positions: np.ndarray | slice, n_bytes: int) -> n
     return mixed.view(np.int64)
 
 
-def _spans(owners: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
-    return {"doc_id": owners["doc_id"].take(rows), "variant": owners["variant"].take(rows), "start": starts, "end": ends}
+def _places(owners: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> dict:
+    return {"doc_id": owners["doc_id"].take(rows), "variant": owners["variant"].take(rows), "start": starts}
 
 
 def _fetch_runs(
     length: int, hot: np.ndarray, block_runs: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The shared runs with their ``bytes``, which are null if the run is already known to be a repeat."""
+    """The shared runs with their ``bytes``. Finding their sizes and anchors again is cheaper than shuffling those."""
     for batch in text_slices(batches):
         data, offsets = flat_bytes(batch["text"])
-        rows, _ = expand(pc.list_value_length(batch["runs"]).to_numpy())
-        starts, ends, anchors = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-        for block in chunks(np.argsort(anchors), block_runs):
-            content = _gather(data, offsets[rows[block]] + starts[block], ends[block] - starts[block])
-            spans = _spans(batch, rows[block], starts[block], ends[block])
-            runs = _settle_copies(pa.record_batch(spans | {"bucket": anchors[block], "bytes": content}))
-            is_hot = pc.and_(runs["bytes"].is_valid(), np.isin(anchors[block], hot))
-            yield runs.filter(pc.invert(is_hot))
-            for crowded in chunks(runs.filter(is_hot), block_runs // 16):
-                yield _settle_copies(_single_suffixes(crowded, length))
+        rows, starts, sizes, anchors = _runs(data, offsets, length)
+        positions, (asker, wanted) = offsets[rows] + starts, flat_lists(batch["starts"])
+        is_wanted, is_hot = np.isin(positions, offsets[asker] + wanted, kind="table"), is_among(anchors, hot)
+
+        def fetched(block: np.ndarray) -> pa.RecordBatch:
+            content = {"bucket": anchors[block], "bytes": _gather(data, positions[block], sizes[block] + length - 1)}
+            return pa.record_batch(_places(batch, rows[block], starts[block]) | content)
+
+        for block in chunks(np.flatnonzero(is_wanted & ~is_hot), block_runs):
+            yield _settle_copies(fetched(block))
+        for block in chunks(np.flatnonzero(is_wanted & is_hot), block_runs):
+            runs = _settle_copies(fetched(block))
+            yield runs.filter(runs["end"].is_valid())
+            for some in chunks(runs.filter(runs["end"].is_null()), block_runs // 16):
+                yield _settle_copies(_single_suffixes(some, length))
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -249,16 +278,20 @@ def _single_suffixes(runs: pa.RecordBatch, length: int) -> pa.RecordBatch:
     starts, positions = runs["start"].to_numpy()[run] + step, offsets[run] + step
     windows = _gather(data, positions, np.full(len(run), length))
     buckets = _hashes(_words(data), positions, length)
-    return pa.record_batch(_spans(runs, run, starts, starts + length) | {"bucket": buckets, "bytes": windows})
+    return pa.record_batch(_places(runs, run, starts) | {"bucket": buckets, "bytes": windows})
 
 
 def _settle_copies(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """Combine before the shuffle: a run that an earlier document has too needs neither its bytes nor its bucket."""
+    """Combine before the shuffle: a run that an earlier document has too gets an ``end`` in place of its bytes."""
     which, originals = _distinct(runs)
     ids = runs["doc_id"].to_numpy()
     is_copy = ids > ids[originals][which]
-    runs = runs.set_column(4, "bucket", pa.array(np.where(is_copy, ids, runs["bucket"].to_numpy())))
-    return runs.set_column(5, "bytes", pc.if_else(is_copy, None, runs["bytes"]))
+    return (
+        runs.drop_columns(["bucket", "bytes"])
+        .append_column("end", pc.if_else(is_copy, pc.add(runs["start"], pc.binary_length(runs["bytes"])), None))
+        .append_column("bucket", pa.array(np.where(is_copy, ids, runs["bucket"].to_numpy()).astype(np.int32)))
+        .append_column("bytes", pc.if_else(is_copy, None, runs["bytes"]))
+    )
 
 
 def _distinct(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -275,8 +308,8 @@ def _sort_buckets(length: int, block_runs: int, batches: Iterator[pa.RecordBatch
     """
     carried = []
     for block in blocks(batches, block_runs):
-        yield from block.filter(block["bytes"].is_null()).select(_SPAN_COLUMNS).to_batches()
-        if not len(unsettled := block.drop_null()):
+        yield from block.filter(block["end"].is_valid()).select(_SPAN_COLUMNS).to_batches()
+        if not len(unsettled := block.filter(block["end"].is_null())):
             continue
         runs = pa.concat_batches([*carried, *unsettled.to_batches()])
         which, originals = _distinct(runs)
@@ -298,7 +331,7 @@ def _repeated_pieces(runs: pa.RecordBatch, which: np.ndarray, distinct: pa.Recor
     edges = np.append(run_starts(run, is_repeat), len(run))
     firsts, lasts = edges[:-1][is_repeat[edges[:-1]]], edges[1:][is_repeat[edges[:-1]]] - 1
     starts = runs["start"].to_numpy()[run[firsts]]
-    return pa.record_batch(_spans(runs, run[firsts], starts + step[firsts], starts + step[lasts] + length))
+    return pa.record_batch(_places(runs, run[firsts], starts + step[firsts]) | {"end": starts + step[lasts] + length})
 
 
 def earliest_owners(
