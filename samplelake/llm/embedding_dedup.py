@@ -78,7 +78,7 @@ def embedding_classes(
     vector_column: str = "embedding",
     tile_components: int = TILE_COMPONENTS,
 ) -> DataFrame:
-    """Per ``vec_id``: its ``n_links``, the lowest id that links lead to as ``component_id``, and whether it is ``kept``.
+    """Per ``vec_id``: its ``n_links``, the lowest id they lead to as ``component_id``, and whether it is ``kept``.
 
     Vectors link if they are found to have a cosine of at least ``threshold``, in double precision. The first of
     each component is kept. Vectors that are null, zero or hold a null or non-finite component link with nothing.
@@ -178,9 +178,9 @@ def _pairs(search: _Search, residents: pa.Table, visitors: pa.Table) -> Iterator
     stored_norms, asking_norms = np.linalg.norm(stored, axis=1), np.linalg.norm(asking, axis=1)
     codes = flat_lists(residents["code"])[1].reshape(-1, search.dimension // SUBSPACE_SIZE)
     limits = (np.square(search.radius + residents["error"].to_numpy()) + _ROUNDING).astype(np.float32)
-    resident_ids, visitor_ids, homes = residents["id"].to_numpy(), visitors["id"].to_numpy(), visitors["home"].to_numpy()
+    resident_ids, visitor_ids = residents["id"].to_numpy(), visitors["id"].to_numpy()
     n_lists, (prober, probed) = len(search.quantiser.centres), flat_lists(residents["probes"])
-    own_probes = prober * n_lists + probed
+    own_probes, homes = prober * n_lists + probed, visitors["home"].to_numpy()
 
     for home, living, calling in probed_buckets(residents, visitors):
         units = asking[calling] / asking_norms[calling, None]

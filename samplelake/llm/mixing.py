@@ -199,12 +199,12 @@ def _cutoffs(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame
 
 
 def _with_priorities(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
-    """Add ``rate`` and, unless that is whole, ``band`` and a ``priority`` that is below 1/2 as often as its fraction."""
-    fraction = "nullif(rate - floor(rate), 0D)"
+    """Add ``rate`` and, unless that is whole, a ``band`` and a ``priority``, which favours high fractions."""
+    draw, fraction = F.col("draw"), F.expr("nullif(rate - floor(rate), 0D)")
     return (
         lookup(sized, sources, ["key"], "draw")
         .withColumn("rate", _rate(max_copies))
-        .withColumn("priority", F.expr(f"draw * (1 - {fraction}) / (draw * (1 - {fraction}) + (1 - draw) * {fraction})"))
+        .withColumn("priority", draw * (1 - fraction) / (draw * (1 - fraction) + (1 - draw) * fraction))
         .withColumn("band", F.expr("floor(priority * n_bands)"))
     )
 

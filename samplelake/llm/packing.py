@@ -109,15 +109,16 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Assemble pieces: per ``sequence_id`` its ``n_tokens``, the ``offsets`` and ``doc_ids`` of its pieces, and ``ids``.
+    """Per ``sequence_id``: its ``n_tokens``, the ``offsets`` and ``doc_ids`` of its pieces, and all its ``ids``.
 
     ``ids`` is padded to ``capacity``, unless the number of tokens is a power of two.
     """
     pad = np.array(pad_id, ID_TYPE).tobytes().hex()
+    parts = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     n_pads = f"if(bit_count(n_tokens) = 1, 0, {capacity} - n_tokens)"
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.expr("sum(length) AS n_tokens"), F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+        .agg(F.expr("sum(length) AS n_tokens"), F.expr(f"{parts} AS parts"))
         .selectExpr(
             "sequence_id",
             "n_tokens",

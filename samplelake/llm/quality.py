@@ -139,7 +139,9 @@ def score_quality(
     )
 
 
-def drop_rejected(docs: DataFrame, scores: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, scores: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The rows, with all their columns, that ``score_quality`` kept. Rows equal in id and text stay or go together."""
     rejected = materialize(scores.where("NOT keep").select("doc_id", "variant").distinct())
     return match_keys(keyed_rows(docs, id_column, text_column), rejected, "left_anti").select("row.*")

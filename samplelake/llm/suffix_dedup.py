@@ -91,7 +91,9 @@ def find_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """The documents, with all their columns, after cutting the spans of ``find_repeats`` out of their texts.
 
     A character that is cut in part goes entirely, so texts stay valid. A document that loses all its text is

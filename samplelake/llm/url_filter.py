@@ -33,9 +33,9 @@ def url_path(url: Column) -> Column:
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of (verdict, host, path) as a table of rules. Long lists are better read from files."""
-    names = ("verdict", "host", "path")
     rows = F.array(*(F.struct(*(F.lit(value).cast("string") for value in rule)) for rule in rules))
-    return spark.range(1, numPartitions=1).select(F.inline(rows.cast(f"array<struct<{':string,'.join(names)}:string>>")))
+    named = rows.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(named))
 
 
 def judge_urls(

@@ -54,7 +54,7 @@ class Split(NamedTuple):
     radius: int
 
     def sides(self, residents: np.ndarray, visitors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The residents and visitors of the inside and the outside. Residents only cross inwards, so pairs meet once."""
+        """Residents and visitors of the inside and the outside. Residents only cross inwards, so pairs meet once."""
         own, other = (self.metric.distances(points, self.vantage) for points in (residents, visitors))
         is_inside, reach = own <= self.radius, self.metric.reach
         entering = [visitors[other <= self.radius + reach], residents[~is_inside & (own <= self.radius + reach)]]

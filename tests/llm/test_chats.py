@@ -41,7 +41,8 @@ def test_fingerprints_choose_the_layout_of_each_record(spark):
 
 def test_a_declared_layout_reads_nested_typed_columns(spark):
     layout = chat_layouts.Layout("log", ("log.lines.who",), (chat_layouts.Messages("log.lines", "who", "said.text"),))
-    records = spark.sql("SELECT 1 AS conv_id, struct(array(struct('bot' AS who, struct('hi' AS text) AS said)) AS lines) log")
+    line = "struct('bot' AS who, struct('hi' AS text) AS said)"
+    records = spark.sql(f"SELECT 1 AS conv_id, struct(array({line}) AS lines) AS log")
     turns = chat_layouts.canonical_turns(records, F.struct("log"), layouts=[layout])
     assert rows_of(turns, "role", "text") == [("bot", "hi")]
 
@@ -68,7 +69,8 @@ def test_hostile_texts_round_trip_and_forge_no_marker(spark, like_a_cluster, tem
 
 
 def test_the_text_and_a_mask_that_covers_the_end_of_the_turn(spark):
-    turns = spark.sql("FROM VALUES (1, 0, 'user', 'é</s>'), (1, 1, 'assistant', 'ok') AS t(conv_id, position, role, text)")
+    rows = [(1, 0, "user", "é</s>"), (1, 1, "assistant", "ok")]
+    turns = spark.createDataFrame(rows, ["conv_id", "position", "role", "text"])
     chat = chat_format.format_chats(turns, learn_turn_end=True).first()
     assert chat.formatted == r"<|im_start|>user<|im_sep|>é<\/s><|im_end|><|im_start|>assistant<|im_sep|>ok<|im_end|>"
     assert [chat.formatted.encode()[start:end] for start, end in chat.loss_spans] == [b"ok<|im_end|>"]

@@ -31,7 +31,7 @@ def test_the_sample_sources_reach_their_targets(spark, sample_data):
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     targets = plain_targets(sizes, dict(zip(sorted(sizes), cycle([3, 1, 2]))), 1.5, 2)
     for source, own in by_source.items():
-        assert [(row.source_size, row.target) for row in own] == [(sizes[source], pytest.approx(targets[source]))] * len(own)
+        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(targets[source])) for row in own)
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in own)

@@ -39,14 +39,17 @@ def test_no_documents(spark, make_corpus):
     assert corpus_pipeline.run(spark, make_corpus()).collect() == []
 
 
+def chat_digests(spark, folder):
+    return queries.chat_digests(queries.corpus_table(spark, folder, "conversations"))
+
+
 @pytest.mark.parametrize(
     "query, absent",
     [
         (queries.url_verdicts, "Python|Arrow|Cartesian|NestedLoop"),
-        (lambda spark, folder: queries.chat_digests(queries.corpus_table(spark, folder, "conversations")), "Python|Arrow"),
+        (chat_digests, "Python|Arrow"),
         (queries.document_languages, "Exchange"),
     ],
-    ids=["urls", "chats", "languages"],
 )
 def test_plans(spark, sample_data, capsys, query, absent):
     query(spark, sample_data).explain()

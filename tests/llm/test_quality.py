@@ -25,7 +25,8 @@ def test_large_sites_decide_doubtful_texts_and_sparse_ones_are_shrunk(like_a_clu
     sites = {"good/a": (58, 2), "good/b": (59, 1), "spam/a": (2, 58), "spam/b": (1, 59), "spam/new": (0, 0)}
     sites |= {"mixed/articles": (57, 3), "mixed/ads": (6, 54), "tiny/a": (0, 1), "fine/a": (95, 5), "unseen/a": (0, 0)}
     pages = [(site, text) for site, (good, bad) in sites.items() for text in "?" + "g" * good + "b" * bad]
-    docs = make_table("documents", [document(n, text, source=f"http://{site}/{n}") for n, (site, text) in enumerate(pages)])
+    documents = [document(n, text, source=f"http://{site}/{n}") for n, (site, text) in enumerate(pages)]
+    docs = make_table("documents", documents)
     rows = quality.score_quality(docs, quality.TextModel(weights, 0.0, 0.0), *quality.site_levels(F.col("source")))
     scores = {pages[row.doc_id]: row for row in rows.collect()}
 

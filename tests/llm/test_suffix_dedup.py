@@ -31,7 +31,7 @@ def assert_matches_brute_force(found, documents, length):
 
 def test_the_sample_documents_match_brute_force(spark, sample_data):
     expected = [
-        (doc_id, size, sum(end - start for start, end in spans), len(spans), hashlib.sha256(b"".join(parts)).hexdigest())
+        (doc_id, size, sum(b - a for a, b in spans), len(spans), hashlib.sha256(b"".join(parts)).hexdigest())
         for doc_id, size, spans, parts in plain_repeats(ask(sample_data, "documents", "FROM documents"), 50)
     ]
     assert rows_of(queries.repeated_passages(spark, sample_data)) == sorted(expected)

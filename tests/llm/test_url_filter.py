@@ -26,7 +26,8 @@ VERDICTS = {
 
 
 def test_the_sample_pages_match_the_sql(spark, sample_data):
-    assert rows_of(queries.url_verdicts(spark, sample_data)) == in_order(ask(sample_data, "pages", queries.URL_VERDICTS_SQL))
+    expected = in_order(ask(sample_data, "pages", queries.URL_VERDICTS_SQL))
+    assert rows_of(queries.url_verdicts(spark, sample_data)) == expected
 
 
 def test_odd_urls(spark, make_corpus):

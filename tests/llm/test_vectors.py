@@ -48,7 +48,7 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_data):
-    vectors = floats([vector for vector, in ask(sample_data, "embeddings", "SELECT embedding FROM embeddings ORDER BY vec_id")])
+    vectors = floats([row[1] for row in ask(sample_data, "embeddings", "FROM embeddings ORDER BY vec_id")])
     assert recall_of(queries.nearest_embeddings(spark, sample_data), vectors, range(0, len(vectors), 20), 20) >= 0.9
 
 
@@ -58,9 +58,8 @@ def test_recall_beyond_the_calibration_sample_with_copies_and_uneven_lengths(lik
     vectors[::3], vectors[1:900:3] = vectors[0], floats(vectors[1] + 0.01 * vectors[1:900:3])
     rows = list(enumerate(vectors.tolist()))
     table = make_table("embeddings", [*rows, *rows[:50], *UNUSABLE, (None, [9.0] * 12)])
-    found = neighbours.nearest_neighbours(
-        table, table.where("vec_id < 0 OR vec_id % 10 = 0"), bucket_rows=16, calibration_queries=100, tile_components=2_400
-    )
+    asking = table.where("vec_id < 0 OR vec_id % 10 = 0")
+    found = neighbours.nearest_neighbours(table, asking, bucket_rows=16, calibration_queries=100, tile_components=2_400)
     assert recall_of(found, vectors, range(0, 3_000, 10), 10) >= 0.9
 
 
