@@ -126,7 +126,7 @@ def _strides(contents: pa.Array) -> Iterator[dict[int, pa.Buffer]]:
 
 
 def _hash_in_strides(content: pa.Buffer) -> str:
-    """Hash one large file. Of each strength, only the cuts that can end a piece are kept: the first few and the last."""
+    """Hash one large file. Of each strength only the first few cuts and the last can end a piece, and are kept."""
     data, cuts, strengths = np.frombuffer(content, np.uint8), np.empty(0, np.int64), np.empty(0, np.uint8)
     for start in range(0, len(data), _STRIDE):
         before = data[start - WINDOW : start] if start else np.zeros(WINDOW, np.uint8)
