@@ -89,7 +89,9 @@ def _export(dated: DataFrame, listing: DataFrame, folder: Folder, now: int, site
     newest = max((day for day in calendar if day.is_due or day.is_finished), default=None)
     if newest and all(folder.exists(path) for path in newest.lists):
         copies = publish_current(dated.sparkSession, folder, newest.day, site)
-        files = files.unionByName(copies.withColumnRenamed("n_lines", "n_samples").selectExpr("*", "true AS is_copy"))
+        # A day from an earlier run may lack late samples, so its lines count. A damaged digest can span several.
+        n_samples = F.lit(newest.n_samples) if newest.is_due else copies.agg(F.min("n_lines")).scalar()
+        files = files.unionByName(copies.withColumns({"n_samples": n_samples, "is_copy": F.lit(True)}).drop("n_lines"))
     return files, {"days_written": len(due), "samples_listed": sum(day.n_samples for day in due)}
 
 
