@@ -209,6 +209,9 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
         anchors.append(slab[firsts])
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
     rows = np.searchsorted(offsets, starts, "right") - 1
+    # Runs are joined across slabs, so that where they start depends on their own text alone.
+    firsts = run_starts(rows, anchors)
+    rows, starts, anchors = rows[firsts], starts[firsts], anchors[firsts]
     ends = np.minimum(np.append(starts, n_windows)[1:], offsets[rows + 1] - length + 1)
     run, part = expand(-(-np.maximum(ends - starts, 0) // _RUN_SUFFIXES))
     starts = starts[run] + part * _RUN_SUFFIXES

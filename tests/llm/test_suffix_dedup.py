@@ -3,9 +3,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from samplelake.llm import queries, suffix_dedup
+from samplelake.llm.arrays import flat_bytes
 from tests.helpers import rows_of
 from tests.llm.corpora import ask, document, odd_documents
 
@@ -49,6 +51,14 @@ def test_texts_of_two_letters_where_most_windows_nearly_repeat(make_table, lengt
     assert_matches_brute_force(found, rows, length)
 
 
+def test_the_runs_of_a_text_do_not_depend_on_the_texts_before_it():
+    text, found = random.Random(4).randbytes(100_000), []
+    for before in (b"", b"x" * 777):
+        rows, starts, sizes, _ = suffix_dedup._runs(*flat_bytes(pa.array([before, text])), 50)
+        found.append((starts[rows == 1].tolist(), sizes[rows == 1].tolist()))
+    assert found[0] == found[1]
+
+
 def test_the_edges_of_the_rule(make_table):
     text = "".join(map(chr, range(33, 127)))
     texts = [text[:50] * 2, text[:49], text[:25], text[25:50], f" {text[:50]} ", text[:60], text[10:60]]
