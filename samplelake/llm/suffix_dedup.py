@@ -60,7 +60,6 @@ _LEAN_ON_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-_SPAN_COLUMNS = ["doc_id", "variant", "start", "end"]
 _SPANS = "doc_id BIGINT, variant INT, start BIGINT, end BIGINT"
 
 
@@ -118,12 +117,15 @@ def _with_spans(
     with session_settings(docs.sparkSession, _LEAN_ON_DISK):
         shared = materialize(_shared_runs(texts.drop("variant"), length, hot_runs))
         fetch = partial(_fetch_runs, length, _hot_anchors(shared), block_runs)
-        runs = texts.join(shared.drop("hot"), "doc_id").mapInArrow(fetch, f"{_SPANS}, bucket INT, bytes BINARY")
+        schema = f"{_SPANS}, origin BIGINT, bucket INT, bytes BINARY"
+        runs = materialize(texts.join(shared.drop("hot"), "doc_id").mapInArrow(fetch, schema))
         pieces = (
-            materialize(runs)
+            runs.where("end IS NULL")
+            .drop("end", "origin")
             .repartition("bucket")
             .sortWithinPartitions("bucket", "doc_id")
             .mapInArrow(partial(_sort_buckets, length, block_runs), _SPANS)
+            .unionByName(runs.where("end IS NOT NULL").drop("bucket", "bytes"), allowMissingColumns=True)
         )
         spans = materialize(_merge_spans(pieces))
     return docs.select(*key, F.struct("*").alias("row")).join(spans, ["doc_id", "variant"], "left")
@@ -149,10 +151,17 @@ def _hot_anchors(shared: DataFrame) -> np.ndarray:
 
 
 def _merge_spans(pieces: DataFrame) -> DataFrame:
-    """Per document, overlapping and touching pieces as maximal ``spans``."""
+    """Per document, overlapping and touching pieces as maximal ``spans``.
+
+    A piece with an ``origin`` counts only if another one starts there.
+    """
+    is_repeat = "bool_or(origin IS NULL) OVER (PARTITION BY doc_id, variant, coalesce(origin, start))"
     in_order = "PARTITION BY doc_id, variant ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
-        pieces.selectExpr("*", f"start > max(end) OVER ({in_order} 1 PRECEDING) AS follows_gap")
+        pieces.repartition("doc_id", "variant")
+        .withColumn("is_repeat", F.expr(is_repeat))
+        .where("is_repeat")
+        .selectExpr("*", f"start > max(end) OVER ({in_order} 1 PRECEDING) AS follows_gap")
         .selectExpr("*", f"count_if(follows_gap) OVER ({in_order} CURRENT ROW) AS span")
         .groupBy("doc_id", "variant", "span")
         .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
@@ -268,7 +277,7 @@ def _fetch_runs(
             runs = _settle_copies(fetched(block))
             yield runs.filter(runs["end"].is_valid())
             for some in chunks(runs.filter(runs["end"].is_null()), block_runs // 16):
-                yield _settle_copies(_single_suffixes(some, length))
+                yield _settle_copies(_single_suffixes(some, length), are_single=True)
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -286,16 +295,23 @@ def _single_suffixes(runs: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch(_places(runs, run, starts) | {"bucket": buckets, "bytes": windows})
 
 
-def _settle_copies(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """Combine before the shuffle: a run that an earlier document has too gets an ``end`` in place of its bytes."""
+def _settle_copies(runs: pa.RecordBatch, are_single: bool = False) -> pa.RecordBatch:
+    """Combine before the shuffle. Runs that need no sorting get an ``end`` in place of their bucket and bytes.
+
+    Those are runs that an earlier document has too, and single windows that their own document has at ``origin``,
+    whose verdict they will share.
+    """
     which, originals = _distinct(runs)
-    ids = runs["doc_id"].to_numpy()
-    is_copy = ids > ids[originals][which]
+    ids, variants, starts = (runs[name].to_numpy() for name in ("doc_id", "variant", "start"))
+    first, sizes = originals[which], pc.binary_length(runs["bytes"]).to_numpy()
+    is_echo = are_single & (ids == ids[first]) & (variants == variants[first]) & (first != np.arange(len(ids)))
+    is_settled = (ids > ids[first]) | is_echo
     return (
         runs.drop_columns(["bucket", "bytes"])
-        .append_column("end", pc.if_else(is_copy, pc.add(runs["start"], pc.binary_length(runs["bytes"])), None))
-        .append_column("bucket", pa.array(np.where(is_copy, ids, runs["bucket"].to_numpy()).astype(np.int32)))
-        .append_column("bytes", pc.if_else(is_copy, None, runs["bytes"]))
+        .append_column("end", pa.array(starts + sizes, mask=~is_settled))
+        .append_column("origin", pa.array(starts[first], mask=~is_echo))
+        .append_column("bucket", pa.array(runs["bucket"].to_numpy().astype(np.int32), mask=is_settled))
+        .append_column("bytes", pc.if_else(is_settled, None, runs["bytes"]))
     )
 
 
@@ -313,10 +329,7 @@ def _sort_buckets(length: int, block_runs: int, batches: Iterator[pa.RecordBatch
     """
     carried = []
     for block in blocks(batches, block_runs):
-        yield from block.filter(block["end"].is_valid()).select(_SPAN_COLUMNS).to_batches()
-        if not len(unsettled := block.filter(block["end"].is_null())):
-            continue
-        runs = pa.concat_batches([*carried, *unsettled.to_batches()])
+        runs = pa.concat_batches([*carried, *block.to_batches()])
         which, originals = _distinct(runs)
         distinct = runs.take(originals)
         yield _repeated_pieces(runs, which, distinct, length)

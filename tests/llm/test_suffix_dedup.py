@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -51,6 +52,14 @@ def test_texts_of_two_letters_where_most_windows_nearly_repeat(make_table, lengt
     assert_matches_brute_force(found, rows, length)
 
 
+def test_a_window_that_fills_many_documents_is_sorted_once_per_block():
+    row = {"variant": 0, "text": b"abc" * 500, "starts": list(range(1_500))}
+    batch = pa.RecordBatch.from_pylist([{"doc_id": n, **row} for n in range(20)])
+    anchors = np.unique(suffix_dedup._runs(*flat_bytes(batch["text"]), 50)[3])
+    runs = pa.Table.from_batches(suffix_dedup._fetch_runs(50, anchors, suffix_dedup.BLOCK_RUNS, [batch]))
+    assert len(runs["bytes"].drop_null()) == 3
+
+
 def test_the_runs_of_a_text_do_not_depend_on_the_texts_before_it():
     text, found = random.Random(4).randbytes(100_000), []
     for before in (b"", b"x" * 777):
