@@ -17,7 +17,7 @@ from samplelake.llm.arrays import chunks, cut_bytes, flat_bytes
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.large_list(pa.uint32())
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 16 << 20
 _ENCODED_AT_ONCE = 1024
 
 # How byte-level BPE splits text before it merges bytes.
@@ -60,6 +60,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary.cast(pa.string())).take(words.indices)
+        # Arrow's pool would keep the space of its hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
