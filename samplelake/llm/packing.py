@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from samplelake.llm.arrays import text_slices
 from samplelake.llm.documents import text_bytes
 from samplelake.llm.tokens import ID_TYPE, Encoder
+from samplelake.session import session_settings
 from samplelake.sources.scratch import materialize_measuring
 
 # The packers whose open windows one task merges.
@@ -30,6 +31,9 @@ FAN_IN = 64
 # A sequence's id is its packer's number, followed by so many bits that count the packer's sequences.
 _COUNTER_BITS = 32
 
+# Half the bytes of token ids are zeros, which the default codec hardly shortens.
+_COMPACT_IDS = {"spark.sql.parquet.compression.codec": "zstd"}
+
 _BATCH_PIECES = 2048
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _ARROW_PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary(), "is_open": pa.bool_()})
@@ -98,7 +102,8 @@ def pack_documents(
     level, first_packer, finished = texts.mapInArrow(pack_partition, _PIECES), 0, []
     packer = f"shiftright(sequence_id, {_COUNTER_BITS})"
     while True:
-        level, last_packer = materialize_measuring(level, f"if(bool_or(is_open), max({packer}), NULL)")
+        with session_settings(docs.sparkSession, _COMPACT_IDS):
+            level, last_packer = materialize_measuring(level, f"if(bool_or(is_open), max({packer}), NULL)")
         finished.append(level.where("NOT is_open").drop("is_open"))
         if last_packer is None:
             return reduce(DataFrame.union, finished)
