@@ -26,7 +26,7 @@ from samplelake.session import session_settings
 from samplelake.sources.scratch import materialize_measuring
 
 # The packers whose open windows one task merges.
-FAN_IN = 64
+FAN_IN = 16
 
 # A sequence's id is its packer's number, followed by so many bits that count the packer's sequences.
 _COUNTER_BITS = 32
