@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.llm.arrays import offsets_of
+from samplelake.llm.arrays import chunks, offsets_of
 from samplelake.llm.documents import WORD, document_key, keyed_rows, match_keys, text_bytes, uniform, word_blocks
 from samplelake.llm.url_filter import url_host, url_path
 from samplelake.operators.skew import lookup
@@ -84,7 +84,7 @@ def fit_text_model(
     described = examples.select(*key, "label", features(text_bytes("text")).alias("features"))
     table = described.orderBy("doc_id", "variant").limit(max_training_rows).toArrow()
     matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
-    return _logistic_regression(matrix.astype(np.float64), table["label"].to_numpy())
+    return _logistic_regression(matrix, table["label"].to_numpy())
 
 
 def score_quality(
@@ -200,8 +200,9 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> TextModel:
     fitted, gain = np.zeros(design.shape[1]), np.inf
     while gain > 1e-3:
         chances = (1 + np.tanh((design @ fitted + prior_log_odds) / 2)) / 2
-        weighted = design * np.sqrt(chances * (1 - chances))[:, None]
-        hessian = weighted.T @ weighted + _RIDGE * np.eye(len(fitted))
+        deviations = np.sqrt(chances * (1 - chances))[:, None]
+        weighted = map(np.multiply, chunks(design, 1024), chunks(deviations, 1024))
+        hessian = sum(rows.T @ rows for rows in weighted) + _RIDGE * np.eye(len(fitted))
         step = np.linalg.solve(hessian, design.T @ (labels - chances) - _RIDGE * fitted)
         while (gain := loss(fitted) - loss(fitted + step)) < 0:
             step /= 2
