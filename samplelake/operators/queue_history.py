@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.times import epoch_seconds, utc_time
 from samplelake.operators.downloads import IS_FINISHED, NOT_YET
-from samplelake.operators.skew import lookup, with_known_size
+from samplelake.operators.ordering import with_position_and_next
+from samplelake.operators.skew import lookup, narrow_to, with_known_size
 from samplelake.settings import HOUR
 from samplelake.sources.scratch import materialize, materialize_measuring
 
@@ -16,15 +17,16 @@ PERCENTILES = (50, 95)
 # The columns that say what a finished task fetched and when.
 SPAN = ("url", "began", "ended")
 
-# Durations are counted up in bands of this many seconds. Any span of 32-bit times has at most as many bands.
+_TICK = ("url", "scale", "tick")
+
+# Histograms are counted up in bands of this many seconds. Any span of 32-bit times has at most as many bands.
 _BAND_SECONDS = 1 << 16
 
 
 def queue_latency(tasks: DataFrame) -> DataFrame:
     """Per day of creation: exact percentiles of how long tasks waited and ran, in seconds.
 
-    They are read off a histogram, so a busy day is never sorted or gathered. The histogram is counted up in
-    two levels, within bands and across them, and no window partition exceeds 65,536 rows.
+    They are read off a histogram, so a busy day is never sorted or gathered.
     """
     is_timed = f"started_at > {NOT_YET} AND created_at <= started_at AND started_at <= finished_at"
     durations = "'wait', bigint(started_at - created_at), 'run', bigint(finished_at - started_at)"
@@ -32,38 +34,42 @@ def queue_latency(tasks: DataFrame) -> DataFrame:
     histogram = (
         dated.where(is_timed)
         .selectExpr("day", f"stack(2, {durations}) AS (phase, seconds)")
-        .groupBy("day", "phase", F.expr(f"seconds div {_BAND_SECONDS} AS band"), "seconds")
+        .groupBy("day", "phase", "seconds")
         .agg(F.expr("count(*) AS n"))
     )
+    lowest_reaching = (
+        F.expr(f"min(seconds) FILTER (WHERE phase = '{phase}' AND 100 * n_up_to >= {rank} * n_all) AS {phase}_p{rank}")
+        for phase in ("wait", "run")
+        for rank in PERCENTILES
+    )
+    counted = _counted_up(histogram, ["day", "phase"])
+    percentiles = counted.groupBy("day").agg(F.expr("max(n_all) AS n_timed"), *lowest_reaching)
+    days = dated.groupBy("day").agg(F.expr("count(*) AS n_tasks"))
+    return days.join(percentiles, "day", "left").fillna(0, "n_timed")
+
+
+def _counted_up(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For a histogram of ``n`` per key and ``seconds``: the running total ``n_up_to``, and the key's ``n_all``.
+
+    It is counted up in two levels, within bands and across them, so no window partition exceeds 65,536 rows.
+    """
+    by_key = f"PARTITION BY {', '.join(keys)}"
+    banded = histogram.withColumn("band", F.expr(f"seconds div {_BAND_SECONDS}"))
     bands = (
-        histogram.groupBy("day", "phase", "band")
+        banded.groupBy(*keys, "band")
         .agg(F.expr("sum(n) AS n"))
         .selectExpr(
-            "day",
-            "phase",
+            *keys,
             "band",
-            "sum(n) OVER (PARTITION BY day, phase ORDER BY band) - n AS in_lower_bands",
-            "sum(n) OVER (PARTITION BY day, phase) AS n_timed",
+            f"sum(n) OVER ({by_key} ORDER BY band) - n AS in_lower_bands",
+            f"sum(n) OVER ({by_key}) AS n_all",
         )
     )
-    percentiles = (
-        histogram.selectExpr("*", "sum(n) OVER (PARTITION BY day, phase, band ORDER BY seconds) AS in_band")
-        .join(bands, ["day", "phase", "band"])
-        .groupBy("day")
-        .agg(
-            F.expr("max(n_timed) AS n_timed"),
-            *(
-                F.expr(
-                    f"min(seconds) FILTER (WHERE phase = '{phase}' "
-                    f"AND 100 * (in_lower_bands + in_band) >= {rank} * n_timed) AS {phase}_p{rank}"
-                )
-                for phase in ("wait", "run")
-                for rank in PERCENTILES
-            ),
-        )
+    return (
+        banded.selectExpr("*", f"sum(n) OVER ({by_key}, band ORDER BY seconds) AS in_band")
+        .join(bands, [*keys, "band"])
+        .selectExpr(*keys, "seconds", "in_lower_bands + in_band AS n_up_to", "n_all")
     )
-    days = dated.groupBy("day").agg(F.expr("count(*) AS n_tasks"))
-    return days.join(percentiles, "day", "left").fillna(0, "n_timed")
 
 
 def queue_backlog(tasks: DataFrame, start: int, end: int) -> DataFrame:
@@ -110,27 +116,49 @@ def finished_spans(tasks: DataFrame) -> DataFrame:
     )
 
 
-def sightings_in_spans(spans: DataFrame, sources: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+def sightings_in_spans(spans: DataFrame, sources: DataFrame, *aggregates: Column) -> DataFrame:
     """For each distinct ``SPAN``, partial aggregates that cover each source row of its URL and time exactly once.
 
     Pairing the tasks of a popular URL with its sightings would be quadratic. Sightings are instead aggregated per
-    tick, for ticks of 1, 64, 4,096, ... seconds, and a span is made up of whole ticks. It therefore meets a few
+    ``tick``, for ticks of 1, 64, 4,096, ... seconds, and a span is made up of whole ticks. It therefore meets a few
     hundred of them at most, however long it lasted and however busy its URL is.
     """
     runs, scales = materialize_measuring(_runs_of_ticks(spans), "collect_set(scale)")
-    ticks = (
-        sources.withColumn("scale", F.explode(F.lit(list(scales)).cast("array<int>")))
-        .groupBy(F.expr("source AS url"), "scale", F.expr("shiftright(added, scale) AS tick"), *by)
-        .agg(*aggregates)
-    )
+    ticks = _in_ticks(sources, scales).groupBy(*_TICK).agg(*aggregates)
     return (
         runs.selectExpr("*", "explode(sequence(shiftright(first, 6), shiftright(beyond - 1, 6))) AS cell")
         .join(ticks.selectExpr("*", "shiftright(tick, 6) AS cell"), ["url", "scale", "cell"])
         .where("tick >= first AND tick < beyond")
-        .drop("scale", "cell", "tick", "first", "beyond")
+        .drop("cell", "first", "beyond")
     )
 
 
+def repeats_in_spans(spans: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per distinct ``SPAN`` and tick, the ``n_repeats``: sightings whose sample the URL serves again within the span.
+
+    Each tick has a histogram of when its samples come next, and a span reads off the total up to its end. So a span
+    costs one row per tick, however many samples recur. ``sightings`` are distinct source rows.
+    """
+    served = sightings.selectExpr("struct(source, id) AS served", "added")
+    followed = with_position_and_next(served, "served", ["added"], "added").where("next_value IS NOT NULL")
+    returns = materialize(followed.selectExpr("served.source", "added", "next_value AS seconds"))
+
+    near = narrow_to(spans, returns.selectExpr("source AS url"), "url")
+    met = sightings_in_spans(near, returns, F.count("*")).select(*_TICK, "began", "ended")
+    met, scales = materialize_measuring(met, "collect_set(scale)")
+    steps = _in_ticks(returns, scales).selectExpr(*_TICK, "seconds", "1 AS n")
+    stops = met.selectExpr(*_TICK, "ended AS seconds", "0 AS n")
+    histogram = steps.union(stops).groupBy(*_TICK, "seconds").agg(F.expr("sum(n) AS n"))
+    totals = _counted_up(histogram, _TICK).selectExpr(*_TICK, "seconds AS ended", "n_up_to AS n_repeats")
+    return lookup(met, totals, [*_TICK, "ended"], "began", "inner")
+
+
+def _in_ticks(sources: DataFrame, scales: Sequence[int]) -> DataFrame:
+    """Each source row once per ``scale``, with its ``url`` and the ``tick`` that it falls in."""
+    scaled = sources.withColumn("scale", F.explode(F.lit(list(scales)).cast("array<int>")))
+    return scaled.withColumns({"url": F.col("source"), "tick": F.expr("shiftright(added, scale)")})
+
+
 def _runs_of_ticks(spans: DataFrame) -> DataFrame:
     """Cut spans into runs from tick ``first`` up to ``beyond``, of 2^``scale`` seconds each: longer ones further in."""
 
@@ -159,18 +187,11 @@ def _runs_of_ticks(spans: DataFrame) -> DataFrame:
 def task_yield(tasks: DataFrame, sources: DataFrame, samples: DataFrame) -> DataFrame:
     """Whether each finished task brought a ``new_sample``, a ``new_source`` of a known one, or ``nothing``.
 
-    Samples that a URL served at just one time can be counted per tick and added up. The few that it served at
-    several times keep their id, so that a span counts each of them once.
+    A span's distinct samples are its sightings less those whose sample comes again before it ends. Both are counted
+    per tick, so no task is paired with single sightings.
     """
-    pairs = materialize(
-        sources.groupBy("source", "id").agg(F.expr("min(added) AS added"), F.expr("min(added) < max(added) AS recurs"))
-    )
-    recurring = with_known_size(pairs.where("recurs").selectExpr("source", "id", "id AS recurring_id"))
-    sightings = pairs.where("NOT recurs").unionByName(
-        lookup(sources, recurring, ["source", "id"], "added", "inner"), allowMissingColumns=True
-    )
-
     spans = finished_spans(tasks).select("id", *SPAN)
+    sightings = materialize(sources.select("source", "id", "added").distinct())
     ticks = sightings_in_spans(
         spans,
         lookup(sightings, samples.selectExpr("id", "added AS cataloged"), ["id"], "source, added"),
@@ -178,10 +199,14 @@ def task_yield(tasks: DataFrame, sources: DataFrame, samples: DataFrame) -> Data
         F.expr("min(id) AS sample_id"),
         F.expr("max(if(cataloged <= added, cataloged, NULL)) AS cataloged_before"),
         F.expr("min(if(cataloged >= added, cataloged, NULL)) AS cataloged_after"),
-        by=["recurring_id"],
     )
+    recurring = sightings.groupBy("source", "id").count().where("count > 1")
+    recurring, n_recurring = materialize_measuring(recurring, "count(*)")
+    if n_recurring:
+        repeats = repeats_in_spans(spans, lookup(sightings, recurring, ["source", "id"], "added", "left_semi"))
+        ticks = ticks.unionByName(repeats.selectExpr(*SPAN, "-n_repeats AS n"), allowMissingColumns=True)
     yields = ticks.groupBy(*SPAN).agg(
-        F.expr("sum(if(recurring_id IS NULL, n, 0)) + count(DISTINCT recurring_id) AS n_samples"),
+        F.expr("sum(n) AS n_samples"),
         F.expr("min(sample_id) AS sample_id"),
         F.expr("bool_or(cataloged_before >= began OR cataloged_after <= ended) AS any_new"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from samplelake.operators import queue_history
 from samplelake.queries import downloads
-from tests.helpers import assert_matches_sql, sample, task, time_at
+from tests.helpers import assert_matches_sql, rows_of, sample, task, time_at
 
 # A moment at which ticks of every length begin.
 EDGE = 2**30
@@ -31,3 +31,30 @@ def test_a_span_meets_few_rows_however_busy_its_url_is(spark, make_archive):
     ticks = queue_history.sightings_in_spans(queue_history.finished_spans(tasks), sources, F.count("*").alias("n"))
     n_rows, n_sightings = ticks.selectExpr("count(*)", "sum(n)").first()
     assert n_sightings == 100_000 and n_rows < 200
+
+
+def test_a_span_meets_few_rows_however_many_samples_recur(spark, make_archive):
+    tasks = make_archive(url_tasks=[task(1, "u", time_at(EDGE + 1), time_at(EDGE + 50_000))]).read("url_tasks")
+    sources = spark.range(100_000).selectExpr("id % 20000 AS id", "'u' AS source", f"{EDGE} + id AS added")
+    repeats = queue_history.repeats_in_spans(queue_history.finished_spans(tasks), sources)
+    n_rows, n_repeats = repeats.selectExpr("count(*)", "sum(n_repeats)").first()
+    assert n_repeats == 50_000 - 20_000 and n_rows < 200
+
+
+def test_a_sample_counts_once_whether_it_comes_again_inside_or_outside_a_span(spark, like_a_cluster, make_archive):
+    spans = [(0, 10), (0, 9), (1, 9), (10, 100_000), (0, 100_000), (11, 99_999), (10, 0)]
+    archive = make_archive(
+        url_tasks=[task(id, "u", time_at(EDGE + began), time_at(EDGE + end)) for id, (began, end) in enumerate(spans)],
+        sample_sources=[(7, "u", EDGE + time) for time in (0, 10, 10, 100_000)]
+        + [(8, "u", EDGE + 10), (8, "u", EDGE + 11), (7, "other", EDGE + 5)],
+        samples=[sample(7, added=EDGE), sample(8, added=EDGE - 1)],
+    )
+    assert rows_of(downloads.url_task_yield(spark, archive.folder.uri)) == [
+        (0, "new_sample", 2, 7),
+        (1, "new_sample", 1, 7),
+        (2, "nothing", 0, None),
+        (3, "new_source", 2, 7),
+        (4, "new_sample", 2, 7),
+        (5, "new_source", 1, 8),
+        (6, "nothing", 0, None),
+    ]
