@@ -3,13 +3,22 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
 before it kept. All but the last return the columns of ``documents``; other columns are dropped. An empty table
 passes through every stage as an empty table.
+
+``run`` gives the result as a DataFrame. ``build``, which is also the command line, keeps every stage's table in a
+folder and continues there after a stop.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelake.llm import mixing, quality, queries, simhash, suffix_dedup
-from samplelake.sources.scratch import materialize
+from samplelake.session import build_session
+from samplelake.sources.folders import Folder
+from samplelake.sources.scratch import materialize, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -58,3 +67,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, corpus: str, output: str) -> dict[str, dict]:
+    """Write every stage's table under ``output``, and return the ``location`` and ``rows`` of each by stage.
+
+    A stage writes a new folder and then the receipt ``<stage>.json``, which names it. Stages with a receipt are not
+    run again, so a stopped run loses only the stage it was in; what that had written stays, and is never read.
+    Each stage's intermediate tables are removed when it ends. A changed corpus needs a new ``output``.
+
+    Raises:
+        ValueError: If ``output`` was begun from another corpus folder.
+    """
+    target, report = Folder.at(spark, output), {}
+    docs = queries.corpus_table(spark, corpus, "documents")
+    for name, stage in STAGES:
+        if not target.exists(receipt_file := f"{name}.json"):
+            table = target.new_name(f"{name}-")
+            with scratch_scope(spark):
+                stage(spark, docs, corpus).write.parquet(target.uri_of(table))
+            with target.workspace() as workspace:
+                target.put_if_absent(workspace, receipt_file, json.dumps({"corpus": corpus, "table": table}).encode())
+        receipt = json.loads(b"".join(target.chunks(receipt_file)))
+        if receipt["corpus"] != corpus:
+            raise ValueError(f"{output} holds the stages of another corpus, {receipt['corpus']}")
+        docs = spark.read.parquet(location := target.uri_of(receipt["table"]))
+        report[name] = {"location": location, "rows": docs.count()}
+    return report
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus, and print each stage's location and number of rows as JSON."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents for training.")
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables; a rerun continues there")
+    options = parser.parse_args(arguments)
+    print(json.dumps(build(build_session("corpus pipeline"), options.input, options.output)))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,12 +1,15 @@
+import json
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from samplelake.llm import queries
 from samplelake.sources.scratch import materialize
+from tests.helpers import Stop
 from tests.llm.corpora import document, junk, odd_documents, prose
 
 
@@ -39,6 +42,34 @@ def test_no_documents(spark, make_corpus):
     assert corpus_pipeline.run(spark, make_corpus()).collect() == []
 
 
+def test_a_stopped_build_continues_with_the_stage_it_was_in(spark, make_corpus, tmp_path, monkeypatch, capsys):
+    corpus, calls, scratch = make_corpus(documents=[document(n, "text") for n in range(12)]), [], []
+
+    def multiples_of(factor):
+        def stage(spark, docs, folder):
+            calls.append(factor)
+            kept = materialize(docs.where(f"doc_id % {factor} = 0"))
+            scratch.extend(kept.inputFiles())
+            if calls == [2, 3]:
+                raise Stop("stopped")
+            return kept
+
+        return f"by_{factor}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [multiples_of(2), multiples_of(3)])
+    with pytest.raises(Stop):
+        corpus_pipeline.build(spark, corpus, str(tmp_path))
+    corpus_pipeline.main(["--input", corpus, "--output", str(tmp_path)])
+
+    report = json.loads(capsys.readouterr().out)
+    assert calls == [2, 3, 3]
+    assert {name: stage["rows"] for name, stage in report.items()} == {"by_2": 6, "by_3": 2}
+    assert sorted(row.doc_id for row in spark.read.parquet(report["by_3"]["location"]).collect()) == [0, 6]
+    assert scratch and not any(Path(file.removeprefix("file:")).exists() for file in scratch)
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.build(spark, make_corpus(), str(tmp_path))
+
+
 def chat_digests(spark, folder):
     return queries.chat_digests(queries.corpus_table(spark, folder, "conversations"))
 
