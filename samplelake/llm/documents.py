@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.operators.graph import connected_components
+from samplelake.operators.sifting import MAX_WORDS
 from samplelake.operators.skew import lookup
-from samplelake.sources.scratch import materialize
+from samplelake.sources.scratch import materialize, materialize_measuring
 
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` gives.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,6 +49,22 @@ def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys, F.expr("doc_id <=> listed_id AND variant = listed_variant"), how)
 
 
+def split_by_ids(rows: DataFrame, listed: DataFrame, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` is surely not listed, and all others, which alone need an exact join.
+
+    Rows are told apart where they are read, by a broadcast bitmap of at most ``max_words`` words of 64 bits.
+    Neighbouring ids share a word. Once the bitmap is half full it would spare too few rows to pay for the second
+    scan, and all rows count as others.
+    """
+    word_no, bit = f"pmod(xxhash64(shiftright(doc_id, 6)), {max_words})", "int(coalesce(doc_id, 0) & 63)"
+    words = listed.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS word"))
+    words, n_bits = materialize_measuring(words, "coalesce(sum(bit_count(word)), 0)")
+    if n_bits > 32 * max_words:
+        return rows.limit(0), rows
+    is_set = F.expr(f"{word_no} = word_no AND getbit(word, {bit}) = 1")
+    return rows.join(F.broadcast(words), is_set, "left_anti"), rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def bounded_sample(rows: DataFrame, n_rows: int, size: int, key: str) -> pa.Table:
     """At most ``size`` of ``n_rows`` rows, chosen by the hash of a unique ``key`` and so the same in every run."""
     drawn = rows.where(uniform(F.col(key)) * n_rows <= 1.25 * size + 16)

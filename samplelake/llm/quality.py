@@ -18,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.llm.arrays import chunks, offsets_of
-from samplelake.llm.documents import WORD, document_key, keyed_rows, match_keys, text_bytes, uniform, word_blocks
+from samplelake.llm.documents import (
+    WORD,
+    document_key,
+    keyed_rows,
+    match_keys,
+    split_by_ids,
+    text_bytes,
+    uniform,
+    word_blocks,
+)
 from samplelake.llm.url_filter import url_host, url_path
 from samplelake.operators.skew import lookup
 from samplelake.sources.scratch import materialize, materialize_measuring
@@ -144,7 +153,8 @@ def drop_rejected(
 ) -> DataFrame:
     """The rows, with all their columns, that ``score_quality`` kept. Rows equal in id and text stay or go together."""
     rejected = materialize(scores.where("NOT keep").select("doc_id", "variant").distinct())
-    return match_keys(keyed_rows(docs, id_column, text_column), rejected, "left_anti").select("row.*")
+    clear, suspect = split_by_ids(keyed_rows(docs, id_column, text_column), rejected)
+    return clear.union(match_keys(suspect, rejected, "left_anti")).select("row.*")
 
 
 def _prior_strength(groups: DataFrame) -> float:

@@ -12,7 +12,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.llm.documents import document_key, keyed_rows, lowest_ids, match_keys, text_bytes, word_blocks
+from samplelake.llm.documents import (
+    document_key,
+    keyed_rows,
+    lowest_ids,
+    match_keys,
+    split_by_ids,
+    text_bytes,
+    word_blocks,
+)
 from samplelake.llm.vantage_trees import close_pairs
 from samplelake.operators.skew import lookup
 from samplelake.sources.scratch import materialize, materialize_measuring
@@ -74,19 +82,21 @@ def drop_near_duplicates(
 
     Null ids come last. Ties between rows with one id are settled by their contents, the same way in every run.
     """
-    classes = _classes(docs, shingle_words, max_distance, id_column, text_column)
+    classes = materialize(_classes(docs, shingle_words, max_distance, id_column, text_column))
     chosen = (
         classes.where("doc_id <=> component_id")
         .groupBy(F.coalesce("component", "fingerprint").alias("class"), "doc_id")
         .agg(F.expr("min(variant) AS variant"), F.expr("count(*) > 1 AS is_tied"))
     )
     chosen, n_tied = materialize_measuring(chosen.drop("class"), "count_if(is_tied)")
-    rows = keyed_rows(docs, id_column, text_column)
-    kept = match_keys(rows, chosen, "left_semi")
+    losing = classes.where("NOT (doc_id <=> component_id)").select("doc_id")
+    tied = chosen.where("is_tied").select("doc_id")
+    clear, suspect = split_by_ids(keyed_rows(docs, id_column, text_column), losing.union(tied))
+    kept = match_keys(suspect, chosen, "left_semi")
     if n_tied:
         first = "row_number() OVER (PARTITION BY doc_id, variant ORDER BY xxhash64(string(row)))"
         kept = kept.withColumn("place", F.expr(first)).where("place = 1")
-    return kept.select("row.*")
+    return clear.select("row").union(kept.select("row")).select("row.*")
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
