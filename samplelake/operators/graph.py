@@ -25,6 +25,9 @@ BLOCK_EDGES = 1_000_000
 _REMEMBERED_PASSES = 6
 _EXTRAPOLATED_PASSES = 100
 
+# Two hops per pass halve the passes at about the same number of joins. More hops would need more joins in all.
+_HOPS_PER_PASS = 2
+
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label each ``node`` that an edge ``a``, ``b`` links to another with one node of its ``component``.
@@ -122,10 +125,10 @@ def page_rank(
     """The ``rank`` of each ``node``, given distinct edges as ``source``, ``target`` and ``weight``.
 
     Every node has one unit of mass of its own and passes on ``damping`` of all its mass; its rank is its share of
-    all mass. That equals PageRank with nodes that have no edges linking to everyone. A pass is one join and one
-    sum over links that are partitioned once. Passes end when no node's mass changes by more than ``tolerance`` of
-    itself. Each starts from the blend of the last few results that would change least (Anderson, "Iterative
-    procedures for nonlinear integral equations", 1965), which saves most of them.
+    all mass. That equals PageRank with nodes that have no edges linking to everyone. A hop is one join and one
+    sum over links that are partitioned once, and a pass takes two. Passes end when no node's mass changes by more
+    than ``tolerance`` of itself. Each starts from the blend of the last few results that would change least
+    (Anderson, "Iterative procedures for nonlinear integral equations", 1965), which saves most of them.
     """
     edges = materialize(edges)
     senders = edges.groupBy("source").agg(
@@ -142,8 +145,8 @@ def page_rank(
             f"array_repeat(0D, {_REMEMBERED_PASSES}) AS changes",
         )
     )
-    ages, blend = range(_REMEMBERED_PASSES), np.eye(_REMEMBERED_PASSES)[0]
-    overlaps = ", ".join(f"sum(changes[{a}] * changes[{b}] / greatest(masses[0], 1))" for a in ages for b in ages)
+    pairs, blend = zip(*np.triu_indices(_REMEMBERED_PASSES)), np.eye(_REMEMBERED_PASSES)[0]
+    overlaps = ", ".join(f"sum(changes[{a}] * changes[{b}] / greatest(masses[0], 1))" for a, b in pairs)
     try:
         for n_passes in count(1):
             tally = Tally(
@@ -162,22 +165,27 @@ def page_rank(
 
 def _rank_pass(state: DataFrame, links: DataFrame, blend: np.ndarray) -> DataFrame:
     """Send a blend of the remembered ``masses`` along the links. The result and its change are remembered first."""
-    sent = " + ".join(f"{share}D * masses[{age}]" for age, share in enumerate(blend))
-    blended = state.selectExpr("*", f"{sent} AS sent")
-    sending = blended.selectExpr("node", "sent", "explode(sequence(0, n_parts - 1)) AS part")
-    arriving = links.join(sending, ["node", "part"])
-    received = arriving.groupBy(F.expr("target AS node")).agg(F.expr("sum(sent * share) AS got"))
-    return blended.join(received, "node", "left").selectExpr(
+    # In an array the weights stay out of the generated code, so that is compiled once for all passes.
+    terms = f"zip_with(masses, array({', '.join(f'{weight}D' for weight in blend)}), (mass, weight) -> mass * weight)"
+    blended = state.selectExpr("*", f"reduce({terms}, 0D, (total, term) -> total + term) AS sent")
+    own, held = state.selectExpr("node", "n_parts", "1D AS mass"), blended.selectExpr("node", "n_parts", "sent AS mass")
+    for _ in range(_HOPS_PER_PASS):
+        sending = held.selectExpr("node", "mass", "explode(sequence(0, n_parts - 1)) AS part")
+        arriving = links.join(sending, ["node", "part"]).selectExpr("target", "NULL", "mass * share")
+        held = own.union(arriving).groupBy("node").agg(F.expr("max(n_parts) AS n_parts"), F.expr("sum(mass) AS mass"))
+    return blended.join(held.select("node", "mass"), "node").selectExpr(
         "node",
         "n_parts",
-        f"slice(array_prepend(masses, 1 + coalesce(got, 0)), 1, {len(blend)}) AS masses",
-        f"slice(array_prepend(changes, 1 + coalesce(got, 0) - sent), 1, {len(blend)}) AS changes",
+        f"slice(array_prepend(masses, mass), 1, {len(blend)}) AS masses",
+        f"slice(array_prepend(changes, mass - sent), 1, {len(blend)}) AS changes",
     )
 
 
 def _steadiest_blend(overlaps: list[float], n_passes: int) -> np.ndarray:
     """The weights, summing to 1, under which the changes of the last ``n_passes`` cancel best."""
-    products = np.reshape(overlaps, (_REMEMBERED_PASSES, -1))[:n_passes, :n_passes]
+    products, (a, b) = np.empty((_REMEMBERED_PASSES, _REMEMBERED_PASSES)), np.triu_indices(_REMEMBERED_PASSES)
+    products[a, b] = products[b, a] = overlaps
+    products = products[:n_passes, :n_passes]
     scale = 1 / np.sqrt(np.diag(products))
     weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale)
     return np.pad(weights / weights.sum(), (0, _REMEMBERED_PASSES - len(weights)))
