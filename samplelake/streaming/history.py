@@ -1,7 +1,8 @@
 """Looking a batch's keys up in a large table without reading that table for every batch.
 
 When a stream starts, the few columns that it needs are copied once into Parquet partitioned by a hash of the key.
-A batch reads the partitions of its own keys, plus the folders that the table has gained since.
+A batch reads the partitions of its own keys, plus the folders that the table has gained since. Those are copied in
+turn, and copies of similar size are merged, so their number grows only with the logarithm of the stream's age.
 """
 
 from functools import reduce
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from samplelake.operators.skew import is_small
 from samplelake.sources.archive import Archive
-from samplelake.sources.folders import unique_name
+from samplelake.sources.folders import Folder
 from samplelake.sources.scratch import Tally, scratch_location
 from samplelake.sources.tables import scan_table
 
@@ -25,7 +26,8 @@ _MAX_LOOSE_FOLDERS = 32
 
 
 class _Copy(NamedTuple):
-    location: str
+    name: str
+    n_rows: int
     n_parts: int
     filled_parts: set[int]
     highest_id: int | None
@@ -41,17 +43,18 @@ class History:
     def __init__(self, archive: Archive, table: str, key: str, *columns: str, **derived: Column):
         self._archive, self._table, self._key = archive, table, key
         self._columns, self._derived = [key, *columns], derived
-        self._folder = scratch_location(archive.spark, "history")
+        self._folder = Folder.at(archive.spark, scratch_location(archive.spark, "history"))
         self._copies: list[_Copy] = []
         self._copied: set[str] = set()
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """Rows among which are all that have one of the keys."""
+        """Rows among which are all that have one of the keys. They can be read until the table next changes."""
         loose, partitions = self._loose_rows(), []
         if self._copies:
             touched = keys.select(*(F.collect_set(self._part(copy.n_parts)) for copy in self._copies)).first()
             for copy, parts in zip(self._copies, touched):
-                if folders := [f"{copy.location}/part={part}" for part in copy.filled_parts.intersection(parts)]:
+                location = self._folder.uri_of(copy.name)
+                if folders := [f"{location}/part={part}" for part in copy.filled_parts.intersection(parts)]:
                     partitions.append(loose.sparkSession.read.schema(loose.schema).parquet(*folders))
         return reduce(DataFrame.union, partitions, loose)
 
@@ -65,20 +68,36 @@ class History:
         """The rows of the folders without a copy, after copying those if they are too large or too many."""
         current = set(self._archive.locations(self._table))
         if self._copied.isdisjoint(current):
-            self._copies, self._copied = [], set()
+            self._keep_only([])
+            self._copied = set()
         loose = current - self._copied
         rows = self._scan(loose)
         if not loose or (is_small(rows) and len(loose) <= _MAX_LOOSE_FOLDERS):
             return rows
-        if n_parts := ceil(rows.count() / PARTITION_ROWS):
-            location = unique_name(f"{self._folder}/")
-            dealt = rows.withColumn("part", self._part(n_parts)).hint("rebalance", "part")
-            tally = Tally(dealt, parts="collect_set(part)", highest="max(id)" if "id" in rows.columns else "max(0)")
-            tally.rows.write.partitionBy("part").parquet(location)
-            self._copies.append(_Copy(location, n_parts, set(tally.values["parts"]), tally.values["highest"]))
+        if n_rows := rows.count():
+            self._copy(rows, n_rows)
         self._copied = current
         return self._scan(set())
 
+    def _copy(self, rows: DataFrame, n_rows: int) -> None:
+        """Partition new rows, along with the newest copies, so that each copy stays over twice as large as the next."""
+        kept, reader = list(self._copies), rows.sparkSession.read.schema(rows.schema)
+        while kept and kept[-1].n_rows <= 2 * n_rows:
+            merged = kept.pop()
+            rows = rows.union(reader.parquet(self._folder.uri_of(merged.name), recursiveFileLookup=True))
+            n_rows += merged.n_rows
+        name, n_parts = self._folder.new_name("copy-"), ceil(n_rows / PARTITION_ROWS)
+        dealt = rows.withColumn("part", self._part(n_parts)).hint("rebalance", "part")
+        tally = Tally(dealt, parts="collect_set(part)", highest="max(id)" if "id" in rows.columns else "max(0)")
+        tally.rows.write.partitionBy("part").parquet(self._folder.uri_of(name))
+        self._keep_only([*kept, _Copy(name, n_rows, n_parts, set(tally.values["parts"]), tally.values["highest"])])
+
+    def _keep_only(self, copies: list[_Copy]) -> None:
+        earlier, self._copies = self._copies, copies
+        for copy in earlier:
+            if copy not in copies:
+                self._folder.discard(copy.name)
+
     def _scan(self, locations: set[str]) -> DataFrame:
         rows = scan_table(self._archive.spark, self._table, *sorted(locations))
         file = F.concat("_metadata.file_path") if locations else F.lit("")
