@@ -2,8 +2,8 @@
 
 On unit vectors a cosine threshold is a radius. If two vectors within that radius lie in different lists, one of
 them is within half the radius of the plane between the lists, so probing the lists beyond planes that close finds
-every link. In many dimensions hardly any link crosses a plane at a right angle, and a much smaller margin is enough.
-That margin is measured, by brute force for a bounded sample of vectors against all rows.
+every link, however the vectors are distributed. A caller who can afford to lose links may ask for a smaller margin,
+which is measured by brute force for a bounded sample of vectors against all rows.
 
 Within a probed list, table lookups give the distance to each code. A pair is dropped only if that exceeds the
 radius by more than the code's own error, so this step loses nothing. The rest get their exact cosine.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.llm.arrays import chunks, flat_lists, is_among, spanning_links
+from samplelake.llm.arrays import chunks, flat_lists, spanning_links
 from samplelake.llm.documents import bounded_sample, lowest_ids
 from samplelake.llm.quantiser import SUBSPACE_SIZE, Quantiser
 from samplelake.llm.vectors import (
@@ -71,7 +71,7 @@ class _Search(NamedTuple):
 def embedding_classes(
     rows: DataFrame,
     threshold: float = 0.9,
-    exhaustive: bool = False,
+    exhaustive: bool = True,
     max_training_rows: int = MAX_TRAINING_ROWS,
     calibration_rows: int = 1024,
     id_column: str = "vec_id",
@@ -87,8 +87,9 @@ def embedding_classes(
 
     Args:
         exhaustive: Probe with the margin that provably misses no link, which on unclustered data is many lists.
+            Otherwise the margin comes from a sample, and links are lost where they are rare and variance is uneven.
         max_training_rows: Bounds the sample for the quantiser, and with it the lists, to an eighth as many.
-        calibration_rows: How many of that sample are compared with all rows. Every link of theirs is found.
+        calibration_rows: Unless ``exhaustive``, how many of that sample are compared with all rows to set the margin.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be from -1 to 1")
@@ -143,19 +144,25 @@ def _links(vectors: DataFrame, n_vectors: int, search: _Search, margin: float, t
         for block, units in search.blocks(batches):
             homes, borders = search.quantiser.borders(units)
             codes, errors = search.quantiser.encode(units, homes)
-            codes = pa.ListArray.from_arrays(np.arange(len(block) + 1) * codes.shape[1], codes.ravel())
-            visits = visits_by_cell(len(block), *np.nonzero(borders <= margin), width)
-            added = {"home": homes, "code": codes, "error": errors, "visits": visits}
+            is_probed = borders <= margin
+            visits = visits_by_cell(len(block), *np.nonzero(is_probed), width)
+            # One bit per list, so that a tile's residents stay small even if each probes all lists.
+            probes = _as_lists(np.packbits(is_probed, axis=1, bitorder="little").view(np.int8))
+            added = {"home": homes, "code": _as_lists(codes), "error": errors, "visits": visits, "probes": probes}
             yield pa.record_batch(dict(zip(block.column_names, block.columns)) | added)
 
     vectors = vectors.select("id", "copies", "vector")
-    schema = f"{vectors.schema.toDDL()}, home BIGINT, code ARRAY<TINYINT>, error DOUBLE, visits ARRAY<ARRAY<BIGINT>>"
-    index = materialize(vectors.mapInArrow(encode, schema))
-    residents = index.selectExpr(*vectors.columns, "home AS bucket", "code", "error", "flatten(visits) AS probes")
+    encoded = "home BIGINT, code ARRAY<TINYINT>, error DOUBLE, visits ARRAY<ARRAY<BIGINT>>, probes ARRAY<TINYINT>"
+    index = materialize(vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, {encoded}"))
+    residents = index.selectExpr(*vectors.columns, "home AS bucket", "code", "error", "probes")
     visitors = index.select(*vectors.columns, "home", "visits")
     return compare_in_tiles(residents, visitors, width, tile_rows, partial(_link_tile, search), _LINKS)
 
 
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+
 def _link_tile(search: _Search, residents: pa.Table, visitors: pa.Table) -> pa.Table:
     ids, copies = (np.append(residents[name].to_numpy(), visitors[name].to_numpy()) for name in ("id", "copies"))
     n_links = np.zeros(len(ids), np.int64)
@@ -179,8 +186,8 @@ def _pairs(search: _Search, residents: pa.Table, visitors: pa.Table) -> Iterator
     codes = flat_lists(residents["code"])[1].reshape(-1, search.dimension // SUBSPACE_SIZE)
     limits = (np.square(search.radius + residents["error"].to_numpy()) + _ROUNDING).astype(np.float32)
     resident_ids, visitor_ids = residents["id"].to_numpy(), visitors["id"].to_numpy()
-    n_lists, (prober, probed) = len(search.quantiser.centres), flat_lists(residents["probes"])
-    own_probes, homes = prober * n_lists + probed, visitors["home"].to_numpy()
+    probes = flat_lists(residents["probes"])[1].reshape(-1, ceil(len(search.quantiser.centres) / 8))
+    home_bytes, home_bits = np.divmod(visitors["home"].to_numpy(), 8)
 
     for home, living, calling in probed_buckets(residents, visitors):
         units = asking[calling] / asking_norms[calling, None]
@@ -191,6 +198,6 @@ def _pairs(search: _Search, residents: pa.Table, visitors: pa.Table) -> Iterator
         cosines = stored[living] @ asking[calling].T / np.outer(stored_norms[living], asking_norms[calling])
         row, column = np.nonzero(is_candidate[np.ix_(rows, columns)] & (cosines >= search.threshold))
         resident, visitor = living[row], calling[column]
-        is_mutual = is_among(resident * n_lists + homes[visitor], own_probes)
+        is_mutual = (probes[resident, home_bytes[visitor]] >> home_bits[visitor] & 1).astype(bool)
         is_ours = ~is_mutual | (visitor_ids[visitor] < resident_ids[resident])
         yield resident[is_ours], visitor[is_ours]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from samplelake.llm import cross_polytope, embedding_dedup, neighbours, queries
+from samplelake.llm.documents import bounded_sample
 from samplelake.llm.quantiser import Quantiser
 from samplelake.llm.vectors import directions
 from tests.brute_force import components
@@ -99,6 +100,19 @@ def test_links_around_the_threshold_match_brute_force(spark, make_corpus):
     assert rows_of(queries.embedding_duplicates(spark, folder)) == expected
 
 
+def test_links_that_no_sample_shows_are_found_in_embeddings_of_uneven_variance(spark, make_corpus):
+    rng, spread = np.random.default_rng(20), np.arange(1, 257) ** -0.5
+    vectors = directions(spread * rng.normal(size=(3_000, 256)))
+    sampled_last = bounded_sample(spark.range(3_000), 3_000, 3_000, "id")["id"].to_numpy()[-1_600:]
+    originals, noise = vectors[sampled_last[:800]], spread * rng.normal(size=(800, 256))
+    sideways = directions(noise - originals * np.vecdot(noise, originals)[:, None])
+    vectors[sampled_last[800:]] = 0.905 * originals + np.sqrt(1 - 0.905**2) * sideways
+    vectors = floats(vectors)
+    found = rows_of(queries.embedding_duplicates(spark, make_corpus(embeddings=list(enumerate(vectors.tolist())))))
+    assert sum(n_links for _, n_links, _, _ in found) // 2 == 800
+    assert found == plain_classes(vectors, 0.9)
+
+
 @pytest.mark.parametrize("exhaustive", [False, True])
 def test_a_chain_a_crowd_copies_and_odd_rows_in_small_tiles(like_a_cluster, make_table, exhaustive):
     rng = np.random.default_rng(19)
