@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.byte_profile import byte_profile
+from samplelake.functions.byte_sketch import byte_sketch
 from samplelake.functions.filetypes import file_type
 from samplelake.functions.fuzzy import fuzzy_hash
 from samplelake.functions.signature_match import best_signature
@@ -25,6 +26,9 @@ RULE_DESCRIPTIONS = {
 # Shared openings are first sought in steps of so many bytes, and then byte by byte around the last step.
 _STEP_BYTES = 16
 
+# A file is no near copy if at least this share of its different runs of bytes is its own.
+_OWN_SHARE = 0.25
+
 
 def classify_file_types(blobs: DataFrame) -> DataFrame:
     """Each blob's ``ftype``, as the catalog records it."""
@@ -79,9 +83,9 @@ def group_unknown_formats(
     """Group the blobs that the catalog can only call ``data`` and no signature matches, for an analyst to name.
 
     A file's ``magic`` group is the longest opening, of up to ``header_bytes``, that it shares with far more files
-    than chance explains, and with files that end differently, as near copies of one file do not. So formats that
-    begin alike part where their headers do, and a group's name is a signature to start from. Other files are grouped
-    by the ``texture`` of their whole content.
+    than chance explains. Near copies, which end alike and have most of their whole content in common, count as one
+    file. So formats that begin alike part where their headers do, and a group's name is a signature to start from.
+    Other files are grouped by the ``texture`` of their whole content.
 
     Returns each file's ``format_group``, its ``basis``, the group's ``n_files`` and the file's ``entropy``.
     """
@@ -96,16 +100,19 @@ def group_unknown_formats(
         unknown = unknown.where(best_signature("content", signatures).isNull())
     ending = "if(length(content) < 64, content, concat(substr(content, -48, 8), substr(content, -16, 8)))"
     unknown = materialize(
-        unknown.withColumn("profile", byte_profile("content")).selectExpr(
+        unknown.withColumns({"profile": byte_profile("content"), "sketch": byte_sketch("content")}).selectExpr(
             "sha256",
             f"substr(content, 1, {header_bytes}) AS header",
             f"xxhash64({ending}) AS ending",
+            "sketch",
             f"{texture} AS texture",
             "profile.entropy",
         )
     )
-    rough = _shared_openings(unknown, f"sequence(0, length(header), {_STEP_BYTES})", min_files)
-    near = unknown.join(rough.groupBy("sha256").agg(F.max("length").alias("reach")), "sha256")
+    files = unknown.join(_originals(unknown), "sha256", "left")
+    files = materialize(files.selectExpr("sha256", "header", "xxhash64(ending, original) AS family"))
+    rough = _shared_openings(files, f"sequence(0, length(header), {_STEP_BYTES})", min_files)
+    near = files.join(rough.groupBy("sha256").agg(F.max("length").alias("reach")), "sha256")
     lengths = f"sequence(greatest(reach - {_STEP_BYTES}, 1), least(reach + {_STEP_BYTES}, length(header)))"
     # After a header's last byte its files scatter, so an opening counts only if that byte keeps many together.
     is_header = f"n >= {min_files} + floor(before / 256 + 5 * sqrt(before / 256)) AND (length = 2 OR 8 * n >= before)"
@@ -129,10 +136,22 @@ def group_unknown_formats(
     return counted.select("sha256", "format_group", "basis", "n_files", "entropy")
 
 
+def _originals(files: DataFrame) -> DataFrame:
+    """Each file's ``original``: itself if enough of its sketch is its own, or else the file that owns most of that.
+
+    A run of bytes is owned by the first file, by hash, whose sketch holds it.
+    """
+    runs = files.selectExpr("sha256", "explode(sketch) AS run")
+    owners = runs.groupBy("run").agg(F.min("sha256").alias("owner"))
+    shares = lookup(runs, owners, ["run"], "sha256", "inner").groupBy("sha256", "owner").agg(F.expr("count(*) AS n"))
+    is_original = f"sum(if(owner = sha256, n, 0)) >= {_OWN_SHARE} * sum(n)"
+    return shares.groupBy("sha256").agg(F.expr(f"if({is_original}, sha256, max(struct(n, owner)).owner) AS original"))
+
+
 def _shared_openings(files: DataFrame, lengths: str, min_files: int) -> DataFrame:
-    """Per file and ``length``: the number ``n`` of endings among the files that open alike, if that is enough."""
+    """Per file and ``length``: the number ``n`` of families of near copies that open alike, if that is enough."""
     openings = files.selectExpr("*", f"explode({lengths}) AS length").selectExpr(
-        "sha256", "length", "ending", "xxhash64(substr(header, 1, length)) AS opening"
+        "sha256", "length", "family", "xxhash64(substr(header, 1, length)) AS opening"
     )
-    shared = openings.groupBy("opening").agg(F.count_distinct("ending").alias("n")).where(f"n >= {min_files}")
+    shared = openings.groupBy("opening").agg(F.count_distinct("family").alias("n")).where(f"n >= {min_files}")
     return lookup(openings, shared, ["opening"], "sha256", "inner")

@@ -99,3 +99,19 @@ def test_a_shared_opening_makes_a_format_but_near_copies_do_not(spark, make_arch
     assert rows_of(grouped, "sha256", "format_group", "n_files") == sorted(
         (name, name[:-2], len(groups[name[:-2]])) for name, _ in blobs
     )
+
+
+def test_padding_and_trailers_hide_no_format_and_make_none_of_near_copies(spark, make_archive):
+    rng = random.Random(14)
+    # The files and their formats are made up for the test.
+    trailer, noise = rng.randbytes(400), b"\x99" + rng.randbytes(500)
+    groups = {
+        "C0FFEE01": [(b"\xc0\xff\xee\x01" + rng.randbytes(40)).ljust(4_096, b"\0") for _ in range(5)],
+        "C1FF77AA": [b"\xc1\xff\x77\xaa" + rng.randbytes(300) + trailer for _ in range(40)],
+        "sparse": [noise[:250] + bytes([n] * n) + noise[251:] + bytes(999) for n in range(6)],
+    }
+    blobs = [(f"{name}{n:02}", data) for name, files in groups.items() for n, data in enumerate(files)]
+    grouped = contents.group_unknown_formats(spark, make_archive(blobs=blobs).folder.uri)
+    assert rows_of(grouped, "sha256", "format_group", "n_files") == sorted(
+        (name, name[:-2], len(groups[name[:-2]])) for name, _ in blobs
+    )
