@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A collection travels with every task. Complete ones have some tens of thousands of signatures.
+# The most signatures that travel with every task. Complete collections have some tens of thousands.
 MAX_SIGNATURES = 500_000
 
 
@@ -36,16 +36,18 @@ class Signature(NamedTuple):
     tests: tuple[Test, ...]
 
 
+def finished(signatures: DataFrame) -> DataFrame:
+    """The signatures that can match: those with tests, none of which lacks a position or magic bytes."""
+    is_finished = "size(tests) > 0 AND forall(tests, test -> test.position IS NOT NULL AND length(test.magic) > 0)"
+    return signatures.where(is_finished).select("description", "tests")
+
+
 def best_signature(content: str, signatures: DataFrame) -> Column:
     """The description of the signature with the most bytes whose tests all hold for a binary value, or null.
 
-    Signatures without tests, or with a test that lacks a position or magic bytes, match nothing.
+    The collection is held in memory. ``operators.signatures.with_best_signature`` takes one of any size.
     """
-    is_finished = "size(tests) > 0 AND forall(tests, test -> test.position IS NOT NULL AND length(test.magic) > 0)"
-    rows = signatures.where(is_finished).select("description", "tests").limit(MAX_SIGNATURES + 1).toArrow().to_pylist()
-    if len(rows) > MAX_SIGNATURES:
-        raise ValueError(f"A collection may have at most {MAX_SIGNATURES} signatures")
-    filed, floating = _file_signatures(list(map(_signature, rows)))
+    filed, floating = _file_signatures(list(map(_signature, finished(signatures).toArrow().to_pylist())))
 
     def describe(file: bytes) -> str | None:
         found = (by_magic.get(file[start:end], ()) for (start, end), by_magic in filed.items() if start < len(file))

@@ -7,8 +7,8 @@ from samplelake.functions.byte_profile import byte_profile
 from samplelake.functions.byte_sketch import byte_sketch
 from samplelake.functions.filetypes import file_type
 from samplelake.functions.fuzzy import fuzzy_hash
-from samplelake.functions.signature_match import best_signature
 from samplelake.operators.intake import drop_empty_payloads
+from samplelake.operators.signatures import with_best_signature
 from samplelake.operators.skew import lookup
 from samplelake.sources.scratch import materialize
 
@@ -56,10 +56,10 @@ def describe_formats(blobs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Each blob's ``description`` by its best matching signature, and its first word as ``format``.
 
     Files that no signature matches are described by the catalog's rules for executables and text. Nothing is
-    shuffled.
+    shuffled, unless the signatures are too many to travel with every task.
     """
-    description = F.coalesce(best_signature("content", signatures), _described_by_rules("content"))
-    described = blobs.select("sha256", description.alias("description"))
+    matched = with_best_signature(blobs.withColumn("by_rules", _described_by_rules("content")), signatures)
+    described = matched.selectExpr("sha256", "coalesce(signature, by_rules) AS description")
     return described.selectExpr("sha256", r"regexp_extract(description, r'(?U)[^\s,]+', 0) AS format", "description")
 
 
@@ -97,7 +97,7 @@ def group_unknown_formats(
                       ELSE 'structured' END"""
     unknown = blobs.where(file_type("content") == "data")
     if signatures is not None:
-        unknown = unknown.where(best_signature("content", signatures).isNull())
+        unknown = with_best_signature(unknown, signatures).where("signature IS NULL")
     ending = "if(length(content) < 64, content, concat(substr(content, -48, 8), substr(content, -16, 8)))"
     unknown = materialize(
         unknown.withColumns({"profile": byte_profile("content"), "sketch": byte_sketch("content")}).selectExpr(

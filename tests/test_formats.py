@@ -1,5 +1,7 @@
 import random
 
+from samplelake.functions import signature_match
+from samplelake.operators.formats import describe_formats
 from samplelake.plans import enrichment
 from samplelake.queries import contents
 from tests import brute_force, odd_rows
@@ -70,6 +72,34 @@ def test_specimens_match_like_trying_every_test_of_every_signature(spark, sample
     assert any(best.values()) and all(described[name] == match[1] for name, match in best.items() if match)
 
 
+def test_a_collection_too_large_to_travel_with_the_tasks_is_matched_in_full(spark, make_archive):
+    test = "struct(n % 3 AS position, unhex(lpad(hex(n), 8, '0')) AS magic, 0L AS slack)"
+    signatures = spark.range(500_001).toDF("n").selectExpr("'made-up ' || n AS description", f"array({test}) AS tests")
+    numbers = [0, 250_000, 500_000, 500_001]
+    blobs = make_archive(blobs=[(str(n), b"\x81" * (n % 3) + n.to_bytes(4)) for n in numbers]).read("blobs")
+    described = rows_of(describe_formats(blobs, signatures), "sha256", "description")
+    assert [text for _, text in described] == ["made-up 0", "made-up 250000", "made-up 500000", "data"]
+
+
+def test_joined_signatures_match_like_those_in_memory(spark, like_a_cluster, make_archive, monkeypatch):
+    rng = random.Random(15)
+
+    def some_bytes(least, most):
+        return bytes(rng.choices(b"\0\x90\xff", k=rng.randint(least, most)))
+
+    def some_test():
+        position = rng.choice([*range(-12, 12), -(2**63), 2**63 - 1])
+        return position, some_bytes(1, 5), rng.choice([None, 0, 0, -1, 3, 2**63 - 1])
+
+    rows = [(n, f"made-up {n}", [some_test() for _ in range(rng.randrange(4))]) for n in range(400)]
+    archive = make_archive(blobs=[("unread", None), *((str(n), some_bytes(0, 16)) for n in range(200))])
+    blobs, signatures = archive.read("blobs"), spark.createDataFrame(rows, archive.read("signatures").schema)
+    in_memory = rows_of(describe_formats(blobs, signatures))
+    monkeypatch.setattr(signature_match, "MAX_SIGNATURES", 0)
+    assert rows_of(describe_formats(blobs, signatures)) == in_memory
+    assert len({description for _, _, description in in_memory}) > 30
+
+
 def test_retyping_uses_the_signatures_on_request(make_archive):
     rar = b"Rar!\x1a\x07\x00"
     archive = make_archive(blobs=[(sha256(rar), rar)], samples=[sample(1, rar, ftype="-")])
