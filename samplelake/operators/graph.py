@@ -8,6 +8,7 @@ others are joins and sums. A node with very many edges is split over several tas
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -130,14 +131,16 @@ def page_rank(
     than ``tolerance`` of itself. Each starts from the blend of the last few results that would change least
     (Anderson, "Iterative procedures for nonlinear integral equations", 1965), which saves most of them.
     """
-    edges = materialize(edges)
+    edges, n_edges = materialize_measuring(edges, "count(*)")
     senders = edges.groupBy("source").agg(
         F.expr("sum(weight) AS total"), F.expr(f"ceil(count(*) / {block_edges}) AS n_parts")
     )
     links = lookup(edges, senders, ["source"], "target").selectExpr(
         "source AS node", "pmod(xxhash64(target), n_parts) AS part", "target", f"{damping}D * weight / total AS share"
     )
-    links = materialize(links).repartition("node", "part").sortWithinPartitions("node", "part").persist()
+    # Every hop runs a task per partition of the links, so their number follows the graph's size.
+    n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, ceil(n_edges / block_edges))
+    links = materialize(links).repartition(n_tasks, "node", "part").sortWithinPartitions("node", "part").persist()
     state = materialize(
         nodes.join(senders.selectExpr("source AS node", "n_parts"), "node", "left").selectExpr(
             "*",
@@ -169,11 +172,12 @@ def _rank_pass(state: DataFrame, links: DataFrame, blend: np.ndarray) -> DataFra
     terms = f"zip_with(masses, array({', '.join(f'{weight}D' for weight in blend)}), (mass, weight) -> mass * weight)"
     blended = state.selectExpr("*", f"reduce({terms}, 0D, (total, term) -> total + term) AS sent")
     own, held = state.selectExpr("node", "n_parts", "1D AS mass"), blended.selectExpr("node", "n_parts", "sent AS mass")
+    # The joins are merges, since a broadcast would gather all links or all masses in one process, again in every pass.
     for _ in range(_HOPS_PER_PASS):
-        sending = held.selectExpr("node", "mass", "explode(sequence(0, n_parts - 1)) AS part")
+        sending = held.selectExpr("node", "mass", "explode(sequence(0, n_parts - 1)) AS part").hint("merge")
         arriving = links.join(sending, ["node", "part"]).selectExpr("target", "NULL", "mass * share")
         held = own.union(arriving).groupBy("node").agg(F.expr("max(n_parts) AS n_parts"), F.expr("sum(mass) AS mass"))
-    return blended.join(held.select("node", "mass"), "node").selectExpr(
+    return blended.join(held.select("node", "mass").hint("merge"), "node").selectExpr(
         "node",
         "n_parts",
         f"slice(array_prepend(masses, mass), 1, {len(blend)}) AS masses",

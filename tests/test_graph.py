@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from samplelake.operators import graph
 from samplelake.queries import provenance
@@ -38,6 +39,24 @@ def test_ranks_converge_across_blocks_and_with_a_split_node(spark):
     assert dict(rows_of(ranks)) == pytest.approx(brute_force.page_rank(range(45), weights), rel=1e-5)
 
 
+def test_ranking_passes_broadcast_neither_links_nor_masses(spark, monkeypatch, capsys):
+    parquet, passes = DataFrameWriter.parquet, []
+
+    def explained(writer, location):
+        if "masses" in writer._df.columns:
+            writer._df.explain()
+            passes.append(capsys.readouterr().out)
+        parquet(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    weights = {(0, 1): 1, (0, 2): 3, (1, 2): 1}
+    edges = spark.createDataFrame([(*edge, n) for edge, n in weights.items()], "source LONG, target LONG, weight INT")
+    ranks = graph.page_rank(spark.range(4).toDF("node"), edges)
+    assert dict(rows_of(ranks)) == pytest.approx(brute_force.page_rank(range(4), weights), rel=1e-9)
+    # The first table of masses is the starting state.
+    assert passes[1:] and not [plan for plan in passes[1:] if "BroadcastExchange" in plan]
+
+
 @pytest.fixture(scope="module")
 def chained_hosts(tmp_path_factory):
     """A chain of hosts with a new sample at each end, a closed cycle, a lone host and a start without sources."""
