@@ -8,6 +8,7 @@ from samplelake.functions.byte_sketch import byte_sketch
 from samplelake.functions.filetypes import file_type
 from samplelake.functions.fuzzy import fuzzy_hash
 from samplelake.operators.intake import drop_empty_payloads
+from samplelake.operators.ordering import with_position
 from samplelake.operators.signatures import with_best_signature
 from samplelake.operators.skew import lookup
 from samplelake.sources.scratch import materialize
@@ -99,32 +100,35 @@ def group_unknown_formats(
     if signatures is not None:
         unknown = with_best_signature(unknown, signatures).where("signature IS NULL")
     ending = "if(length(content) < 64, content, concat(substr(content, -48, 8), substr(content, -16, 8)))"
-    unknown = materialize(
-        unknown.withColumns({"profile": byte_profile("content"), "sketch": byte_sketch("content")}).selectExpr(
-            "sha256",
-            f"substr(content, 1, {header_bytes}) AS header",
-            f"xxhash64({ending}) AS ending",
-            "sketch",
-            f"{texture} AS texture",
-            "profile.entropy",
-        )
+    unknown = unknown.withColumns({"profile": byte_profile("content"), "sketch": byte_sketch("content")}).selectExpr(
+        "sha256",
+        f"substr(content, 1, {header_bytes}) AS header",
+        f"xxhash64({ending}) AS ending",
+        "sketch",
+        f"{texture} AS texture",
+        "profile.entropy",
     )
-    files = unknown.join(_originals(unknown), "sha256", "left")
-    files = materialize(files.selectExpr("sha256", "header", "xxhash64(ending, original) AS family"))
+    # A file becomes a row per run and per opening, so a number in the same order stands in for its long hash.
+    numbers = with_position(blobs.select("sha256").distinct(), ["sha256"]).toDF("sha256", "file_no")
+    # Tables with a row per file are merged, so that no broadcast gathers them in one process.
+    unknown = materialize(unknown.join(numbers.hint("merge"), "sha256", "left"))
+    files = unknown.join(_originals(unknown).hint("merge"), "file_no", "left")
+    files = materialize(files.selectExpr("file_no", "header", "xxhash64(ending, original) AS family"))
     rough = _shared_openings(files, f"sequence(0, length(header), {_STEP_BYTES})", min_files)
-    near = files.join(rough.groupBy("sha256").agg(F.max("length").alias("reach")), "sha256")
+    near = files.join(rough.groupBy("file_no").agg(F.max("length").alias("reach")).hint("merge"), "file_no")
+    near = near.withColumn("header", F.expr(f"substr(header, 1, reach + {_STEP_BYTES})"))
     lengths = f"sequence(greatest(reach - {_STEP_BYTES}, 1), least(reach + {_STEP_BYTES}, length(header)))"
     # After a header's last byte its files scatter, so an opening counts only if that byte keeps many together.
     is_header = f"n >= {min_files} + floor(before / 256 + 5 * sqrt(before / 256)) AND (length = 2 OR 8 * n >= before)"
     headers = (
         _shared_openings(materialize(near), lengths, min_files)
-        .withColumn("before", F.expr("lag(n) OVER (PARTITION BY sha256 ORDER BY length)"))
+        .withColumn("before", F.expr("lag(n) OVER (PARTITION BY file_no ORDER BY length)"))
         .where(is_header)
-        .groupBy("sha256")
+        .groupBy("file_no")
         .agg(F.max("length").alias("length"))
     )
     grouped = materialize(
-        unknown.join(headers, "sha256", "left").selectExpr(
+        unknown.join(headers.hint("merge"), "file_no", "left").selectExpr(
             "sha256",
             "coalesce(hex(substr(header, 1, length)), texture) AS format_group",
             "if(length IS NULL, 'texture', 'magic') AS basis",
@@ -139,19 +143,24 @@ def group_unknown_formats(
 def _originals(files: DataFrame) -> DataFrame:
     """Each file's ``original``: itself if enough of its sketch is its own, or else the file that owns most of that.
 
-    A run of bytes is owned by the first file, by hash, whose sketch holds it.
+    A run of bytes is owned by the first file, by hash, whose sketch holds it. A file that ends like no other is a
+    family of its own whatever its original, so it owns runs but is not looked up.
     """
-    runs = files.selectExpr("sha256", "explode(sketch) AS run")
-    owners = runs.groupBy("run").agg(F.min("sha256").alias("owner"))
-    shares = lookup(runs, owners, ["run"], "sha256", "inner").groupBy("sha256", "owner").agg(F.expr("count(*) AS n"))
-    is_original = f"sum(if(owner = sha256, n, 0)) >= {_OWN_SHARE} * sum(n)"
-    return shares.groupBy("sha256").agg(F.expr(f"if({is_original}, sha256, max(struct(n, owner)).owner) AS original"))
+    endings = materialize(files.groupBy("ending").count().where("count > 1").select("ending"))
+    alike = lookup(files, endings, ["ending"], "file_no", "left_semi")
+    runs, sought = (rows.selectExpr("file_no", "explode(sketch) AS run") for rows in (files, alike))
+    holders = runs.groupBy("run").agg(F.expr("min(file_no) AS owner"), F.expr("count(*) AS n"))
+    owners = materialize(holders.where("n > 1").select("run", "owner"))
+    owned = lookup(sought, owners, ["run"], "file_no").selectExpr("file_no", "coalesce(owner, file_no) AS owner")
+    shares = owned.groupBy("file_no", "owner").agg(F.expr("count(*) AS n"))
+    is_original = f"sum(if(owner = file_no, n, 0)) >= {_OWN_SHARE} * sum(n)"
+    return shares.groupBy("file_no").agg(F.expr(f"if({is_original}, file_no, max(struct(n, owner)).owner) AS original"))
 
 
 def _shared_openings(files: DataFrame, lengths: str, min_files: int) -> DataFrame:
     """Per file and ``length``: the number ``n`` of families of near copies that open alike, if that is enough."""
     openings = files.selectExpr("*", f"explode({lengths}) AS length").selectExpr(
-        "sha256", "length", "family", "xxhash64(substr(header, 1, length)) AS opening"
+        "file_no", "length", "family", "xxhash64(substr(header, 1, length)) AS opening"
     )
     shared = openings.groupBy("opening").agg(F.count_distinct("family").alias("n")).where(f"n >= {min_files}")
-    return lookup(openings, shared, ["opening"], "sha256", "inner")
+    return lookup(openings, shared, ["opening"], "file_no", "inner")

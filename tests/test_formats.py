@@ -145,3 +145,17 @@ def test_padding_and_trailers_hide_no_format_and_make_none_of_near_copies(spark,
     assert rows_of(grouped, "sha256", "format_group", "n_files") == sorted(
         (name, name[:-2], len(groups[name[:-2]])) for name, _ in blobs
     )
+
+
+def test_the_first_file_by_hash_owns_shared_bytes_even_if_it_ends_like_no_other(spark, like_a_cluster, make_archive):
+    rng = random.Random(16)
+    # The files and their formats are made up for the test: three share a header, and a fourth holds all their bodies.
+    blobs = []
+    for header, part, whole in [(b"\xc0\xff\xee\x01", "b", "a"), (b"\xc1\xff\x77\xaa", "c", "d")]:
+        bodies = [rng.randbytes(30) + bytes(8) for _ in range(3)]
+        blobs += [(f"{part}{n}", header + body + bytes(99)) for n, body in enumerate(bodies)]
+        blobs.append((whole, b"\x99" + b"".join(bodies)))
+    grouped = contents.group_unknown_formats(spark, make_archive(blobs=blobs).folder.uri)
+    assert rows_of(grouped, "sha256", "format_group") == sorted(
+        (name, "C1FF77AA" if name.startswith("c") else "sparse") for name, _ in blobs
+    )

@@ -107,3 +107,9 @@ def test_statistics_scan_the_catalog_once(plans_of):
 def test_lineage_shuffles_no_candidate_pairs(plans_of):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans_of(similarity.variant_lineage))
     assert shuffled and not [columns for columns in shuffled if re.search(r"\b(key_)?a#.*\b(key_)?b#", columns)]
+
+
+def test_grouping_formats_shuffles_no_file_hash_per_run_or_opening(plans_of):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans_of(contents.group_unknown_formats))
+    many_per_file = [columns for columns in shuffled if re.search(r"\b(run|owner|opening|length)#", columns)]
+    assert many_per_file and not [columns for columns in many_per_file if "sha256#" in columns]
